@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.core.timelines import FLAG, flag_readmissions
+from wardline.core.timelines import FLAG, Timelines
 from wardline.feeds import MONEY_TOTAL, VISIT
 from wardline.functions.measures import mean_amount, money_sum, rate
 from wardline.operators.lookups import lookup
@@ -57,12 +57,7 @@ def kpi_from_tallies(tallies: DataFrame, hospitals: DataFrame, diagnoses: DataFr
     return lookup(named, descriptions, ["diagnosis_code"]).groupBy(*KPI_GRAIN).agg(*kpi_measures())
 
 
-def kpi_from_visits(visits: DataFrame, hospitals: DataFrame, diagnoses: DataFrame) -> DataFrame:
-    """The KPI table, with names as the two dimensions have them."""
-    return kpi_from_tallies(tally(flag_readmissions(visits), *TALLY_GRAIN), hospitals, diagnoses)
-
-
 def kpi_from_fact(fact: DataFrame) -> DataFrame:
     """The KPI table, with the names that each visit was given when it was loaded."""
-    flagged = flag_readmissions(fact.selectExpr(*VISIT.columns, "hospital_name", "diagnosis_desc"))
-    return tally(flagged, *KPI_GRAIN).groupBy(*KPI_GRAIN).agg(*kpi_measures())
+    visits = fact.selectExpr(*VISIT.columns, "hospital_name", "diagnosis_desc")
+    return tally(Timelines(visits).flagged(), *KPI_GRAIN).groupBy(*KPI_GRAIN).agg(*kpi_measures())

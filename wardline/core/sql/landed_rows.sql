@@ -22,7 +22,7 @@ data_lines AS (
         folder, file_id, line_no, f.landed_at, header, line_text,
         NOT regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^,"]*),)+') AS stray,
         [
-            nullif(if(x LIKE '"%' AND x LIKE '%"', replace(x[2:-2], '""', '"'), x), '')
+            nullif(if(x LIKE '"%"', replace(x[2:-2], '""', '"'), x), '')
             FOR x IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
         ] AS v
     FROM all_lines JOIN first_lines AS f USING (folder, file_id)

@@ -7,7 +7,7 @@ of the visit directly before it. Same-day returns and overlapping stays count.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,36 +29,42 @@ TIMELINE_ORDER = (
 )
 
 
-def along_timelines(visits: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
-    """Add columns that look backwards or forwards along each timeline."""
-    return scan(visits, ["patient_id"], TIMELINE_ORDER, scans)
-
-
 def readmission_flag(gap: Column, days: int = READMISSION_DAYS) -> Column:
     """1 if a gap is at most `days`, and 0 if it is longer or unknown."""
     return F.when(gap <= days, 1).otherwise(0)
 
 
-def flag_readmissions(
-    visits: DataFrame, also: Mapping[str, Scan] | None = None, days: int = READMISSION_DAYS
-) -> DataFrame:
-    """Add `previous_discharge`, the gap since then and the readmission flag.
+@dataclass(frozen=True)
+class Timelines:
+    """Visits seen as patient timelines.
 
-    `visits` must hold whole timelines: filter by hospital or diagnosis only afterwards. `also`
-    names further scans to compute in the same pass.
+    `visits` must hold whole timelines: filter by hospital or diagnosis only afterwards. See `scan`
+    for `spread_like`.
     """
-    scans = {"previous_discharge": previous("discharge_date"), **(also or {})}
-    gap = F.datediff("admission_date", "previous_discharge")
-    return along_timelines(visits, scans).withColumns(
-        {GAP: gap, FLAG: readmission_flag(gap, days)}
-    )
-
-
-def flag_outcomes(visits: DataFrame, also: Mapping[str, Scan] | None = None) -> DataFrame:
-    """As `flag_readmissions`, plus `readmitted`: the flag of the next visit, 0 if there is none."""
-    flagged = flag_readmissions(
-        visits, {"next_admission": following("admission_date"), **(also or {})}
-    )
-    return flagged.withColumn(
-        "readmitted", readmission_flag(F.datediff("next_admission", "discharge_date"))
-    )
+
+    visits: DataFrame
+    spread_like: DataFrame | None = None
+
+    def identified(self) -> Timelines:
+        """All timelines but the one of the visits without a patient id."""
+        return replace(self, visits=self.visits.where("patient_id IS NOT NULL"))
+
+    def along(self, **scans: Scan) -> DataFrame:
+        """The visits, with columns that look backwards or forwards along their timelines."""
+        return scan(self.visits, ["patient_id"], TIMELINE_ORDER, scans, self.spread_like)
+
+    def flagged(self, days: int = READMISSION_DAYS, **also: Scan) -> DataFrame:
+        """The visits with `previous_discharge`, the gap since then and the readmission flag.
+
+        `also` names further scans to compute in the same pass.
+        """
+        gap = F.datediff("admission_date", "previous_discharge")
+        return self.along(previous_discharge=previous("discharge_date"), **also).withColumns(
+            {GAP: gap, FLAG: readmission_flag(gap, days)}
+        )
+
+    def outcomes(self, **also: Scan) -> DataFrame:
+        """As `flagged`, plus `readmitted`: the flag of the next visit, 0 if there is none."""
+        return self.flagged(next_admission=following("admission_date"), **also).withColumn(
+            "readmitted", readmission_flag(F.datediff("next_admission", "discharge_date"))
+        )

@@ -32,5 +32,5 @@ def split_fields(line: Column) -> Column:
 def field_value(field: Column) -> Column:
     """The text that a field stands for. An empty field, quoted or not, is null."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    text = F.when(field.like('"%"'), inner).otherwise(field)
     return F.when(~field.isin("", '""'), text)

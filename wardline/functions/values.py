@@ -24,7 +24,9 @@ def _has_form(text: Column, form: str) -> Column:
 
 def read_date(text: Column) -> Column:
     """Year-month-day. A time of day is ignored; a year or month alone means its first day."""
-    return F.when(_has_form(text, DAY), text.try_cast("date"))
+    # Text that runs from a four-digit year to a digit needs no pattern, and nearly all dates do.
+    is_plain = (text >= "1") & (text.substr(5, 1) == "-") & text.substr(-1, 1).between("0", "9")
+    return F.when(is_plain | _has_form(text, DAY), text.try_cast("date"))
 
 
 def read_amount(text: Column) -> Column:

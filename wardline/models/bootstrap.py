@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.core.kpi import tally
-from wardline.core.timelines import flag_readmissions
 from wardline.sources.datasets import open_dataset
 
 # From this many alike patients on, their total weight is drawn from the normal curve.
@@ -28,7 +27,7 @@ def readmission_rate_bootstrap(
     takes one draw for its total weight, and the resampling does not grow with the data. Draws are
     hashes, so the same input gives the same result.
     """
-    flagged = flag_readmissions(open_dataset(spark, data_dir).visits())
+    flagged = open_dataset(spark, data_dir).timelines().flagged()
     patients = tally(flagged.where("hospital_id IS NOT NULL"), "patient_id", "hospital_id")
     alike = ["hospital_id", "visits", "readmissions"]
     classes = patients.groupBy(*alike).count()

@@ -14,7 +14,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.core.timelines import flag_outcomes
 from wardline.feeds import DEFAULT_CUTOFF, PATIENT
 from wardline.models import training
 from wardline.operators.scans import count_before
@@ -95,8 +94,7 @@ def readmission_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     not include both outcomes.
     """
     data = open_dataset(spark, data_dir)
-    visits = data.visits().where("patient_id IS NOT NULL")
-    outcomes = flag_outcomes(visits, {"earlier_visits": count_before()})
+    outcomes = data.timelines().identified().outcomes(earlier_visits=count_before())
     cases = materialize(
         data.attach(outcomes, PATIENT, "dob", "gender")
         .where("dob <= admission_date AND admission_date <= discharge_date")

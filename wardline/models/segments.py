@@ -22,7 +22,7 @@ def patient_segments(
     K-means runs on the standardized logarithms of the three measures. Segments are numbered from
     the lightest use to the heaviest.
     """
-    patients = materialize(patient_totals(open_dataset(spark, data_dir).visits()))
+    patients = materialize(patient_totals(open_dataset(spark, data_dir).timelines()))
     logs = [F.expr(f"log1p(greatest(double({name}), 0))") for name in MEASURES]
     count, means, spreads = patients.agg(
         F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))

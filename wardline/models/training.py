@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
@@ -10,7 +11,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.core.timelines import FLAG, GAP, along_timelines, flag_outcomes
+from wardline.core.timelines import FLAG, GAP
 from wardline.feeds import PATIENT
 from wardline.operators.scans import count_before, sum_before
 from wardline.sources.datasets import Dataset
@@ -58,9 +59,9 @@ def feature_hasher(inputs: Sequence[str]) -> FeatureHasher:
 
 def stays_with_history(data: Dataset) -> DataFrame:
     """Identified patients' visits, with their outcome and what was known by their discharge."""
-    visits = data.visits().where("patient_id IS NOT NULL")
-    flagged = flag_outcomes(visits, {"earlier_visits": count_before()})
-    counted = along_timelines(flagged, {"earlier_readmissions": sum_before(F.col(FLAG))})
+    timelines = data.timelines().identified()
+    flagged = timelines.outcomes(earlier_visits=count_before())
+    counted = replace(timelines, visits=flagged).along(earlier_readmissions=sum_before(FLAG))
     return data.attach(counted, PATIENT, "dob", "gender")
 
 

@@ -67,9 +67,13 @@ def lookup(
 def with_group_totals(
     rows: DataFrame, by: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:
-    """Give every row aggregates over its whole group, or over all rows if `by` is empty."""
-    rows = sizing.rereadable(rows)
-    if sizing.is_small(rows):
+    """Give every row aggregates over its whole group, or over all rows if `by` is empty.
+
+    A window does this if every group fits a task. Otherwise the groups are aggregated and joined.
+    """
+    is_small = sizing.is_small(rows)
+    rows = rows if is_small else sizing.stored(rows)
+    if is_small or not sizing.hot_key_hashes(rows, by):
         group = Window.partitionBy(*by)
         return rows.withColumns({name: total.over(group) for name, total in totals.items()})
     if not by:

@@ -88,18 +88,28 @@ def max_before(value: Column | str) -> Scan:
 
 
 def scan(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    scans: Mapping[str, Scan],
+    spread_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per entry of `scans`, computed along `order` within each group of `by`.
 
     The order is ascending with nulls first, and null is a group like any other. Rows that tie in
     the order follow each other in no fixed sequence, so they must agree in the values that
     `previous` and `following` read.
+
+    Looking for hot groups reads `rows` again, so large derived rows are stored first. That is
+    spared if `spread_like`, a cheaper frame whose keys are distributed the same way, has none.
     """
-    rows = sizing.rereadable(rows)
     window = Window.partitionBy(*by).orderBy(*order)
     plain = {name: item.over(item.value, window) for name, item in scans.items()}
-    cuts = None if sizing.is_small(rows) else _choose_cuts(rows, by, order)
+    if sizing.is_small(rows) or _is_even(spread_like, by):
+        return rows.withColumns(plain)
+
+    rows = sizing.stored(rows)
+    cuts = _choose_cuts(rows, by, order)
     if cuts is None:
         return rows.withColumns(plain)
 
@@ -115,6 +125,10 @@ def scan(
     return ordinary.unionByName(_scan_slices(sliced, by, order, scans))
 
 
+def _is_even(rows: DataFrame | None, by: Sequence[str]) -> bool:
+    return rows is not None and not sizing.hot_key_hashes(rows, by)
+
+
 @dataclass(frozen=True)
 class _Cuts:
     """The sorted places at which hot groups are cut; about MAX_TASK_LOADS of them at most."""
@@ -181,4 +195,4 @@ def _scan_slices(
     ]
     # One row per slice, and the cuts bound the number of slices.
     joined = join_on(sliced, F.broadcast(inheritance), slice_key, "inner", null_is_key=True)
-    return joined.select(*sliced.columns, *resumed)
+    return joined.select(*sliced.columns, *resumed).drop("_slice")

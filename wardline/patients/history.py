@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.feeds import PATIENT
+from wardline.feeds import PATIENT, VISIT
 from wardline.functions.dates import utc_day
 from wardline.operators.arrivals import ARRIVAL_ORDER
 from wardline.operators.reshaping import stack
@@ -27,6 +27,7 @@ def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
         [PATIENT.key],
         ARRIVAL_ORDER,
         {"earlier_versions": count_before(), "valid_to": following("landed_at")},
+        spread_like=sendings,
     )
     history = versions.selectExpr(
         PATIENT.key,
@@ -59,7 +60,11 @@ def visit_patient_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         "visit_id", "patient_id", "admission_date AS day", "true AS is_visit"
     )
     timeline = scan(
-        stack([visits, records]), [PATIENT.key], ["day", "is_visit"], {"known": max_before("record")}
+        stack([visits, records]),
+        [PATIENT.key],
+        ["day", "is_visit"],
+        {"known": max_before("record")},
+        spread_like=stack(data.raw(feed).select(PATIENT.key) for feed in (VISIT, PATIENT)),
     )
     return data.attach(timeline.where("is_visit"), PATIENT, "patient_city").selectExpr(
         "visit_id",

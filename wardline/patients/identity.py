@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.core.kpi import tally
-from wardline.core.timelines import flag_readmissions
+from wardline.core.timelines import Timelines
 from wardline.feeds import PATIENT
 from wardline.operators.graphs import connected_components
 from wardline.operators.lookups import join_on, lookup, with_group_totals
@@ -69,11 +69,12 @@ def linked_patient_readmissions(spark: SparkSession, data_dir: str) -> DataFrame
     by_person = lookup(visits, linked.toDF("patient_id", "person_id"), ["patient_id"]).selectExpr(
         "* EXCEPT (patient_id, person_id)", "coalesce(person_id, patient_id) AS patient_id"
     )
-    by_id_totals = tally(flag_readmissions(visits), "hospital_id").selectExpr(
+    by_id_totals = tally(Timelines(visits).flagged(), "hospital_id").selectExpr(
         "hospital_id", "visits AS total_visits", "readmissions AS readmissions_by_id"
     )
-    by_person_totals = tally(flag_readmissions(by_person), "hospital_id").selectExpr(
+    by_person_totals = tally(Timelines(by_person).flagged(), "hospital_id").selectExpr(
         "hospital_id", "readmissions AS readmissions_by_person"
     )
     both = join_on(by_id_totals, by_person_totals, ["hospital_id"], "inner", null_is_key=True)
-    return both.selectExpr("*", "readmissions_by_person - readmissions_by_id AS hidden_readmissions")
+    hidden = F.col("readmissions_by_person") - F.col("readmissions_by_id")
+    return both.withColumn("hidden_readmissions", hidden)

@@ -6,28 +6,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.core.kpi import tally
-from wardline.core.timelines import FLAG, READMISSION_DAYS, flag_readmissions
+from wardline.core.timelines import FLAG, READMISSION_DAYS, Timelines
 from wardline.feeds import MONEY_TOTAL
 from wardline.functions.measures import money_or_zero
 from wardline.operators.lookups import lookup
 from wardline.operators.ranks import with_standing
-from wardline.operators.scans import max_before, scan, sum_before
+from wardline.operators.scans import Scan, max_before, scan, sum_before
 from wardline.operators.sizing import materialize, rereadable
 from wardline.sources.datasets import open_dataset
 
 
-def _identified_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_dataset(spark, data_dir).visits().where("patient_id IS NOT NULL")
-
-
 def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find admissions that fall inside any earlier stay of the same patient.
 
     The readmission flag looks only at the directly preceding visit, so it can miss these.
     """
-    latest = {"latest_earlier_discharge": max_before("discharge_date")}
+    timelines = open_dataset(spark, data_dir).timelines().identified()
     return (
-        flag_readmissions(_identified_visits(spark, data_dir), latest)
+        timelines.flagged(latest_earlier_discharge=max_before("discharge_date"))
         .where("admission_date < latest_earlier_discharge")
         .selectExpr(
             "visit_id",
@@ -48,25 +44,24 @@ def care_episodes(
 
     A stay without a usable discharge ends on the day it begins.
     """
-    stays = (
-        _identified_visits(spark, data_dir)
-        .where("admission_date IS NOT NULL")
-        .selectExpr(
-            "patient_id",
-            "hospital_id",
-            "cost",
-            "admission_date",
-            "greatest(admission_date, discharge_date) AS ends",
-        )
+    timelines = open_dataset(spark, data_dir).timelines()
+    stays = timelines.visits.dropna(subset=["patient_id", "admission_date"]).selectExpr(
+        "patient_id",
+        "hospital_id",
+        "cost",
+        "admission_date",
+        "greatest(admission_date, discharge_date) AS ends",
     )
-    reached = scan(stays, ["patient_id"], ["admission_date"], {"in_care_until": max_before("ends")})
+
+    def per_patient(rows: DataFrame, *order: str, **scans: Scan) -> DataFrame:
+        return scan(rows, ["patient_id"], order, scans, timelines.spread_like)
+
+    reached = per_patient(stays, "admission_date", in_care_until=max_before("ends"))
     gap = F.datediff("admission_date", "in_care_until")
     marked = reached.withColumn("continues", F.when(gap <= days_out, 1).otherwise(0))
     opens = 1 - F.col("continues")
     # Among the admissions of one day, the one that opens an episode must be counted first.
-    numbered = scan(
-        marked, ["patient_id"], ["admission_date", "continues"], {"opened": sum_before(opens)}
-    )
+    numbered = per_patient(marked, "admission_date", "continues", opened=sum_before(opens))
     episode_no = (F.col("opened") + opens).cast("int").alias("episode_no")
     return numbered.groupBy("patient_id", episode_no).agg(
         F.min("admission_date").alias("start_date"),
@@ -79,10 +74,10 @@ def care_episodes(
 
 def prior_utilization(spark: SparkSession, data_dir: str, look_back_days: int = 365) -> DataFrame:
     """Give each admission the patient's visits, readmissions and cost in the year before it."""
-    visits = rereadable(_identified_visits(spark, data_dir))
+    visits = rereadable(open_dataset(spark, data_dir).visits().where("patient_id IS NOT NULL"))
     patient_day = ["patient_id", "admission_date"]
     # With one row per day, the calendar bounds the window of even the busiest patient id.
-    days = tally(flag_readmissions(visits).where("admission_date IS NOT NULL"), *patient_day)
+    days = tally(Timelines(visits).flagged().where("admission_date IS NOT NULL"), *patient_day)
     look_back = (
         Window.partitionBy("patient_id")
         .orderBy(F.unix_date("admission_date"))
@@ -97,9 +92,9 @@ def prior_utilization(spark: SparkSession, data_dir: str, look_back_days: int =
     return lookup(visits.select("visit_id", *patient_day), prior, patient_day, "inner")
 
 
-def patient_totals(visits: DataFrame) -> DataFrame:
+def patient_totals(timelines: Timelines) -> DataFrame:
     """The visits, readmissions and cost of each patient id."""
-    tallies = tally(flag_readmissions(visits.where("patient_id IS NOT NULL")), "patient_id")
+    tallies = tally(timelines.identified().flagged(), "patient_id")
     return tallies.select(
         "patient_id",
         F.col("visits").alias("total_visits"),
@@ -110,7 +105,7 @@ def patient_totals(visits: DataFrame) -> DataFrame:
 
 def patient_cost_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all patients by total cost, with the running share of all spending."""
-    patients = materialize(patient_totals(open_dataset(spark, data_dir).visits()))
+    patients = materialize(patient_totals(open_dataset(spark, data_dir).timelines()))
     spending = patients.agg(F.sum("total_cost").cast("double")).scalar()
     return with_standing(patients, "total_cost").select(
         *patients.columns,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.core.conform import current_visits, dimension_rows
 from wardline.core.kpi import TALLY_GRAIN, tally
-from wardline.core.timelines import flag_readmissions
+from wardline.core.timelines import Timelines
 from wardline.feeds import DEFAULT_CUTOFF, DIAGNOSIS, VISIT
 from wardline.functions.measures import money_or_zero, money_sum
 from wardline.functions.values import typed_values
@@ -56,7 +56,10 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         totals(data.visits()).toDF("hospital_id", "silver_rows", "silver_cost"),
         published_kpi(data).selectExpr(
-            "hospital_id", "1 AS gold_rows", "total_visits AS gold_visits", "total_cost AS gold_cost"
+            "hospital_id",
+            "1 AS gold_rows",
+            "total_visits AS gold_visits",
+            "total_cost AS gold_cost",
         ),
     ]
     balances = [
@@ -101,7 +104,8 @@ def kpi_restatement(
 
 
 def _tallies_as_known(data: Dataset, landed: Column, admitted: Column) -> DataFrame:
-    visits = current_visits(data.raw(VISIT).where(landed)).selectExpr(*VISIT.columns)
+    raw = data.raw(VISIT).where(landed)
+    timelines = Timelines(current_visits(raw).selectExpr(*VISIT.columns), spread_like=raw)
     diagnoses = dimension_rows(data.raw(DIAGNOSIS).where(landed), DIAGNOSIS)
-    tallies = tally(flag_readmissions(visits).where(admitted), *TALLY_GRAIN)
+    tallies = tally(timelines.flagged().where(admitted), *TALLY_GRAIN)
     return lookup(tallies, diagnoses.selectExpr(*DIAGNOSIS.columns), [DIAGNOSIS.key])

@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardline.core.timelines import FLAG, GAP, along_timelines, flag_readmissions
+from wardline.core.timelines import FLAG, GAP, Timelines
 from wardline.operators.lookups import lookup
 from wardline.operators.ranks import top_rows
 from wardline.operators.scans import following
@@ -24,7 +24,9 @@ def time_to_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = rereadable(data.visits())
     observed_until = visits.agg(F.max("admission_date")).scalar()
     cases = (
-        along_timelines(visits.where("patient_id IS NOT NULL"), {"back": following("admission_date")})
+        Timelines(visits)
+        .identified()
+        .along(back=following("admission_date"))
         .withColumn("observed_until", observed_until)
         .where("admission_date IS NOT NULL AND discharge_date <= observed_until")
         .selectExpr(
@@ -62,9 +64,9 @@ def frequent_diagnosis_sets(
     A set is listed if at least `min_patients`, and `min_per_thousand` of every thousand patients
     with a code, have all of it.
     """
-    visits = open_dataset(spark, data_dir).visits().where("patient_id IS NOT NULL")
+    timelines = open_dataset(spark, data_dir).timelines().identified()
     diagnoses = materialize(
-        flag_readmissions(visits)
+        timelines.flagged()
         .groupBy("patient_id", F.col("diagnosis_code").alias("code"))
         .agg(F.max(FLAG).alias("readmitted"))
     )
@@ -126,7 +128,7 @@ def chart_review_sample(
     """
     shown = ["visit_id", "patient_id", "admission_date", GAP]
     candidates = materialize(
-        flag_readmissions(open_dataset(spark, data_dir).visits())
+        open_dataset(spark, data_dir).timelines().flagged()
         .where(f"{FLAG} = 1 AND visit_id IS NOT NULL AND hospital_id IS NOT NULL")
         .select("hospital_id", *shown)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.core.kpi import TALLY_GRAIN, tally
-from wardline.core.timelines import FLAG, flag_readmissions
+from wardline.core.timelines import FLAG
 from wardline.feeds import HOSPITAL, MONEY
 from wardline.functions.measures import money_or_zero
 from wardline.operators.lookups import lookup, with_group_totals
@@ -24,7 +24,7 @@ COST_PERCENTILES = (50, 90, 99)
 def high_readmission_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank hospitals by what they spend on diagnoses with an above-average readmission rate."""
     data = open_dataset(spark, data_dir)
-    tallies = data.attach_description(tally(flag_readmissions(data.visits()), *TALLY_GRAIN, FLAG))
+    tallies = data.attach_description(tally(data.timelines().flagged(), *TALLY_GRAIN, FLAG))
     for scope, by in (("diagnosis", ["diagnosis_desc"]), ("all", [])):
         totals = {f"{scope}_{name}": F.sum(name) for name in ("visits", "readmissions")}
         tallies = with_group_totals(tallies, by, totals)

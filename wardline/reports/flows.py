@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.core.timelines import FLAG, GAP, flag_outcomes, flag_readmissions
+from wardline.core.timelines import FLAG, GAP
 from wardline.feeds import DIAGNOSIS, HOSPITAL, PATIENT
 from wardline.functions.measures import money_or_zero, rate
 from wardline.operators.graphs import page_rank
 from wardline.operators.lookups import lookup, with_group_totals
 from wardline.operators.scans import following, previous
 from wardline.operators.sizing import materialize
-from wardline.sources.datasets import open_dataset
+from wardline.sources.datasets import Dataset, open_dataset
 
 
 def readmissions_by_discharging_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,16 +22,15 @@ def readmissions_by_discharging_hospital(spark: SparkSession, data_dir: str) ->
     how many came back to the same hospital or with the same diagnosis, and what they cost.
     """
     data = open_dataset(spark, data_dir)
-    next_visit = {
-        "next_hospital": following("hospital_id"),
-        "next_code": following("diagnosis_code"),
-        "next_cost": following("cost"),
-    }
-    stays = data.attach_description(flag_outcomes(data.visits(), next_visit))
+    stays = data.timelines().outcomes(
+        next_hospital=following("hospital_id"),
+        next_code=following("diagnosis_code"),
+        next_cost=following("cost"),
+    )
     next_descriptions = data.dimension(DIAGNOSIS).toDF("next_code", "next_desc")
     visits, followed = F.count("*"), F.sum("readmitted")
     return (
-        lookup(stays, next_descriptions, ["next_code"])
+        lookup(data.attach_description(stays), next_descriptions, ["next_code"])
         .groupBy("hospital_id", "diagnosis_desc")
         .agg(
             visits.alias("total_visits"),
@@ -46,9 +45,9 @@ def readmissions_by_discharging_hospital(spark: SparkSession, data_dir: str) ->
     )
 
 
-def _moves(visits: DataFrame) -> DataFrame:
+def _moves(data: Dataset) -> DataFrame:
     """Flagged visits, each with the hospital of the visit before it."""
-    flagged = flag_readmissions(visits, {"from_hospital_id": previous("hospital_id")})
+    flagged = data.timelines().flagged(from_hospital_id=previous("hospital_id"))
     return flagged.withColumnRenamed("hospital_id", "to_hospital_id")
 
 
@@ -58,7 +57,7 @@ def readmission_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     A transfer is admitted no later than the day of the preceding discharge.
     """
     flows = (
-        _moves(open_dataset(spark, data_dir).visits())
+        _moves(open_dataset(spark, data_dir))
         .where(f"{FLAG} = 1")
         .groupBy("from_hospital_id", "to_hospital_id")
         .agg(
@@ -79,7 +78,7 @@ def hospital_flow_rank(spark: SparkSession, data_dir: str, damping: float = 0.85
     )
     # Visits that are no move keep a null source, so that every hospital has a row.
     arrivals = materialize(
-        _moves(open_dataset(spark, data_dir).visits())
+        _moves(open_dataset(spark, data_dir))
         .where("to_hospital_id IS NOT NULL")
         .groupBy(moved_from.alias("source"), F.col("to_hospital_id").alias("target"))
         .agg(F.count(moved_from).alias("weight"))
@@ -98,7 +97,7 @@ def hospital_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which towns each hospital's patients come from, and its share of each town's visits."""
     data = open_dataset(spark, data_dir)
     towns = (
-        data.attach(flag_readmissions(data.visits()), PATIENT, "patient_city")
+        data.attach(data.timelines().flagged(), PATIENT, "patient_city")
         .groupBy("hospital_id", "patient_city")
         .agg(
             F.count("*").alias("total_visits"),

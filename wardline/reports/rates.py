@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.core.kpi import TALLY_GRAIN, kpi_measures, tally
-from wardline.core.timelines import GAP, flag_readmissions, readmission_flag
+from wardline.core.timelines import GAP, readmission_flag
 from wardline.feeds import HOSPITAL, PATIENT
 from wardline.functions.dates import age_band
 from wardline.functions.measures import rate
@@ -20,7 +20,7 @@ from wardline.sources.datasets import Dataset, open_dataset
 def hospital_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank hospitals by their readmission rate over all diagnoses. Equal rates share a rank."""
     data = open_dataset(spark, data_dir)
-    tallies = tally(flag_readmissions(data.visits()), "hospital_id")
+    tallies = tally(data.timelines().flagged(), "hospital_id")
     scores = (
         data.attach(tallies, HOSPITAL, "hospital_name")
         .groupBy("hospital_id", "hospital_name")
@@ -38,7 +38,7 @@ def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = open_dataset(spark, data_dir)
     year = F.year("admission_date").alias("admission_year")
-    tallies = tally(flag_readmissions(data.visits()), *TALLY_GRAIN, year)
+    tallies = tally(data.timelines().flagged(), *TALLY_GRAIN, year)
     labelled = data.attach_category(data.attach_description(tallies))
     cube = (
         data.attach(labelled, HOSPITAL, "hospital_city")
@@ -50,7 +50,7 @@ def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_readmission_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each hospital's rate by month, beside the month before and a three-month rate."""
-    flagged = flag_readmissions(open_dataset(spark, data_dir).visits())
+    flagged = open_dataset(spark, data_dir).timelines().flagged()
     month = F.trunc("admission_date", "month").alias("admission_month")
     months = tally(flagged.where("admission_date IS NOT NULL"), "hospital_id", month)
 
@@ -92,7 +92,7 @@ def readmission_threshold_sweep(
         for days in thresholds
     ]
     return (
-        flag_readmissions(open_dataset(spark, data_dir).visits())
+        open_dataset(spark, data_dir).timelines().flagged()
         .groupBy("hospital_id")
         .agg(F.count("*").alias("total_visits"), F.array(*counts).alias("counts"))
         .select("hospital_id", "total_visits", F.inline("counts"))
@@ -108,7 +108,7 @@ def readmission_threshold_sweep(
 
 
 def _flagged_with_age_and_gender(data: Dataset) -> DataFrame:
-    flagged = data.attach(flag_readmissions(data.visits()), PATIENT, "dob", "gender")
+    flagged = data.attach(data.timelines().flagged(), PATIENT, "dob", "gender")
     return flagged.withColumn("age_band", age_band(F.col("dob"), F.col("admission_date")))
 
 

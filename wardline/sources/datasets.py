@@ -18,7 +18,8 @@ from wardline.core.conform import (
     enrich,
     fact_names,
 )
-from wardline.core.kpi import kpi_from_fact, kpi_from_visits
+from wardline.core.kpi import TALLY_GRAIN, kpi_from_fact, kpi_from_tallies, tally
+from wardline.core.timelines import Timelines
 from wardline.feeds import (
     CATEGORY_TYPES,
     DIAGNOSIS,
@@ -85,11 +86,20 @@ class Dataset(ABC):
     def compute_kpi(self) -> DataFrame:
         """The rows that the gold KPI table should have now."""
 
+    @abstractmethod
+    def _visit_keys(self) -> DataFrame:
+        """Stored rows whose ids are distributed like those of the visits, to sample hot keys in."""
+
+    def timelines(self) -> Timelines:
+        """The current visits as patient timelines."""
+        return Timelines(self.visits(), spread_like=self._visit_keys())
+
     def attach(self, rows: DataFrame, feed: Feed, *attributes: str) -> DataFrame:
         """Add dimension attributes, under their names in the fact, to visits or their totals."""
-        wanted = [f"{own} AS {name}" for own, name in fact_names(feed).items() if name in attributes]
+        own_names = {in_fact: own for own, in_fact in fact_names(feed).items()}
+        wanted = [f"{own_names[name]} AS {name}" for name in attributes]
         table = self.dimension(feed).selectExpr(feed.key, *wanted)
-        return lookup(rows, table, [feed.key], spread_like=self.raw(VISIT))
+        return lookup(rows, table, [feed.key], spread_like=self._visit_keys())
 
     def attach_description(self, rows: DataFrame) -> DataFrame:
         """Add the `diagnosis_desc` of each row's `diagnosis_code`."""
@@ -128,6 +138,9 @@ class StoredDataset(Dataset):
     def compute_kpi(self) -> DataFrame:
         return kpi_from_fact(self.fact())
 
+    def _visit_keys(self) -> DataFrame:
+        return self.visits()
+
 
 class Extract(Dataset):
     """A read-only folder of Parquet tables. Jobs derive silver on the fly and write to scratch.
@@ -170,7 +183,11 @@ class Extract(Dataset):
         return self._table("diagnosis_categories", CATEGORY_TYPES)
 
     def compute_kpi(self) -> DataFrame:
-        return kpi_from_visits(self.visits(), self.dimension(HOSPITAL), self.dimension(DIAGNOSIS))
+        tallies = tally(self.timelines().flagged(), *TALLY_GRAIN)
+        return kpi_from_tallies(tallies, self.dimension(HOSPITAL), self.dimension(DIAGNOSIS))
+
+    def _visit_keys(self) -> DataFrame:
+        return self.raw(VISIT)
 
     def _table(self, name: str, types: dict[str, str]) -> DataFrame:
         return self.spark.read.schema(ddl(types)).parquet((self.folder / f"{name}.parquet").path)

@@ -22,6 +22,7 @@ from wardline.functions.dates import utc_day, week_start
 from wardline.operators import sizing
 from wardline.operators.arrivals import ARRIVAL_TYPES, Keep, arrival, with_text_file_ids
 from wardline.operators.lookups import join_on
+from wardline.operators.reshaping import stack
 from wardline.sources.files import Location
 from wardline.sources.tables import BATCH, BatchedTable, replacing_writer
 
@@ -30,6 +31,7 @@ PUBLISHED_MARKER = "_PUBLISHED"
 UNDATED_PARTS = 64
 
 _ARRIVAL_STRUCT = f"struct<{ddl(ARRIVAL_TYPES)}>"
+_PARTITION_NAME = f"concat_ws('/', {BATCH}, {PART})"
 
 
 class KeyedTable(BatchedTable):
@@ -65,7 +67,6 @@ class KeyedTable(BatchedTable):
             **({"arrival": _ARRIVAL_STRUCT} if keep else {}),
             "written_by": "bigint",
         }
-        self._all_columns = [*self._stored_types, BATCH, PART]
 
     def read(self) -> DataFrame:
         return self.read_stored().selectExpr(*self.types)
@@ -109,10 +110,10 @@ class KeyedTable(BatchedTable):
         `revised` has one row for each of them, with the columns of `read_stored`. Only partitions
         with a revised row that is `changed` are rewritten.
         """
-        touched = self._partitions_of(revised.where(changed))
-        if touched is not None:
-            others = self.read_stored().where(touched & ~where)
-            self._rewrite(others.unionByName(revised.where(touched).select(*self._all_columns)))
+        if touched := _partitions_of(revised.where(changed)):
+            others = _within(self.read_stored(), touched).where(~where)
+            replacements = _within(revised, touched).selectExpr(*others.columns)
+            self._rewrite(others.unionByName(replacements), len(touched))
 
     def recover(self) -> None:
         """Publish what an earlier run staged in full but may not have published."""
@@ -156,32 +157,26 @@ class KeyedTable(BatchedTable):
         )
 
         beaten = matches.where("wins").drop("wins")
-        touched = self._partitions_of(beaten)
-        if touched is not None:
-            old = stored.where(touched)
+        if touched := _partitions_of(beaten):
+            old = _within(stored, touched)
             survivors = self._join(old.where(has_key), beaten.select(*self.keys), "left_anti")
             winners = self._join(keyed.drop(PART), beaten, "inner").where("NOT _remove")
-            self._rewrite(
-                survivors.unionByName(old.where(f"NOT ({has_key})"))
-                .unionByName(winners.drop("_remove"))
-                # A row of nulls per partition keeps those that end up empty in the staged copy.
-                .unionByName(beaten.select(BATCH, PART).distinct(), allowMissingColumns=True)
-            )
+            # A row of nulls per partition keeps those that end up empty in the staged copy.
+            markers = beaten.select(BATCH, PART).distinct()
+            pieces = [survivors, old.where(f"NOT ({has_key})"), winners.drop("_remove"), markers]
+            self._rewrite(stack(pieces), len(touched))
         return self._join(keyed, matches.select(*self.keys), "left_anti").unionByName(keyless)
 
     def _join(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         return join_on(rows, other, self.keys, how, null_is_key=self.null_is_key)
 
-    @staticmethod
-    def _partitions_of(rows: DataFrame) -> Column | None:
-        """A filter, which prunes folders, for the partitions that hold `rows`; None if empty."""
-        name = F.concat_ws("/", BATCH, PART)
-        names = [row[0] for row in rows.select(name).distinct().collect()]
-        return name.isin(names) if names else None
-
-    def _rewrite(self, partitions: DataFrame) -> None:
+    def _rewrite(self, rows: DataFrame, partitions: int) -> None:
+        # Fewer partitions than cores are cut into pieces, so that all cores take part.
+        pieces = max(1, self.spark.sparkContext.defaultParallelism // partitions)
+        piece = F.pmod(F.xxhash64(*self.keys), F.lit(pieces))
+        clustered = rows.withColumn("_piece", piece).hint("rebalance", BATCH, PART, "_piece")
         staged = self._staging.new_folder("rewrite")
-        replacing_writer(partitions.hint("rebalance", BATCH, PART)).parquet(staged.path)
+        replacing_writer(clustered.drop("_piece")).parquet(staged.path)
         self._publish(staged)
         staged.remove()
 
@@ -203,3 +198,12 @@ class KeyedTable(BatchedTable):
             for staged in self._staging.children()
             if staged.is_complete() and not (staged / PUBLISHED_MARKER).exists()
         ]
+
+
+def _partitions_of(rows: DataFrame) -> list[str]:
+    return [name for (name,) in rows.selectExpr(_PARTITION_NAME).distinct().collect()]
+
+
+def _within(rows: DataFrame, partitions: list[str]) -> DataFrame:
+    """The rows of the named partitions. On a scan, the other folders are not opened."""
+    return rows.where(F.expr(_PARTITION_NAME).isin(partitions))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.core.timelines import FLAG, GAP, flag_readmissions
+from wardline.core.timelines import FLAG, GAP, Timelines
 from wardline.feeds import VISIT
 from wardline.operators.scans import previous
 from wardline.sources.datasets import open_dataset
@@ -62,8 +62,6 @@ def alert_changes(revision: Revision) -> DataFrame:
 
 
 def _alerts(visits: DataFrame, name: str) -> DataFrame:
-    flagged = flag_readmissions(
-        visits.where("patient_id IS NOT NULL"), {"previous_visit_id": previous(VISIT.key)}
-    )
+    flagged = Timelines(visits).identified().flagged(previous_visit_id=previous(VISIT.key))
     alerts = flagged.where(f"{FLAG} = 1 AND visit_id IS NOT NULL")
     return alerts.select(VISIT.key, F.struct(*_DETAIL_TYPES).alias(name))

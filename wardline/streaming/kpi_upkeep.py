@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.core.kpi import TALLY_GRAIN, TALLY_TYPES, kpi_from_tallies, tally
-from wardline.core.timelines import flag_readmissions
+from wardline.core.timelines import Timelines
 from wardline.feeds import DIAGNOSIS, HOSPITAL, KPI_TYPES
 from wardline.operators.reshaping import stack
 from wardline.sources.datasets import open_dataset
@@ -28,16 +28,17 @@ def stream_kpi_upkeep(
     )
 
     def running_tallies(revision: Revision, batch_id: int) -> DataFrame:
-        entries = [tally(flag_readmissions(revision.after), *TALLY_GRAIN)]
+        entries = [tally(Timelines(revision.after).flagged(), *TALLY_GRAIN)]
         if batch_id > 0:
-            undone = tally(flag_readmissions(revision.before), *TALLY_GRAIN)
+            undone = tally(Timelines(revision.before).flagged(), *TALLY_GRAIN)
             entries.append(undone.withColumns({name: -F.col(name) for name in TALLY_TYPES}))
             entries.append(tallies.read_batch(batch_id - 1))
         sums = [F.sum(name).cast(kind).alias(name) for name, kind in TALLY_TYPES.items()]
         return stack(entries).groupBy(*TALLY_GRAIN).agg(*sums).where("visits > 0")
 
     def publish(current: DataFrame, _: int) -> None:
-        kpi.overwrite(kpi_from_tallies(current, data.dimension(HOSPITAL), data.dimension(DIAGNOSIS)))
+        hospitals, diagnoses = data.dimension(HOSPITAL), data.dimension(DIAGNOSIS)
+        kpi.overwrite(kpi_from_tallies(current, hospitals, diagnoses))
 
     follow_timelines(
         data,
