@@ -20,8 +20,13 @@ def run_sql(sql: str, extract_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def query(sql: str, extract_dir: str):
-    """A query over the shared relations, such as `visits` and `patients`, as a pandas frame."""
+def query(sql: str, extract_dir: str) -> list[tuple]:
+    """The sorted rows of a query over the shared relations, such as `visits` and `patients`."""
+    return _sorted_rows(run_sql(with_relations(sql), extract_dir))
+
+
+def query_frame(sql: str, extract_dir: str):
+    """As `query`, but as a pandas frame."""
     return run_sql(with_relations(sql), extract_dir).to_pandas()
 
 

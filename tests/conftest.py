@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Tests run thousands of tiny tasks, for which the optimizing compiler never pays.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(home / "catalog"),
@@ -63,3 +65,8 @@ def awkward_extract(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_extract(tmp_path_factory):
     return write_extract(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_extract(request):
+    return request.getfixturevalue(f"{request.param}_extract")

@@ -58,6 +58,11 @@ def kpi_from_tallies(tallies: DataFrame, hospitals: DataFrame, diagnoses: DataFr
 
 
 def kpi_from_fact(fact: DataFrame) -> DataFrame:
-    """The KPI table, with the names that each visit was given when it was loaded."""
-    visits = fact.selectExpr(*VISIT.columns, "hospital_name", "diagnosis_desc")
-    return tally(Timelines(visits).flagged(), *KPI_GRAIN).groupBy(*KPI_GRAIN).agg(*kpi_measures())
+    """The KPI table, with the names that each visit was given when it was loaded.
+
+    Of two identical visits the one loaded first comes first. They can differ only in a name that
+    was still missing at the earlier load, and nulls sort first.
+    """
+    names = ("hospital_name", "diagnosis_desc")
+    flagged = Timelines(fact.selectExpr(*VISIT.columns, *names), ties=names).flagged()
+    return tally(flagged, *KPI_GRAIN).groupBy(*KPI_GRAIN).agg(*kpi_measures())

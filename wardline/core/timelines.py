@@ -38,12 +38,13 @@ def readmission_flag(gap: Column, days: int = READMISSION_DAYS) -> Column:
 class Timelines:
     """Visits seen as patient timelines.
 
-    `visits` must hold whole timelines: filter by hospital or diagnosis only afterwards. See `scan`
-    for `spread_like`.
+    `visits` must hold whole timelines: filter by hospital or diagnosis only afterwards. Columns
+    in `ties` order visits that are otherwise identical. See `scan` for `spread_like`.
     """
 
     visits: DataFrame
     spread_like: DataFrame | None = None
+    ties: tuple[str, ...] = ()
 
     def identified(self) -> Timelines:
         """All timelines but the one of the visits without a patient id."""
@@ -51,7 +52,8 @@ class Timelines:
 
     def along(self, **scans: Scan) -> DataFrame:
         """The visits, with columns that look backwards or forwards along their timelines."""
-        return scan(self.visits, ["patient_id"], TIMELINE_ORDER, scans, self.spread_like)
+        order = (*TIMELINE_ORDER, *self.ties)
+        return scan(self.visits, ["patient_id"], order, scans, self.spread_like)
 
     def flagged(self, days: int = READMISSION_DAYS, **also: Scan) -> DataFrame:
         """The visits with `previous_discharge`, the gap since then and the readmission flag.

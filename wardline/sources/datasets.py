@@ -25,6 +25,7 @@ from wardline.feeds import (
     DIAGNOSIS,
     DIMENSION_FEEDS,
     FACT_TYPES,
+    FEEDS,
     HOSPITAL,
     VISIT,
     Feed,
@@ -33,7 +34,7 @@ from wardline.feeds import (
 from wardline.operators.arrivals import HISTORY_EPOCH
 from wardline.operators.lookups import lookup
 from wardline.sources.files import Location
-from wardline.sources.landing import read_lines
+from wardline.sources.landing import LINE_TYPES, read_lines
 from wardline.sources.tables import stream_files
 from wardline.sources.warehouse import Warehouse
 
@@ -167,7 +168,12 @@ class Extract(Dataset):
         """The unparsed deliveries of a feed as (file_id, line_no, landed_at, line_text)."""
         if (self.folder / feed.name).exists():
             return read_lines(self.folder / feed.name)
-        return self._table(f"{feed.name}_csv", {**_DELIVERY_TYPES, "line_text": "string"})
+        if (self.folder / f"{feed.name}_csv.parquet").exists():
+            return self._table(f"{feed.name}_csv", {**_DELIVERY_TYPES, "line_text": "string"})
+        if not any((self.folder / other.name).exists() for other in FEEDS):
+            raise FileNotFoundError(f"{self.folder.path} holds no deliveries of {feed.name} files.")
+        # In a landing folder, a feed that has sent nothing yet has no folder.
+        return self.spark.createDataFrame([], ddl(LINE_TYPES))
 
     def dimension(self, feed: Feed) -> DataFrame:
         return dimension_rows(self.raw(feed), feed).selectExpr(*dimension_types(feed))

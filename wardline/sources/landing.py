@@ -26,6 +26,12 @@ from wardline.sources.tables import stream_files
 
 STAMP = "landed"
 
+LINE_TYPES = {
+    "file_id": "string",
+    "line_no": "int",
+    "landed_at": "timestamp",
+    "line_text": "string",
+}
 BLOCK_TYPES = {
     "path": "string",
     "block_start": "bigint",

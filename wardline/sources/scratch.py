@@ -7,11 +7,12 @@ import logging
 import re
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from wardline.sources.files import Location, OwnFolder
@@ -35,7 +36,7 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
         if run not in _run_folders:
             _run_folders[run] = Location(spark, root).new_folder("wardline")
             _run_folders[run].make_folder()
-            atexit.register(_remove_at_exit, _run_folders[run])
+            at_exit(_run_folders[run].remove, _run_folders[run].path)
     folder = Location(spark, _run_folders[run].path).new_folder(label)
     if (folders := _short_lived.get()) is not None:
         folders.append(folder)
@@ -55,6 +56,18 @@ def short_lived_scratch() -> Iterator[None]:
             folder.remove()
 
 
+def at_exit(remove: Callable[[], None], what: str) -> None:
+    """Call `remove` when the program ends. If Spark is gone by then, say `what` is left behind."""
+
+    def attempt() -> None:
+        try:
+            remove()
+        except (Py4JError, PySparkException, OSError):
+            _log.warning("Could not remove %s", what)
+
+    atexit.register(attempt)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -64,10 +77,3 @@ def _shared_root(spark: SparkSession) -> str:
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wardline-"))
     return context.getCheckpointDir()
-
-
-def _remove_at_exit(folder: OwnFolder) -> None:
-    try:
-        folder.remove()
-    except (Py4JError, OSError):
-        _log.warning("Could not remove the working folder %s", folder.path)

@@ -12,15 +12,24 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.core.conform import dimension_types, found_flag
-from wardline.feeds import CATEGORY_TYPES, DIMENSION_FEEDS, FACT_TYPES, KPI_TYPES, VISIT, Feed
+from wardline.feeds import (
+    CATEGORY_TYPES,
+    DIMENSION_FEEDS,
+    FACT_TYPES,
+    FEEDS,
+    KPI_TYPES,
+    VISIT,
+    Feed,
+)
 from wardline.operators.arrivals import ARRIVAL_TYPES, Keep
 from wardline.sources.files import Location
 from wardline.sources.keyed_table import KeyedTable
 from wardline.sources.landing import BLOCK_TYPES
-from wardline.sources.scratch import scratch_folder
+from wardline.sources.scratch import at_exit, scratch_folder
 from wardline.sources.tables import AppendTable, SnapshotTable
 
 SETTINGS_FILE = "warehouse.json"
+LAYERS = ("bronze", "silver", "gold")
 
 
 class Warehouse:
@@ -48,7 +57,17 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in scratch space, which lasts until the program ends."""
-        return cls(spark, scratch_folder(spark, "warehouse").path, f"tmp_{uuid4().hex[:12]}_")
+        prefix = f"tmp_{uuid4().hex[:12]}_"
+        warehouse = cls(spark, scratch_folder(spark, "warehouse").path, prefix)
+
+        def drop_namespaces() -> None:
+            for layer in LAYERS:
+                spark.sql(f"DROP SCHEMA IF EXISTS {prefix}{layer} CASCADE")
+
+        # A metastore outlives the program, and would keep names for folders that are gone.
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            at_exit(drop_namespaces, f"the namespaces {prefix}*")
+        return warehouse
 
     @staticmethod
     def exists_at(root: Location) -> bool:
@@ -84,6 +103,19 @@ class Warehouse:
         types = {**KPI_TYPES, "gold_load_timestamp": "timestamp"}
         return self.snapshot_table("gold.hospital_disease_kpi", types)
 
+    def register(self) -> None:
+        """Make the tables above known to this session's SQL, as `silver.fact_visit` and so on."""
+        tables = [
+            *map(self.bronze, FEEDS),
+            *map(self.file_log, FEEDS),
+            *map(self.dimension, DIMENSION_FEEDS),
+            self.fact(),
+            self.categories(),
+            self.kpi(),
+        ]
+        for table in tables:
+            table.register()
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `layer.table` with `rows`, and return them as stored."""
         return self.snapshot_table(name, dict(rows.dtypes)).overwrite(rows)
