@@ -92,7 +92,6 @@ def _stays_with_patient_risk(data: Dataset) -> DataFrame:
     stays = materialize(
         training.stays_with_history(data).selectExpr(
             "hospital_id",
-            "hospital_id AS hospital",
             "admission_date",
             "discharge_date",
             "readmitted AS label",
@@ -102,12 +101,9 @@ def _stays_with_patient_risk(data: Dataset) -> DataFrame:
     last_discharge = stays.agg(F.max("admission_date") - READMISSION_DAYS).first()[0]
     followed_up = F.col("discharge_date").between(F.col("admission_date"), F.lit(last_discharge))
     stays = stays.where(F.isnotnull("hospital_id") & followed_up)
-    count = stays.count()
-    if not count:
+    if stays.isEmpty():
         return stays.withColumn("log_odds", F.lit(0.0))
-    # The hospital is fitted along, lest its effect pass for its patients', but is not scored.
-    model = fit_risk_model(stays, [*CASE_MIX_FEATURES, "hospital"], count)
-    scored = model.transform(stays.withColumn("hospital", F.lit(None).cast("string")))
+    scored = fit_risk_model(stays, list(CASE_MIX_FEATURES)).score(stays)
     return scored.withColumn("log_odds", vector_to_array(F.col("rawPrediction"))[1])
 
 

@@ -7,9 +7,8 @@ frequency, so a rare surname counts for much and a placeholder birth date for li
 outcomes it is measured on random pairs. The m rates and the number of true pairs are learned by
 expectation-maximization on counts of outcome patterns.
 
-Candidates come from several blockings. Within a block, records are sorted by their other fields
-and each is paired with the one before it. Every record of a block is thereby chained to the
-others, while the number of pairs stays linear however large a block is.
+Candidates are the records that share rare values in two of the names, birth date and town, and all
+that agree in three of them and nearly in the fourth. See `wardline.operators.blocking`.
 """
 
 from __future__ import annotations
@@ -20,28 +19,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.operators.blocking import candidate_pairs, random_pairs
 from wardline.operators.lookups import lookup
-from wardline.operators.scans import previous, scan
 from wardline.operators.sizing import materialize
 from wardline.patients.identity import comparable_patients, persons
 from wardline.sources.datasets import open_dataset
 
-FIELDS = ("first_name", "last_name", "dob", "city", "gender")
+TELLING_FIELDS = ("first_name", "last_name", "dob", "city")
+FIELDS = (*TELLING_FIELDS, "gender")
 OUTCOMES = ("missing", "different", "close", "same")
 MISSING, DIFFERENT, CLOSE, SAME = range(len(OUTCOMES))
 
-# The two fields that the records of a block share, then the two they are sorted by. Whichever two
-# of the four are mistyped or have changed, one blocking still brings the records together.
-BLOCKINGS = (
-    ("dob", "last_name", "first_name", "city"),
-    ("dob", "first_name", "city", "last_name"),
-    ("dob", "city", "last_name", "first_name"),
-    ("last_name", "first_name", "dob", "city"),
-    ("last_name", "city", "first_name", "dob"),
-    ("first_name", "city", "dob", "last_name"),
-)
-_RANDOM = -1
-
 
 @dataclass(frozen=True)
 class MatchModel:
@@ -77,10 +65,17 @@ def probable_patient_clusters(
 
 def match_patients(patients: DataFrame) -> DataFrame:
     """Score the candidate pairs among `comparable_patients`."""
-    pairs = materialize(_compare(_neighbours(_with_rarities(patients))))
+    patients = patients.withColumn("dob", F.col("dob").cast("string"))
+    population = patients.count()
+    candidates = candidate_pairs(patients, "patient_id", TELLING_FIELDS)
+    strangers = random_pairs(patients, "patient_id", population)
+    both_kinds = candidates.selectExpr("*", "false AS is_random").unionByName(
+        strangers.selectExpr("*", "true AS is_random")
+    )
+    pairs = materialize(_compare(both_kinds, materialize(_with_rarities(patients))))
     # There are 4**5 patterns, and rarity is bounded by the logarithm of the population.
     patterns = pairs.groupBy("is_random", *FIELDS, F.round("rarity", 1)).count().collect()
-    model = _learn(np.array(sorted(patterns), dtype=float), patients.count())
+    model = _learn(np.array(sorted(patterns), dtype=float), population)
 
     evidence = F.col("rarity") + sum(
         F.get(F.lit(weights.tolist()), field) for field, weights in zip(FIELDS, model.weights)
@@ -96,40 +91,29 @@ def match_patients(patients: DataFrame) -> DataFrame:
 
 def _with_rarities(patients: DataFrame) -> DataFrame:
     """Add, per field, minus the logarithm of the chance that another record has the same value."""
-    records = patients = patients.withColumn("dob", F.col("dob").cast("string"))
+    records = patients
     filled = patients.agg(*map(F.count, FIELDS)).first()
     for field, total in zip(FIELDS, filled):
         rarity = F.expr(f"float(ln({total} / greatest(count(*) - 1, 1))) AS {field}_rarity")
-        records = lookup(records, patients.groupBy(field).agg(rarity), [field], spread_like=patients)
+        rarities = patients.groupBy(field).agg(rarity)
+        records = lookup(records, rarities, [field], spread_like=patients)
     return records
 
 
-def _neighbours(records: DataFrame) -> DataFrame:
-    """Pairs (a, b) of records that follow each other in a block, or in a random order."""
-    blocks = [f"{number}, {', '.join(fields)}" for number, fields in enumerate(BLOCKINGS)]
-    shuffled = "string(xxhash64(patient_id))"
-    blocks.append(f"{_RANDOM}, '', right({shuffled}, 2), {shuffled}, ''")
-    entries = records.selectExpr(
-        f"stack({len(blocks)}, {', '.join(blocks)}) AS (blocking, one, two, three, four)",
-        "patient_id",
-        "struct(*) AS b",
-    ).dropna(subset=["one", "two"])
-    chained = scan(
-        entries, ["one", "two", "blocking"], ["three", "four", "patient_id"], {"a": previous("b")}
-    )
-    return chained.where("a IS NOT NULL").selectExpr(f"blocking = {_RANDOM} AS is_random", "a", "b")
-
-
-def _compare(neighbours: DataFrame) -> DataFrame:
-    """Each distinct pair with its outcome per field, and the summed rarity of its equal values."""
+def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """Each pair of ids with its outcome per field, and the summed rarity of its equal values."""
+    pairs = pairs.withColumnsRenamed({"a": "patient_id_a", "b": "patient_id_b"})
+    for side in "ab":
+        whole = records.selectExpr(f"patient_id AS patient_id_{side}", f"struct(*) AS {side}")
+        pairs = lookup(pairs, whole, [f"patient_id_{side}"], "inner")
     rarity = " + ".join(f"if(a.{name} = b.{name}, double(a.{name}_rarity), 0)" for name in FIELDS)
-    return neighbours.select(
+    return pairs.select(
         "is_random",
-        F.least("a.patient_id", "b.patient_id").alias("patient_id_a"),
-        F.greatest("a.patient_id", "b.patient_id").alias("patient_id_b"),
+        "patient_id_a",
+        "patient_id_b",
         *[_outcome(field).alias(field) for field in FIELDS],
         F.expr(rarity).alias("rarity"),
-    ).distinct()
+    )
 
 
 def _outcome(field: str) -> Column:
@@ -139,7 +123,7 @@ def _outcome(field: str) -> Column:
         is_close = f"levenshtein({a}, {b}, 1) = 1 OR {swapped} = {b}"
     else:
         # One slip for every three letters, so that two swapped letters of a short name count.
-        is_close = f"levenshtein({a}, {b}) <= least((length({a}) + length({b}) + 3) div 6, 3)"
+        is_close = f"levenshtein({a}, {b}, 3) BETWEEN 1 AND (length({a}) + length({b}) + 3) div 6"
     return F.expr(
         f"CASE WHEN {a} IS NULL OR {b} IS NULL THEN {MISSING} WHEN {a} = {b} THEN {SAME}"
         f" WHEN {is_close} THEN {CLOSE} ELSE {DIFFERENT} END"

@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.feeds import DEFAULT_CUTOFF, PATIENT
 from wardline.models import training
+from wardline.models.training import StayModel
 from wardline.operators.sizing import materialize
 from wardline.sources.datasets import open_dataset
 
@@ -27,18 +27,16 @@ USUAL_RANGE = (0.001, 0.999)
 _log = logging.getLogger(__name__)
 
 
-def fit_cost_model(visits: DataFrame) -> PipelineModel | None:
-    """A ridge regression of the logarithm of positive costs; None if there are no visits."""
+def fit_cost_model(visits: DataFrame) -> StayModel | None:
+    """A linear regression of the logarithm of positive costs; None if there are no visits."""
     log_cost = F.log("cost")
     count, usual = visits.agg(F.count("*"), F.percentile_approx(log_cost, USUAL_RANGE)).first()
     if not count:
         return None
     label = F.least(F.greatest(log_cost, F.lit(usual[0])), F.lit(usual[1]))
-    regression = LinearRegression(
-        regParam=PRIOR_VISITS / count, standardization=False, maxIter=60, tol=1e-4
-    )
-    pipeline = Pipeline(stages=[training.feature_hasher(list(COST_FEATURES)), regression])
-    return pipeline.fit(visits.withColumn("label", label))
+    regression = LinearRegression(solver="normal", regParam=1e-4)
+    labelled = visits.withColumn("label", label)
+    return StayModel.fit(labelled, list(COST_FEATURES), regression, PRIOR_VISITS)
 
 
 def visit_cost_model(
@@ -61,9 +59,9 @@ def visit_cost_model(
         )
     )
     if model := fit_cost_model(visits.where("split = 'train'")):
-        training.save_model(data.warehouse, MODEL_NAME, model)
-        visits = training.load_model(data.warehouse, MODEL_NAME).transform(visits)
+        model.save(data.warehouse, MODEL_NAME)
+        visits = StayModel.load(data.warehouse, MODEL_NAME).score(visits)
     else:
-        _log.warning("No priced visit began before %s, so every visit is priced at 1.", train_before)
+        _log.warning("No priced visit began before %s, so all are priced at 1.", train_before)
         visits = visits.withColumn("prediction", F.lit(0.0))
     return visits.select("visit_id", "split", "cost", F.exp("prediction").alias("predicted_cost"))

@@ -6,7 +6,6 @@ import logging
 import math
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardline.feeds import DEFAULT_CUTOFF, PATIENT
 from wardline.models import training
+from wardline.models.training import StayModel
 from wardline.operators.scans import count_before
 from wardline.operators.sizing import materialize
 from wardline.sources.datasets import open_dataset
@@ -27,8 +27,8 @@ RISK_FEATURES = {
     **training.HISTORY_FEATURES,
 }
 
-# The spread, in log odds, expected of a coefficient before any data is seen.
-PRIOR_SPREAD = 0.3
+# A code's own readmission rate counts for half once it has this many stays.
+PRIOR_STAYS = 100
 
 FACTORS = {
     "age_decades": "datediff(admission_date, dob) / 3652.5D",
@@ -40,20 +40,10 @@ FACTORS = {
 _log = logging.getLogger(__name__)
 
 
-def fit_risk_model(stays: DataFrame, inputs: list[str], count: int) -> PipelineModel:
-    """A logistic regression of `label` on `inputs`, over `count` stays.
-
-    The penalty amounts to a fixed prior, so rare hospitals and codes stay near the average and
-    common ones speak for themselves.
-    """
-    regression = LogisticRegression(
-        regParam=1 / (PRIOR_SPREAD**2 * count),
-        standardization=False,
-        family="binomial",
-        maxIter=60,
-        tol=1e-4,
-    )
-    return Pipeline(stages=[training.feature_hasher(inputs), regression]).fit(stays)
+def fit_risk_model(stays: DataFrame, inputs: list[str]) -> StayModel:
+    """A logistic regression of `label` on `inputs`."""
+    regression = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4)
+    return StayModel.fit(stays, inputs, regression, PRIOR_STAYS)
 
 
 def readmission_risk_model(
@@ -76,14 +66,13 @@ def readmission_risk_model(
         )
     )
     train = stays.where("split = 'train'")
-    if count := train.count():
-        model = fit_risk_model(train, list(RISK_FEATURES), count)
-        training.save_model(data.warehouse, MODEL_NAME, model)
-        stays = training.load_model(data.warehouse, MODEL_NAME).transform(stays)
-        risk = vector_to_array(F.col("probability"))[1]
-    else:
+    if train.isEmpty():
         _log.warning("No stay ended before %s, so every stay gets even odds.", train_before)
         risk = F.lit(0.5)
+    else:
+        fit_risk_model(train, list(RISK_FEATURES)).save(data.warehouse, MODEL_NAME)
+        stays = StayModel.load(data.warehouse, MODEL_NAME).score(stays)
+        risk = vector_to_array(F.col("probability"))[1]
     return stays.select("visit_id", "split", "label", risk.alias("risk"))
 
 

@@ -1,60 +1,60 @@
-"""What the learned models share: their inputs, and how they are saved."""
+"""What the learned models share: their inputs, their form, and how they are saved."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.core.timelines import FLAG, GAP
 from wardline.feeds import PATIENT
+from wardline.operators.lookups import lookup, with_group_totals
 from wardline.operators.scans import count_before, sum_before
+from wardline.operators.sizing import materialize
 from wardline.sources.datasets import Dataset
 from wardline.sources.files import SUCCESS_MARKER
 from wardline.sources.warehouse import Warehouse
 
-HASHED_FEATURES = 1 << 14
-
-_AGE = "datediff(admission_date, dob) / 365.25"
+_AGE = "datediff(admission_date, dob) / 365.25D"
 _DAYS = "datediff(discharge_date, admission_date)"
 
-# Inputs as SQL over a visit. Numbers are centred and of similar size, so that one penalty suits
-# them all; an impossible or missing value is null, with an indicator beside it.
+# Inputs as SQL over a visit. Numbers are centred, so that a missing or impossible value can count
+# as zero; an indicator beside it lets the model tell the two apart.
 PATIENT_FEATURES = {
     "diagnosis": "diagnosis_code",
-    "sex": "upper(trim(gender))",
-    "age": f"if({_AGE} BETWEEN 0 AND 110, ({_AGE} - 55) / 25, NULL)",
-    "age_squared": f"if({_AGE} BETWEEN 0 AND 110, pow(({_AGE} - 55) / 40, 2), NULL)",
+    "male": "upper(trim(gender)) = 'M'",
+    "age": f"if({_AGE} BETWEEN 0 AND 110, {_AGE} - 55, NULL)",
+    "age_squared": f"if({_AGE} BETWEEN 0 AND 110, pow({_AGE} - 55, 2), NULL)",
     "age_unknown": f"({_AGE} BETWEEN 0 AND 110) IS NOT TRUE",
 }
 STAY_FEATURES = {
     "hospital": "hospital_id",
     "log_days": f"if({_DAYS} BETWEEN 0 AND 365, log1p({_DAYS}) - 1.4, NULL)",
-    "stay_kind": f"CASE WHEN {_DAYS} < 0 THEN 'reversed' WHEN {_DAYS} > 365 THEN 'endless'"
-    f" WHEN {_DAYS} IS NULL THEN 'open' END",
+    "days_unknown": f"({_DAYS} BETWEEN 0 AND 365) IS NOT TRUE",
+    "endless": f"{_DAYS} > 365",
 }
 HISTORY_FEATURES = {
     "log_earlier_visits": "log1p(least(earlier_visits, 30))",
     "log_readmissions": f"log1p(least(earlier_readmissions + {FLAG}, 30))",
-    "readmission_share": f"4 * (earlier_readmissions + {FLAG}) / (earlier_visits + 8)",
-    "gap_band": f"CASE WHEN {GAP} < 0 THEN 'overlap' WHEN {GAP} <= 7 THEN 'week'"
-    f" WHEN {GAP} <= 30 THEN 'month' WHEN {GAP} <= 90 THEN 'quarter' END",
+    "readmission_share": f"(earlier_readmissions + {FLAG}) / (earlier_visits + 8)",
+    "overlaps": f"{GAP} < 0",
+    "back_in_a_week": f"{GAP} BETWEEN 0 AND 7",
+    "back_in_a_month": f"{GAP} BETWEEN 8 AND 30",
+    "back_in_a_quarter": f"{GAP} BETWEEN 31 AND 90",
 }
 
-
-def feature_columns(*groups: dict[str, str]) -> list[str]:
-    """The features of some groups, as named expressions for `selectExpr`."""
-    return [f"{sql} AS {name}" for group in groups for name, sql in group.items()]
+# The inputs that are codes. All others are numbers or truth values.
+CODED_FEATURES = ("diagnosis", "hospital")
 
 
-def feature_hasher(inputs: Sequence[str]) -> FeatureHasher:
-    """Hashing needs no vocabulary pass, and a null or unseen value simply adds nothing."""
-    return FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
+def feature_columns(features: dict[str, str]) -> list[str]:
+    """Features as named expressions for `selectExpr`."""
+    return [f"{sql} AS {name}" for name, sql in features.items()]
 
 
 def stays_with_history(data: Dataset) -> DataFrame:
@@ -65,18 +65,68 @@ def stays_with_history(data: Dataset) -> DataFrame:
     return data.attach(counted, PATIENT, "dob", "gender")
 
 
-def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
-    """Store a new version of a model in the warehouse. Earlier versions stay."""
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = warehouse.root / "models" / name / stamp
-    model.save(version.path)
-    (version / SUCCESS_MARKER).create_text("")
-
-
-def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
-    """The newest version of a model that was saved in full."""
-    folder = warehouse.root / "models" / name
-    versions = [version for version in folder.children() if version.is_complete()]
-    if not versions:
-        raise FileNotFoundError(f"No model has been saved in {folder.path}.")
-    return PipelineModel.load(versions[-1].path)
+@dataclass(frozen=True)
+class StayModel:
+    """A regression in which each code is replaced by how far its stays lie from the average.
+
+    Those `effects` take one aggregation and stay a table, however many codes there are. The
+    regression is left with a few dense inputs, so it needs few passes. Unseen codes are average.
+    """
+
+    effects: DataFrame
+    regression: PipelineModel
+
+    @classmethod
+    def fit(
+        cls, stays: DataFrame, inputs: Sequence[str], estimator: Estimator, prior_stays: float
+    ) -> StayModel:
+        """Learn `label`. Every code is shrunk as if it had `prior_stays` more, average, stays."""
+        coded = [name for name in inputs if name in CODED_FEATURES]
+        totals = (
+            stays.unpivot("label", coded, "feature", "code")
+            .groupBy("feature", "code")
+            .agg(F.count("*").alias("stays"), F.sum("label").alias("total"))
+        )
+        overall = {"all_total": F.sum("total"), "all_stays": F.sum("stays")}
+        effects = materialize(
+            with_group_totals(totals, ["feature"], overall).selectExpr(
+                "feature",
+                "code",
+                f"(total - all_total / all_stays * stays) / (stays + {prior_stays}) AS effect",
+            )
+        )
+        assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+        pipeline = Pipeline(stages=[assembler, estimator])
+        return cls(effects, pipeline.fit(_as_numbers(stays, inputs, effects)))
+
+    def score(self, stays: DataFrame) -> DataFrame:
+        """`stays` with the estimator's prediction columns."""
+        inputs = self.regression.stages[0].getInputCols()
+        return self.regression.transform(_as_numbers(stays, inputs, self.effects))
+
+    def save(self, warehouse: Warehouse, name: str) -> None:
+        """Store a new version of the model in the warehouse. Earlier versions stay."""
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        version = warehouse.root / "models" / name / stamp
+        self.effects.write.parquet((version / "effects").path)
+        self.regression.save((version / "regression").path)
+        (version / SUCCESS_MARKER).create_text("")
+
+    @classmethod
+    def load(cls, warehouse: Warehouse, name: str) -> StayModel:
+        """The newest version of a model that was saved in full."""
+        folder = warehouse.root / "models" / name
+        versions = [version for version in folder.children() if version.is_complete()]
+        if not versions:
+            raise FileNotFoundError(f"No model has been saved in {folder.path}.")
+        effects = warehouse.spark.read.parquet((versions[-1] / "effects").path)
+        return cls(effects, PipelineModel.load((versions[-1] / "regression").path))
+
+
+def _as_numbers(stays: DataFrame, inputs: Sequence[str], effects: DataFrame) -> DataFrame:
+    for name in inputs:
+        if name in CODED_FEATURES:
+            own = effects.where(F.col("feature") == name).selectExpr(f"code AS {name}", "effect")
+            found = lookup(stays, own, [name], null_is_key=True)
+            stays = found.drop(name).withColumnRenamed("effect", name)
+    return stays.withColumns({name: F.expr(f"coalesce(double({name}), 0)") for name in inputs})
