@@ -20,10 +20,11 @@ def plan_of(capsys):
     return explain
 
 
-def test_flags_take_two_shuffles_and_drop_resends_before_the_first(spark, sample_extract, plan_of):
+def test_flags_take_one_scan_and_drop_resends_before_shuffling(spark, sample_extract, plan_of):
     plan = plan_of(visit_readmissions(spark, sample_extract))
     assert re.findall(r"hashpartitioning\((\w+)", plan) == ["visit_id", "patient_id"]
     assert "row_number(), 1, Partial" in plan
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1
 
 
 def test_the_kpi_table_reads_no_patients_and_stays_in_the_jvm(spark, sample_extract, plan_of):

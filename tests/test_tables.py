@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from tests.extracts import utc
 from wardline.operators.sizing import materialize
+from wardline.sources.files import WRITE_OPTIONS
 from wardline.sources.keyed_table import KeyedTable
 from wardline.sources.scratch import scratch_folder, short_lived_scratch
 from wardline.sources.warehouse import Warehouse
@@ -30,10 +31,13 @@ def table(warehouse):
 
 @pytest.fixture
 def batch(spark):
-    return lambda *rows: spark.createDataFrame(rows, "key string, value int").coalesce(1)
+    def stored_rows(*rows):
+        return materialize(spark.createDataFrame(rows, "key string, value int").coalesce(1))
 
+    return stored_rows
 
-def test_merge_replaces_matches_whole_and_adds_the_rest(table, batch):
+
+def test_merge_replaces_matches_whole_and_adds_the_rest(table, batch, either_plan):
     table.merge(batch(("a", 1), ("b", 2), ("c", 3), (None, 4)), 0)
     for _ in range(2):
         table.merge(batch(("a", None), ("b", 2), ("A", 5), (None, 4)), 1)
@@ -47,32 +51,78 @@ def test_merge_replaces_matches_whole_and_adds_the_rest(table, batch):
         ]
 
 
-def test_merge_leaves_partitions_without_a_match_alone(table, batch):
-    table.merge(batch(("a", 1)), 0)
-    untouched = set(table.read().inputFiles())
-    table.merge(batch(("b", 2)), 1)
-    table.merge(batch(("b", 3)), 2)
-    assert untouched < set(table.read().inputFiles())
-    assert rows_of(table.read()) == [("a", 1), ("b", 3)]
+def test_merge_rewrites_no_stored_file(table, batch):
+    table.merge(batch(("a", 1), ("b", 2)), 0)
+    stored_files = set(table.read().inputFiles())
+    table.merge(batch(("b", 3)), 1)
+    table.merge(batch(("b", 4)), 2)
+    assert stored_files < set(table.read().inputFiles())
+    assert table.read_versions().count() == 4
+    assert rows_of(table.read()) == [("a", 1), ("b", 4)]
 
 
-def test_removing_the_last_row_empties_its_partition(table, batch):
+def test_a_removed_key_is_gone_until_it_is_sent_again(spark, table, batch):
     table.merge(batch(("a", 1)), 0)
-    table.merge(batch(("a", None), ("b", None), ("c", 1)), 1, remove=F.isnull("value"))
-    assert rows_of(table.read()) == [("c", 1)]
+    table.merge(batch(("a", None), ("b", None), ("c", 1)), 1, remove_if="value IS NULL")
+    table.register()
+    assert rows_of(table.read()) == rows_of(spark.table(table.name)) == [("c", 1)]
+    table.merge(batch(("a", 5), ("c", 2)), 2)
+    table.register()
+    assert rows_of(table.read()) == rows_of(spark.table(table.name)) == [("a", 5), ("c", 2)]
+
+
+def test_a_half_written_batch_is_not_seen_and_is_replaced_by_the_retry(table, batch, monkeypatch):
+    table.merge(batch(("a", 1), ("b", 2), (None, 3)), 0)
+    with monkeypatch.context() as patch:
+        patch.setitem(WRITE_OPTIONS, "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        table.merge(batch(("a", 7), (None, 8)), 1)
+    assert table.read_versions().count() == 5
+    assert rows_of(table.read()) == [(None, 3), ("a", 1), ("b", 2)]
+
+    table.merge(batch(("a", 7), ("c", 9), (None, 8)), 1)
+    assert rows_of(table.read()) == [(None, 3), (None, 8), ("a", 7), ("b", 2), ("c", 9)]
 
 
-def test_a_stop_that_loses_a_partition_is_repaired_by_the_retry(table, batch, monkeypatch):
-    def lose_partition(self, staged):
-        for file in table.spark.read.parquet(table.data.path).inputFiles():
+def test_update_reaches_rows_without_a_key(table, batch):
+    table.merge(batch(("a", 1), (None, 1), (None, 1), (None, 2)), 0)
+    for value in (1, 10):
+        chosen = table.read_stored().where(f"value = {value}")
+        table.update(chosen.withColumn("value", F.col("value") * 10))
+    table.merge(batch(("a", 5)), 1)
+    assert rows_of(table.read()) == [(None, 2), (None, 100), (None, 100), ("a", 5)]
+
+
+def test_compaction_keeps_the_rows_and_the_progress(spark, table, batch):
+    table.merge(batch(("a", 1), ("b", 2), ("c", 3), (None, 4)), 0)
+    second = batch(("a", 7), ("b", None), (None, 4))
+    table.merge(second, 1, remove_if="value IS NULL")
+    table.register()
+    table.compact()
+    table.merge(second, 1, remove_if="value IS NULL")
+    assert rows_of(table.read_versions(), *TYPES) == [(None, 4), (None, 4), ("a", 7), ("c", 3)]
+
+    table.merge(batch(("c", 5)), 2)
+    table.register()
+    assert rows_of(spark.table(table.name)) == [(None, 4), (None, 4), ("a", 7), ("c", 5)]
+
+
+def test_a_merge_compacts_a_table_with_many_replaced_rows(table, batch, large_input_plans):
+    for batch_id in range(4):
+        table.merge(batch(("a", batch_id)), batch_id)
+    assert rows_of(table.read_versions(), "value") == [(2,), (3,)]
+    assert rows_of(table.read()) == [("a", 3)]
+
+
+def test_a_stop_that_loses_files_while_compacting_is_repaired(table, batch, monkeypatch):
+    def lose_files(self, staged):
+        for file in table.read_versions().inputFiles():
             Path(urlparse(file).path).write_bytes(b"")
         raise ConnectionError("storage went away")
 
-    # A batch that is known to be small goes into a single partition, the one that is then lost.
-    table.merge(materialize(batch(("a", 1), ("b", 2), (None, 3))), 0)
+    table.merge(batch(("a", 1), ("b", 2), (None, 3)), 0)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(KeyedTable, "_publish", lose_partition)
-        table.merge(batch(("a", 7), (None, 8)), 1)
+        patch.setattr(KeyedTable, "_publish", lose_files)
+        table.compact()
     with pytest.raises(RuntimeError, match="stopped half-way"):
         table.read()
 
@@ -119,6 +169,6 @@ def test_working_tables_lie_in_the_shared_folder_and_go_with_their_block(spark,
     lasting = scratch_folder(spark, "lasting")
     lasting.make_folder()
     with short_lived_scratch():
-        (file,) = (Path(urlparse(uri).path) for uri in materialize(batch(("a", 1))).inputFiles())
+        (file,) = (Path(urlparse(uri).path) for uri in batch(("a", 1)).inputFiles())
         assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists() and lasting.exists()

@@ -55,7 +55,7 @@ NOT_INTEGERS = ["", "2147483648", "4.0", "1e2", "1,150"]
 def test_text_reads_only_in_its_form(spark, read, readable, unreadable):
     expected = {**readable, **dict.fromkeys([*unreadable, None])}
     texts = spark.createDataFrame([(text,) for text in expected], "text string")
-    assert dict(texts.select("text", read(F.col("text"))).collect()) == expected
+    assert dict(texts.select("text", read("text")).collect()) == expected
 
 
 def test_every_short_line_splits_as_the_csv_module_does(spark):
@@ -83,7 +83,7 @@ def test_a_very_long_quoted_field_stays_whole(spark):
 
 def test_rates_go_up_from_an_exact_half(spark):
     fractions = spark.range(1, 401).selectExpr("id AS whole", "explode(sequence(0, id)) AS part")
-    rates = fractions.select("part", "whole", rate(F.col("part"), F.col("whole")))
+    rates = fractions.select("part", "whole", rate("part", "whole"))
     for part, whole, value in rates.collect():
         assert value == int(Fraction(1000 * part, whole) + Fraction(1, 2)) / 1000
 

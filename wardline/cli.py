@@ -104,6 +104,10 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return repair_fact(_existing(spark, args))
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    _existing(spark, args).compact()
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     _existing(spark, args).register()
     return spark.sql(args.statement)
@@ -157,6 +161,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("warehouse")
     command.set_defaults(action=_repair)
 
+    command = commands.add_parser("compact", help="rewrite silver without its replaced rows")
+    command.add_argument("warehouse")
+    command.set_defaults(action=_compact)
+
     command = commands.add_parser("sql", parents=[result], help="query the warehouse's tables")
     command.add_argument("warehouse")
     command.add_argument("statement")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardline.core.timelines import FLAG, Timelines
 from wardline.feeds import MONEY_TOTAL, VISIT
-from wardline.functions.measures import mean_amount, money_sum, rate
+from wardline.functions.measures import money_sum, rate
 from wardline.operators.lookups import lookup
 
 KPI_GRAIN = ("hospital_id", "hospital_name", "diagnosis_desc")
@@ -28,22 +28,21 @@ TALLY_TYPES = {
 def tally(flagged: DataFrame, *by: Column | str) -> DataFrame:
     """Count the visits, readmissions, priced visits and cost of each group of flagged visits."""
     return flagged.groupBy(*by).agg(
-        F.count("*").alias("visits"),
-        F.sum(FLAG).alias("readmissions"),
-        F.count("cost").alias("priced_visits"),
-        F.sum("cost").alias("cost"),
+        F.expr("count(*) AS visits"),
+        F.expr(f"sum({FLAG}) AS readmissions"),
+        F.expr("count(cost) AS priced_visits"),
+        F.expr("sum(cost) AS cost"),
     )
 
 
 def kpi_measures() -> list[Column]:
     """Aggregates that turn tallies into the five measures."""
-    visits, readmissions, cost = F.sum("visits"), F.sum("readmissions"), money_sum("cost")
     return [
-        visits.alias("total_visits"),
-        readmissions.alias("total_readmissions"),
-        rate(readmissions, visits).alias("readmission_rate"),
-        cost.alias("total_cost"),
-        mean_amount(cost, F.sum("priced_visits")).alias("avg_cost"),
+        F.expr("sum(visits) AS total_visits"),
+        F.expr("sum(readmissions) AS total_readmissions"),
+        rate("sum(readmissions)", "sum(visits)").alias("readmission_rate"),
+        money_sum("cost").alias("total_cost"),
+        F.expr("try_divide(double(sum(cost)), sum(priced_visits)) AS avg_cost"),
     ]
 
 
@@ -57,12 +56,12 @@ def kpi_from_tallies(tallies: DataFrame, hospitals: DataFrame, diagnoses: DataFr
     return lookup(named, descriptions, ["diagnosis_code"]).groupBy(*KPI_GRAIN).agg(*kpi_measures())
 
 
-def kpi_from_fact(fact: DataFrame) -> DataFrame:
+def kpi_from_fact(fact: DataFrame, spread_like: DataFrame | None = None) -> DataFrame:
     """The KPI table, with the names that each visit was given when it was loaded.
 
     Of two identical visits the one loaded first comes first. They can differ only in a name that
-    was still missing at the earlier load, and nulls sort first.
+    was still missing at the earlier load, and nulls sort first. See `scan` for `spread_like`.
     """
     names = ("hospital_name", "diagnosis_desc")
-    flagged = Timelines(fact.selectExpr(*VISIT.columns, *names), ties=names).flagged()
+    flagged = Timelines(fact.selectExpr(*VISIT.columns, *names), spread_like, ties=names).flagged()
     return tally(flagged, *KPI_GRAIN).groupBy(*KPI_GRAIN).agg(*kpi_measures())

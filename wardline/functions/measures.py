@@ -8,23 +8,18 @@ from pyspark.sql import functions as F
 from wardline.feeds import MONEY_TOTAL
 
 
-def rate(part: Column, whole: Column) -> Column:
-    """`part / whole` to three places, halves up.
+def rate(part: str, whole: str) -> Column:
+    """`part / whole`, two counts given as SQL, to three places with halves up.
 
     Whole-number arithmetic keeps halves such as 201/400 exact, which a double cannot.
     """
-    thousandths = F.call_function("div", part * 2000 + whole, whole * 2)
-    return F.when(whole > 0, thousandths / 1000)
+    thousandths = f"(({part}) * 2000 + ({whole})) div (({whole}) * 2)"
+    return F.expr(f"if(({whole}) > 0, ({thousandths}) / 1000, NULL)")
 
 
-def mean_amount(total: Column, count: Column) -> Column:
-    """An exact money total over a count, as a double; null for a count of zero."""
-    return F.try_divide(total.cast("double"), count)
-
-
-def money_sum(amount: Column | str) -> Column:
+def money_sum(amount: str) -> Column:
     """Aggregate: the exact sum of the non-null amounts, null if there is none."""
-    return F.sum(amount).cast(MONEY_TOTAL)
+    return F.expr(f"cast(sum({amount}) AS {MONEY_TOTAL})")
 
 
 def money_or_zero(amount: Column) -> Column:

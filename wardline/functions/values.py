@@ -2,7 +2,7 @@
 
 Spark's casts accept more than the feeds allow (signed or five-digit years, digits of other
 scripts, control characters as padding), so each cast is guarded by the form the text must have.
-Text without that form is *unreadable* and reads as null.
+Text without that form is *unreadable* and reads as null. Each reader takes a column's name.
 """
 
 from __future__ import annotations
@@ -18,49 +18,51 @@ NUMBER = rf"{PLAIN_NUMBER}(?:[eE][+-]?\d++)?"
 DAY = r"(?!0000)\d{4}(?:-\d\d?(?:-\d\d?(?:[ T](?s:.*))?)?)?"
 
 
-def _has_form(text: Column, form: str) -> Column:
-    return text.rlike(rf"\A\s*+{form}\s*+\z")
+def _has_form(text: str, form: str) -> str:
+    return rf"{text} RLIKE r'\A\s*+{form}\s*+\z'"
 
 
-def read_date(text: Column) -> Column:
+def read_date(text: str) -> Column:
     """Year-month-day. A time of day is ignored; a year or month alone means its first day."""
     # Text that runs from a four-digit year to a digit needs no pattern, and nearly all dates do.
-    is_plain = (text >= "1") & (text.substr(5, 1) == "-") & text.substr(-1, 1).between("0", "9")
-    return F.when(is_plain | _has_form(text, DAY), text.try_cast("date"))
+    is_plain = (
+        f"{text} >= '1' AND substr({text}, 5, 1) = '-'"
+        f" AND substr({text}, -1) >= '0' AND substr({text}, -1) <= '9'"
+    )
+    return F.expr(f"if({is_plain} OR {_has_form(text, DAY)}, try_cast({text} AS date), NULL)")
 
 
-def read_amount(text: Column) -> Column:
+def read_amount(text: str) -> Column:
     """A number with optional sign, point and exponent, rounded to cents."""
-    amount = text.try_cast(MONEY)
     # Exponents such as 1e-999999999 or 0e99 are out of the decimal cast's reach.
-    vanishes = F.abs(text.try_cast("double")) < 0.001
-    return F.when(_has_form(text, PLAIN_NUMBER), amount).when(
-        _has_form(text, NUMBER), F.when(vanishes, F.lit(0).cast(MONEY)).otherwise(amount)
+    vanishes = f"abs(try_cast({text} AS double)) < 0.001D"
+    return F.expr(
+        f"""
+        CASE
+            WHEN {_has_form(text, PLAIN_NUMBER)} THEN try_cast({text} AS {MONEY})
+            WHEN {_has_form(text, NUMBER)} THEN try_cast(if({vanishes}, '0', {text}) AS {MONEY})
+        END
+        """
     )
 
 
-def read_integer(text: Column) -> Column:
+def read_integer(text: str) -> Column:
     """Digits with an optional sign that fit 32 bits."""
-    return F.when(_has_form(text, WHOLE_NUMBER), text.try_cast("int"))
+    return F.expr(f"if({_has_form(text, WHOLE_NUMBER)}, try_cast({text} AS int), NULL)")
 
 
 _READERS = {"date": read_date, MONEY: read_amount, "int": read_integer}
 
 
-def read_as(text: Column, sql_type: str) -> Column:
-    """`text` read as one of the types that feeds declare."""
-    return text if sql_type == "string" else _READERS[sql_type](text)
-
-
-def is_unreadable(text: Column, sql_type: str) -> Column:
+def is_unreadable(text: str, sql_type: str) -> Column:
     """True where there is text but it does not read as `sql_type`."""
-    return text.isNotNull() & read_as(text, sql_type).isNull()
+    return F.isnotnull(text) & F.isnull(_READERS[sql_type](text))
 
 
 def typed_values(feed: Feed) -> dict[str, Column]:
     """Replacements, for `withColumns`, of those columns of a feed that are not text."""
     return {
-        name: read_as(F.col(name), sql_type)
+        name: _READERS[sql_type](name)
         for name, sql_type in feed.types.items()
         if sql_type != "string"
     }
@@ -69,7 +71,7 @@ def typed_values(feed: Feed) -> dict[str, Column]:
 def unreadable_values(feed: Feed) -> dict[str, Column]:
     """For each column of a feed that is not text, whether a raw row's value is unreadable."""
     return {
-        name: is_unreadable(F.col(name), sql_type)
+        name: is_unreadable(name, sql_type)
         for name, sql_type in feed.types.items()
         if sql_type != "string"
     }

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.core.kpi import tally
+from wardline.operators.sizing import shuffle_partitions
 from wardline.sources.datasets import open_dataset
 
 # From this many alike patients on, their total weight is drawn from the normal curve.
@@ -32,9 +33,8 @@ def readmission_rate_bootstrap(
     alike = ["hospital_id", "visits", "readmissions"]
     classes = patients.groupBy(*alike).count()
 
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     draws = (
-        classes.repartition(partitions, *alike)
+        classes.repartition(shuffle_partitions(classes), *alike)
         .withColumn("unit", F.expr(f"explode(sequence(1, if(count < {NORMAL_FROM}, count, 1)))"))
         .withColumn("patients", F.expr(f"if(count < {NORMAL_FROM}, 1, count)"))
         .withColumn("resample", F.expr(f"explode(sequence(1, {resamples}))"))

@@ -6,6 +6,7 @@ import logging
 import math
 from datetime import date
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -95,8 +96,8 @@ def readmission_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
         vectors = VectorAssembler(inputCols=list(FACTORS), outputCol="features").transform(cases)
         model = GeneralizedLinearRegression(family="binomial", tol=1e-7).fit(vectors)
         odds_ratios = [_odds(weight) for weight in (model.intercept, *model.coefficients)]
-    terms = [(term, odds, count) for term, odds in zip(["intercept", *FACTORS], odds_ratios)]
-    return spark.createDataFrame(terms, "term string, odds_ratio double, cases bigint")
+    terms = {"term": ["intercept", *FACTORS], "odds_ratio": pa.array(odds_ratios, pa.float64())}
+    return spark.createDataFrame(pa.table(terms)).withColumn("cases", F.lit(count).cast("bigint"))
 
 
 def _odds(log_odds: float) -> float | None:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Keep = Literal["first", "last"]
@@ -23,35 +22,28 @@ def arrival() -> Column:
     return F.struct(*ARRIVAL_ORDER)
 
 
-def file_id_as_text(number: Column) -> Column:
-    """Text that sorts the way a numeric file id does. Bronze names its files by text."""
-    above_lowest = number - F.lit(-(2**63))
-    negative = F.concat(F.lit("-"), F.lpad(above_lowest.cast("string"), 19, "0"))
-    return F.when(number < 0, negative).otherwise(F.lpad(number.cast("string"), 20, "0"))
+def file_id_as_text() -> Column:
+    """Text that sorts the way a numeric `file_id` does. Bronze names its files by text."""
+    negative = f"concat('-', lpad(string(file_id - ({-(2**63)}L)), 19, '0'))"
+    return F.expr(f"if(file_id < 0, {negative}, lpad(string(file_id), 20, '0'))")
 
 
 def with_text_file_ids(rows: DataFrame) -> DataFrame:
     """Raw rows with their file ids in bronze's form, whichever form they come in."""
     if dict(rows.dtypes)["file_id"] == "string":
         return rows
-    return rows.withColumn("file_id", file_id_as_text(F.col("file_id")))
+    return rows.withColumn("file_id", file_id_as_text())
 
 
-def one_per_key(
-    rows: DataFrame,
-    key: str,
-    keep: Keep,
-    *,
-    null_is_key: bool,
-    order: Sequence[str] = ARRIVAL_ORDER,
-) -> DataFrame:
-    """The first or last row of each key. Unless `null_is_key`, all rows without a key stay.
+def one_per_key(raw: DataFrame, key: str, keep: Keep, *, null_is_key: bool) -> DataFrame:
+    """The first or last raw row of each key. Unless `null_is_key`, all rows without a key stay.
 
     Spark applies the limit of one row per key before the shuffle as well as after it, so a key
-    that is resent endlessly contributes only one row per input task.
+    that is resent endlessly contributes only one row per input task. A row without a key is a
+    group of its own, named by its place in the input. `raw` must come straight from files, where
+    that place is the same when a task is run again.
     """
-    direction = F.asc if keep == "first" else F.desc
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*map(direction, order)))
-    keyed = rows if null_is_key else rows.where(F.isnotnull(key))
-    winners = keyed.withColumn("_place", place).where("_place = 1").drop("_place")
-    return winners if null_is_key else winners.unionByName(rows.where(F.isnull(key)))
+    group = key if null_is_key else f"{key}, if({key} IS NULL, monotonically_increasing_id(), NULL)"
+    order = ", ".join(f"{name} {'ASC' if keep == 'first' else 'DESC'}" for name in ARRIVAL_ORDER)
+    place = f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS _place"
+    return raw.selectExpr("*", place).where("_place = 1").drop("_place")

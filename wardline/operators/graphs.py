@@ -5,9 +5,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from wardline.operators import sizing
 from wardline.operators.lookups import lookup, with_group_totals
@@ -81,12 +82,10 @@ def page_rank(
 def _iterate_in_memory(
     nodes: DataFrame, shares: DataFrame, count: int, damping: float, tolerance: float, steps: int
 ) -> DataFrame:
-    names = sorted(row.node for row in nodes.collect())
-    index = {name: position for position, name in enumerate(names)}
-    edges = sorted(shares.collect())
-    source = np.array([index[edge[0]] for edge in edges], dtype=np.int64)
-    target = np.array([index[edge[1]] for edge in edges], dtype=np.int64)
-    share = np.array([edge[2] for edge in edges], dtype=np.float64)
+    names = nodes.toArrow().sort_by("node")["node"].combine_chunks()
+    edges = shares.toArrow().sort_by([("source", "ascending"), ("target", "ascending")])
+    source, target = (pc.index_in(edges[end], names).to_numpy() for end in ("source", "target"))
+    share = edges["share"].to_numpy()
 
     scores = np.full(count, 1 / count)
     for _ in range(steps):
@@ -94,8 +93,7 @@ def _iterate_in_memory(
         before, scores = scores, received + (1 - received.sum()) / count
         if np.abs(scores - before).sum() < tolerance:
             break
-    schema = StructType([nodes.schema["node"], StructField("score", DoubleType())])
-    return nodes.sparkSession.createDataFrame(list(zip(names, scores.tolist())), schema)
+    return nodes.sparkSession.createDataFrame(pa.table({"node": names, "score": scores}))
 
 
 def _iterate_with_joins(

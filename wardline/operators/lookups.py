@@ -36,8 +36,8 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to a `table` with few rows per key.
 
-    A table whose stored size is under the broadcast limit is broadcast. With a larger one, the
-    rows of each hot key are salted over many tasks and its table rows are copied to all of them.
+    A table is broadcast if its sources, or its own rows once stored, are under the broadcast limit.
+    Otherwise the rows of each hot key are salted over many tasks, which all get its table rows.
     Hot keys are found in a sample of `rows`, or of `spread_like`: a cheaper frame whose keys are
     distributed the same way.
     """
@@ -45,7 +45,8 @@ def lookup(
         return join_on(rows, table, keys, how, null_is_key=null_is_key)
 
     broadcast_bytes = sizing.limit(rows, sizing.BROADCAST_BYTES)
-    table = sizing.stored(table)
+    if sizing.input_bytes(table) > broadcast_bytes:
+        table = sizing.stored(table)
     if sizing.input_bytes(table) <= broadcast_bytes:
         return join_on(rows, F.broadcast(table), keys, how, null_is_key=null_is_key)
 
@@ -55,9 +56,8 @@ def lookup(
     if not hot_keys:
         return join_on(rows, table, keys, how, null_is_key=null_is_key)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = sizing.key_hash(keys).isin(hot_keys)
-    salts = F.when(is_hot, min(4 * partitions, MAX_SALTS)).otherwise(1)
+    salts = F.when(is_hot, min(4 * sizing.shuffle_partitions(rows), MAX_SALTS)).otherwise(1)
     # A hot key stays as spread out as it arrives, which also parts rows that are exact copies.
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -71,9 +71,8 @@ def with_group_totals(
 
     A window does this if every group fits a task. Otherwise the groups are aggregated and joined.
     """
-    is_small = sizing.is_small(rows)
-    rows = rows if is_small else sizing.stored(rows)
-    if is_small or not sizing.hot_key_hashes(rows, by):
+    rows = sizing.rereadable(rows)
+    if not sizing.hot_key_hashes(rows, by):
         group = Window.partitionBy(*by)
         return rows.withColumns({name: total.over(group) for name, total in totals.items()})
     if not by:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
+    """A frame with the given columns that Spark knows to be empty."""
+    return spark.range(0).selectExpr(*[f"cast(NULL AS {types[name]}) AS {name}" for name in types])
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A plain window sorts a whole group in one task, and adaptive execution cannot split it. A
 placeholder patient id that carries a third of all visits would stall the job. `scan` therefore
-cuts each oversized group into consecutive *slices* of its order, runs the window inside each
-slice, and hands a one-row summary from slice to slice. Other groups get the plain window.
+range-partitions the oversized groups into consecutive *slices* of their order, runs the window
+inside each slice, and hands one value from slice to slice. Other groups get the plain window.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from wardline.operators import sizing
 from wardline.operators.lookups import join_on
@@ -23,15 +22,15 @@ from wardline.operators.lookups import join_on
 class Scan:
     """A window function, together with what it takes to continue it across slices.
 
-    `over(value, window)` is the function itself. `summary(value, position)` reduces a slice to
-    one row, so that `over` on the summaries yields what each slice inherits from the others.
-    `resume(own, inherited, window)` combines a slice's own result with that.
+    `over(value, window)` is the function itself. `summary(value, own)` reduces the first and last
+    row of a slice to one value, so that `over` on the summaries yields what each slice inherits
+    from the others. `resume(own, inherited)` combines a slice's own result with that.
     """
 
     value: Column | str
     over: Callable[[Column | str, WindowSpec], Column]
     summary: Callable[[Column | str, Column], Column]
-    resume: Callable[[Column, Column, WindowSpec], Column]
+    resume: Callable[[Column, Column], Column]
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -43,10 +42,8 @@ def previous(value: Column | str) -> Scan:
     return Scan(
         value,
         over=lambda column, window: F.lag(column).over(window),
-        summary=F.max_by,
-        resume=lambda own, inherited, window: F.when(
-            F.lag("_slice").over(window).isNull(), inherited
-        ).otherwise(own),
+        summary=lambda column, _: F.max_by(column, "_is_last"),
+        resume=lambda own, inherited: F.when(F.col("_is_first"), inherited).otherwise(own),
     )
 
 
@@ -55,10 +52,8 @@ def following(value: Column | str) -> Scan:
     return Scan(
         value,
         over=lambda column, window: F.lead(column).over(window),
-        summary=F.min_by,
-        resume=lambda own, inherited, window: F.when(
-            F.lead("_slice").over(window).isNull(), inherited
-        ).otherwise(own),
+        summary=lambda column, _: F.max_by(column, "_is_first"),
+        resume=lambda own, inherited: F.when(F.col("_is_last"), inherited).otherwise(own),
     )
 
 
@@ -67,8 +62,8 @@ def sum_before(value: Column | str) -> Scan:
     return Scan(
         value,
         over=lambda column, window: F.coalesce(F.sum(column).over(_earlier(window)), F.lit(0)),
-        summary=lambda column, _: F.sum(column),
-        resume=lambda own, inherited, _: own + inherited,
+        summary=lambda column, own: F.max_by(own + F.coalesce(column, F.lit(0)), "_is_last"),
+        resume=lambda own, inherited: own + inherited,
     )
 
 
@@ -82,8 +77,8 @@ def max_before(value: Column | str) -> Scan:
     return Scan(
         value,
         over=lambda column, window: F.max(column).over(_earlier(window)),
-        summary=lambda column, _: F.max(column),
-        resume=lambda own, inherited, _: F.greatest(own, inherited),
+        summary=lambda column, own: F.max(F.greatest(own, column)),
+        resume=F.greatest,
     )
 
 
@@ -100,99 +95,60 @@ def scan(
     the order follow each other in no fixed sequence, so they must agree in the values that
     `previous` and `following` read.
 
-    Looking for hot groups reads `rows` again, so large derived rows are stored first. That is
-    spared if `spread_like`, a cheaper frame whose keys are distributed the same way, has none.
+    Hot groups are found in a sample of `rows`, which are stored first if they are large and
+    derived, or of `spread_like`: a cheaper frame whose keys are distributed the same way.
     """
-    window = Window.partitionBy(*by).orderBy(*order)
-    plain = {name: item.over(item.value, window) for name, item in scans.items()}
-    if sizing.is_small(rows) or _is_even(spread_like, by):
+    if spread_like is None:
+        rows = spread_like = sizing.rereadable(rows)
+    hot_keys = sizing.hot_key_hashes(spread_like, by)
+    plain = _over(scans, Window.partitionBy(*by).orderBy(*order))
+    if not hot_keys:
         return rows.withColumns(plain)
 
     rows = sizing.stored(rows)
-    cuts = _choose_cuts(rows, by, order)
-    if cuts is None:
-        return rows.withColumns(plain)
-
-    is_hot = sizing.key_hash(by).isin(cuts.hot_keys)
+    is_hot = sizing.key_hash(by).isin(hot_keys)
     ordinary = rows.where(~is_hot).withColumns(plain)
-    # Ties are dealt to slices at random, and the slices are read twice, so they are stored.
-    sliced = sizing.materialize(
-        rows.where(is_hot)
-        .withColumn("_place", _place(by, order, seed=2))
-        .withColumn("_slice", cuts.count_up_to(F.col("_place")))
-        .drop("_place")
-    )
-    return ordinary.unionByName(_scan_slices(sliced, by, order, scans))
+    return ordinary.unionByName(_scan_in_slices(rows.where(is_hot), by, order, scans))
 
 
-def _is_even(rows: DataFrame | None, by: Sequence[str]) -> bool:
-    return rows is not None and not sizing.hot_key_hashes(rows, by)
-
-
-@dataclass(frozen=True)
-class _Cuts:
-    """The sorted places at which hot groups are cut; about MAX_TASK_LOADS of them at most."""
-
-    hot_keys: list[int]
-    places: Column
-    count: int
-
-    def count_up_to(self, place: Column) -> Column:
-        """How many cuts lie at or before `place`, by binary search."""
-        strides = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self.places, passed + stride - 1) <= place
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-
-def _place(by: Sequence[str], order: Sequence[str], seed: int) -> Column:
-    """A row's group and position. The random last part lets a cut fall among equal rows."""
-    return F.struct(sizing.key_hash(by).alias("_key"), *order, F.rand(seed).alias("_draw"))
-
-
-def _choose_cuts(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    """Cut each group after every task's worth of rows, as estimated from a bounded sample."""
-    sample = sizing.load_sample(rows)
-    if sample is None:
-        return None
-    places = sample.select(_place(by, order, seed=1).alias("place"))
-    passed = F.row_number().over(Window.partitionBy("place._key").orderBy("place")) - 1
-    found = (
-        places.withColumn("passed", passed)
-        .where(f"passed > 0 AND passed % {sizing.SAMPLES_PER_LOAD} = 0")
-        .agg(
-            F.collect_set("place._key").alias("hot_keys"),
-            F.to_json(F.sort_array(F.collect_list("place"))).alias("places"),
-            F.count("*").alias("cuts"),
-        )
-        .first()
-    )
-    if not found.cuts:
-        return None
-    constant = F.from_json(F.lit(found.places), ArrayType(places.schema["place"].dataType))
-    return _Cuts(found.hot_keys, constant, found.cuts)
+def _over(scans: Mapping[str, Scan], window: WindowSpec) -> dict[str, Column]:
+    return {name: item.over(item.value, window) for name, item in scans.items()}
 
 
-def _scan_slices(
-    sliced: DataFrame, by: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
+def _scan_in_slices(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
 ) -> DataFrame:
+    """`scan` for rows that come straight from files, with every group cut into slices."""
+    slices = sizing.shuffle_partitions(rows)
     slice_key = [*by, "_slice"]
-    summaries = sliced.groupBy(*slice_key).agg(
-        *[item.summary(item.value, F.struct(*order)).alias(name) for name, item in scans.items()]
+    within = Window.partitionBy(*slice_key).orderBy(*order)
+    edges = {
+        "_is_first": F.isnull(F.lag("_slice").over(within)),
+        "_is_last": F.isnull(F.lead("_slice").over(within)),
+    }
+    # A row's place in its file lets a cut fall among equal rows. Spark chooses the cuts anew for
+    # every job, and the slices are read twice, so they are stored.
+    sliced = sizing.materialize(
+        rows.withColumn("_place", F.monotonically_increasing_id())
+        .repartitionByRange(slices, *by, *order, "_place")
+        .select(*rows.columns, F.spark_partition_id().alias("_slice"))
+        .repartitionById(slices, "_slice")
+        .withColumns({**_over(scans, within), **edges})
+    )
+
+    summaries = (
+        sliced.where("_is_first OR _is_last")
+        .groupBy(*slice_key)
+        .agg(*[item.summary(item.value, F.col(name)).alias(name) for name, item in scans.items()])
     )
     across = Window.partitionBy(*by).orderBy("_slice")
+    inherited = {name: f"_inherited_{name}" for name in scans}
     inheritance = summaries.select(
-        *slice_key,
-        *[item.over(name, across).alias(f"_inherited_{name}") for name, item in scans.items()],
+        *slice_key, *[item.over(name, across).alias(inherited[name]) for name, item in scans.items()]
     )
-    within = Window.partitionBy(*slice_key).orderBy(*order)
-    resumed = [
-        item.resume(item.over(item.value, within), F.col(f"_inherited_{name}"), within).alias(name)
-        for name, item in scans.items()
-    ]
-    # One row per slice, and the cuts bound the number of slices.
+    # There are no more summaries than slices and hot keys together.
     joined = join_on(sliced, F.broadcast(inheritance), slice_key, "inner", null_is_key=True)
-    return joined.select(*sliced.columns, *resumed).drop("_slice")
+    return joined.select(
+        *rows.columns,
+        *[item.resume(F.col(name), F.col(inherited[name])).alias(name) for name, item in scans.items()],
+    )

@@ -37,6 +37,11 @@ def limit(rows: DataFrame, setting: str) -> int:
     return int(rows.sparkSession.conf.get(setting, str(_DEFAULTS[setting])))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle has in the session of `rows`."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that `rows` reads, by Spark's statistics. Runs no job.
 
@@ -81,22 +86,19 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def load_sample(rows: DataFrame) -> DataFrame | None:
-    """About SAMPLES_PER_LOAD rows for each task's worth of `rows`; None if one task will do.
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The `key_hash` of each key with over a task's worth of rows; MAX_TASK_LOADS at most.
 
-    A task's worth is a quarter of an average shuffle partition, so that pieces of that size
+    A task's worth is a quarter of an average shuffle partition, so that keys of that size still
     spread evenly when they are hashed.
     """
+    if is_small(rows):
+        return []
     total = rows.count()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    load = max(limit(rows, MIN_TASK_ROWS), total // min(4 * partitions, MAX_TASK_LOADS))
-    return rows.sample(min(1.0, SAMPLES_PER_LOAD / load), seed=0) if total > load else None
-
-
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The `key_hash` of each key with over a task's worth of rows; MAX_TASK_LOADS at most."""
-    sample = load_sample(rows.select(key_hash(keys).alias("key")))
-    if sample is None:
+    loads = min(4 * shuffle_partitions(rows), MAX_TASK_LOADS)
+    load = max(limit(rows, MIN_TASK_ROWS), total // loads)
+    if total <= load:
         return []
-    hot = sample.groupBy("key").count().where(F.col("count") > SAMPLES_PER_LOAD)
-    return [row.key for row in hot.collect()]
+    sample = rows.sample(min(1.0, SAMPLES_PER_LOAD / load), seed=0)
+    counts = sample.groupBy(key_hash(keys).alias("key")).count()
+    return [row.key for row in counts.where(F.col("count") > SAMPLES_PER_LOAD).collect()]

@@ -62,7 +62,7 @@ def delivery_lag(spark: SparkSession, data_dir: str, late_after_days: int = 30)
             F.min("landed_at").alias("first_landed_at"),
         )
     )
-    days = F.datediff(utc_day("first_landed_at"), read_date(F.col("latest.discharge_date")))
+    days = F.datediff(utc_day("first_landed_at"), read_date("latest.discharge_date"))
     lag = F.greatest("days", F.lit(0))
     return (
         visits.select("latest.hospital_id", days.alias("days"))

@@ -19,7 +19,7 @@ from wardline.operators.reshaping import stack
 from wardline.session import side_by_side
 from wardline.sources.datasets import Extract
 from wardline.sources.files import Location
-from wardline.sources.landing import data_lines, saved_schema
+from wardline.sources.landing import data_lines, pin_schema, saved_schema
 from wardline.sources.warehouse import Warehouse
 
 # The types that inference tries, in order, each with the form that its untrimmed values have.
@@ -90,9 +90,9 @@ def csv_schema_inference(
     folder = _warehouse(deliveries, warehouse_dir).root / "inferred_schemas"
 
     def audit(feed: Feed) -> DataFrame:
-        lines = deliveries.lines(feed)
-        schema = saved_schema(folder / f"{feed.name}.json", partial(infer_schema, lines))
-        misfits = count_misfits(lines, schema or StructType())
+        lines, schema_file = deliveries.lines(feed), folder / f"{feed.name}.json"
+        pin_schema(schema_file, partial(infer_schema, lines))
+        misfits = count_misfits(lines, saved_schema(schema_file))
         return misfits.selectExpr(f"'{feed.name}' AS folder", "*")
 
     return stack(side_by_side(spark, [partial(audit, feed) for feed in FEEDS]))

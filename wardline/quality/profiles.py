@@ -27,7 +27,7 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     value = F.col("value")
     unreadable = F.coalesce(
         *[
-            F.when(F.col("id") == number, is_unreadable(value, feed.types[name]))
+            F.when(F.col("id") == number, is_unreadable("value", feed.types[name]))
             for number, (feed, name) in enumerate(columns)
             if feed.types[name] != "string"
         ]

@@ -20,7 +20,7 @@ class UnreadableValue(ValueError):
 
 def with_failed_checks(raw: DataFrame) -> DataFrame:
     """Add `reasons` to raw visits: the failed checks joined by commas, empty if there is none."""
-    admitted, discharged = read_date(F.col("admission_date")), read_date(F.col("discharge_date"))
+    admitted, discharged = read_date("admission_date"), read_date("discharge_date")
     checks = {
         "no_visit_id": F.isnull("visit_id"),
         "no_patient_id": F.isnull("patient_id"),

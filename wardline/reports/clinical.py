@@ -10,7 +10,7 @@ from wardline.core.timelines import FLAG, GAP, Timelines
 from wardline.operators.lookups import lookup
 from wardline.operators.ranks import top_rows
 from wardline.operators.scans import following
-from wardline.operators.sizing import materialize, rereadable
+from wardline.operators.sizing import materialize, rereadable, shuffle_partitions
 from wardline.sources.datasets import open_dataset
 
 
@@ -96,8 +96,8 @@ def frequent_diagnosis_sets(
 
 
 def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
-    """The sets of two or more codes in at least `needed` baskets, each with two of its codes."""
-    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The sets of two or more codes in at least `needed` baskets, each with its rarest code."""
+    partitions = shuffle_partitions(baskets)
     support = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
     model = FPGrowth(itemsCol="codes", minSupport=support, numPartitions=partitions).fit(baskets)
     return materialize(

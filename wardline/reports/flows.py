@@ -28,14 +28,13 @@ def readmissions_by_discharging_hospital(spark: SparkSession, data_dir: str) ->
         next_cost=following("cost"),
     )
     next_descriptions = data.dimension(DIAGNOSIS).toDF("next_code", "next_desc")
-    visits, followed = F.count("*"), F.sum("readmitted")
     return (
         lookup(data.attach_description(stays), next_descriptions, ["next_code"])
         .groupBy("hospital_id", "diagnosis_desc")
         .agg(
-            visits.alias("total_visits"),
-            followed.alias("followed_visits"),
-            rate(followed, visits).alias("readmission_rate"),
+            F.count("*").alias("total_visits"),
+            F.sum("readmitted").alias("followed_visits"),
+            rate("sum(readmitted)", "count(*)").alias("readmission_rate"),
             F.expr("count_if(readmitted = 1 AND next_hospital = hospital_id) AS same_hospital"),
             F.expr("count_if(readmitted = 1 AND next_desc = diagnosis_desc) AS same_diagnosis"),
             money_or_zero(F.expr("sum(if(readmitted = 1, next_cost, NULL))")).alias(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.core.kpi import TALLY_GRAIN, kpi_measures, tally
@@ -54,24 +54,22 @@ def monthly_readmission_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     month = F.trunc("admission_date", "month").alias("admission_month")
     months = tally(flagged.where("admission_date IS NOT NULL"), "hospital_id", month)
 
-    # Frames count calendar months, so that an empty month is not skipped over.
-    calendar = Window.partitionBy("hospital_id").orderBy(
-        F.expr("year(admission_month) * 12 + month(admission_month)")
-    )
-    frames = {
-        "previous_month_rate": calendar.rangeBetween(-1, -1),
-        "rolling_3m_rate": calendar.rangeBetween(-2, 0),
-    }
+    def rate_between(first: str, last: str) -> Column:
+        # The frame counts calendar months, so that an empty month is not skipped over.
+        window = (
+            "PARTITION BY hospital_id ORDER BY year(admission_month) * 12 + month(admission_month)"
+            f" RANGE BETWEEN {first} AND {last}"
+        )
+        return rate(f"sum(readmissions) OVER ({window})", f"sum(visits) OVER ({window})")
+
     return months.select(
         "hospital_id",
         "admission_month",
         F.col("visits").alias("total_visits"),
         F.col("readmissions").alias("total_readmissions"),
-        rate(F.col("readmissions"), F.col("visits")).alias("readmission_rate"),
-        *[
-            rate(F.sum("readmissions").over(frame), F.sum("visits").over(frame)).alias(name)
-            for name, frame in frames.items()
-        ],
+        rate("readmissions", "visits").alias("readmission_rate"),
+        rate_between("1 PRECEDING", "1 PRECEDING").alias("previous_month_rate"),
+        rate_between("2 PRECEDING", "CURRENT ROW").alias("rolling_3m_rate"),
     )
 
 
@@ -101,7 +99,7 @@ def readmission_threshold_sweep(
             "threshold_days",
             "total_visits",
             "total_readmissions",
-            rate(F.col("total_readmissions"), F.col("total_visits")).alias("readmission_rate"),
+            rate("total_readmissions", "total_visits").alias("readmission_rate"),
             "positive_gap_readmissions",
         )
     )

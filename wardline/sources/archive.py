@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators.arrivals import file_id_as_text
 from wardline.operators.lookups import lookup
+from wardline.operators.sizing import shuffle_partitions
 from wardline.sources.files import Location
 from wardline.sources.landing import STAMP
 
@@ -39,11 +40,11 @@ def land_files(lines: DataFrame, folder: Location, lines_per_file: int = 500_000
     )
 
     piece = F.lpad(F.col("piece").cast("string"), 10, "0")
-    name = F.concat_ws("_", "stamp", file_id_as_text(F.col("file_id")), piece)
+    name = F.concat_ws("_", "stamp", file_id_as_text(), piece)
     (
         headers.unionByName(bodies)
         .withColumn(STAMP, name)
-        .repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), STAMP)
+        .repartition(shuffle_partitions(lines), STAMP)
         .sortWithinPartitions(STAMP, "line_no")
         .select(STAMP, "line_text")
         .write.mode("append")

@@ -33,6 +33,7 @@ from wardline.feeds import (
 )
 from wardline.operators.arrivals import HISTORY_EPOCH
 from wardline.operators.lookups import lookup
+from wardline.operators.reshaping import no_rows
 from wardline.sources.files import Location
 from wardline.sources.landing import LINE_TYPES, read_lines
 from wardline.sources.tables import stream_files
@@ -137,10 +138,10 @@ class StoredDataset(Dataset):
         return self.warehouse.categories().read()
 
     def compute_kpi(self) -> DataFrame:
-        return kpi_from_fact(self.fact())
+        return kpi_from_fact(self.fact(), self._visit_keys())
 
     def _visit_keys(self) -> DataFrame:
-        return self.visits()
+        return self.warehouse.fact().read_versions()
 
 
 class Extract(Dataset):
@@ -173,7 +174,7 @@ class Extract(Dataset):
         if not any((self.folder / other.name).exists() for other in FEEDS):
             raise FileNotFoundError(f"{self.folder.path} holds no deliveries of {feed.name} files.")
         # In a landing folder, a feed that has sent nothing yet has no folder.
-        return self.spark.createDataFrame([], ddl(LINE_TYPES))
+        return no_rows(self.spark, LINE_TYPES)
 
     def dimension(self, feed: Feed) -> DataFrame:
         return dimension_rows(self.raw(feed), feed).selectExpr(*dimension_types(feed))

@@ -53,6 +53,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Whether anything exists that this path, read as a pattern, stands for."""
+        return bool(self._file_system.globStatus(self._path))
+
     def is_complete(self) -> bool:
         """Whether a Spark write to this folder ran to its end."""
         return (self / SUCCESS_MARKER).exists()

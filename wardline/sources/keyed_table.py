@@ -1,37 +1,38 @@
-"""Upsert by key on plain Parquet.
+"""Upsert by key on plain Parquet, writing no more than the batch.
 
-A row lives for good in the partition where its key was first stored: that of its batch and, in a
-large batch, of its landing week. New keys therefore rewrite nothing, and corrections, which
-mostly concern recent rows, rewrite only the few partitions that hold those rows. Hash buckets
-would have every sizeable batch rewrite the whole table.
-
-Rewritten partitions are staged in full before a dynamic partition overwrite publishes them. If a
-run stops in between, the next write publishes the staged copy again before it does anything else.
+Corrections concern rows of any age, so rewriting the partitions that they touch would rewrite most
+of the table with every batch. A batch is matched against the stored keys and then added as one
+folder: the rows that it inserts, and those that it updates or removes, each naming the stored row
+that it replaces. The table is all stored rows that nothing replaces. Replaced rows are dropped for
+good by `compact`, which a merge calls when enough of them have gathered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wardline.feeds import ddl
-from wardline.functions.dates import utc_day, week_start
 from wardline.operators import sizing
 from wardline.operators.arrivals import ARRIVAL_TYPES, Keep, arrival, with_text_file_ids
 from wardline.operators.lookups import join_on
 from wardline.operators.reshaping import stack
-from wardline.sources.files import Location
+from wardline.sources.files import SUCCESS_MARKER, Location
 from wardline.sources.tables import BATCH, BatchedTable, replacing_writer
 
-PART = "load_part"
+ACTION = "action"
 PUBLISHED_MARKER = "_PUBLISHED"
-UNDATED_PARTS = 64
 
-_ARRIVAL_STRUCT = f"struct<{ddl(ARRIVAL_TYPES)}>"
-_PARTITION_NAME = f"concat_ws('/', {BATCH}, {PART})"
+# A table is compacted when replacements are this share of its bytes, or it has this many folders.
+MAX_REPLACED_SHARE = 0.2
+MAX_BATCH_FOLDERS = 1000
+
+# A stored row is known by its batch and its number in that batch.
+_LINK_TYPES = {"row_no": "bigint", "old_batch": "bigint", "old_row_no": "bigint"}
+_REPLACES_IT = (f"{BATCH} AS old_batch", "row_no AS old_row_no")
+_REPLACES_NOTHING = ("bigint(NULL) AS old_batch", "bigint(NULL) AS old_row_no")
 
 
 class KeyedTable(BatchedTable):
@@ -43,7 +44,7 @@ class KeyedTable(BatchedTable):
     upkeep but left out of `read`.
     """
 
-    partition_types: ClassVar[Mapping[str, str]] = {BATCH: "bigint", PART: "string"}
+    partition_types: ClassVar[Mapping[str, str]] = {BATCH: "bigint", ACTION: "string"}
 
     def __init__(
         self,
@@ -61,59 +62,84 @@ class KeyedTable(BatchedTable):
         self.keep = keep
         self.null_is_key = null_is_key
         self._staging = home / "staging"
-        self._stored_types = {
-            **types,
-            **(private_types or {}),
-            **({"arrival": _ARRIVAL_STRUCT} if keep else {}),
-            "written_by": "bigint",
-        }
+        self._row_types = {**types, **(private_types or {})}
+        if keep:
+            self._row_types["arrival"] = f"struct<{ddl(ARRIVAL_TYPES)}>"
+        self._stored_types = {**self._row_types, **_LINK_TYPES}
 
     def read(self) -> DataFrame:
         return self.read_stored().selectExpr(*self.types)
 
+    def read_versions(self) -> DataFrame:
+        """Every stored row, replaced or not. Unlike `read`, this is always a plain scan."""
+        return self._scan(self._stored_types)
+
     def read_stored(self) -> DataFrame:
-        """The rows with their private, arrival and partition columns."""
+        """The rows with their private and upkeep columns. A half-written batch is not seen."""
         if self._unpublished():
-            raise RuntimeError(f"A write to {self.name} stopped half-way. Run its job again.")
-        return self._scan(self._stored_types)
+            raise RuntimeError(f"Compacting {self.name} stopped half-way. Run its job again.")
+        newest = self.newest_batch()
+        finished = "false" if newest is None else f"{BATCH} <= {newest}"
+        rows = self.read_versions().where(f"{finished} AND {ACTION} <> 'removed'")
+        replacements = self._replacements()
+        if replacements is None:
+            return rows
+        links = replacements.where(finished).select("old_batch", "old_row_no")
+        return join_on(rows, links.toDF(BATCH, "row_no"), [BATCH, "row_no"], "left_anti")
 
     def read_with_actions(self, batch_id: int) -> DataFrame:
         """The rows, each with what the newest batch did to it: inserted, updated or kept."""
-        action = (
-            F.when(F.col(BATCH) == batch_id, "inserted")
-            .when(F.col("written_by") == batch_id, "updated")
-            .otherwise("kept")
-        )
-        return self.read_stored().select(*self.types, action.alias("action"))
+        action = f"if({BATCH} = {batch_id}, {ACTION}, 'kept') AS {ACTION}"
+        return self.read_stored().selectExpr(*self.types, action)
 
-    def merge(self, rows: DataFrame, batch_id: int, remove: Column | None = None) -> None:
+    def merge(
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        *,
+        remove_if: str = "false",
+        extend: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         """Replace matched rows whole and add the others. Replaying a batch changes nothing.
 
-        `rows` must have at most one row per key and, with `keep`, the arrival columns. A row for
-        which `remove` is true takes its key out of the table.
+        `rows` must have at most one row per key and, with `keep`, the arrival columns. A row that
+        meets the condition `remove_if` takes its key out of the table. `extend` may add columns
+        after the matching, so that they need not go through its shuffle.
         """
         self.recover()
-        self._refuse_old_batch(batch_id)
-        is_small = sizing.is_small(rows)
-        rows = self._in_stored_form(rows, batch_id, is_small, remove)
-        if any(earlier < batch_id for earlier in self.batch_ids()):
-            rows = self._update_matches(sizing.materialize(rows), batch_id)
-
-        added = rows.where("NOT _remove").drop("_remove")
-        # Adaptive execution splits the large parts of a rebalance and joins the small ones.
-        added = added if is_small else added.hint("rebalance", PART)
-        replacing_writer(added).partitionBy(PART).parquet(self._batch_folder(batch_id).path)
-
-    def update(self, where: Column, revised: DataFrame, changed: Column) -> None:
-        """Replace the rows that meet `where`, keyed or not, with their `revised` forms.
-
-        `revised` has one row for each of them, with the columns of `read_stored`. Only partitions
-        with a revised row that is `changed` are rewritten.
+        if self.has_batch(batch_id):
+            return
+        if self.keep:
+            rows = with_text_file_ids(rows).withColumn("arrival", arrival())
+        if self.newest_batch() is None:
+            rows = rows.selectExpr("*", *_REPLACES_NOTHING)
+        else:
+            if self._needs_compacting():
+                self.compact()
+            rows = self._match(rows)
+
+        action = f"if(old_row_no IS NULL, 'inserted', if({remove_if}, 'removed', 'updated'))"
+        changes = rows.where(f"old_row_no IS NOT NULL OR NOT ({remove_if})")
+        self._add_batch(extend(changes) if extend else changes, action, batch_id)
+
+    def update(self, revised: DataFrame) -> None:
+        """Put `revised`, rows of `read_stored` with new values, in place of their old forms."""
+        rows = revised.selectExpr(*self._row_types, *_REPLACES_IT)
+        # Negative batch ids cannot collide with those of the stream that feeds the table.
+        self._add_batch(rows, "'updated'", min([0, *self.batch_ids()]) - 1)
+
+    def compact(self) -> None:
+        """Rewrite the table without its replaced rows, so that reading it is a plain scan.
+
+        The rows are staged in full first. If the run stops later, `recover` finishes its work.
         """
-        if touched := _partitions_of(revised.where(changed)):
-            others = _within(self.read_stored(), touched).where(~where)
-            replacements = _within(revised, touched).selectExpr(*others.columns)
-            self._rewrite(others.unionByName(replacements), len(touched))
+        self.recover()
+        newest = self.newest_batch()
+        if newest is not None:
+            staged = self._staging.new_folder(str(newest))
+            replacing_writer(self.read_stored().selectExpr(*self._row_types)).parquet(staged.path)
+            self._publish(staged)
+            staged.remove()
 
     def recover(self) -> None:
         """Publish what an earlier run staged in full but may not have published."""
@@ -121,76 +147,76 @@ class KeyedTable(BatchedTable):
             self._publish(staged)
             (staged / PUBLISHED_MARKER).create_text("")
 
-    def _in_stored_form(
-        self, rows: DataFrame, batch_id: int, is_small: bool, remove: Column | None
-    ) -> DataFrame:
-        if is_small:
-            part = F.lit("all")
-        elif self.keep:
-            part = F.concat(F.lit("week-"), week_start(utc_day("landed_at")))
-        else:
-            part = F.concat(F.lit("bucket-"), F.pmod(F.xxhash64(*self.keys), F.lit(UNDATED_PARTS)))
-        upkeep = {
-            PART: part,
-            "written_by": F.lit(batch_id).cast("bigint"),
-            "_remove": F.lit(False) if remove is None else remove,
-        }
-        if self.keep:
-            rows, upkeep["arrival"] = with_text_file_ids(rows), arrival()
-        return rows.withColumns(upkeep).selectExpr(*self._stored_types, PART, "_remove")
-
-    def _update_matches(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Apply the rows whose keys are stored already, and return the rest."""
-        # The batch's own partition can only hold an earlier attempt, which is about to be replaced.
-        stored = self.read_stored().where(f"{BATCH} < {batch_id}")
-        has_key = "true" if self.null_is_key else " AND ".join(f"isnotnull({k})" for k in self.keys)
-        keyed, keyless = rows.where(has_key), rows.where(f"NOT ({has_key})")
-
-        version = "arrival" if self.keep else "written_by"
-        wins = "new < old" if self.keep == "first" else "new > old"
-        matches = sizing.materialize(
-            self._join(
-                stored.selectExpr(*self.keys, BATCH, PART, f"{version} AS old"),
-                keyed.selectExpr(*self.keys, f"{version} AS new"),
-                "inner",
-            ).selectExpr(*self.keys, BATCH, PART, f"{wins} AS wins")
+    def register(self) -> None:
+        """Make the table known to SQL, and all its stored rows as `<name>_versions`."""
+        versions = f"{self.name}_versions"
+        self._register_files(versions, self._stored_types)
+        self.spark.sql(
+            f"""
+            CREATE VIEW IF NOT EXISTS {self.name} AS
+            SELECT {", ".join(self.types)}
+            FROM {versions} old
+            LEFT ANTI JOIN (SELECT * FROM {versions} WHERE {ACTION} <> 'inserted') new
+                ON new.old_batch = old.{BATCH} AND new.old_row_no = old.row_no
+            WHERE {ACTION} <> 'removed'
+            """
         )
 
-        beaten = matches.where("wins").drop("wins")
-        if touched := _partitions_of(beaten):
-            old = _within(stored, touched)
-            survivors = self._join(old.where(has_key), beaten.select(*self.keys), "left_anti")
-            winners = self._join(keyed.drop(PART), beaten, "inner").where("NOT _remove")
-            # A row of nulls per partition keeps those that end up empty in the staged copy.
-            markers = beaten.select(BATCH, PART).distinct()
-            pieces = [survivors, old.where(f"NOT ({has_key})"), winners.drop("_remove"), markers]
-            self._rewrite(stack(pieces), len(touched))
-        return self._join(keyed, matches.select(*self.keys), "left_anti").unionByName(keyless)
+    def _match(self, rows: DataFrame) -> DataFrame:
+        """Link each row to the stored row of its key, and drop it if that one is to stay."""
+        old_arrival = ["arrival AS old_arrival"] if self.keep else []
+        stored = self.read_stored().selectExpr(*self.keys, *_REPLACES_IT, *old_arrival)
+        if sizing.is_small(stored) and sizing.is_small(rows):
+            matched = self._join(rows, stored, "left")
+        else:
+            # Rows without a key skip the join, which would gather them all in one task.
+            rows = sizing.materialize(rows)
+            has_key = " AND ".join(f"({self.null_is_key} OR isnotnull({k}))" for k in self.keys)
+            keyed, keyless = rows.where(has_key), rows.where(f"NOT ({has_key})")
+            # If the batch's keys are few enough to broadcast, the table's are never shuffled.
+            rivals = self._join(stored, keyed.select(*self.keys), "left_semi")
+            matched = stack([self._join(keyed, rivals, "left"), keyless])
+        if not self.keep:
+            return matched
+        beats = "<" if self.keep == "first" else ">"
+        return matched.where(f"old_row_no IS NULL OR arrival {beats} old_arrival")
 
     def _join(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         return join_on(rows, other, self.keys, how, null_is_key=self.null_is_key)
 
-    def _rewrite(self, rows: DataFrame, partitions: int) -> None:
-        # Fewer partitions than cores are cut into pieces, so that all cores take part.
-        pieces = max(1, self.spark.sparkContext.defaultParallelism // partitions)
-        piece = F.pmod(F.xxhash64(*self.keys), F.lit(pieces))
-        clustered = rows.withColumn("_piece", piece).hint("rebalance", BATCH, PART, "_piece")
-        staged = self._staging.new_folder("rewrite")
-        replacing_writer(clustered.drop("_piece")).parquet(staged.path)
-        self._publish(staged)
-        staged.remove()
+    def _numbered(self, rows: DataFrame, action: str) -> DataFrame:
+        links = ("monotonically_increasing_id() AS row_no", "old_batch", "old_row_no")
+        return rows.selectExpr(*self._row_types, *links, f"{action} AS {ACTION}")
+
+    def _add_batch(self, rows: DataFrame, action: str, batch_id: int) -> None:
+        writer = replacing_writer(self._numbered(rows, action))
+        writer.partitionBy(ACTION).parquet(self._batch_folder(batch_id).path)
+
+    def _replacements(self) -> DataFrame | None:
+        """The links of the rows that replace others, read apart so that their size is known."""
+        folders = self.data / f"{BATCH}=*" / f"{ACTION}={{updated,removed}}"
+        if not folders.matches_anything():
+            return None
+        reader = self.spark.read.schema(ddl({**_LINK_TYPES, **self.partition_types}))
+        return reader.option("basePath", self.data.path).parquet(folders.path)
+
+    def _needs_compacting(self) -> bool:
+        if len(self.batch_ids()) >= MAX_BATCH_FOLDERS:
+            return True
+        replacements = self._replacements()
+        if replacements is None or sizing.is_small(replacements):
+            return False
+        all_bytes = sizing.input_bytes(self.read_versions())
+        return sizing.input_bytes(replacements) > MAX_REPLACED_SHARE * all_bytes
 
     def _publish(self, staged: Location) -> None:
-        schema = ddl({**self._stored_types, **self.partition_types})
-        rows = self.spark.read.schema(schema).parquet(staged.path)
-        writer = replacing_writer(rows.where("written_by IS NOT NULL")).partitionBy(BATCH, PART)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.data.path)
-
-        # A dynamic overwrite leaves alone any partition for which it has no rows.
-        sizes = rows.groupBy(BATCH, PART).agg(F.count("written_by").alias("size"))
-        for batch_id, part, _ in sizes.where("size = 0").collect():
-            emptied = self._batch_folder(batch_id) / f"{PART}={part}"
-            replacing_writer(rows.drop(BATCH, PART).limit(0)).parquet(emptied.path)
+        """Overwrite the table with the staged rows, as the batch that their folder is named for."""
+        batch_id = int(staged.name.rpartition("-")[0])
+        rows = self.spark.read.schema(ddl(self._row_types)).parquet(staged.path)
+        rows = self._numbered(rows.selectExpr("*", *_REPLACES_NOTHING), "'inserted'")
+        writer = replacing_writer(rows.selectExpr("*", f"{batch_id} AS {BATCH}"))
+        writer.partitionBy(BATCH, ACTION).parquet(self.data.path)
+        (self._batch_folder(batch_id) / SUCCESS_MARKER).create_text("")
 
     def _unpublished(self) -> list[Location]:
         return [
@@ -198,12 +224,3 @@ class KeyedTable(BatchedTable):
             for staged in self._staging.children()
             if staged.is_complete() and not (staged / PUBLISHED_MARKER).exists()
         ]
-
-
-def _partitions_of(rows: DataFrame) -> list[str]:
-    return [name for (name,) in rows.selectExpr(_PARTITION_NAME).distinct().collect()]
-
-
-def _within(rows: DataFrame, partitions: list[str]) -> DataFrame:
-    """The rows of the named partitions. On a scan, the other folders are not opened."""
-    return rows.where(F.expr(_PARTITION_NAME).isin(partitions))

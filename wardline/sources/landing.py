@@ -112,11 +112,12 @@ def parse_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
     return split.withColumns(values).drop("fields", "line_text")
 
 
-def saved_schema(file: Location, first_time: Callable[[], StructType | None]) -> StructType | None:
-    """The schema saved in `file`. If there is none yet, what `first_time` gives is saved there."""
-    if file.exists():
-        return StructType.fromJson(json.loads(file.read_text()))
-    schema = first_time()
-    if schema is not None:
+def pin_schema(file: Location, first_time: Callable[[], StructType | None]) -> None:
+    """Save in `file` what `first_time` gives, unless an earlier run has saved a schema there."""
+    if not file.exists() and (schema := first_time()) is not None:
         file.create_text(schema.json())
-    return schema
+
+
+def saved_schema(file: Location) -> StructType:
+    """The schema saved in `file`; one without columns if there is none."""
+    return StructType.fromJson(json.loads(file.read_text())) if file.exists() else StructType()

@@ -13,6 +13,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from wardline.feeds import ddl
+from wardline.operators.reshaping import no_rows
 from wardline.sources.files import WRITE_OPTIONS, Location
 
 BATCH = "load_batch"
@@ -55,34 +56,37 @@ class Table:
 
     def register(self) -> None:
         """Create the catalog entry if it is missing, and bring it up to date."""
+        self._register_files(self.name, self.types)
+
+    def _register_files(self, name: str, types: Mapping[str, str]) -> None:
         self.data.make_folder()
-        if self.spark.catalog.tableExists(self.name):
-            self._check_registered_location()
+        if self.spark.catalog.tableExists(name):
+            self._check_registered_location(name)
         else:
-            columns = ddl({**self.types, **self.partition_types})
+            columns = ddl({**types, **self.partition_types})
             partitions = ", ".join(self.partition_types)
             layout = f"PARTITIONED BY ({partitions})" if partitions else ""
             self.spark.sql(
-                f"CREATE TABLE {self.name} ({columns}) USING parquet {layout} LOCATION :path",
+                f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION :path",
                 args={"path": self.data.absolute},
             )
         if self.partition_types:
-            self.spark.catalog.recoverPartitions(self.name)
+            self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
         else:
-            self.spark.catalog.refreshTable(self.name)
+            self.spark.catalog.refreshTable(name)
 
     def _scan(self, types: Mapping[str, str]) -> DataFrame:
-        schema = ddl({**types, **self.partition_types})
+        types = {**types, **self.partition_types}
         if not self.data.exists():
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.data.path)
+            return no_rows(self.spark, types)
+        return self.spark.read.schema(ddl(types)).parquet(self.data.path)
 
-    def _check_registered_location(self) -> None:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()[0]
+    def _check_registered_location(self, name: str) -> None:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0]
         registered = Location(self.spark, json.loads(details)["location"])
         if registered.absolute != self.data.absolute:
             raise ValueError(
-                f"{self.name} already names the table at {registered.path}. "
+                f"{name} already names the table at {registered.path}. "
                 "Give this warehouse a namespace prefix of its own."
             )
 
@@ -110,6 +114,16 @@ class BatchedTable(Table):
         folders = (child.name.partition("=") for child in self.data.children())
         return sorted(int(number) for column, _, number in folders if column == BATCH)
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether this batch is stored in full."""
+        self._refuse_old_batch(batch_id)
+        return self._batch_folder(batch_id).is_complete()
+
+    def newest_batch(self) -> int | None:
+        """The last batch that is stored in full, if there is one."""
+        ids = reversed(self.batch_ids())
+        return next((number for number in ids if self._batch_folder(number).is_complete()), None)
+
     def _batch_folder(self, batch_id: int) -> Location:
         return self.data / f"{BATCH}={batch_id}"
 
@@ -126,11 +140,6 @@ class BatchedTable(Table):
 class AppendTable(BatchedTable):
     """An append-only table that takes each batch exactly once, however often it is replayed."""
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether this batch is stored in full."""
-        self._refuse_old_batch(batch_id)
-        return self._batch_folder(batch_id).is_complete()
-
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch unless it is stored already. A half-written attempt is replaced."""
         if not self.has_batch(batch_id):

@@ -116,6 +116,12 @@ class Warehouse:
         for table in tables:
             table.register()
 
+    def compact(self) -> None:
+        """Drop the replaced rows of the fact and the dimensions, and join their batch folders."""
+        for table in (self.fact(), *map(self.dimension, DIMENSION_FEEDS)):
+            table.compact()
+            table.register()
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `layer.table` with `rows`, and return them as stored."""
         return self.snapshot_table(name, dict(rows.dtypes)).overwrite(rows)

@@ -44,7 +44,7 @@ def stream_readmission_alerts(
         journal=changes,
         effect=lambda revision, _: alert_changes(revision),
         target=alerts,
-        publish=partial(alerts.merge, remove=F.col("withdrawn")),
+        publish=partial(alerts.merge, remove_if="withdrawn"),
     )
     changes.register()
     return alerts.read()

@@ -38,10 +38,7 @@ def stream_resend_filter(
     )
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.append(batch.where("first_seen = last_seen"), batch_id)
+        table.append(batch.where("first_seen = last_seen"), batch_id)
 
     drain_aggregate(sightings, table, pass_on)
     return table.read()
@@ -55,7 +52,7 @@ def stream_open_stays(
     Any discharge text closes a stay, and a later version without one opens it again.
     """
     data = open_dataset(spark, data_dir)
-    admitted = read_date(F.col("admission_date"))
+    admitted = read_date("admission_date")
     entry = F.struct(
         "patient_id",
         "hospital_id",
@@ -73,7 +70,7 @@ def stream_open_stays(
         .select(VISIT.key, "entry.*")
     )
     table = data.warehouse.keyed_table("gold.open_stays", dict(stays.dtypes), [VISIT.key])
-    drain_aggregate(stays, table, partial(table.merge, remove=F.isnull("admission_date")))
+    drain_aggregate(stays, table, partial(table.merge, remove_if="admission_date IS NULL"))
     return table.read()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from wardline.session import scoped_settings
 from wardline.sources.scratch import short_lived_scratch
-from wardline.sources.tables import Table
+from wardline.sources.tables import BatchedTable, Table
 
 BatchWriter = Callable[[DataFrame, int], None]
 BatchListener = Callable[[Table, int], None]
@@ -67,16 +67,19 @@ def drain(
     target.register()
 
 
-def drain_aggregate(updates: DataFrame, target: Table, write: BatchWriter) -> None:
+def drain_aggregate(updates: DataFrame, target: BatchedTable, write: BatchWriter) -> None:
     """`drain` for a streaming aggregation: each batch holds the groups that changed.
 
-    `write` must read its batch in full, also on a replay, or Spark cannot commit the state.
+    Spark commits the state as a batch is read, so `write` must read it in full, and once.
     """
 
-    def write_adaptively(batch: DataFrame, batch_id: int) -> None:
+    def write_once(batch: DataFrame, batch_id: int) -> None:
+        if target.has_batch(batch_id):
+            batch.write.format("noop").mode("append").save()
+            return
         # Spark turns adaptive execution off for stateful streams; the writes after them need it.
         with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             write(batch, batch_id)
 
     with scoped_settings(updates.sparkSession, STATE_ON_DISK):
-        drain(updates, target, write_adaptively)
+        drain(updates, target, write_once)
