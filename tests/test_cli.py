@@ -53,6 +53,7 @@ def test_from_landed_files_to_a_report(spark, tmp_path, capsys):
     prefix = f"cli_{uuid4().hex}_"
 
     main(["refresh", str(tmp_path / "in"), warehouse, "--prefix", prefix])
+    main(["compact", warehouse])
     main(["load-categories", str(tmp_path / "categories.csv"), warehouse])
     main(["run", "readmissions_by_category", warehouse, "--output", report])
     assert rows_of(spark.read.parquet(report)) == [("Lungs", 1)]

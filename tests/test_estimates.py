@@ -42,7 +42,8 @@ def test_cost_percentiles_are_billed_amounts_near_their_position(spark, any_extr
     assert {row[0]: row[1] for row in estimates} == {key: len(own) for key, own in costs.items()}
     for hospital, count, *percentiles in estimates:
         for share, cost in zip((0.5, 0.9, 0.99), percentiles):
-            first, last = bisect_left(costs[hospital], cost) + 1, bisect_right(costs[hospital], cost)
+            first = bisect_left(costs[hospital], cost) + 1
+            last = bisect_right(costs[hospital], cost)
             slack = 0.001 * count + 1
             assert first <= last
             assert first - slack <= share * count <= last + slack

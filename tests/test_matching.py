@@ -44,7 +44,8 @@ def test_candidates_are_those_of_the_blocking_rule(spark, either_plan):
                     expected.update(combinations(part, 2) if len(part) <= CROWDED_ABOVE else star)
 
     rows = [(key, *record) for key, record in records.items()]
-    frame = materialize(spark.createDataFrame(rows, "id int, w string, x string, y string, z string"))
+    schema = "id int, w string, x string, y string, z string"
+    frame = materialize(spark.createDataFrame(rows, schema))
     assert rows_of(candidate_pairs(frame, "id", "wxyz")) == sorted(expected)
 
 

@@ -3,14 +3,21 @@
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.comparing import query, query_frame, rows_of
-from tests.extracts import delivered, write_extract
+from tests.extracts import delivered, utc, write_extract
 from wardline.models.forecast import weekly_admission_forecast
 from wardline.models.hospital_effects import risk_standardized_rates
+from wardline.models.nowcast import admission_nowcast
 from wardline.models.pricing import visit_cost_model
-from wardline.models.risk import readmission_risk_factors, readmission_risk_model
+from wardline.models.risk import (
+    calibration,
+    readmission_risk_factors,
+    readmission_risk_model,
+    risk_model_calibration,
+)
 from wardline.models.segments import patient_segments
 
 STAYS = """
@@ -184,3 +191,59 @@ def test_standardized_rates_lie_within_their_intervals(spark, request, extract):
     rates = risk_standardized_rates(spark, request.getfixturevalue(extract)).toPandas()
     assert rates.standardized_rate.between(rates.rate_low, rates.rate_high).all()
     assert rates.reliability.between(0, 1).all()
+
+
+def test_calibration_agrees_with_a_count_over_sorted_scores(spark):
+    draw = np.random.default_rng(1)
+    scores = pd.DataFrame({"split": "test", "risk": draw.integers(0, 257, 2000) / 256})
+    scores["label"] = (draw.random(2000) < scores.risk).astype(int)
+    one_outcome = pd.DataFrame({"split": "train", "risk": [0.25, 0.25], "label": 0})
+    table = calibration(spark.createDataFrame(pd.concat([scores, one_outcome])))
+    assert rows_of(table.where("split = 'train'")) == [("train", 1, 2, 0, 0.25, 0, None, None)]
+
+    tenths = table.where("split = 'test'").toPandas().set_index("tenth").sort_index()
+    expected = scores.groupby((scores.risk.rank(method="min", ascending=False) - 1) // 200)
+    assert list(tenths.stays) == list(expected.size())
+    assert list(tenths.mean_risk) == pytest.approx(list(expected.risk.mean()))
+    assert list(tenths.observed_rate) == pytest.approx(list(expected.label.mean()))
+    found = expected.label.sum().cumsum() / scores.label.sum()
+    assert list(tenths.captured) == pytest.approx(list(found))
+    assert list(tenths.auc) == pytest.approx([area_under_roc(scores.label, scores.risk)] * 10)
+
+
+def test_risks_are_close_to_the_observed_rates_of_later_stays(spark, sample_extract):
+    tenths = risk_model_calibration(spark, sample_extract).where("split = 'test'").toPandas()
+    assert sorted(tenths.tenth) == list(range(1, 11))
+    assert (tenths.mean_risk - tenths.observed_rate).abs().mean() < 0.05
+
+
+def test_nowcast_is_closer_to_the_final_counts_than_what_had_landed(spark, sample_extract):
+    weeks = admission_nowcast(spark, sample_extract).toPandas()
+    for table in (weeks, weeks.groupby("week_start").sum(numeric_only=True)):
+        errors = table[["estimated_visits", "known_visits"]].sub(table.visits_known_now, axis=0)
+        assert (errors.estimated_visits**2).sum() < 0.5 * (errors.known_visits**2).sum()
+
+
+def test_nowcast_is_exact_for_a_steady_hospital(spark, tmp_path):
+    # Of four admissions a week, two land in that week, one a week later and one three weeks later.
+    rows = []
+    for age in range(20):
+        admitted = utc(2024, 6, 24) - timedelta(weeks=age)
+        for lag in (0, 0, 1, 3):
+            visit = (f"V{len(rows)}", None, "H1", str(admitted.date()), None, None, None)
+            rows += delivered([visit, visit], len(rows), admitted + timedelta(weeks=lag, days=6))
+    rows += delivered([(None, None, "H1", "2024-06-25", None, None, None)], -1, utc(2024, 6, 26))
+    rows += delivered([("V", None, "H1", "unknown", None, None, None)], -2, utc(2024, 6, 26))
+
+    weeks = admission_nowcast(spark, write_extract(tmp_path, visit_raw=rows), weeks=4)
+    assert [row[1:] for row in rows_of(weeks)] == [
+        (date(2024, 6, day), known, pytest.approx(known / 4), pytest.approx(4), 4)
+        for day, known in [(3, 4), (10, 3), (17, 3), (24, 2)]
+    ]
+
+
+@pytest.mark.parametrize("extract", ["awkward_extract", "empty_extract"])
+def test_nowcast_never_falls_below_what_has_landed(spark, request, extract):
+    weeks = admission_nowcast(spark, request.getfixturevalue(extract)).toPandas()
+    assert weeks.estimated_visits.between(weeks.known_visits, np.inf, inclusive="left").all()
+    assert weeks.completeness.between(0, 1).all()

@@ -97,7 +97,8 @@ def test_quantiles_are_values_at_exact_positions(table, skewed, either_plan):
 def test_components_span_long_chains_and_large_stars(spark, either_plan):
     chain = random.Random(2).sample(range(40), 40)
     edges = [*zip(chain, chain[1:]), *[(500, leaf) for leaf in range(100, 300)], (7, 7), (901, 900)]
-    components = connected_components(sizing.materialize(spark.createDataFrame(edges, "a int, b int")))
+    graph = sizing.materialize(spark.createDataFrame(edges, "a int, b int"))
+    components = connected_components(graph)
     expected = dict.fromkeys(chain, 0) | dict.fromkeys([500, *range(100, 300)], 100)
     assert rows_of(components) == sorted((expected | {900: 900, 901: 900}).items())
 
@@ -128,10 +129,10 @@ def test_no_task_gets_a_whole_hot_key(spark, operator):
         "spark.sql.adaptive.enabled": "false",
     }
     with scoped_settings(spark, settings):
-        rows = sizing.materialize(keys)
+        rows, names = sizing.materialize(keys), spark.range(size).selectExpr("id key", "id new")
         result = {
             "scan": lambda: scans.scan(rows, ["key"], ["id"], {"new": scans.previous("id")}),
-            "lookup": lambda: lookup(rows, spark.range(size).selectExpr("id key", "id new"), ["key"]),
+            "lookup": lambda: lookup(rows, names, ["key"]),
             "group totals": lambda: with_group_totals(rows, ["key"], {"new": F.max("id")}),
         }[operator]()
         tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("new")).collect()

@@ -84,9 +84,13 @@ def _read_option(text: str, kind: str) -> object:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    files_per_batch = args.files_per_batch or None
     return refresh(
-        spark, args.landing, args.warehouse, prefix=args.prefix, files_per_batch=files_per_batch
+        spark,
+        args.landing,
+        args.warehouse,
+        prefix=args.prefix,
+        files_per_batch=args.files_per_batch or None,
+        by_name=args.by_name,
     )
 
 
@@ -140,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("landing", help="holds the folders visit, patient, hospital, diagnosis")
     command.add_argument("warehouse")
     command.add_argument("--files-per-batch", type=int, default=1, help="0 for all (default: 1)")
+    command.add_argument("--by-name", action="store_true", help="allow moved and added columns")
     command.set_defaults(action=_refresh)
 
     command = commands.add_parser(

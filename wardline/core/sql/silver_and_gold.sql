@@ -110,7 +110,8 @@ visits AS (
     WHERE scope = 'raw'
 ),
 registrations AS (
-    SELECT patient_id, dob, nullif(lower(trim(COLUMNS(['first_name', 'last_name', 'city']), ' ')), '')
+    SELECT
+        patient_id, dob, nullif(lower(trim(COLUMNS(['first_name', 'last_name', 'city']), ' ')), '')
     FROM patients WHERE patient_id IS NOT NULL
 ),
 matching_registrations AS MATERIALIZED (

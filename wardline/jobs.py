@@ -6,11 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wardline.models import bootstrap, forecast, hospital_effects, matching, pricing, risk, segments
+from wardline.models import (
+    bootstrap,
+    forecast,
+    hospital_effects,
+    matching,
+    nowcast,
+    pricing,
+    risk,
+    segments,
+)
 from wardline.patients import history, identity, stays
 from wardline.plans import gold, replays, silver
-from wardline.quality import corrections, files, profiles, reconciliation, rows
-from wardline.reports import capacity, clinical, costs, flows, kpi_reports, rates
+from wardline.quality import artifacts, corrections, files, privacy, profiles, reconciliation, rows
+from wardline.reports import capacity, clinical, costs, flows, kpi_reports, rates, trends
 from wardline.streaming import alerts, kpi_upkeep, late_patients, monitors
 
 Job = Callable[..., DataFrame]
@@ -23,6 +32,7 @@ _ALL: tuple[Job, ...] = (
     replays.bronze_hospital,
     replays.bronze_patient,
     replays.bronze_visit,
+    replays.bronze_visit_by_name,
     replays.visit_upsert,
     replays.fact_visit_late_dimensions,
     replays.fact_visit_repair,
@@ -46,6 +56,8 @@ _ALL: tuple[Job, ...] = (
     rates.readmission_threshold_sweep,
     rates.readmissions_by_age_and_gender,
     rates.case_mix_adjusted_readmissions,
+    trends.readmission_control_chart,
+    trends.rate_change_attribution,
     flows.readmissions_by_discharging_hospital,
     flows.readmission_flows,
     flows.hospital_catchment,
@@ -56,6 +68,7 @@ _ALL: tuple[Job, ...] = (
     clinical.time_to_readmission,
     clinical.chart_review_sample,
     clinical.frequent_diagnosis_sets,
+    clinical.readmission_diagnosis_pairs,
     capacity.length_of_stay_profile,
     capacity.daily_bed_occupancy,
     capacity.approx_distinct_patients,
@@ -64,14 +77,17 @@ _ALL: tuple[Job, ...] = (
     files.csv_header_drift,
     rows.visit_quarantine,
     rows.orphan_keys,
+    rows.orphan_key_repairs,
     rows.double_entered_visits,
+    artifacts.readmission_artifacts,
     corrections.ignored_corrections,
     corrections.visit_change_log,
     corrections.delivery_lag,
     reconciliation.layer_reconciliation,
     reconciliation.kpi_restatement,
     profiles.raw_column_profile,
-    profiles.reidentification_risk,
+    privacy.reidentification_risk,
+    privacy.k_anonymous_visits,
     profiles.approx_hot_keys,
     history.patient_history,
     history.visit_patient_as_of,
@@ -89,10 +105,12 @@ _ALL: tuple[Job, ...] = (
     late_patients.stream_late_patient_match,
     bootstrap.readmission_rate_bootstrap,
     risk.readmission_risk_model,
+    risk.risk_model_calibration,
     risk.readmission_risk_factors,
     pricing.visit_cost_model,
     segments.patient_segments,
     forecast.weekly_admission_forecast,
+    nowcast.admission_nowcast,
     hospital_effects.risk_standardized_rates,
     matching.probabilistic_patient_matching,
     matching.probable_patient_clusters,

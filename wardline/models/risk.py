@@ -77,6 +77,42 @@ def readmission_risk_model(
     return stays.select("visit_id", "split", "label", risk.alias("risk"))
 
 
+def risk_model_calibration(
+    spark: SparkSession, data_dir: str, train_before: date = DEFAULT_CUTOFF.date()
+) -> DataFrame:
+    """Check the risk model's scores against what happened, for each tenth of risk."""
+    return calibration(readmission_risk_model(spark, data_dir, train_before))
+
+
+def calibration(scored: DataFrame) -> DataFrame:
+    """Compare `risk` with `label` for each `split` and tenth of its rows, the riskiest first.
+
+    `captured` is the share of the split's readmissions found down to that tenth, and `auc` the
+    split's area under the ROC curve. Risks that agree to four places tie and share a tenth, which
+    bounds the windows below to 10,001 rows.
+    """
+    steps = scored.groupBy("split", F.floor(F.col("risk") * 10_000).alias("step")).agg(
+        F.expr("count(*) AS n"), F.expr("sum(label) AS hits"), F.expr("sum(risk) AS risks")
+    )
+    whole = "OVER (PARTITION BY split)"
+    down_to_here = "OVER (PARTITION BY split ORDER BY step DESC)"
+    running = steps.selectExpr(
+        "*",
+        f"int(10 * (sum(n) {down_to_here} - n) div sum(n) {whole} + 1) AS tenth",
+        f"try_divide(sum(hits) {down_to_here}, sum(hits) {whole}) AS captured",
+        f"try_divide(hits, sum(hits) {whole}) AS rise",
+        f"try_divide(n - hits, sum(n - hits) {whole}) AS width",
+    ).selectExpr("*", f"sum(width * (captured - rise / 2)) {whole} AS auc")
+    return running.groupBy("split", "tenth").agg(
+        F.expr("sum(n) AS stays"),
+        F.expr("sum(hits) AS readmitted"),
+        F.expr("sum(risks) / sum(n) AS mean_risk"),
+        F.expr("sum(hits) / sum(n) AS observed_rate"),
+        F.expr("max(captured) AS captured"),
+        F.expr("max(auc) AS auc"),
+    )
+
+
 def readmission_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how age, gender, length of stay and earlier visits change the odds of readmission.
 

@@ -27,7 +27,7 @@ CROWDED_ABOVE = 8
 
 
 def candidate_pairs(records: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
-    """Distinct pairs (a, b) of keys, a < b, of records that resemble each other in text `fields`."""
+    """Distinct pairs (a, b) of keys, a < b, of records that are alike in text `fields`."""
     blocks = []
     for shared in sorted({*combinations(fields, 2), *combinations(fields, len(fields) - 1)}):
         others = [name for name in fields if name not in shared]
@@ -55,7 +55,7 @@ def candidate_pairs(records: DataFrame, key: str, fields: Sequence[str]) -> Data
 
 
 def random_pairs(records: DataFrame, key: str, count: int) -> DataFrame:
-    """Pairs (a, b) of keys, drawn without regard to content: about one per two of `count` records."""
+    """Pairs (a, b) of keys, drawn blindly: about one for every two of the `count` records."""
     block = F.pmod(F.xxhash64(key), F.lit(max(count, 1)))
     return _pairs_within(records.select(F.col(key).alias("key"), block.alias("block")))
 

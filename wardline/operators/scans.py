@@ -142,13 +142,10 @@ def _scan_in_slices(
         .agg(*[item.summary(item.value, F.col(name)).alias(name) for name, item in scans.items()])
     )
     across = Window.partitionBy(*by).orderBy("_slice")
-    inherited = {name: f"_inherited_{name}" for name in scans}
     inheritance = summaries.select(
-        *slice_key, *[item.over(name, across).alias(inherited[name]) for name, item in scans.items()]
+        *slice_key, *[item.over(name, across).alias(f"_{name}") for name, item in scans.items()]
     )
     # There are no more summaries than slices and hot keys together.
     joined = join_on(sliced, F.broadcast(inheritance), slice_key, "inner", null_is_key=True)
-    return joined.select(
-        *rows.columns,
-        *[item.resume(F.col(name), F.col(inherited[name])).alias(name) for name, item in scans.items()],
-    )
+    resumed = {name: item.resume(F.col(name), F.col(f"_{name}")) for name, item in scans.items()}
+    return joined.withColumns(resumed).select(*rows.columns, *scans)

@@ -24,6 +24,7 @@ def refresh(
     *,
     prefix: str | None = None,
     files_per_batch: int | None = 1,
+    by_name: bool = False,
     on_batch: BatchListener | None = None,
 ) -> DataFrame:
     """Load what is new in the landing folders, rebuild gold, and return the KPI figures.
@@ -31,7 +32,8 @@ def refresh(
     `landing_dir` has a folder for each feed that has sent files: `visit`, `patient`, `hospital`
     and `diagnosis`. The feeds load side by side, and the fact waits for all dimensions. After a
     stop at any point, running it again carries on from the saved progress. `on_batch` hears of
-    each batch between its write and the recording of its progress.
+    each batch between its write and the recording of its progress. See `load_bronze` for
+    `files_per_batch` and `by_name`.
     """
     landing = Location(spark, landing_dir)
     if not landing.exists():
@@ -41,7 +43,7 @@ def refresh(
     def load_feed(feed: Feed) -> None:
         folder = landing / feed.name
         if folder.exists():
-            load_bronze(warehouse, feed, folder.path, files_per_batch, on_batch)
+            load_bronze(warehouse, feed, folder.path, files_per_batch, on_batch, by_name)
         else:
             warehouse.bronze(feed).register()
         if feed is not VISIT:

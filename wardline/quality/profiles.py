@@ -1,11 +1,11 @@
-"""Profiles of whole columns: their contents, dominant ids, and how well they hide a person."""
+"""Profiles of whole columns: their contents and their dominant ids."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.feeds import FEEDS, NAME_DIGEST, PATIENT, VISIT, Feed
+from wardline.feeds import FEEDS, VISIT, Feed
 from wardline.functions.values import is_unreadable
 from wardline.operators.reshaping import stack
 from wardline.sources.datasets import open_dataset
@@ -77,25 +77,3 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.002) ->
         .agg(F.count("*").alias("rows_estimate"))
         .where(F.col("rows_estimate") >= needed * (1 - 1e-12))
     )
-
-
-def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how many patients share each name digest, or each set of attributes stored beside it.
-
-    Patients in groups of size 1 can be singled out by those attributes alone.
-    """
-    patients = open_dataset(spark, data_dir).dimension(PATIENT).where("patient_id IS NOT NULL")
-    disclosures = patients.selectExpr(
-        f"""
-        stack(
-            3,
-            'name_digest', {NAME_DIGEST}, int(NULL), string(NULL),
-            'gender_dob_city', gender, unix_date(dob), city,
-            'gender_birth_year_city', gender, year(dob), city
-        ) AS (attributes, who, born, town)
-        """
-    )
-    groups = disclosures.groupBy(*disclosures.columns).agg(F.count("*").alias("group_size"))
-    return groups.groupBy("attributes", "group_size").agg(
-        F.count("*").alias("group_count"), F.sum("group_size").alias("patients")
-    )

@@ -1,4 +1,4 @@
-"""Checks on single rows and keys: invalid visits, unknown references, double entries."""
+"""Checks on single rows and keys: invalid visits, unknown keys, double entries."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from wardline.feeds import DIMENSION_FEEDS, VISIT
 from wardline.functions.values import read_date, typed_values, unreadable_values
 from wardline.operators.reshaping import stack
 from wardline.session import side_by_side
-from wardline.sources.datasets import open_dataset
+from wardline.sources.datasets import Dataset, open_dataset
 
 
 class UnreadableValue(ValueError):
@@ -65,11 +65,11 @@ def visit_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that visits use but no dimension has, with the visits and cost they carry."""
     data = open_dataset(spark, data_dir)
-    references = ", ".join(f"'{feed.name}', {feed.key}" for feed in DIMENSION_FEEDS)
+    own_keys = ", ".join(f"'{feed.name}', {feed.key}" for feed in DIMENSION_FEEDS)
     used = (
         data.visits()
         .selectExpr(
-            f"stack({len(DIMENSION_FEEDS)}, {references}) AS (dimension, key_value)",
+            f"stack({len(DIMENSION_FEEDS)}, {own_keys}) AS (dimension, key_value)",
             "cost",
             "admission_date",
         )
@@ -80,11 +80,31 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("admission_date").alias("first_admission"),
         )
     )
-    known = stack(
+    return used.join(_known_keys(data).distinct(), ["dimension", "key_value"], "left_anti")
+
+
+def orphan_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the known key that an orphan key would be, but for its case or the spaces around it.
+
+    Of several known spellings, the one in upper case and without spaces is preferred.
+    """
+    folded = "upper(trim(key_value))"
+    spellings = (
+        _known_keys(open_dataset(spark, data_dir))
+        .groupBy("dimension", F.expr(f"{folded} AS folded"))
+        .agg(F.expr(f"min_by(key_value, (key_value <> {folded}, key_value)) AS known_key"))
+    )
+    orphans = orphan_keys(spark, data_dir).withColumn("folded", F.expr(folded))
+    return orphans.join(spellings, ["dimension", "folded"]).select(
+        "dimension", "key_value", "known_key", "visits", "total_cost"
+    )
+
+
+def _known_keys(data: Dataset) -> DataFrame:
+    return stack(
         data.raw(feed).selectExpr(f"'{feed.name}' AS dimension", f"{feed.key} AS key_value")
         for feed in DIMENSION_FEEDS
     )
-    return used.join(known.distinct(), ["dimension", "key_value"], "left_anti")
 
 
 def double_entered_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.core.timelines import FLAG, GAP, Timelines
-from wardline.operators.lookups import lookup
+from wardline.feeds import DIAGNOSIS
+from wardline.operators.lookups import lookup, with_group_totals
 from wardline.operators.ranks import top_rows
-from wardline.operators.scans import following
+from wardline.operators.scans import following, previous
 from wardline.operators.sizing import materialize, rereadable, shuffle_partitions
 from wardline.sources.datasets import open_dataset
 
@@ -56,6 +57,31 @@ def time_to_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def readmission_diagnosis_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what patients come back with: readmissions by the earlier and the later diagnosis.
+
+    `share` is the pair's part of all readmissions after the earlier diagnosis. `lift` compares it
+    with the later diagnosis's part of all readmissions, so values far above 1 suggest a relapse
+    or a complication.
+    """
+    data = open_dataset(spark, data_dir)
+    flagged = data.timelines().identified().flagged(earlier_code=previous("diagnosis_code"))
+    codes = flagged.where(f"{FLAG} = 1").groupBy("earlier_code", "diagnosis_code").count()
+    earlier = data.dimension(DIAGNOSIS).toDF("earlier_code", "earlier_desc")
+    pairs = (
+        lookup(data.attach_description(codes), earlier, ["earlier_code"])
+        .groupBy("earlier_desc", "diagnosis_desc")
+        .agg(F.sum("count").alias("readmissions"))
+    )
+    totalled = pairs
+    for total, by in {"leaving": ["earlier_desc"], "coming": ["diagnosis_desc"], "all": []}.items():
+        totalled = with_group_totals(totalled, by, {f"{total}_total": F.sum("readmissions")})
+    share = "readmissions / leaving_total"
+    return totalled.selectExpr(
+        *pairs.columns, f"{share} AS share", f"{share} / (coming_total / all_total) AS lift"
+    )
+
+
 def frequent_diagnosis_sets(
     spark: SparkSession, data_dir: str, min_patients: int = 5, min_per_thousand: int = 1
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,11 +85,9 @@ def index_blocks(text: DataFrame, folder: Location) -> DataFrame:
 
 
 def number_lines(text: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The lines of the given blocks as (file_id, line_no, landed_at, line_text)."""
+    """The lines of the given blocks, each with its `line_no` and the columns of its block."""
     lines = lookup(text, blocks, ["path", "block_start"], "inner")
-    return lines.selectExpr(
-        "file_id", "int(position + line_shift) AS line_no", "landed_at", "line_text"
-    )
+    return lines.selectExpr("*", "int(position + line_shift) AS line_no")
 
 
 def read_lines(folder: Location) -> DataFrame:
@@ -97,7 +95,7 @@ def read_lines(folder: Location) -> DataFrame:
     text = folder.spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True)
     # Both passes must see the same blocks, but a batch scan is cut anew for every job.
     text = materialize(with_positions(text.selectExpr(*_LINES_AND_ORIGIN)))
-    return number_lines(text, index_blocks(text, folder))
+    return number_lines(text, index_blocks(text, folder)).select(*LINE_TYPES)
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -105,11 +103,20 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line_text")))
 
 
+def column_places(columns: list[str]) -> Column:
+    """Where each of `columns` first stands in `header`, whatever its case or padding; else -1."""
+    names = F.transform(split_fields(F.col("header")), lambda x: F.lower(F.trim(field_value(x))))
+    return F.transform(F.lit(columns), lambda name: F.array_position(names, name).cast("int") - 1)
+
+
 def parse_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """One row of text values per data line. Missing fields are null; surplus ones are dropped."""
+    """One row of text values per data line, each taken from the field that `places` names.
+
+    Missing fields are null, and surplus ones are dropped.
+    """
     split = data_lines(lines).withColumn("fields", split_fields(F.col("line_text")))
-    values = {name: field_value(F.get("fields", index)) for index, name in enumerate(columns)}
-    return split.withColumns(values).drop("fields", "line_text")
+    fields = (F.expr(f"get(fields, places[{index}])") for index in range(len(columns)))
+    return split.withColumns(dict(zip(columns, map(field_value, fields))))
 
 
 def pin_schema(file: Location, first_time: Callable[[], StructType | None]) -> None:

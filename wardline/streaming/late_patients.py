@@ -47,7 +47,8 @@ def stream_late_patient_match(
             pairs.append(_pair(fresh, fresh, reach), batch_id)
             return
         first, last = batch.agg(F.min("landed"), F.max("landed")).fillna(0).first()
-        near = seen.read_before(batch_id).where(F.col("landed").between(first - reach, last + reach))
+        in_reach = F.col("landed").between(first - reach, last + reach)
+        near = seen.read_before(batch_id).where(in_reach)
         seen.append(lines.join(near, _LINE, "left_anti"), batch_id)
         fresh = seen.read_batch(batch_id)
         found = [_pair(fresh, fresh.unionByName(near), reach), _pair(near, fresh, reach)]

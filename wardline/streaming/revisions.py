@@ -90,7 +90,8 @@ def _stretches(stored: DataFrame, changed: DataFrame) -> DataFrame:
     day = F.struct("admission_date")
     touched = changed.groupBy("patient_id").agg(F.min(day).alias("since"))
     timelines = lookup(stored, touched, ["patient_id"], "inner", null_is_key=True)
-    timelines = materialize(timelines.select(*VISIT.columns, (day < F.col("since")).alias("settled")))
+    settled = (day < F.col("since")).alias("settled")
+    timelines = materialize(timelines.select(*VISIT.columns, settled))
     lead_ins = (
         timelines.where("settled")
         .groupBy("patient_id")
