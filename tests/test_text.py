@@ -4,7 +4,7 @@ import csv
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
-from itertools import product
+from itertools import groupby, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,13 +58,20 @@ def test_text_reads_only_in_its_form(spark, read, readable, unreadable):
     assert dict(texts.select("text", read("text")).collect()) == expected
 
 
+def split_lines(spark, lines):
+    """For each line, whether it has a stray quote, and its values."""
+    fields = (
+        spark.createDataFrame(enumerate(lines), "number int, line string")
+        .select("*", F.posexplode(split_fields("line")).alias("place", "field"))
+        .select("number", has_stray_quote("line"), "place", field_value("field"))
+    )
+    by_line = groupby(sorted(fields.collect()), key=lambda field: field[:2])
+    return [(stray, [field[3] for field in own]) for (_, stray), own in by_line]
+
+
 def test_every_short_line_splits_as_the_csv_module_does(spark):
     lines = ["".join(letters) for size in range(1, 8) for letters in product('a,"', repeat=size)]
-    line = F.col("line")
-    rows = spark.createDataFrame([(text,) for text in lines], "line string").select(
-        line, has_stray_quote(line), F.transform(split_fields(line), field_value)
-    )
-    for text, stray, values in rows.collect():
+    for text, (stray, values) in zip(lines, split_lines(spark, lines), strict=True):
         fields = next(csv.reader([text]))
         spellings = [
             ['"' + field.replace('"', '""') + '"'] + ([] if set(field) & set(',"') else [field])
@@ -76,9 +83,8 @@ def test_every_short_line_splits_as_the_csv_module_does(spark):
 
 def test_a_very_long_quoted_field_stays_whole(spark):
     note = 'said "no", ' * 50_000
-    line = F.lit('a,"' + note.replace('"', '""') + '",b')
-    values = F.transform(split_fields(line), field_value)
-    assert spark.range(1).select(has_stray_quote(line), values).first() == (False, ["a", note, "b"])
+    line = 'a,"' + note.replace('"', '""') + '",b'
+    assert split_lines(spark, [line]) == [(False, ["a", note, "b"])]
 
 
 def test_rates_go_up_from_an_exact_half(spark):

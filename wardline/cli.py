@@ -108,6 +108,10 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return repair_fact(_existing(spark, args))
 
 
+def _status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return _existing(spark, args).table_counts()
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     _existing(spark, args).compact()
 
@@ -166,6 +170,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("warehouse")
     command.set_defaults(action=_repair)
 
+    command = commands.add_parser("status", parents=[result], help="count each table's rows")
+    command.add_argument("warehouse")
+    command.set_defaults(action=_status)
+
     command = commands.add_parser("compact", help="rewrite silver without its replaced rows")
     command.add_argument("warehouse")
     command.set_defaults(action=_compact)

@@ -11,6 +11,7 @@ MONEY_TOTAL = "decimal(28,2)"
 
 # Default dividing line for jobs that compare an earlier load, or a training period, with the rest.
 DEFAULT_CUTOFF = datetime(2024, 7, 1, tzinfo=timezone.utc)
+CUTOFF_DAY = DEFAULT_CUTOFF.date()
 
 
 def ddl(types: Mapping[str, str]) -> str:

@@ -1,7 +1,8 @@
 """Split single CSV lines.
 
 Spark's CSV reader pads, cuts and repairs lines without saying which or why. Splitting with
-expressions gives the loader and the file audits one shared view of every line.
+expressions gives the loader and the file audits one shared view of every line. Each function takes
+a column's name, or any other SQL for the text.
 """
 
 from __future__ import annotations
@@ -11,26 +12,28 @@ from pyspark.sql import functions as F
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _SOUND_FIELD = rf'(?:{_QUOTED}|[^,"]*+)'
+_SOUND_LINE = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 
 
-def is_blank(line: Column) -> Column:
-    """True for a line that is empty or all spaces."""
-    return F.trim(line) == ""
-
-
-def has_stray_quote(line: Column) -> Column:
+def has_stray_quote(line: str) -> Column:
     """True if a double quote neither encloses a whole field nor is doubled inside one."""
-    return line.contains('"') & ~line.rlike(rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z")
+    return F.expr(f"""contains({line}, '"') AND {line} NOT RLIKE r'{_SOUND_LINE}'""")
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> Column:
     """The line's fields as written, quotes included. Commas inside quotes do not separate."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    with_quotes = f"regexp_extract_all({line} || ',', r'({_QUOTED}|[^,]*+),')"
+    return F.expr(f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))""")
 
 
-def field_value(field: Column) -> Column:
+def field_value(field: str) -> Column:
     """The text that a field stands for. An empty field, quoted or not, is null."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(field.like('"%"'), inner).otherwise(field)
-    return F.when(~field.isin("", '""'), text)
+    return F.expr(
+        f"""
+        CASE
+            WHEN {field} IN ('', '""') THEN NULL
+            WHEN {field} LIKE '"%"' THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+            ELSE {field}
+        END
+        """
+    )

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardline.feeds import DEFAULT_CUTOFF, VISIT
+from wardline.feeds import CUTOFF_DAY, VISIT
 from wardline.functions.dates import utc_day
 from wardline.functions.values import read_date
 from wardline.operators.arrivals import arrival
@@ -27,7 +27,7 @@ HISTORY_WEEKS = 52
 
 
 def admission_nowcast(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_CUTOFF.date(), weeks: int = 12
+    spark: SparkSession, data_dir: str, as_of: date = CUTOFF_DAY, weeks: int = 12
 ) -> DataFrame:
     """Estimate each hospital's final admissions in the weeks before `as_of`, late visits included.
 

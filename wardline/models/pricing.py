@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.feeds import DEFAULT_CUTOFF, PATIENT
+from wardline.feeds import CUTOFF_DAY, PATIENT
 from wardline.models import training
 from wardline.models.training import StayModel
 from wardline.operators.sizing import materialize
@@ -27,12 +27,10 @@ USUAL_RANGE = (0.001, 0.999)
 _log = logging.getLogger(__name__)
 
 
-def fit_cost_model(visits: DataFrame) -> StayModel | None:
-    """A linear regression of the logarithm of positive costs; None if there are no visits."""
+def fit_cost_model(visits: DataFrame) -> StayModel:
+    """A linear regression of the logarithm of positive costs."""
     log_cost = F.log("cost")
-    count, usual = visits.agg(F.count("*"), F.percentile_approx(log_cost, USUAL_RANGE)).first()
-    if not count:
-        return None
+    usual = visits.agg(F.percentile_approx(log_cost, USUAL_RANGE)).first()[0]
     label = F.least(F.greatest(log_cost, F.lit(usual[0])), F.lit(usual[1]))
     regression = LinearRegression(solver="normal", regParam=1e-4)
     labelled = visits.withColumn("label", label)
@@ -40,12 +38,12 @@ def fit_cost_model(visits: DataFrame) -> StayModel | None:
 
 
 def visit_cost_model(
-    spark: SparkSession, data_dir: str, train_before: date = DEFAULT_CUTOFF.date()
+    spark: SparkSession, data_dir: str, train_before: date = CUTOFF_DAY, retrain: bool = True
 ) -> DataFrame:
     """Learn what stays cost, save the model, and price every visit with it, billed or not.
 
     Diagnosis, hospital, length of stay and age each scale the price. Priced visits admitted before
-    `train_before` are learned from.
+    `train_before` are learned from. Without `retrain`, the model saved last is used as it is.
     """
     data = open_dataset(spark, data_dir)
     dated = data.visits().dropna(subset=["visit_id", "admission_date"])
@@ -58,10 +56,11 @@ def visit_cost_model(
             *training.feature_columns(COST_FEATURES),
         )
     )
-    if model := fit_cost_model(visits.where("split = 'train'")):
-        model.save(data.warehouse, MODEL_NAME)
-        visits = StayModel.load(data.warehouse, MODEL_NAME).score(visits)
-    else:
+    train = visits.where("split = 'train'")
+    if retrain and train.isEmpty():
         _log.warning("No priced visit began before %s, so all are priced at 1.", train_before)
-        visits = visits.withColumn("prediction", F.lit(0.0))
-    return visits.select("visit_id", "split", "cost", F.exp("prediction").alias("predicted_cost"))
+        return visits.select("visit_id", "split", "cost", F.lit(1.0).alias("predicted_cost"))
+    if retrain:
+        fit_cost_model(train).save(data.warehouse, MODEL_NAME)
+    priced = StayModel.load(data.warehouse, MODEL_NAME).score(visits)
+    return priced.select("visit_id", "split", "cost", F.exp("prediction").alias("predicted_cost"))

@@ -14,7 +14,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.feeds import DEFAULT_CUTOFF, PATIENT
+from wardline.feeds import CUTOFF_DAY, PATIENT
 from wardline.models import training
 from wardline.models.training import StayModel
 from wardline.operators.scans import count_before
@@ -48,12 +48,13 @@ def fit_risk_model(stays: DataFrame, inputs: list[str]) -> StayModel:
 
 
 def readmission_risk_model(
-    spark: SparkSession, data_dir: str, train_before: date = DEFAULT_CUTOFF.date()
+    spark: SparkSession, data_dir: str, train_before: date = CUTOFF_DAY, retrain: bool = True
 ) -> DataFrame:
     """Learn from past stays who will be readmitted, save the model, and score every stay with it.
 
     Stays discharged before `train_before` are learned from. Only the stay itself and the visits
-    before it are inputs, so the score could have been given on the day of discharge.
+    before it are inputs, so the score could have been given on the day of discharge. Without
+    `retrain`, the model that the warehouse saved last is used as it is.
     """
     data = open_dataset(spark, data_dir)
     stays = materialize(
@@ -67,18 +68,18 @@ def readmission_risk_model(
         )
     )
     train = stays.where("split = 'train'")
-    if train.isEmpty():
+    if retrain and train.isEmpty():
         _log.warning("No stay ended before %s, so every stay gets even odds.", train_before)
-        risk = F.lit(0.5)
-    else:
+        return stays.select("visit_id", "split", "label", F.lit(0.5).alias("risk"))
+    if retrain:
         fit_risk_model(train, list(RISK_FEATURES)).save(data.warehouse, MODEL_NAME)
-        stays = StayModel.load(data.warehouse, MODEL_NAME).score(stays)
-        risk = vector_to_array(F.col("probability"))[1]
-    return stays.select("visit_id", "split", "label", risk.alias("risk"))
+    scored = StayModel.load(data.warehouse, MODEL_NAME).score(stays)
+    risk = vector_to_array(F.col("probability"))[1]
+    return scored.select("visit_id", "split", "label", risk.alias("risk"))
 
 
 def risk_model_calibration(
-    spark: SparkSession, data_dir: str, train_before: date = DEFAULT_CUTOFF.date()
+    spark: SparkSession, data_dir: str, train_before: date = CUTOFF_DAY
 ) -> DataFrame:
     """Check the risk model's scores against what happened, for each tenth of risk."""
     return calibration(readmission_risk_model(spark, data_dir, train_before))

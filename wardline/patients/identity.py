@@ -7,12 +7,12 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.core.kpi import tally
-from wardline.core.timelines import Timelines
-from wardline.feeds import PATIENT
+from wardline.core.timelines import FLAG, Timelines
+from wardline.feeds import PATIENT, VISIT
 from wardline.operators.graphs import connected_components
-from wardline.operators.lookups import join_on, lookup, with_group_totals
-from wardline.operators.sizing import rereadable
+from wardline.operators.lookups import lookup, with_group_totals
+from wardline.operators.reshaping import stack
+from wardline.operators.sizing import materialize, rereadable
 from wardline.sources.datasets import Dataset, open_dataset
 
 TEXT_FIELDS = ("first_name", "last_name", "city")
@@ -62,19 +62,27 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_patient_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the readmissions each hospital misses because a person came back under another id."""
+    """Count the readmissions each hospital misses because a person came back under another id.
+
+    Only the visits of linked ids can change their flags, so only they are put in order again.
+    """
     data = open_dataset(spark, data_dir)
-    visits = rereadable(data.visits())
+    by_id = materialize(data.timelines().flagged().selectExpr(*VISIT.columns, f"{FLAG} AS by_id"))
     linked = connected_components(rule_links(comparable_patients(data)))
-    by_person = lookup(visits, linked.toDF("patient_id", "person_id"), ["patient_id"]).selectExpr(
-        "* EXCEPT (patient_id, person_id)", "coalesce(person_id, patient_id) AS patient_id"
-    )
-    by_id_totals = tally(Timelines(visits).flagged(), "hospital_id").selectExpr(
-        "hospital_id", "visits AS total_visits", "readmissions AS readmissions_by_id"
+    of_persons = (
+        lookup(by_id, linked.toDF("patient_id", "person_id"), ["patient_id"], "inner")
+        .drop("patient_id")
+        .withColumnRenamed("person_id", "patient_id")
     )
-    by_person_totals = tally(Timelines(by_person).flagged(), "hospital_id").selectExpr(
-        "hospital_id", "readmissions AS readmissions_by_person"
+    changes = Timelines(of_persons).flagged().selectExpr("hospital_id", f"{FLAG} - by_id AS change")
+    hidden = F.zeroifnull(F.sum("change"))
+    return (
+        stack([by_id, changes])
+        .groupBy("hospital_id")
+        .agg(
+            F.count("by_id").alias("total_visits"),
+            F.sum("by_id").alias("readmissions_by_id"),
+            (F.sum("by_id") + hidden).alias("readmissions_by_person"),
+            hidden.alias("hidden_readmissions"),
+        )
     )
-    both = join_on(by_id_totals, by_person_totals, ["hospital_id"], "inner", null_is_key=True)
-    hidden = F.col("readmissions_by_person") - F.col("readmissions_by_id")
-    return both.withColumn("hidden_readmissions", hidden)

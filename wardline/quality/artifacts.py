@@ -43,9 +43,10 @@ def readmission_artifacts(
     flagged = open_dataset(spark, data_dir).timelines().flagged(earlier=previous(F.expr(stay)))
     year = F.year("admission_date").alias("year")
     counts = flagged.groupBy("patient_id", year, "hospital_id", F.expr(cause)).count()
+    identified = F.isnotnull("patient_id") & (F.col("yearly") <= max_yearly_visits)
     judged = (
         with_group_totals(counts, ["patient_id", "year"], {"yearly": F.sum("count")})
-        .withColumn("identified", F.isnotnull("patient_id") & (F.col("yearly") <= max_yearly_visits))
+        .withColumn("identified", identified)
         .withColumn("cause", F.expr("if(identified OR cause IS NULL, cause, 'unidentified')"))
     )
 

@@ -63,7 +63,7 @@ def csv_rescued_lines(
     """Keep the lines that bronze pads, cuts or misreads in the table `bronze.rescued_lines`."""
     deliveries = Extract(Location(spark, deliveries_dir))
     lines = data_lines(_files_with_header(_all_lines(deliveries), _expected_header()))
-    text, count = F.col("line_text"), F.col("field_count")
+    text, count = "line_text", F.col("field_count")
     expected = F.size(F.split(_expected_header(), ","))
     problem = (
         F.when(count.isNull(), "stray_quote")
@@ -143,12 +143,11 @@ def _fits(sql_type: str) -> Column:
 
 def _values(lines: DataFrame, width: int) -> DataFrame:
     """The non-null values, as (index, value), in the first `width` fields of sound data lines."""
-    text = F.col("line_text")
     return (
         data_lines(lines)
-        .where(~has_stray_quote(text))
-        .select(F.posexplode(split_fields(text)).alias("index", "field"))
-        .select("index", field_value(F.col("field")).alias("value"))
+        .where(~has_stray_quote("line_text"))
+        .select(F.posexplode(split_fields("line_text")).alias("index", "field"))
+        .select("index", field_value("field").alias("value"))
         .where(f"index < {width} AND value IS NOT NULL")
     )
 

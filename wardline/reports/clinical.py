@@ -6,12 +6,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardline.core.timelines import FLAG, GAP, Timelines
+from wardline.core.timelines import FLAG, GAP
 from wardline.feeds import DIAGNOSIS
 from wardline.operators.lookups import lookup, with_group_totals
 from wardline.operators.ranks import top_rows
 from wardline.operators.scans import following, previous
-from wardline.operators.sizing import materialize, rereadable, shuffle_partitions
+from wardline.operators.sizing import materialize, shuffle_partitions
 from wardline.sources.datasets import open_dataset
 
 
@@ -22,24 +22,27 @@ def time_to_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
     no visit after it counts as at risk only until then.
     """
     data = open_dataset(spark, data_dir)
-    visits = rereadable(data.visits())
-    observed_until = visits.agg(F.max("admission_date")).scalar()
-    cases = (
-        Timelines(visits)
-        .identified()
-        .along(back=following("admission_date"))
-        .withColumn("observed_until", observed_until)
-        .where("admission_date IS NOT NULL AND discharge_date <= observed_until")
-        .selectExpr(
+    stays = data.timelines().along(back=following("admission_date"))
+    is_case = F.isnotnull("patient_id") & F.datediff("discharge_date", "admission_date").isNotNull()
+    # A stay that ended before its patient came back needs no check against the end of observation,
+    # so the visits reduce to a few counts per code and day before that end is known.
+    counts = materialize(
+        stays.groupBy(
             "diagnosis_code",
-            "greatest(datediff(coalesce(back, observed_until), discharge_date), 0) AS days",
-            "back",
-        )
+            is_case.alias("is_case"),
+            F.expr("if(back >= discharge_date, NULL, discharge_date) AS ended"),
+            F.expr("if(back < discharge_date, 0, datediff(back, discharge_date)) AS days_out"),
+        ).agg(F.count("*").alias("stays"), F.max("admission_date").alias("last_admission"))
+    )
+    cases = (
+        counts.withColumn("observed_until", counts.agg(F.max("last_admission")).scalar())
+        .where("is_case AND (ended IS NULL OR ended <= observed_until)")
+        .withColumn("days", F.expr("coalesce(days_out, datediff(observed_until, ended))"))
     )
     durations = (
         data.attach_category(data.attach_description(cases))
         .groupBy("diagnosis_category", "days")
-        .agg(F.count("*").alias("cases"), F.count("back").alias("returned"))
+        .agg(F.expr("sum(stays) AS cases"), F.expr("sum(nvl2(days_out, stays, 0)) AS returned"))
     )
     category = Window.partitionBy("diagnosis_category")
     return (
@@ -154,7 +157,9 @@ def chart_review_sample(
     """
     shown = ["visit_id", "patient_id", "admission_date", GAP]
     candidates = materialize(
-        open_dataset(spark, data_dir).timelines().flagged()
+        open_dataset(spark, data_dir)
+        .timelines()
+        .flagged()
         .where(f"{FLAG} = 1 AND visit_id IS NOT NULL AND hospital_id IS NOT NULL")
         .select("hospital_id", *shown)
     )

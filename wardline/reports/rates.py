@@ -90,7 +90,9 @@ def readmission_threshold_sweep(
         for days in thresholds
     ]
     return (
-        open_dataset(spark, data_dir).timelines().flagged()
+        open_dataset(spark, data_dir)
+        .timelines()
+        .flagged()
         .groupBy("hospital_id")
         .agg(F.count("*").alias("total_visits"), F.array(*counts).alias("counts"))
         .select("hospital_id", "total_visits", F.inline("counts"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardline.functions.csv_text import field_value, is_blank, split_fields
+from wardline.functions.csv_text import field_value, split_fields
 from wardline.operators.lookups import lookup
 from wardline.operators.sizing import materialize
 from wardline.sources.files import Location
@@ -99,13 +99,13 @@ def read_lines(folder: Location) -> DataFrame:
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """The lines that hold records: neither a header nor blank."""
-    return lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line_text")))
+    """The lines that hold records: neither a header, nor empty or all spaces."""
+    return lines.where("line_no > 1 AND trim(line_text) <> ''")
 
 
 def column_places(columns: list[str]) -> Column:
     """Where each of `columns` first stands in `header`, whatever its case or padding; else -1."""
-    names = F.transform(split_fields(F.col("header")), lambda x: F.lower(F.trim(field_value(x))))
+    names = F.transform(split_fields("header"), lambda name: F.lower(F.btrim(name, F.lit(' "'))))
     return F.transform(F.lit(columns), lambda name: F.array_position(names, name).cast("int") - 1)
 
 
@@ -114,9 +114,9 @@ def parse_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
 
     Missing fields are null, and surplus ones are dropped.
     """
-    split = data_lines(lines).withColumn("fields", split_fields(F.col("line_text")))
-    fields = (F.expr(f"get(fields, places[{index}])") for index in range(len(columns)))
-    return split.withColumns(dict(zip(columns, map(field_value, fields))))
+    split = data_lines(lines).withColumn("fields", split_fields("line_text"))
+    values = {name: field_value(f"get(fields, places[{n}])") for n, name in enumerate(columns)}
+    return split.withColumns(values)
 
 
 def pin_schema(file: Location, first_time: Callable[[], StructType | None]) -> None:

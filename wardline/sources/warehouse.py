@@ -17,11 +17,13 @@ from wardline.feeds import (
     DIMENSION_FEEDS,
     FACT_TYPES,
     FEEDS,
+    HOSPITAL,
     KPI_TYPES,
     VISIT,
     Feed,
 )
 from wardline.operators.arrivals import ARRIVAL_TYPES, Keep
+from wardline.operators.reshaping import stack
 from wardline.sources.files import Location
 from wardline.sources.keyed_table import KeyedTable
 from wardline.sources.landing import BLOCK_TYPES
@@ -116,6 +118,24 @@ class Warehouse:
         for table in tables:
             table.register()
 
+    def table_counts(self) -> DataFrame:
+        """Rows, rows without a key and distinct keys of each table that a refresh maintains."""
+        keyed_tables = [
+            *[(self.bronze(feed), feed.key) for feed in FEEDS],
+            *[(self.dimension(feed), feed.key) for feed in DIMENSION_FEEDS],
+            (self.fact(), VISIT.key),
+            (self.kpi(), HOSPITAL.key),
+        ]
+        return stack(
+            table.read().selectExpr(
+                f"'{table.name.removeprefix(self.prefix)}' AS table_name",
+                "count(*) AS row_count",
+                f"count_if({key} IS NULL) AS null_key_rows",
+                f"count(DISTINCT {key}) AS distinct_keys",
+            )
+            for table, key in keyed_tables
+        )
+
     def compact(self) -> None:
         """Drop the replaced rows of the fact and the dimensions, and join their batch folders."""
         for table in (self.fact(), *map(self.dimension, DIMENSION_FEEDS)):

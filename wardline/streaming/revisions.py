@@ -79,17 +79,24 @@ def revise(visits: KeyedTable, incoming: DataFrame) -> Revision:
     accepted = keyed.join(rivals.where("NOT replaced"), VISIT.key, "left_anti")
     entering = accepted.unionByName(keyless).selectExpr(*VISIT.columns)
 
-    before = _stretches(stored.selectExpr(*VISIT.columns), leaving.unionByName(entering))
+    before = _stretches(visits, leaving.unionByName(entering))
     staying = before.where("visit_id IS NOT NULL").join(leaving, VISIT.key, "left_anti")
     return Revision(before, stack([staying, before.where("visit_id IS NULL"), entering]))
 
 
-def _stretches(stored: DataFrame, changed: DataFrame) -> DataFrame:
+def _stretches(visits: KeyedTable, changed: DataFrame) -> DataFrame:
     """Each changed patient's visits from the first changed day on, and the one visit before."""
     # Wrapped in a struct, a missing date sorts first, as it does in a timeline.
     day = F.struct("admission_date")
     touched = changed.groupBy("patient_id").agg(F.min(day).alias("since"))
-    timelines = lookup(stored, touched, ["patient_id"], "inner", null_is_key=True)
+    timelines = lookup(
+        visits.read(),
+        touched,
+        ["patient_id"],
+        "inner",
+        null_is_key=True,
+        spread_like=visits.read_versions(),
+    )
     settled = (day < F.col("since")).alias("settled")
     timelines = materialize(timelines.select(*VISIT.columns, settled))
     lead_ins = (
