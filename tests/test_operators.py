@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from wardline.operators import scans, sizing
 from wardline.operators.graphs import connected_components, page_rank
-from wardline.operators.lookups import lookup, with_group_totals
+from wardline.operators.lookups import lookup, narrowed, with_group_totals
 from wardline.operators.ranks import exact_quantiles, with_standing
 from wardline.session import scoped_settings
 
@@ -65,6 +65,14 @@ def test_lookup_keeps_every_row_once(spark, table, skewed, either_plan, null_is_
     assert Counter(rows_of(found)) == Counter(expected)
 
 
+def test_a_large_table_is_narrowed_only_to_few_rows(spark, table):
+    wanted = sizing.materialize(spark.createDataFrame([("k1",), ("k1",), (None,)], "key string"))
+    with scoped_settings(spark, {sizing.SMALL_INPUT_BYTES: "-1"}):
+        assert rows_of(narrowed(table, wanted, ["key"])) == rows_of(table.where("key = 'k1'"))
+        with scoped_settings(spark, {sizing.BROADCAST_BYTES: "-1"}):
+            assert narrowed(table, wanted, ["key"]) is table
+
+
 def test_group_totals_reach_every_row(table, skewed, either_plan):
     sizes = Counter(key for key, *_ in skewed)
     totalled = with_group_totals(table, ["key"], {"size": F.count("*")})

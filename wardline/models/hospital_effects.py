@@ -15,7 +15,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from statistics import NormalDist
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,7 +103,7 @@ def _stays_with_patient_risk(data: Dataset) -> DataFrame:
     if stays.isEmpty():
         return stays.withColumn("log_odds", F.lit(0.0))
     scored = fit_risk_model(stays, list(CASE_MIX_FEATURES)).score(stays)
-    return scored.withColumn("log_odds", vector_to_array(F.col("rawPrediction"))[1])
+    return scored.withColumnRenamed("linear_score", "log_odds")
 
 
 def risk_histograms(stays: DataFrame) -> DataFrame:

@@ -63,4 +63,4 @@ def visit_cost_model(
     if retrain:
         fit_cost_model(train).save(data.warehouse, MODEL_NAME)
     priced = StayModel.load(data.warehouse, MODEL_NAME).score(visits)
-    return priced.select("visit_id", "split", "cost", F.exp("prediction").alias("predicted_cost"))
+    return priced.select("visit_id", "split", "cost", F.exp("linear_score").alias("predicted_cost"))

@@ -8,8 +8,7 @@ from datetime import date
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +73,7 @@ def readmission_risk_model(
     if retrain:
         fit_risk_model(train, list(RISK_FEATURES)).save(data.warehouse, MODEL_NAME)
     scored = StayModel.load(data.warehouse, MODEL_NAME).score(stays)
-    risk = vector_to_array(F.col("probability"))[1]
+    risk = 1 / (1 + F.exp(-F.col("linear_score")))
     return scored.select("visit_id", "split", "label", risk.alias("risk"))
 
 
@@ -130,7 +129,7 @@ def readmission_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     count, readmitted = cases.selectExpr("count(*)", "count_if(label = 1)").first()
     odds_ratios: list[float | None] = [None] * (1 + len(FACTORS))
     if 0 < readmitted < count:
-        vectors = VectorAssembler(inputCols=list(FACTORS), outputCol="features").transform(cases)
+        vectors = cases.withColumn("features", array_to_vector(F.array(*FACTORS)))
         model = GeneralizedLinearRegression(family="binomial", tol=1e-7).fit(vectors)
         odds_ratios = [_odds(weight) for weight in (model.intercept, *model.coefficients)]
     terms = {"term": ["intercept", *FACTORS], "odds_ratio": pa.array(odds_ratios, pa.float64())}

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Estimator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,6 @@ from wardline.operators.lookups import lookup, with_group_totals
 from wardline.operators.scans import count_before, sum_before
 from wardline.operators.sizing import materialize
 from wardline.sources.datasets import Dataset
-from wardline.sources.files import SUCCESS_MARKER
 from wardline.sources.warehouse import Warehouse
 
 _AGE = "datediff(admission_date, dob) / 365.25D"
@@ -51,6 +51,9 @@ HISTORY_FEATURES = {
 # The inputs that are codes. All others are numbers or truth values.
 CODED_FEATURES = ("diagnosis", "hospital")
 
+# Written last, so a version that has this file is complete.
+REGRESSION_FILE = "regression.json"
+
 
 def feature_columns(features: dict[str, str]) -> list[str]:
     """Features as named expressions for `selectExpr`."""
@@ -67,14 +70,15 @@ def stays_with_history(data: Dataset) -> DataFrame:
 
 @dataclass(frozen=True)
 class StayModel:
-    """A regression in which each code is replaced by how far its stays lie from the average.
+    """A linear model in which each code is replaced by how far its stays lie from the average.
 
     Those `effects` take one aggregation and stay a table, however many codes there are. The
     regression is left with a few dense inputs, so it needs few passes. Unseen codes are average.
     """
 
     effects: DataFrame
-    regression: PipelineModel
+    intercept: float
+    weights: Mapping[str, float]
 
     @classmethod
     def fit(
@@ -95,38 +99,45 @@ class StayModel:
                 f"(total - all_total / all_stays * stays) / (stays + {prior_stays}) AS effect",
             )
         )
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-        pipeline = Pipeline(stages=[assembler, estimator])
-        return cls(effects, pipeline.fit(_as_numbers(stays, inputs, effects)))
+        numbers = F.expr(f"array({', '.join(map(_as_number, inputs))})")
+        examples = _with_effects(stays, inputs, effects)
+        fitted = estimator.fit(examples.select("label", array_to_vector(numbers).alias("features")))
+        return cls(effects, fitted.intercept, dict(zip(inputs, map(float, fitted.coefficients))))
 
     def score(self, stays: DataFrame) -> DataFrame:
-        """`stays` with the estimator's prediction columns."""
-        inputs = self.regression.stages[0].getInputCols()
-        return self.regression.transform(_as_numbers(stays, inputs, self.effects))
+        """`stays` with the `linear_score`: log odds or a log cost, by what was learned."""
+        terms = [f"{weight!r}D * {_as_number(name)}" for name, weight in self.weights.items()]
+        total = F.expr(" + ".join(terms)) + self.intercept
+        return _with_effects(stays, self.weights, self.effects).withColumn("linear_score", total)
 
     def save(self, warehouse: Warehouse, name: str) -> None:
         """Store a new version of the model in the warehouse. Earlier versions stay."""
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         version = warehouse.root / "models" / name / stamp
         self.effects.write.parquet((version / "effects").path)
-        self.regression.save((version / "regression").path)
-        (version / SUCCESS_MARKER).create_text("")
+        regression = {"intercept": self.intercept, "weights": self.weights}
+        (version / REGRESSION_FILE).create_text(json.dumps(regression, indent=2))
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> StayModel:
         """The newest version of a model that was saved in full."""
         folder = warehouse.root / "models" / name
-        versions = [version for version in folder.children() if version.is_complete()]
+        versions = [saved for saved in folder.children() if (saved / REGRESSION_FILE).exists()]
         if not versions:
             raise FileNotFoundError(f"No model has been saved in {folder.path}.")
         effects = warehouse.spark.read.parquet((versions[-1] / "effects").path)
-        return cls(effects, PipelineModel.load((versions[-1] / "regression").path))
+        return cls(effects, **json.loads((versions[-1] / REGRESSION_FILE).read_text()))
 
 
-def _as_numbers(stays: DataFrame, inputs: Sequence[str], effects: DataFrame) -> DataFrame:
+def _with_effects(stays: DataFrame, inputs: Iterable[str], effects: DataFrame) -> DataFrame:
+    """Replace each coded input by its effect."""
     for name in inputs:
         if name in CODED_FEATURES:
             own = effects.where(F.col("feature") == name).selectExpr(f"code AS {name}", "effect")
             found = lookup(stays, own, [name], null_is_key=True)
             stays = found.drop(name).withColumnRenamed("effect", name)
-    return stays.withColumns({name: F.expr(f"coalesce(double({name}), 0)") for name in inputs})
+    return stays
+
+
+def _as_number(name: str) -> str:
+    return f"coalesce(double({name}), 0)"

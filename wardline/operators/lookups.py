@@ -25,6 +25,18 @@ def join_on(
     return rows.join(other.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A `table` that is as good for joining with `rows`, but cheaper to shuffle if they are few.
+
+    A left join shuffles all of a large table, however few its left rows are. If those are under
+    the broadcast limit, the table is cut down to their keys while it is scanned.
+    """
+    broadcast_bytes = sizing.limit(rows, sizing.BROADCAST_BYTES)
+    if sizing.input_bytes(rows) <= broadcast_bytes and not sizing.is_small(table):
+        return join_on(table, F.broadcast(rows.select(*keys).distinct()), keys, "left_semi")
+    return table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from wardline.core.kpi import tally
 from wardline.core.timelines import FLAG, READMISSION_DAYS, Timelines
 from wardline.feeds import MONEY_TOTAL
-from wardline.functions.measures import money_or_zero
+from wardline.functions.measures import money_or_zero, money_sum
 from wardline.operators.lookups import lookup
 from wardline.operators.ranks import with_standing
-from wardline.operators.scans import Scan, max_before, scan, sum_before
+from wardline.operators.scans import max_before
 from wardline.operators.sizing import materialize, rereadable
 from wardline.sources.datasets import open_dataset
 
@@ -44,31 +44,27 @@ def care_episodes(
 
     A stay without a usable discharge ends on the day it begins.
     """
-    timelines = open_dataset(spark, data_dir).timelines()
-    stays = timelines.visits.dropna(subset=["patient_id", "admission_date"]).selectExpr(
-        "patient_id",
-        "hospital_id",
-        "cost",
-        "admission_date",
-        "greatest(admission_date, discharge_date) AS ends",
+    stays = open_dataset(spark, data_dir).visits().dropna(subset=["patient_id", "admission_date"])
+    # With one row per day and hospital, the windows of even the busiest patient id are bounded.
+    days = stays.groupBy("patient_id", "admission_date", "hospital_id").agg(
+        F.expr("max(greatest(admission_date, discharge_date)) AS ends"),
+        F.expr("count(*) AS visits"),
+        F.expr("sum(cost) AS cost"),
     )
-
-    def per_patient(rows: DataFrame, *order: str, **scans: Scan) -> DataFrame:
-        return scan(rows, ["patient_id"], order, scans, timelines.spread_like)
-
-    reached = per_patient(stays, "admission_date", in_care_until=max_before("ends"))
-    gap = F.datediff("admission_date", "in_care_until")
-    marked = reached.withColumn("continues", F.when(gap <= days_out, 1).otherwise(0))
-    opens = 1 - F.col("continues")
-    # Among the admissions of one day, the one that opens an episode must be counted first.
-    numbered = per_patient(marked, "admission_date", "continues", opened=sum_before(opens))
-    episode_no = (F.col("opened") + opens).cast("int").alias("episode_no")
-    return numbered.groupBy("patient_id", episode_no).agg(
-        F.min("admission_date").alias("start_date"),
-        F.max("ends").alias("end_date"),
-        F.count("*").alias("visits"),
-        F.count_distinct("hospital_id").alias("hospitals"),
-        F.sum("cost").alias("total_cost"),
+    timeline = Window.partitionBy("patient_id").orderBy("admission_date", "hospital_id")
+    in_care_until = F.max("ends").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.datediff("admission_date", in_care_until) <= days_out, 0).otherwise(1)
+    return (
+        days.withColumn("opens", opens)
+        .withColumn("episode_no", F.sum("opens").over(timeline).cast("int"))
+        .groupBy("patient_id", "episode_no")
+        .agg(
+            F.min("admission_date").alias("start_date"),
+            F.max("ends").alias("end_date"),
+            F.sum("visits").alias("visits"),
+            F.count_distinct("hospital_id").alias("hospitals"),
+            money_sum("cost").alias("total_cost"),
+        )
     )
 
 
