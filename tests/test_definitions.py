@@ -2,25 +2,32 @@
 
 import pytest
 
+from tests.ahead import run_ahead
 from tests.comparing import assert_as_defined
+from tests.conftest import LARGE_INPUT_PLANS
 from wardline.definitions import has_definition
 from wardline.jobs import JOBS
+from wardline.session import scoped_settings
 
-defined_jobs = pytest.mark.parametrize(
-    "job", [pytest.param(job, id=name) for name, job in JOBS.items() if has_definition(job)]
-)
 
+@pytest.fixture(scope="module")
+def compare(request, spark, sample_extract, awkward_extract, empty_extract):
+    inputs = {
+        "realistic": (sample_extract, {}),
+        "awkward": (awkward_extract, LARGE_INPUT_PLANS),
+        "empty": (empty_extract, {}),
+    }
 
-@defined_jobs
-def test_on_realistic_data(spark, sample_extract, job):
-    assert_as_defined(job(spark, sample_extract), job, sample_extract)
+    def check(name, data):
+        job, session = JOBS[name], spark.newSession()
+        extract, settings = inputs[data]
+        with scoped_settings(session, settings):
+            assert_as_defined(job(session, extract), job, extract)
 
+    yield from run_ahead(request, check)
 
-@defined_jobs
-def test_on_awkward_data_with_hot_keys_split(spark, awkward_extract, large_input_plans, job):
-    assert_as_defined(job(spark, awkward_extract), job, awkward_extract)
 
-
-@defined_jobs
-def test_on_no_data(spark, empty_extract, job):
-    assert_as_defined(job(spark, empty_extract), job, empty_extract)
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if has_definition(job)])
+@pytest.mark.parametrize("data", ["realistic", "awkward", "empty"])
+def test_job_equals_its_definition(compare, name, data):
+    compare(name=name, data=data)
