@@ -15,6 +15,7 @@ from wardline.sources.files import WRITE_OPTIONS
 from wardline.sources.keyed_table import KeyedTable
 from wardline.sources.scratch import scratch_folder, short_lived_scratch
 from wardline.sources.warehouse import Warehouse
+from wardline.streaming.runner import drain
 
 TYPES = {"key": "string", "value": "int"}
 
@@ -136,6 +137,14 @@ def test_a_batch_from_before_the_newest_is_refused(table, batch):
         table.merge(batch(("a", 2)), 0)
 
 
+def test_a_stream_does_not_start_over_on_a_table_that_has_batches(warehouse, table, batch):
+    source = warehouse.append_table("bronze.things", TYPES)
+    source.append(batch(("a", 1), ("b", 2)), 0)
+    table.merge(batch(("a", 1)), 0)
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        drain(source.stream(), table, table.merge)
+
+
 @pytest.mark.parametrize("keep", ["first", "last"])
 @settings(max_examples=3, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(order=st.permutations(range(12)))

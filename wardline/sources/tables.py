@@ -54,6 +54,10 @@ class Table:
         """The stored rows, listed afresh; none if nothing was written yet."""
         return self._scan(self.types).selectExpr(*self.types)
 
+    def has_lost_progress(self) -> bool:
+        """Whether a stream would start over, although the table depends on its batch ids."""
+        return False
+
     def register(self) -> None:
         """Create the catalog entry if it is missing, and bring it up to date."""
         self._register_files(self.name, self.types)
@@ -119,6 +123,9 @@ class BatchedTable(Table):
         self._refuse_old_batch(batch_id)
         return self._batch_folder(batch_id).is_complete()
 
+    def has_lost_progress(self) -> bool:
+        return not self.checkpoint.exists() and any(number >= 0 for number in self.batch_ids())
+
     def newest_batch(self) -> int | None:
         """The last batch that is stored in full, if there is one."""
         ids = reversed(self.batch_ids())

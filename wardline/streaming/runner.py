@@ -35,6 +35,8 @@ def drain(
     replayed under the same id, so `write` must be safe to repeat. Their errors are raised as
     they are.
     """
+    if target.has_lost_progress():
+        raise RuntimeError(f"{target.name} has rows but no checkpoint. Restore the two together.")
     failures: list[Exception] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
