@@ -5,11 +5,12 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from math import ceil
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from wardline.operators import scans, sizing
+from wardline.operators import graphs, scans, sizing
 from wardline.operators.graphs import connected_components, page_rank
 from wardline.operators.lookups import lookup, narrowed, with_group_totals
 from wardline.operators.ranks import exact_quantiles, with_standing
@@ -111,17 +112,33 @@ def test_components_span_long_chains_and_large_stars(spark, either_plan):
     assert rows_of(components) == sorted((expected | {900: 900, 901: 900}).items())
 
 
-def test_page_rank_is_the_same_with_joins_as_in_memory(spark):
-    nodes = spark.createDataFrame([(name,) for name in "abcde"], "node string")
-    edges = spark.createDataFrame(
-        [("a", "b", 3), ("a", "c", 1), ("b", "a", 2), ("b", "d", 2), ("c", "d", 5)],
-        "source string, target string, weight long",
-    )
-    in_memory = dict(page_rank(nodes, edges, damping=0.3, tolerance=1e-6).collect())
-    with scoped_settings(spark, {sizing.LOCAL_GRAPH_ROWS: "0"}):
-        with_joins = dict(page_rank(nodes, edges, damping=0.3, tolerance=1e-6).collect())
-    assert with_joins == pytest.approx(in_memory, abs=1e-9)
-    assert sum(with_joins.values()) == pytest.approx(1)
+WEIGHTED_EDGES = [(0, 1, 3), (0, 2, 1), (1, 0, 2), (1, 3, 2), (2, 3, 5)]
+
+
+def transitions(size):
+    weights = np.zeros((size, size))
+    for source, target, weight in WEIGHTED_EDGES:
+        weights[source, target] = weight
+    return weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
+
+
+def test_page_rank_is_the_solution_of_its_equations(spark):
+    edges = spark.createDataFrame(WEIGHTED_EDGES, "source long, target long, weight long")
+    ranks = rows_of(page_rank(spark.range(5).toDF("node"), edges, damping=0.3, tolerance=1e-8))
+    shares = np.where(transitions(5).any(axis=1, keepdims=True), transitions(5), 1 / 5)
+    expected = np.linalg.solve(np.eye(5) - 0.3 * shares.T, np.full(5, 0.7 / 5))
+    assert [score for _, score in ranks] == pytest.approx(expected, abs=1e-9)
+
+
+def test_scores_spread_alike_when_a_hub_is_dealt_into_parts(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "TARGETS_PER_PART", 1)
+    edges = spark.createDataFrame(WEIGHTED_EDGES, "source long, target long, weight long")
+    restarts = spark.createDataFrame([(1, 0.5)], "node long, score double")
+    expected = start = np.array([0, 0.5, 0, 0])
+    for _ in range(7):
+        expected = start + 0.5 * expected @ transitions(4)
+    scores = rows_of(graphs.propagate(graphs.adjacency(edges), restarts, damping=0.5, steps=7))
+    assert [score for _, score in scores] == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("operator", ["scan", "lookup", "group totals"])

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardline.operators import sizing
-from wardline.operators.lookups import lookup, with_group_totals
+from wardline.operators.lookups import with_group_totals
+
+TARGETS_PER_PART = 4096
+# Scores are stored, which cuts their lineage, after this many steps.
+STEPS_PER_JOB = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,11 +22,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond" (2014), until only stars are left. Neither step
     adds edges, and a chain shrinks by a constant factor with each pass.
     """
-    links = sizing.materialize(
+    relay = sizing.Relay()
+    links = relay.store(
         edges.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
     )
     while not _only_stars(links):
-        links = sizing.materialize(_small_star(_large_star(links)))
+        links = relay.store(_small_star(_large_star(links)))
     centres = links.selectExpr("low AS node", "low AS component").distinct()
     return links.selectExpr("high AS node", "low AS component").unionByName(centres)
 
@@ -55,74 +57,95 @@ def _small_star(links: DataFrame) -> DataFrame:
     return around.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
 
 
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13
-) -> DataFrame:
-    """Weighted PageRank of `nodes` (node) over `edges` (source, target, weight).
+def adjacency(edges: DataFrame) -> DataFrame:
+    """Store `edges` (source, target, weight) as (node, part, parts, targets), for `propagate`.
 
-    Returns (node, score). A node without outgoing edges shares its score among all nodes. Steps
-    repeat until the scores together move by less than `tolerance`. A graph counted to be within
-    the local limit is iterated in memory, because a job per step would be all overhead; a larger
-    one is iterated with joins.
+    Each target comes with its share of the node's weight. The targets of a hub are dealt into
+    several parts, so that different tasks serve them.
     """
-    nodes, edges = sizing.stored(nodes), sizing.stored(edges)
-    node_count = nodes.count()
-    if not node_count:
-        return nodes.withColumn("score", F.lit(0.0))
-    shares = with_group_totals(edges, ["source"], {"outflow": F.sum("weight")}).selectExpr(
-        "source", "target", "weight / outflow AS share"
+    totals = {"outflow": F.sum("weight"), "degree": F.count("*")}
+    parts = F.ceil(F.col("degree") / TARGETS_PER_PART)
+    return sizing.materialize(
+        with_group_totals(edges, ["source"], totals)
+        .groupBy(
+            F.col("source").alias("node"),
+            F.pmod(F.xxhash64("target"), parts).alias("part"),
+            parts.alias("parts"),
+        )
+        .agg(F.expr("collect_list(struct(target AS node, weight / outflow AS share)) AS targets"))
     )
-    # Each step shrinks the movement by the damping factor or more, starting from at most 2.
-    steps = math.ceil(math.log(tolerance / 2) / math.log(damping))
-    fits = node_count + edges.count() <= sizing.limit(nodes, sizing.LOCAL_GRAPH_ROWS)
-    iterate = _iterate_in_memory if fits else _iterate_with_joins
-    return iterate(nodes, shares, node_count, damping, tolerance, steps)
 
 
-def _iterate_in_memory(
-    nodes: DataFrame, shares: DataFrame, count: int, damping: float, tolerance: float, steps: int
-) -> DataFrame:
-    names = nodes.toArrow().sort_by("node")["node"].combine_chunks()
-    edges = shares.toArrow().sort_by([("source", "ascending"), ("target", "ascending")])
-    source, target = (pc.index_in(edges[end], names).to_numpy() for end in ("source", "target"))
-    share = edges["share"].to_numpy()
+def propagate(links: DataFrame, restarts: DataFrame, damping: float, steps: int) -> DataFrame:
+    """Personalised PageRank: (node, score) after `steps` steps along an `adjacency`.
 
-    scores = np.full(count, 1 / count)
-    for _ in range(steps):
-        received = damping * np.bincount(target, scores[source] * share, minlength=count)
-        before, scores = scores, received + (1 - received.sum()) / count
-        if np.abs(scores - before).sum() < tolerance:
-            break
-    return nodes.sparkSession.createDataFrame(pa.table({"node": names, "score": scores}))
+    In each step a node gets its score in `restarts` (node, score) and `damping` times what it
+    receives. What reaches a node without targets goes no further.
+    """
+    restarts = scores = sizing.materialize(_with_parts(restarts, links))
+    relay = sizing.Relay()
+    for done in range(0, steps, STEPS_PER_JOB):
+        count = min(STEPS_PER_JOB, steps - done)
+        scores = relay.store(_walk(scores, links, restarts, damping, count))
+    return scores.select("node", "score")
 
 
-def _iterate_with_joins(
-    nodes: DataFrame, shares: DataFrame, count: int, damping: float, tolerance: float, steps: int
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11
 ) -> DataFrame:
-    shares = sizing.materialize(shares)
-    senders = shares.selectExpr("source AS node", "true AS sends").distinct()
-    scores = sizing.materialize(
-        nodes.join(senders, "node", "left").withColumn("score", F.lit(1 / count))
-    )
-    held_back = scores.where("sends IS NULL").count() / count
-    for _ in range(steps):
-        sent = lookup(shares, scores.selectExpr("node AS source", "score"), ["source"], "inner")
-        received = sent.groupBy(F.col("target").alias("node")).agg(
-            F.expr("sum(score * share)").alias("received")
-        )
-        base = (1 - damping + damping * held_back) / count
-        updated = base + damping * F.coalesce("received", F.lit(0.0))
-        totals = Observation()
-        scores = sizing.materialize(
-            scores.join(received, "node", "left")
+    """Weighted PageRank of `nodes` (node) over `edges` (source, target, weight).
+
+    Returns (node, score). A node without outgoing edges shares its score among all nodes, which
+    only adds to the even share that every node starts a step with. That share is worked out anew
+    after each job of several steps, until a job moves the scores by less than `tolerance` in all.
+    """
+    links = adjacency(edges)
+    evenly = nodes.withColumn("score", F.lit(1.0))
+    everyone = scores = sizing.materialize(_with_parts(evenly, links))
+    count, silent = everyone.agg(F.count("*"), F.count_if(F.isnull("parts"))).first()
+    total, relay = count, sizing.Relay()
+    # Each step shrinks the error by about the damping factor or more.
+    most_steps = 2 * math.ceil(math.log(tolerance) / math.log(damping)) if count else 0
+    for _ in range(0, most_steps, STEPS_PER_JOB):
+        restarts = everyone.withColumn("score", F.lit((total - damping * (total - silent)) / count))
+        before, scale, sums = scores.selectExpr("node", "score AS before"), total, Observation()
+        scores = relay.store(
+            _walk(scores, links, restarts, damping, STEPS_PER_JOB)
+            .join(before, "node")
             .observe(
-                totals,
-                F.sum(F.abs(updated - F.col("score"))).alias("moved"),
-                F.sum(F.when(F.isnull("sends"), updated).otherwise(0.0)).alias("held_back"),
+                sums,
+                F.sum("score").alias("total"),
+                F.expr("sum(if(parts IS NULL, score, 0)) AS silent"),
+                F.expr("sum(abs(score - before)) AS moved"),
             )
-            .select("node", "sends", updated.alias("score"))
+            .drop("before")
         )
-        held_back = totals.get["held_back"]
-        if totals.get["moved"] < tolerance:
+        total, silent = sums.get["total"], sums.get["silent"]
+        if sums.get["moved"] < tolerance * scale:
             break
-    return scores.select("node", "score")
+    return scores.select("node", (F.col("score") / (total or 1)).alias("score"))
+
+
+def _with_parts(scores: DataFrame, links: DataFrame) -> DataFrame:
+    """`scores` with each node's number of `parts`. Nodes that have targets but no score get 0."""
+    return _totalled(scores, links.where("part = 0").selectExpr("node", "0D AS score", "parts"))
+
+
+def _totalled(some: DataFrame, more: DataFrame) -> DataFrame:
+    both = some.unionByName(more, allowMissingColumns=True)
+    return both.groupBy("node").agg(F.sum("score").alias("score"), F.max("parts").alias("parts"))
+
+
+def _walk(
+    scores: DataFrame, links: DataFrame, restarts: DataFrame, damping: float, steps: int
+) -> DataFrame:
+    for _ in range(steps):
+        received = (
+            scores.where("score > 0")
+            .selectExpr("node", "score", "explode(sequence(0, parts - 1)) AS part")
+            .join(links, ["node", "part"])
+            .selectExpr("score", "inline(targets)")
+            .select("node", (damping * F.col("score") * F.col("share")).alias("score"))
+        )
+        scores = _totalled(received, restarts)
+    return scores

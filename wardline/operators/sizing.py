@@ -12,19 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.sources.files import WRITE_OPTIONS
+from wardline.sources.files import WRITE_OPTIONS, OwnFolder
 from wardline.sources.scratch import scratch_folder
 
 SMALL_INPUT_BYTES = "spark.wardline.smallInputBytes"
 BROADCAST_BYTES = "spark.wardline.broadcastBytes"
 MIN_TASK_ROWS = "spark.wardline.minTaskRows"
-LOCAL_GRAPH_ROWS = "spark.wardline.localGraphRows"
 
 _DEFAULTS = {
     SMALL_INPUT_BYTES: 24 << 20,
     BROADCAST_BYTES: 8 << 20,
     MIN_TASK_ROWS: 200_000,
-    LOCAL_GRAPH_ROWS: 500_000,
 }
 
 # A sample holds this many rows for each task's worth of input, for at most MAX_TASK_LOADS loads.
@@ -62,10 +60,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of executors, fixes random values, and gives later
     steps a true size and column pruning.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    return _write(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class Relay:
+    """Materializes the steps of an iteration, and frees each once its successor is written."""
+
+    def __init__(self) -> None:
+        self._latest: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "step")
+        written = _write(rows, folder)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return written
+
+
+def _write(rows: DataFrame, folder: OwnFolder) -> DataFrame:
     rows.write.options(**WRITE_OPTIONS).parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def rereadable(rows: DataFrame) -> DataFrame:
