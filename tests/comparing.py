@@ -6,17 +6,15 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from tests.extracts import SCHEMAS
 from wardline.definitions import duckdb_sql, with_relations
 
 
 def run_sql(sql: str, extract_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            table = Path(extract_dir) / f"{name}.parquet"
+        for table in Path(extract_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 
