@@ -58,6 +58,7 @@ class Tile:
 
 
 # Yields each probe of a tile with the indexed sets that it links to, itself perhaps among them.
+# It may leave out those that `roots` connects it to already, if the number of links is not wanted.
 Matcher = Callable[[Tile], Iterator[tuple[int, np.ndarray]]]
 
 
@@ -122,4 +123,5 @@ def _link(tile: Tile, matcher: Matcher) -> pa.Table:
         joined = np.zeros(len(links), bool)
         joined[tile.roots[partners]] = joined[tile.roots[probe]] = True
         tile.roots[joined[tile.roots]] = joined.argmax()
-    return pa.table({"a": tile.ids, "b": tile.ids[tile.roots], "n_links": links}).filter(links > 0)
+    connected = np.bincount(tile.roots)[tile.roots] > 1
+    return pa.table({"a": tile.ids, "b": tile.ids[tile.roots], "n_links": links}).filter(connected)
