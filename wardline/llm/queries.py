@@ -82,7 +82,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     single_spaced = F.trim(F.regexp_replace(text_of("kept_text"), r"[ \t-\r]{2,}|[\t-\r]", " "))
     return remove_repeats(docs, window=50).select(
-        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"), "repeats"
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
 
 
