@@ -7,13 +7,13 @@ ways give the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.sources.files import WRITE_OPTIONS, OwnFolder
-from wardline.sources.scratch import scratch_folder
+from wardline.sources.scratch import scratch_folder, short_lived_scratch
 
 SMALL_INPUT_BYTES = "spark.wardline.smallInputBytes"
 BROADCAST_BYTES = "spark.wardline.broadcastBytes"
@@ -63,6 +63,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write(rows, scratch_folder(rows.sparkSession, "step"))
 
 
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and free all working tables that it made on the way."""
+    folder = scratch_folder(spark, "step")
+    with short_lived_scratch():
+        return _write(build(), folder)
+
+
 class Relay:
     """Materializes the steps of an iteration, and frees each once its successor is written."""
 
