@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from wardline.llm.arrays import Ragged, distinct, ranges, slices
 from wardline.llm.frames import annotate, settled, text_of
 from wardline.llm.shingles import pair_hashes, set_digest, shingle_sets
-from wardline.llm.tiles import CELL_SHINGLES, Tile, as_fraction, least_overlap, link_sets
+from wardline.llm.tiles import CELL_SHINGLES, Matcher, Tile, as_fraction, least_overlap, link_sets
 from wardline.operators.lookups import lookup
+from wardline.operators.sizing import materialize_only
 
 # Shingles are permuted this many at a time, which keeps them in the processor's cache.
 _CACHED_SHINGLES = 1 << 14
@@ -105,31 +106,51 @@ def near_duplicates(
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).dropna()
     texts = texts.withColumn("version", F.xxhash64("text"))
-    members = settled(
-        annotate(texts, text_of(), "digest binary, bands array<long>", partial(_band, hasher))
-        .groupBy("doc_id")
-        .agg(F.max(F.struct("version", "digest", "bands")).alias("chosen"))
-        .select("doc_id", "chosen.*")
+    verify = partial(_verified_partners, threshold=as_fraction(threshold))
+    return materialize_only(
+        docs.sparkSession, lambda: _clusters(texts, hasher, verify, cell_shingles)
     )
-    worded = members.where("digest IS NOT NULL")
-    version = ["doc_id", "version"]
-    first_texts = texts.join(_sharing_a_band(worded), version).dropDuplicates(version)
+
+
+def _clusters(texts: DataFrame, hasher: MinHasher, verify: Matcher, cell_size: int) -> DataFrame:
+    members = materialize_only(texts.sparkSession, lambda: _members(texts, hasher))
+    candidates, version = members.where("keys IS NOT NULL"), ["doc_id", "version"]
+    their_texts = settled(texts.join(candidates, version).dropDuplicates(version))
     sets = settled(
-        annotate(first_texts, text_of(), "size long, shingles binary", partial(_list, hasher))
+        annotate(their_texts, text_of(), "size long, shingles binary", partial(_list, hasher))
         .withColumnRenamed("doc_id", "set_id")
         .drop("text")
     )
-    verify = partial(_verified_partners, threshold=as_fraction(threshold))
-    clusters = sets.join(link_sets(sets, verify, cell_shingles), "set_id").select(
-        "digest", "component_id"
+    linked = sets.join(link_sets(sets, verify, cell_size), "set_id")
+    labels = (
+        members.where("copies > 1")
+        .select("digest", "doc_id")
+        .union(linked.select("digest", "component_id"))
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("cluster_id"))
     )
-    firsts = worded.select("digest", F.col("doc_id").alias("component_id")).unionByName(clusters)
-    labels = firsts.groupBy("digest").agg(F.min("component_id").alias("cluster_id"))
     return lookup(members.select("doc_id", "digest"), labels, ["digest"]).select(
         "doc_id", F.coalesce("cluster_id", "doc_id").alias("cluster_id")
     )
 
 
+def _members(texts: DataFrame, hasher: MinHasher) -> DataFrame:
+    """(doc_id, version, digest, copies, keys, home); the last three for the first of each set."""
+    banded = settled(
+        annotate(texts, text_of(), "digest binary, bands array<long>", partial(_band, hasher))
+        .groupBy("doc_id")
+        .agg(F.max(F.struct("version", "digest", "bands")).alias("chosen"))
+        .select("doc_id", "chosen.*")
+    )
+    sets = settled(
+        banded.where("digest IS NOT NULL")
+        .groupBy("digest", "bands")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    )
+    firsts = sets.select("doc_id", "copies").join(_sharing_a_band(sets), "doc_id", "left")
+    return banded.drop("bands").join(firsts, "doc_id", "left")
+
+
 def _band(hasher: MinHasher, texts: pa.Array) -> list[pa.Array]:
     sets = shingle_sets(texts, hasher.width)
     digests = [set_digest(one, len(one)) if len(one) else None for one in sets]
@@ -145,27 +166,26 @@ def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_lists()
 
 
-def _sharing_a_band(members: DataFrame) -> DataFrame:
-    """The first document of each set that shares a band with a different set.
+def _sharing_a_band(sets: DataFrame) -> DataFrame:
+    """(doc_id, keys, home) of each set that shares a band with another.
 
-    Its `keys` are those bands, and its `home` is the most crowded of them.
+    Its `keys` are those bands. Its `home` is the most crowded band of the sets that it shares one
+    with, so that a family has one home although no band is common to all its members.
     """
-    sets = settled(
-        members.groupBy("digest", "bands")
-        .agg(F.min_by("version", "doc_id"), F.min("doc_id"), F.count("*"))
-        .toDF("digest", "bands", "version", "doc_id", "copies")
-    )
     entries = sets.select("doc_id", F.explode("bands").alias("band"))
-    crowds = settled(entries.groupBy("band").count().where("count > 1"))
-    keyed = (
-        lookup(entries, crowds, ["band"], "inner", spread_like=entries)
-        .groupBy("doc_id")
-        .agg(
-            F.collect_list("band").alias("keys"),
-            F.max(F.struct("count", "band"))["band"].alias("home"),
-        )
-    )
-    return settled(sets.drop("bands").join(keyed, "doc_id"))
+    crowds = entries.groupBy("band").count().where("count > 1")
+    keyed = _with_best_bid(entries, crowds.select("band", F.struct("count", "band").alias("bid")))
+    shared = keyed.select("doc_id", "bid", F.explode("keys").alias("band"))
+    passed_on = shared.groupBy("band").agg(F.max("bid").alias("bid"))
+    keyed = _with_best_bid(shared.drop("bid"), passed_on)
+    return keyed.selectExpr("doc_id", "keys", "bid.band AS home")
+
+
+def _with_best_bid(entries: DataFrame, bids: DataFrame) -> DataFrame:
+    """(doc_id, keys, bid): each document's bands that have a bid, and the highest of those."""
+    offers = lookup(entries, settled(bids), ["band"], "inner", spread_like=entries)
+    totals = F.collect_list("band").alias("keys"), F.max("bid").alias("bid")
+    return settled(offers.groupBy("doc_id").agg(*totals))
 
 
 def _verified_partners(tile: Tile, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
