@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import math
 import os
+import string
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -32,6 +33,14 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # A task remembers at most this many encoded words, and as many pairs of neighbours.
 MEMO_ENTRIES = 1 << 18
 
+_BYTES = [bytes([byte]) for byte in range(256)]
+_SIGNS = string.punctuation.encode()
+# ASCII letters and digits are of kind 3, signs of kind 2 and white space of kind 1. No piece runs
+# on from one kind into a lower one. Other bytes, of kind 0, tell nothing.
+_BYTE_KINDS = np.array(
+    [3 * byte.isalnum() + 2 * (byte in _SIGNS) + byte.isspace() for byte in _BYTES], np.uint8
+)
+
 Ranks = dict[bytes, int]
 
 
@@ -48,7 +57,7 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     A null or empty text has no tokens. Every row is kept, repeated or not, with its other columns;
     an earlier `token_ids` is replaced.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
+    if any(byte not in ranks for byte in _BYTES):
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
     return annotate(docs, text_of(), "token_ids array<int>", _Encoder(ranks))
 
@@ -76,12 +85,11 @@ class _Encoder:
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        """No piece runs from a visible character on into white space, so texts are cut into words
-        there, and each different word is encoded once."""
+        """Texts are cut into words where a piece is sure to end, and each is encoded once."""
         raw = Ragged.of_bytes(texts)
-        visible = (raw.values > 0x20) & (raw.values < 0x7F)
-        blank = (raw.values == ord(" ")) | (raw.values == ord("\n"))
-        cuts = distinct(np.append(np.flatnonzero(visible[:-1] & blank[1:]) + 1, raw.offsets))
+        kinds = _BYTE_KINDS[raw.values]
+        ends = np.flatnonzero((kinds[1:] < kinds[:-1]) & (kinds[1:] > 0)) + 1
+        cuts = distinct(np.append(ends, raw.offsets))
         words = Ragged(raw.values, cuts).to_binary().dictionary_encode()
         packed = list(map(self._word_ids, words.dictionary.to_numpy(zero_copy_only=False)))
         bounds = offsets_of(list(map(len, packed))) // 4
@@ -93,11 +101,15 @@ class _Encoder:
         split = regex.compile(SPLIT_PATTERN).findall
         packed = {token: rank.to_bytes(4, "little") for token, rank in self._ranks.items()}
 
+        def piece_ids(piece: bytes) -> bytes:
+            return b"".join(map(packed.get, self._tokens(piece.decode("latin-1"))))
+
         @lru_cache(MEMO_ENTRIES)
         def word_ids(word: bytes) -> bytes:
-            matches = split(word.decode(errors="replace"))
-            pieces = [match.encode().decode("latin-1") for match in matches]
-            return b"".join([packed[token] for piece in pieces for token in self._tokens(piece)])
+            if word.removeprefix(b" ").isalpha():
+                return piece_ids(word)
+            pieces = split(word.decode(errors="replace"))
+            return b"".join([piece_ids(piece.encode()) for piece in pieces])
 
         return word_ids
 
@@ -109,6 +121,17 @@ class _Encoder:
         automaton.make_automaton()
         return automaton
 
+    @cached_property
+    def _shorter(self) -> dict[str, str]:
+        """For each token, the longest other one that it starts with; empty for a single byte."""
+        shorter = {}
+        for token in self._ranks:
+            prefix = token[:-1]
+            while prefix and prefix not in self._ranks:
+                prefix = prefix[:-1]
+            shorter[token] = prefix
+        return shorter
+
     @cached_property
     def _compatible(self):
         return lru_cache(MEMO_ENTRIES)(self._merges_back)
@@ -116,19 +139,20 @@ class _Encoder:
     def _tokens(self, piece: str) -> list[str]:
         if piece in self._ranks:
             return [piece]
-        # The tokens that start at each place, longest last. Each is tried once: a prefix has only
-        # one encoding, so a token that failed at a place would fail there again.
-        untried: list[list[str]] = [[] for _ in piece]
-        for end, (reach, token) in self._automaton.iter(piece):
-            untried[end - reach].append(token)
-
-        compatible, chosen, place = self._compatible, [""], 0
-        while place < len(piece):
-            if not untried[place]:
-                place -= len(chosen.pop())
-            elif compatible(chosen[-1], token := untried[place].pop()):
+        longest = {end - reach: token for end, (reach, token) in self._automaton.iter(piece)}
+        compatible, shorter = self._compatible, self._shorter
+        # A prefix has only one encoding, so a place that was backed out of is never reached again.
+        chosen, place, token = [""], 0, longest[0]
+        while token is not None:
+            if not token:
+                place -= len(chosen[-1])
+                token = shorter[chosen.pop()]
+            elif compatible(chosen[-1], token):
                 chosen.append(token)
                 place += len(token)
+                token = longest.get(place)
+            else:
+                token = shorter[token]
         return chosen[1:]
 
     def _merges_back(self, left: str, right: str) -> bool:
