@@ -24,7 +24,8 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, sample_extrac
     ranks = bpe.read_ranks(Path(os.environ["TOKENIZER_DIR"]) / file)
     draw = random.Random(0)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(30))) for _ in range(3000)]
-    texts += [*ODD_TEXTS, "a" * 20_001, "=" * 777, " " * 500, "".join(draw.choices("eth", k=20_000))]
+    texts += [*ODD_TEXTS, "a" * 20_001, "=" * 777, " " * 500]
+    texts.append("".join(draw.choices("eth", k=20_000)))
     texts += [row.text for row in read_table(spark, sample_extract, "documents").take(100)]
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, "x")])
     encoded = bpe.encode(docs.withColumn("token_ids", F.lit("old")), ranks)

@@ -14,7 +14,8 @@ FRAGMENTS = [*CONTROL_STRINGS, "\\", "\\\\", "<", "[", "/s>", "INST]", "\n", "é
 
 
 def turns(spark, rows):
-    return table(spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string())
+    number, text = pa.int64(), pa.string()
+    return table(spark, rows, conv_id=number, turn=number, role=text, text=text)
 
 
 def test_the_template_and_the_mask(spark):

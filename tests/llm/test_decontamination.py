@@ -51,7 +51,8 @@ def test_plain_passages_count_from_thirteen_words_or_when_whole(spark, block_win
         item = number % len(items)
         length = min(draw.choice([6, 12, 13, 14, 30, 150]), len(items[item]))
         start = draw.randrange(len(items[item]) - length + 1)
-        words = prose(draw, number % 5) + items[item][start : start + length] + prose(draw, number % 3)
+        passage = items[item][start : start + length]
+        words = prose(draw, number % 5) + passage + prose(draw, number % 3)
         rows.append((number, draw.choice([str, str.upper, str.title])(",\n".join(words))))
         if length >= min(13, len(items[item])) >= 5:
             expected.append((number, item, length / len(items[item]), False))
@@ -77,7 +78,8 @@ def test_odd_rows_and_items_of_numbers_alone(spark, large_input_plans):
 def test_empty_tables(spark):
     rows = [(1, "one short line of five words")]
     assert flag_contaminated(documents(spark, []), benchmark(spark, rows)).isEmpty()
-    assert rows_of(flag_contaminated(documents(spark, rows), benchmark(spark, []))) == [(1, False, [])]
+    unmatched = flag_contaminated(documents(spark, rows), benchmark(spark, []))
+    assert rows_of(unmatched) == [(1, False, [])]
 
 
 def test_the_sample_corpus_leaks_where_an_item_is_a_substring(spark, sample_extract):

@@ -51,12 +51,14 @@ def test_code_lengths_equal_a_plain_implementation(spark, order):
     model = train_languages(labelled(spark, [(1, "x", text) for text in training]), order)
     scored = identify_languages(documents(spark, enumerate(texts)), model)
     expected = [plain_ppm_bits(training, text, order) / len(text.encode()) for text in texts]
-    assert [bits for _, bits in rows_of(scored, "doc_id", "bits_per_byte")] == pytest.approx(expected)
+    found = [bits for _, bits in rows_of(scored, "doc_id", "bits_per_byte")]
+    assert found == pytest.approx(expected)
 
 
 def test_odd_rows_and_ties(spark):
     rows = [(1, "b", "ha ha"), (None, "a", "ha ha"), (3, "c", "zo zo"), (3, "c", "zo zo")]
-    model = train_languages(labelled(spark, [*rows, (4, None, "ha"), (5, "d", None), (6, "e", "1")]))
+    rows += [(4, None, "ha"), (5, "d", None), (6, "e", "1")]
+    model = train_languages(labelled(spark, rows))
     texts = [None, "", "12 !", "HA, ha " * 200, "ha " * 50 + "zo " * 400_000]
     docs = documents(spark, [*enumerate(texts), (None, "zo"), (None, "zo")])
     result = identify_languages(docs.withColumn("score", F.lit("old")), model)
@@ -89,4 +91,5 @@ def test_held_out_documents_get_their_language(spark, sample_extract):
 def test_a_small_sample_and_model_still_tell_languages_apart(spark, sample_extract):
     docs = read_table(spark, sample_extract, "documents")
     model = train_languages(docs, sample_bytes=30_000, max_grams=4000)
-    assert identify_languages(docs, model).selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.98
+    (accuracy,) = identify_languages(docs, model).selectExpr("avg(int(lang_pred = lang))").first()
+    assert accuracy > 0.98

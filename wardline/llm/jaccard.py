@@ -105,8 +105,11 @@ class _Ordering:
         return {**split_addresses(shingles), "sets": counts.astype(np.int32)}
 
     def order_sets(self, docs: pa.Table, shared: Records) -> pa.Table:
-        """Shingles that no other set has come first and are left out. A set whose whole prefix is
-        such shingles cannot link, and gets no digest. Only the first of twins lists its shingles."""
+        """Each set without the shingles that no other has, which would come first.
+
+        A set whose whole prefix is such shingles cannot link, and gets no digest. Only the first of
+        twins lists its shingles.
+        """
         ids, sets = self._sets(docs)
         known = join_addresses(shared)
         order = np.argsort(known)

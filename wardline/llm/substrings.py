@@ -39,7 +39,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     Adds `n_words`, `n_removed`, `repeats` and `kept_text`. A repeat is a maximal run of removed
     words, from `start` up to `end`, with the first document that has its opening window. The kept
     text has its own white space. Words are compared unchanged, and windows are judged on the input.
-    They are compared by 64 bits within a bucket of about a million, so one in 10^13 matches falsely.
+    They are compared by 64 bits in buckets of about a million, so one in 10^13 matches falsely.
 
     A null text has no words and stays null; a text shorter than a window stays whole. Rows of one
     id take nothing from each other, and neither do repeats within a text. A null id comes after
