@@ -1,52 +1,82 @@
 """Record linkage, on made-up people whose duplicate registrations are known."""
 
 import random
-from collections import defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import query, rows_of
 from tests.extracts import delivered, write_extract
 from wardline.models.matching import probabilistic_patient_matching, probable_patient_clusters
-from wardline.operators.blocking import CROWDED_ABOVE, candidate_pairs
+from wardline.operators.blocking import Rule, candidate_pairs
 from wardline.operators.sizing import materialize
 
 
-def test_candidates_are_those_of_the_blocking_rule(spark, either_plan):
+def test_candidates_are_those_of_the_blocking_rules(spark, either_plan):
     draw = random.Random(3)
     values = ["ann", "ann", "ann", "anna", "nan", "bo", "cy", "di", "ed", "flo", "gus", "", None]
-    records = {key: [draw.choice(values) for _ in range(4)] for key in range(200)}
-    records |= {key: ["ann", "ann", "ann", draw.choice(values)] for key in range(200, 300)}
-
-    def blocks(keys, labels_of):
-        members = defaultdict(list)
-        for key in keys:
-            for label in labels_of(records[key]):
-                members[label].append(key)
-        return members.values()
+    records = [dict(zip("wxyz", draw.choices(values, k=4))) for _ in range(200)]
+    records += [dict(w="ann", x="ann", y="ann", z=draw.choice(values)) for _ in range(100)]
+    rules = [Rule(("w", "x"), spelled="y"), Rule(("z",), spelled="w"), Rule(("x", "y", "z"))]
+    rules.append(Rule(("w", "z"), lacking="x"))
 
     def spellings(text):
-        return {text[:place] + text[place + 1 :] for place in range(len(text) + 1)}
-
-    expected = set()
-    for shared in [*combinations(range(4), 2), *combinations(range(4), 3)]:
-        complete = [key for key in records if all(records[key][n] is not None for n in shared)]
-        for block in blocks(complete, lambda record: [tuple(record[n] for n in shared)]):
-            if len(block) <= CROWDED_ABOVE:
-                expected.update(combinations(block, 2))
-            elif len(shared) == 3:
-                (last,) = set(range(4)) - set(shared)
-                for part in blocks(block, lambda record: spellings(record[last] or "")):
-                    star = [(part[0], key) for key in part[1:]]
-                    expected.update(combinations(part, 2) if len(part) <= CROWDED_ABOVE else star)
-
-    rows = [(key, *record) for key, record in records.items()]
+        slips = (text[:place] + text[place + 1 :] for place in range(len(text) + 1))
+        return {*slips, frozenset(text)}
+
+    def meet(one, other, rule):
+        if any(one[name] is None or one[name] != other[name] for name in rule.exact):
+            return False
+        if one.get(rule.lacking) is not None and other.get(rule.lacking) is not None:
+            return False
+        texts = [record.get(rule.spelled, "") for record in (one, other)]
+        return None not in texts and spellings(texts[0]) & spellings(texts[1])
+
+    first = [records.index(record) for record in records]
+    expected = [
+        (a, b)
+        for a, b in combinations(range(len(records)), 2)
+        if first[a] == a and first[b] in (a, b)
+        if any(meet(records[a], records[b], rule) for rule in rules)
+    ]
+    rows = [(key, *record.values()) for key, record in enumerate(records)]
     schema = "id int, w string, x string, y string, z string"
     frame = materialize(spark.createDataFrame(rows, schema))
-    assert rows_of(candidate_pairs(frame, "id", "wxyz")) == sorted(expected)
+    assert rows_of(candidate_pairs(frame, "id", rules, part_records=4)) == expected
+
+
+def test_a_typo_and_a_move_are_found_among_any_number_of_namesakes(spark, tmp_path):
+    draw = random.Random(5)
+
+    def word():
+        return "".join(draw.choices(ascii_lowercase, k=8))
+
+    towns, rows, twins = [word() for _ in range(40)], [], set()
+    for size in (9, 100, 5000):
+        last, born = word(), f"19{size % 97:02}-05-06"
+        for number in range(size):
+            first, gender, (town, new_town) = word(), draw.choice("FM"), draw.sample(towns, 2)
+            rows.append((f"P{size}-{number}", first, last, gender, born, town))
+            if number < 9:
+                rows.append((f"T{size}-{number}", first[1:], last, gender, born, new_town))
+                twins.add((f"P{size}-{number}", f"T{size}-{number}"))
+    for number in range(len(rows) // 2):
+        names = draw.choice([("Unknown", "Patient", None, "1900-01-01"), ("J", "Doe", "M", "1970")])
+        rows.append((f"U{number}", *names, draw.choice(towns)))
+
+    extract = write_extract(tmp_path, patient_raw=delivered(rows))
+    pairs = probabilistic_patient_matching(spark, extract)
+    of_people = pairs.where("patient_id_a NOT LIKE 'U%'")
+    scored = set(rows_of(of_people, "patient_id_a", "patient_id_b"))
+    assert twins <= scored and len(scored) < 2 * len(twins)
+    # The more namesakes there are, the less a shared name and birth date prove.
+    by_crowd = of_people.groupBy(F.expr("int(regexp_substr(patient_id_a, '[0-9]+'))"))
+    few, many, most = (least for _, least in rows_of(by_crowd.min("match_probability")))
+    assert few >= 0.9 and few > many > most
+    assert pairs.where("patient_id_a LIKE 'U%'").count() < len(rows) / 3
 
 
 @pytest.fixture(scope="module")

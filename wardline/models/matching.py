@@ -3,12 +3,12 @@
 The model is that of Fellegi and Sunter, "A Theory for Record Linkage" (1969). Each field of a pair
 of records is the same, close, different or missing. The evidence of such an outcome is how much
 more often it occurs for one person (m) than for two (u). For equal values u is that value's own
-frequency, so a rare surname counts for much and a placeholder birth date for little. For the other
+frequency, so a rare surname counts for much and the name of a large town for little. For the other
 outcomes it is measured on random pairs. The m rates and the number of true pairs are learned by
 expectation-maximization on counts of outcome patterns.
 
-Candidates are the records that share rare values in two of the names, birth date and town, and all
-that agree in three of them and nearly in the fourth. See `wardline.operators.blocking`.
+Candidates agree in three of the names, birth date and town, a name or date perhaps but for a slip.
+Placeholder values count as missing. See `BLOCKING_RULES` and `wardline.operators.blocking`.
 """
 
 from __future__ import annotations
@@ -19,14 +19,23 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators.blocking import candidate_pairs, random_pairs
+from wardline.operators.blocking import Rule, candidate_pairs, letters, random_pairs
 from wardline.operators.lookups import lookup
 from wardline.operators.sizing import materialize
 from wardline.patients.identity import comparable_patients, persons
 from wardline.sources.datasets import open_dataset
 
-TELLING_FIELDS = ("first_name", "last_name", "dob", "city")
-FIELDS = (*TELLING_FIELDS, "gender")
+FIELDS = ("first_name", "last_name", "dob", "city", "gender")
+BLOCKING_RULES = (
+    Rule(("last_name", "dob"), spelled="first_name"),
+    Rule(("first_name", "dob"), spelled="last_name"),
+    Rule(("first_name", "last_name"), spelled="dob"),
+    Rule(("dob", "city"), spelled="first_name"),
+    Rule(("last_name", "dob", "city"), lacking="first_name"),
+    Rule(("first_name", "last_name", "city")),
+)
+# What registration desks enter when they do not know.
+PLACEHOLDERS = ("unknown", "unidentified", "anonymous", "none", "n/a", "-", "?", "1900-01-01")
 OUTCOMES = ("missing", "different", "close", "same")
 MISSING, DIFFERENT, CLOSE, SAME = range(len(OUTCOMES))
 
@@ -45,7 +54,8 @@ class MatchModel:
 def probabilistic_patient_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each candidate pair of patient ids the probability that they are one person.
 
-    Each pair comes with the outcome of every field and its total evidence, in bits.
+    Each pair comes with the outcome of every field and its total evidence, in bits. Identical
+    registrations are paired with the first of them, which stands for them against all others.
     """
     return match_patients(materialize(comparable_patients(open_dataset(spark, data_dir))))
 
@@ -65,9 +75,12 @@ def probable_patient_clusters(
 
 def match_patients(patients: DataFrame) -> DataFrame:
     """Score the candidate pairs among `comparable_patients`."""
-    patients = patients.withColumn("dob", F.col("dob").cast("string"))
+    texts = {field: F.col(field).cast("string") for field in FIELDS}
+    patients = patients.withColumns(
+        {field: F.when(~text.isin(*PLACEHOLDERS), text) for field, text in texts.items()}
+    )
     population = patients.count()
-    candidates = candidate_pairs(patients, "patient_id", TELLING_FIELDS)
+    candidates = candidate_pairs(patients, "patient_id", BLOCKING_RULES)
     strangers = random_pairs(patients, "patient_id", population)
     both_kinds = candidates.selectExpr("*", "false AS is_random").unionByName(
         strangers.selectExpr("*", "true AS is_random")
@@ -124,6 +137,7 @@ def _outcome(field: str) -> Column:
     else:
         # One slip for every three letters, so that two swapped letters of a short name count.
         is_close = f"levenshtein({a}, {b}, 3) BETWEEN 1 AND (length({a}) + length({b}) + 3) div 6"
+        is_close += f" OR {letters(a)} = {letters(b)}"
     return F.expr(
         f"CASE WHEN {a} IS NULL OR {b} IS NULL THEN {MISSING} WHEN {a} = {b} THEN {SAME}"
         f" WHEN {is_close} THEN {CLOSE} ELSE {DIFFERENT} END"

@@ -1,76 +1,93 @@
 """Find the pairs of records that are worth comparing, without comparing all of them.
 
-Records meet in *blocks*: sets that share the values of some fields. A small block is compared in
-full. Values that many records share say little about any two of them, so a crowded block is split
-by what else its records have in common:
-
-1. by two fields, and by all fields but one;
-2. by all fields but one and a spelling of that one, so that a single slip still meets its original.
-
-The records of a block that is crowded even then are all but identical. Each is paired with the
-block's first record, which connects them all. The number of pairs is thus linear in the records.
+Records meet in *blocks*: sets that agree in the fields of a fixed, selective rule. Whether two
+records meet depends on their values alone, and no block is too large to be compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.lookups import with_group_totals
-from wardline.operators.reshaping import stack
 from wardline.operators.sizing import materialize
 
-CROWDED_ABOVE = 8
+# A block is dealt into parts of about this many records, and each two parts meet in their own task.
+PART_RECORDS = 256
 
 
-def candidate_pairs(records: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
-    """Distinct pairs (a, b) of keys, a < b, of records that are alike in text `fields`."""
-    blocks = []
-    for shared in sorted({*combinations(fields, 2), *combinations(fields, len(fields) - 1)}):
-        others = [name for name in fields if name not in shared]
-        known = " AND ".join(f"{name} IS NOT NULL" for name in shared)
-        blocks.append(f"if({known}, xxhash64('{' '.join(shared)}', {', '.join(shared)}), NULL)")
-        blocks.append(f"coalesce({others[0]}, '')" if len(others) == 1 else "string(NULL)")
-    entries = records.selectExpr(
-        f"{key} AS key", f"stack({len(blocks) // 2}, {', '.join(blocks)}) AS (block, last_field)"
-    )
-    coarse = _shared_blocks(entries.where("block IS NOT NULL"))
-
-    # The spellings of a text are the text itself, and the text with any one letter left out.
-    spellings = "xxhash64(block, concat(left(last_field, n), substr(last_field, n + 2)))"
-    fine = _shared_blocks(
-        coarse.where(f"size > {CROWDED_ABOVE} AND last_field IS NOT NULL").selectExpr(
-            "key",
-            f"explode(array_distinct(transform(sequence(0, length(last_field)), n -> {spellings})))"
-            " AS block",
-        )
-    )
-    small = stack(entries.where(f"size <= {CROWDED_ABOVE}") for entries in (coarse, fine))
-    alike = fine.where(f"size > {CROWDED_ABOVE} AND key <> first_key")
-    pairs = _pairs_within(small).unionByName(alike.selectExpr("first_key AS a", "key AS b"))
-    return pairs.distinct()
+class Rule(NamedTuple):
+    """Records meet if they have the same `exact` fields, and a spelling of `spelled` in common.
 
+    With `lacking`, they meet only if one of them has no value in that field.
+    """
 
-def random_pairs(records: DataFrame, key: str, count: int) -> DataFrame:
-    """Pairs (a, b) of keys, drawn blindly: about one for every two of the `count` records."""
-    block = F.pmod(F.xxhash64(key), F.lit(max(count, 1)))
-    return _pairs_within(records.select(F.col(key).alias("key"), block.alias("block")))
+    exact: tuple[str, ...]
+    spelled: str | None = None
+    lacking: str | None = None
 
 
-def _shared_blocks(entries: DataFrame) -> DataFrame:
-    """The entries that are not alone in their block, with its `size` and `first_key`."""
-    totals = {"size": F.count("*"), "first_key": F.min("key")}
-    return materialize(with_group_totals(entries, ["block"], totals).where("size > 1"))
+def letters(text: str) -> str:
+    """SQL for the different letters of a text, which swapping or doubling some does not change."""
+    return f"array_sort(array_distinct(split({text}, '')))"
 
 
-def _pairs_within(entries: DataFrame) -> DataFrame:
-    """The pairs of each block. Only for blocks that are known to be small."""
-    return (
-        entries.groupBy("block")
-        .agg(F.sort_array(F.collect_set("key")).alias("keys"))
-        .selectExpr("keys", "posexplode(keys) AS (place, a)")
-        .selectExpr("a", "explode(slice(keys, place + 2, size(keys))) AS b")
+def candidate_pairs(
+    records: DataFrame, key: str, rules: Sequence[Rule], part_records: int = PART_RECORDS
+) -> DataFrame:
+    """Distinct pairs (a, b) of keys, a < b, of the records that meet under one of the `rules`.
+
+    Records that are equal in all but the key are paired with the first of them, which stands for
+    them against all others. A record that lacks a field of every rule meets nobody.
+    """
+    values = [name for name in records.columns if name != key]
+    blocks = F.array_distinct(F.concat(*(_blocks(rule, n) for n, rule in enumerate(rules))))
+    entries = materialize(
+        with_group_totals(records, values, {"first_key": F.min(key)})
+        .select(F.col(key).alias("key"), "first_key", F.posexplode(blocks).alias("place", "block"))
+        .where("key = first_key OR place = 0")
+        .select("key", "first_key", "block.*")
     )
+    copies = entries.where("key <> first_key").selectExpr("first_key AS a", "key AS b")
+    firsts = entries.where("key = first_key").drop("first_key")
+    return _pairs_within(firsts, part_records).distinct().unionByName(copies)
+
+
+def random_pairs(records: DataFrame, key: str, count: int) -> DataFrame:
+    """Pairs (a, b) of keys, drawn blindly: about one for every two of the `count` records."""
+    entries = records.select(key, F.pmod(F.xxhash64(key), F.lit(max(count, 1))))
+    pairs = entries.toDF("a", "block").join(entries.toDF("b", "block"), "block")
+    return pairs.where("a < b").select("a", "b")
+
+
+def _blocks(rule: Rule, number: int) -> Column:
+    """A record's blocks under a rule, and whether it `seeks` partners there or only waits.
+
+    A text is spelled as itself, without any one letter, and as its set of letters.
+    """
+    block = f"xxhash64({number}, {', '.join(rule.exact)})"
+    known = " AND ".join(f"{name} IS NOT NULL" for name in (*rule.exact, rule.spelled) if name)
+    if text := rule.spelled:
+        spelling = f"concat(left({text}, n), substr({text}, n + 2))"
+        slips = f"transform(sequence(0, length({text})), n -> xxhash64({block}, {spelling}))"
+        blocks = f"array_append({slips}, xxhash64({block}, {letters(text)}))"
+    else:
+        blocks = f"array({block})"
+    seeks = f"{rule.lacking} IS NULL" if rule.lacking else "true"
+    return F.expr(f"if({known}, transform({blocks}, b -> (b AS block, {seeks} AS seeks)), array())")
+
+
+def _pairs_within(entries: DataFrame, part_records: int) -> DataFrame:
+    totals = {"size": F.count("*"), "sought": F.bool_or("seeks")}
+    shared = materialize(with_group_totals(entries, ["block"], totals).where("size > 1 AND sought"))
+    parts = f"ceil(size / {part_records})"
+    own_part, each_part = f"pmod(xxhash64(key), {parts})", f"explode(sequence(0, {parts} - 1))"
+    meeting = ["key", "block", own_part, each_part]
+    place = ["block", "part_of_a", "part_of_b"]
+    seekers = shared.where("seeks").selectExpr(*meeting).toDF("a", *place)
+    others = shared.selectExpr(*meeting).toDF("b", "block", "part_of_b", "part_of_a")
+    pairs = seekers.join(others, place).where("a <> b")
+    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
