@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from tests.comparing import query, rows_of
+from tests.extracts import delivered, write_extract
 from wardline.models.bootstrap import readmission_rate_bootstrap
 from wardline.quality.profiles import approx_hot_keys
 from wardline.reports.capacity import approx_distinct_patients
-from wardline.reports.costs import approx_cost_percentiles
+from wardline.reports.costs import COST_SKETCH_SIZE, approx_cost_percentiles
 from wardline.reports.flows import hospital_flow_rank
 
 
@@ -49,6 +50,17 @@ def test_cost_percentiles_are_billed_amounts_near_their_position(spark, any_extr
             assert first - slack <= share * count <= last + slack
 
 
+def test_cost_percentiles_stay_close_when_the_sketch_overflows(spark, tmp_path):
+    count = 8 * COST_SKETCH_SIZE
+    costs = np.random.default_rng(0).permutation(count) + 1
+    visits = [(f"V{cost}", "P1", "H1", None, None, None, str(cost)) for cost in costs]
+    extract = write_extract(tmp_path, files_per_table=4, visit_raw=delivered(visits))
+    ((_, priced, *percentiles),) = rows_of(approx_cost_percentiles(spark, extract))
+    exact = [share * count for share in (0.5, 0.9, 0.99)]
+    assert priced == count
+    assert list(map(float, percentiles)) == pytest.approx(exact, abs=0.001 * count)
+
+
 @pytest.mark.parametrize("share", [0.002, 0.05])
 def test_hot_keys_are_all_found_and_counted(spark, any_extract, share):
     truth = query(

@@ -5,16 +5,13 @@ from __future__ import annotations
 import math
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.core.kpi import tally
 from wardline.operators.sizing import shuffle_partitions
 from wardline.sources.datasets import open_dataset
 
-# From this many alike patients on, their total weight is drawn from the normal curve.
-NORMAL_FROM = 20
-
 _POISSON_ONE_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
 
 
@@ -23,28 +20,25 @@ def readmission_rate_bootstrap(
 ) -> DataFrame:
     """Put a standard error on each hospital's readmission rate by resampling its patients.
 
-    Whole patients are resampled because their visits are not independent. Each gets a Poisson
-    weight with mean 1. Patients with equal counts are interchangeable, so a large class of them
-    takes one draw for its total weight, and the resampling does not grow with the data. Draws are
-    hashes, so the same input gives the same result.
+    Whole patients are resampled because their visits are not independent. In each resample every
+    patient gets a Poisson weight with mean 1, so no resample is ever stored, and tasks add up their
+    own patients before the shuffle. Draws are hashes, so the same input gives the same result.
     """
     flagged = open_dataset(spark, data_dir).timelines().flagged()
-    patients = tally(flagged.where("hospital_id IS NOT NULL"), "patient_id", "hospital_id")
-    alike = ["hospital_id", "visits", "readmissions"]
-    classes = patients.groupBy(*alike).count()
-
+    who = ["patient_id", "hospital_id"]
+    patients = tally(flagged.where("hospital_id IS NOT NULL"), *who)
+    weight = sum((F.col("draw") > int(bound * 2**53)).cast("int") for bound in _POISSON_ONE_CDF)
     draws = (
-        classes.repartition(shuffle_partitions(classes), *alike)
-        .withColumn("unit", F.expr(f"explode(sequence(1, if(count < {NORMAL_FROM}, count, 1)))"))
-        .withColumn("patients", F.expr(f"if(count < {NORMAL_FROM}, 1, count)"))
-        .withColumn("resample", F.expr(f"explode(sequence(1, {resamples}))"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), *alike, "unit", "resample"))
-        .withColumn("weight", _poisson(F.col("patients"), F.col("draw")))
+        patients.repartition(shuffle_partitions(patients), *who)
+        .withColumn("patient", F.xxhash64(F.lit(seed), *who))
+        .withColumn("resample", F.explode(F.lit(list(range(resamples)))))
+        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("patient", "resample"), 11))
+        .withColumn("weight", weight)
     )
     rates = draws.groupBy("hospital_id", "resample").agg(
-        F.sum("patients").alias("patients"),
-        F.expr("sum(patients * visits) AS total_visits"),
-        F.expr("sum(patients * readmissions) / sum(patients * visits) AS rate"),
+        F.count("*").alias("patients"),
+        F.expr("sum(visits) AS total_visits"),
+        F.expr("sum(readmissions) / sum(visits) AS rate"),
         F.expr("try_divide(sum(weight * readmissions), sum(weight * visits)) AS resampled"),
     )
     # Taking the deviation to nine places hides the order in which its terms were added.
@@ -52,13 +46,3 @@ def readmission_rate_bootstrap(
     return rates.groupBy("hospital_id", "patients", "total_visits", "rate").agg(
         std_error.alias("std_error")
     )
-
-
-def _poisson(mean: Column, draw: Column) -> Column:
-    """A Poisson number, for a mean of 1 or a large one, from 64 random bits."""
-    first = (F.shiftrightunsigned(draw, 32) + 0.5) / 2**32
-    second = draw.bitwiseAND(2**32 - 1) / 2**32
-    single = sum((first > bound).cast("int") for bound in _POISSON_ONE_CDF)
-    normal = F.sqrt(-2 * F.log(first)) * F.cos(2 * math.pi * second)
-    many = F.greatest(F.floor(mean + F.sqrt(mean) * normal + 0.5), F.lit(0))
-    return F.when(mean == 1, single).otherwise(many)
