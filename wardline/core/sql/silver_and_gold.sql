@@ -109,6 +109,11 @@ visits AS (
     FROM scoped_visits LEFT JOIN diagnosis_categories USING (diagnosis_desc)
     WHERE scope = 'raw'
 ),
+personal_ids AS (
+    SELECT patient_id
+    FROM (SELECT patient_id, count(*) AS yearly FROM visits GROUP BY 1, year(admission_date))
+    WHERE patient_id IS NOT NULL GROUP BY patient_id HAVING max(yearly) <= 150
+),
 registrations AS (
     SELECT
         patient_id, dob, nullif(lower(trim(COLUMNS(['first_name', 'last_name', 'city']), ' ')), '')

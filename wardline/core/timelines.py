@@ -12,12 +12,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.lookups import lookup
 from wardline.operators.scans import Scan, following, previous, scan
+from wardline.operators.sizing import materialize
 
 READMISSION_DAYS = 30
 FLAG = "is_readmission_30d"
 GAP = "days_since_last_visit"
 
+# Nobody is admitted more often than this in a year. An id that is must stand for many people.
+MAX_YEARLY_VISITS = 150
+
 # Every column takes part, so only identical visits tie and results never depend on row order.
 TIMELINE_ORDER = (
     "admission_date",
@@ -34,6 +39,12 @@ def readmission_flag(gap: Column, days: int = READMISSION_DAYS) -> Column:
     return F.when(gap <= days, 1).otherwise(0)
 
 
+def placeholder_ids(visits: DataFrame, max_yearly_visits: int = MAX_YEARLY_VISITS) -> DataFrame:
+    """Each `patient_id` that has more visits in some year than one person can have."""
+    years = visits.groupBy("patient_id", F.year("admission_date")).count()
+    return years.where(F.col("count") > max_yearly_visits).select("patient_id").distinct()
+
+
 @dataclass(frozen=True)
 class Timelines:
     """Visits seen as patient timelines.
@@ -50,6 +61,13 @@ class Timelines:
         """All timelines but the one of the visits without a patient id."""
         return replace(self, visits=self.visits.where("patient_id IS NOT NULL"))
 
+    def of_people(self) -> Timelines:
+        """The timelines that are one person's: those with an id that is no placeholder."""
+        visits = self.identified().visits
+        shared = materialize(placeholder_ids(visits).withColumn("_shared", F.lit(True)))
+        marked = lookup(visits, shared, ["patient_id"], spread_like=self.spread_like)
+        return replace(self, visits=marked.where("_shared IS NULL").drop("_shared"))
+
     def along(self, **scans: Scan) -> DataFrame:
         """The visits, with columns that look backwards or forwards along their timelines."""
         order = (*TIMELINE_ORDER, *self.ties)

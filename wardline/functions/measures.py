@@ -30,3 +30,8 @@ def money_or_zero(amount: Column) -> Column:
 def name_digest(*names: Column | str) -> Column:
     """Hex SHA-256 of the non-null names joined by '|'. Unsalted, so only a pseudonym."""
     return F.sha2(F.concat_ws("|", *names), 256)
+
+
+def once_known(attribute: str) -> Column:
+    """A dimension's attribute over the visits of one key. Those loaded before its row lack it."""
+    return F.max(attribute).alias(attribute)

@@ -11,6 +11,7 @@ bounded size, and all further passes read only those.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from statistics import NormalDist
@@ -18,7 +19,6 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.core.timelines import READMISSION_DAYS
 from wardline.feeds import HOSPITAL
 from wardline.models import training
 from wardline.models.risk import fit_risk_model
@@ -34,6 +34,8 @@ MIN_VARIANCE = 1e-6
 NEWTON_STEPS = 8
 MAX_PRIOR_UPDATES = 30
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Prior:
@@ -88,8 +90,9 @@ def risk_standardized_rates(spark: SparkSession, data_dir: str, level: float = 0
 
 def _stays_with_patient_risk(data: Dataset) -> DataFrame:
     """Stays whose 30 days have been observed, with their log odds apart from the hospital."""
+    timelines = data.timelines(*training.ATTRIBUTES).of_people()
     stays = materialize(
-        training.stays_with_history(data).selectExpr(
+        training.stays_with_history(timelines).selectExpr(
             "hospital_id",
             "admission_date",
             "discharge_date",
@@ -97,9 +100,9 @@ def _stays_with_patient_risk(data: Dataset) -> DataFrame:
             *training.feature_columns(CASE_MIX_FEATURES),
         )
     )
-    last_discharge = stays.agg(F.max("admission_date") - READMISSION_DAYS).first()[0]
-    followed_up = F.col("discharge_date").between(F.col("admission_date"), F.lit(last_discharge))
-    stays = stays.where(F.isnotnull("hospital_id") & followed_up)
+    stays = training.followed_up(stays).where(
+        "hospital_id IS NOT NULL AND admission_date <= discharge_date"
+    )
     if stays.isEmpty():
         return stays.withColumn("log_odds", F.lit(0.0))
     scored = fit_risk_model(stays, list(CASE_MIX_FEATURES)).score(stays)
@@ -159,6 +162,8 @@ def fit_prior(hospitals: DataFrame) -> Prior:
         prior = Prior(prior.mean + shift / evidence, max(squares / evidence, MIN_VARIANCE))
         if abs(prior.mean - before.mean) + abs(prior.variance**0.5 - before.variance**0.5) < 1e-3:
             break
+    else:
+        _log.warning("Hospital effects had not settled after %d steps.", MAX_PRIOR_UPDATES)
     return prior
 
 

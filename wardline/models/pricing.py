@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.feeds import CUTOFF_DAY, PATIENT
+from wardline.feeds import CUTOFF_DAY
 from wardline.models import training
 from wardline.models.training import StayModel
 from wardline.operators.sizing import materialize
@@ -46,9 +46,9 @@ def visit_cost_model(
     `train_before` are learned from. Without `retrain`, the model saved last is used as it is.
     """
     data = open_dataset(spark, data_dir)
-    dated = data.visits().dropna(subset=["visit_id", "admission_date"])
+    dated = data.visits(*training.ATTRIBUTES).dropna(subset=["visit_id", "admission_date"])
     visits = materialize(
-        data.attach(dated, PATIENT, "dob", "gender").selectExpr(
+        dated.selectExpr(
             "visit_id",
             "CASE WHEN (cost > 0) IS NOT TRUE THEN 'unpriced'"
             f" WHEN admission_date < DATE '{train_before}' THEN 'train' ELSE 'test' END AS split",

@@ -13,12 +13,12 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.feeds import CUTOFF_DAY, PATIENT
+from wardline.feeds import CUTOFF_DAY
 from wardline.models import training
 from wardline.models.training import StayModel
 from wardline.operators.scans import count_before
 from wardline.operators.sizing import materialize
-from wardline.sources.datasets import open_dataset
+from wardline.sources.datasets import Dataset, open_dataset
 
 MODEL_NAME = "readmission_risk"
 RISK_FEATURES = {
@@ -55,12 +55,30 @@ def readmission_risk_model(
     before it are inputs, so the score could have been given on the day of discharge. Without
     `retrain`, the model that the warehouse saved last is used as it is.
     """
+    scored = _scored_stays(open_dataset(spark, data_dir), train_before, retrain)
+    return scored.select("visit_id", "split", "label", "risk")
+
+
+def risk_model_calibration(
+    spark: SparkSession, data_dir: str, train_before: date = CUTOFF_DAY
+) -> DataFrame:
+    """Check the saved risk model's scores against what happened, for each tenth of risk.
+
+    A model is trained only if none has been saved. Stays whose 30 days are not over are left out,
+    since a readmission may still follow them.
+    """
     data = open_dataset(spark, data_dir)
+    unsaved = not training.saved_versions(data.warehouse, MODEL_NAME)
+    return calibration(training.followed_up(_scored_stays(data, train_before, retrain=unsaved)))
+
+
+def _scored_stays(data: Dataset, train_before: date, retrain: bool) -> DataFrame:
+    needed = ["visit_id", "admission_date", "discharge_date"]
     stays = materialize(
-        training.stays_with_history(data)
-        .dropna(subset=["visit_id", "admission_date", "discharge_date"])
+        training.stays_with_history(data.timelines(*training.ATTRIBUTES).identified())
+        .dropna(subset=needed)
         .selectExpr(
-            "visit_id",
+            *needed,
             f"if(discharge_date < DATE '{train_before}', 'train', 'test') AS split",
             "readmitted AS label",
             *training.feature_columns(RISK_FEATURES),
@@ -69,19 +87,11 @@ def readmission_risk_model(
     train = stays.where("split = 'train'")
     if retrain and train.isEmpty():
         _log.warning("No stay ended before %s, so every stay gets even odds.", train_before)
-        return stays.select("visit_id", "split", "label", F.lit(0.5).alias("risk"))
+        return stays.withColumn("risk", F.lit(0.5))
     if retrain:
         fit_risk_model(train, list(RISK_FEATURES)).save(data.warehouse, MODEL_NAME)
     scored = StayModel.load(data.warehouse, MODEL_NAME).score(stays)
-    risk = 1 / (1 + F.exp(-F.col("linear_score")))
-    return scored.select("visit_id", "split", "label", risk.alias("risk"))
-
-
-def risk_model_calibration(
-    spark: SparkSession, data_dir: str, train_before: date = CUTOFF_DAY
-) -> DataFrame:
-    """Check the risk model's scores against what happened, for each tenth of risk."""
-    return calibration(readmission_risk_model(spark, data_dir, train_before))
+    return scored.withColumn("risk", 1 / (1 + F.exp(-F.col("linear_score"))))
 
 
 def calibration(scored: DataFrame) -> DataFrame:
@@ -119,10 +129,9 @@ def readmission_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     The odds ratios are those of an unpenalized logistic regression. They are null if the stays do
     not include both outcomes.
     """
-    data = open_dataset(spark, data_dir)
-    outcomes = data.timelines().identified().outcomes(earlier_visits=count_before())
+    timelines = open_dataset(spark, data_dir).timelines(*training.ATTRIBUTES).identified()
     cases = materialize(
-        data.attach(outcomes, PATIENT, "dob", "gender")
+        timelines.outcomes(earlier_visits=count_before())
         .where("dob <= admission_date AND admission_date <= discharge_date")
         .selectExpr("readmitted AS label", *training.feature_columns(FACTORS))
     )

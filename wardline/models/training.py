@@ -12,14 +12,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.core.timelines import FLAG, GAP
-from wardline.feeds import PATIENT
+from wardline.core.timelines import FLAG, GAP, READMISSION_DAYS, Timelines
 from wardline.operators.lookups import lookup, with_group_totals
 from wardline.operators.scans import count_before, sum_before
 from wardline.operators.sizing import materialize
-from wardline.sources.datasets import Dataset
+from wardline.sources.files import Location
 from wardline.sources.warehouse import Warehouse
 
+# The columns of the fact that the inputs need besides those of a visit.
+ATTRIBUTES = ("dob", "gender")
+
 _AGE = "datediff(admission_date, dob) / 365.25D"
 _DAYS = "datediff(discharge_date, admission_date)"
 
@@ -60,12 +62,16 @@ def feature_columns(features: dict[str, str]) -> list[str]:
     return [f"{sql} AS {name}" for name, sql in features.items()]
 
 
-def stays_with_history(data: Dataset) -> DataFrame:
-    """Identified patients' visits, with their outcome and what was known by their discharge."""
-    timelines = data.timelines().identified()
+def stays_with_history(timelines: Timelines) -> DataFrame:
+    """The visits of `timelines`, with their outcome and what was known by their discharge."""
     flagged = timelines.outcomes(earlier_visits=count_before())
-    counted = replace(timelines, visits=flagged).along(earlier_readmissions=sum_before(FLAG))
-    return data.attach(counted, PATIENT, "dob", "gender")
+    return replace(timelines, visits=flagged).along(earlier_readmissions=sum_before(FLAG))
+
+
+def followed_up(stays: DataFrame) -> DataFrame:
+    """The stays that ended 30 days or more before the last admission, whose outcome is known."""
+    last_discharge = stays.agg(F.max("admission_date") - READMISSION_DAYS).first()[0]
+    return stays.where(F.col("discharge_date") <= F.lit(last_discharge))
 
 
 @dataclass(frozen=True)
@@ -121,14 +127,19 @@ class StayModel:
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> StayModel:
         """The newest version of a model that was saved in full."""
-        folder = warehouse.root / "models" / name
-        versions = [saved for saved in folder.children() if (saved / REGRESSION_FILE).exists()]
+        versions = saved_versions(warehouse, name)
         if not versions:
-            raise FileNotFoundError(f"No model has been saved in {folder.path}.")
+            raise FileNotFoundError(f"No model has been saved as {name} in {warehouse.root.path}.")
         effects = warehouse.spark.read.parquet((versions[-1] / "effects").path)
         return cls(effects, **json.loads((versions[-1] / REGRESSION_FILE).read_text()))
 
 
+def saved_versions(warehouse: Warehouse, name: str) -> list[Location]:
+    """The folders of a model's versions that were saved in full, oldest first."""
+    folder = warehouse.root / "models" / name
+    return [saved for saved in folder.children() if (saved / REGRESSION_FILE).exists()]
+
+
 def _with_effects(stays: DataFrame, inputs: Iterable[str], effects: DataFrame) -> DataFrame:
     """Replace each coded input by its effect."""
     for name in inputs:

@@ -56,8 +56,8 @@ def visit_patient_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct(*ARRIVAL_ORDER, "city").alias("record"),
         )
     )
-    visits = data.visits().selectExpr(
-        "visit_id", "patient_id", "admission_date AS day", "true AS is_visit"
+    visits = data.visits("patient_city").selectExpr(
+        "visit_id", "patient_id", "patient_city", "admission_date AS day", "true AS is_visit"
     )
     timeline = scan(
         stack([visits, records]),
@@ -66,7 +66,7 @@ def visit_patient_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         {"known": max_before("record")},
         spread_like=stack(data.raw(feed).select(PATIENT.key) for feed in (VISIT, PATIENT)),
     )
-    return data.attach(timeline.where("is_visit"), PATIENT, "patient_city").selectExpr(
+    return timeline.where("is_visit").selectExpr(
         "visit_id",
         "patient_id",
         "day AS admission_date",

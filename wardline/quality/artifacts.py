@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.core.timelines import FLAG, GAP
+from wardline.core.timelines import FLAG, GAP, MAX_YEARLY_VISITS, placeholder_ids
 from wardline.functions.measures import rate
-from wardline.operators.lookups import with_group_totals
+from wardline.operators.lookups import lookup
 from wardline.operators.scans import previous
 from wardline.sources.datasets import open_dataset
 
@@ -15,13 +15,16 @@ CAUSES = ("unidentified", "double_entries", "unclosed_stays", "transfers", "over
 
 
 def readmission_artifacts(
-    spark: SparkSession, data_dir: str, max_yearly_visits: int = 150, max_stay_days: int = 365
+    spark: SparkSession,
+    data_dir: str,
+    max_yearly_visits: int = MAX_YEARLY_VISITS,
+    max_stay_days: int = 365,
 ) -> DataFrame:
     """Split each hospital's readmissions into real returns and artifacts of the records.
 
     A flagged visit counts under the first cause that fits it:
 
-    - `unidentified`: it has no patient id, or one with more visits that year than a person has;
+    - `unidentified`: it has no patient id, or one with more visits in a year than a person has;
     - `double_entries`: it repeats the stay before it;
     - `unclosed_stays`: it lies within a stay of over `max_stay_days`, whose end is a placeholder;
     - `transfers`: it begins in another hospital no later than the day of the discharge;
@@ -40,13 +43,13 @@ def readmission_artifacts(
             ELSE 'returns'
         END AS cause
     """
-    flagged = open_dataset(spark, data_dir).timelines().flagged(earlier=previous(F.expr(stay)))
-    year = F.year("admission_date").alias("year")
-    counts = flagged.groupBy("patient_id", year, "hospital_id", F.expr(cause)).count()
-    identified = F.isnotnull("patient_id") & (F.col("yearly") <= max_yearly_visits)
+    timelines = open_dataset(spark, data_dir).timelines()
+    flagged = timelines.flagged(earlier=previous(F.expr(stay)))
+    counts = flagged.groupBy("patient_id", "hospital_id", F.expr(cause)).count()
+    shared = placeholder_ids(timelines.visits, max_yearly_visits).withColumn("shared", F.lit(True))
     judged = (
-        with_group_totals(counts, ["patient_id", "year"], {"yearly": F.sum("count")})
-        .withColumn("identified", identified)
+        lookup(counts, shared, ["patient_id"])
+        .withColumn("identified", F.expr("patient_id IS NOT NULL AND shared IS NULL"))
         .withColumn("cause", F.expr("if(identified OR cause IS NULL, cause, 'unidentified')"))
     )
 

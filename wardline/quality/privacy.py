@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wardline.core.timelines import FLAG
 from wardline.feeds import NAME_DIGEST, PATIENT
-from wardline.operators.lookups import lookup, with_group_totals
+from wardline.operators.lookups import lookup
 from wardline.operators.sizing import materialize
+from wardline.patients.identity import patient_identity_clusters
 from wardline.sources.datasets import open_dataset
 
 IDENTIFYING = ("gender", "birth_year", "patient_city")
@@ -46,15 +47,21 @@ def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def k_anonymous_visits(spark: SparkSession, data_dir: str, min_patients: int = 5) -> DataFrame:
     """Publish visits without ids, blurred until `min_patients` share each gender, birth and town.
 
-    Each visit shows the most that its patient's group allows: everything, the decade of birth for
-    the year, no town either, or nothing at all. No visit is left out. The stay's own facts are not
-    blurred, so someone who knows them can still find the row.
+    Patients are counted as people: ids that `patient_identity_clusters` links count once. Each
+    visit shows the most that its group allows: everything, the decade of birth for the year, no
+    town either, or nothing at all. No visit is left out. The stay's own facts are not blurred, so
+    someone who knows them can still find the row.
     """
     data = open_dataset(spark, data_dir)
-    flagged = data.attach(data.timelines().flagged(), PATIENT, "gender", "dob", "patient_city")
-    visits = materialize(data.attach_description(flagged).withColumn("birth_year", F.year("dob")))
-    groups = visits.groupBy(*IDENTIFYING).agg(F.count_distinct("patient_id").alias("patients"))
-    shown = lookup(visits, _with_detail(groups, min_patients), IDENTIFYING, null_is_key=True)
+    flagged = data.timelines("gender", "dob", "patient_city", "diagnosis_desc").flagged()
+    visits = materialize(flagged.withColumn("birth_year", F.year("dob")))
+    members = (
+        visits.select("patient_id", *IDENTIFYING)
+        .distinct()
+        .join(patient_identity_clusters(spark, data_dir), "patient_id", "left")
+        .selectExpr(*IDENTIFYING, "coalesce(person_id, patient_id) AS person_id")
+    )
+    shown = lookup(visits, _details(members, min_patients), IDENTIFYING, null_is_key=True)
     release = shown.selectExpr(
         "hospital_id",
         "diagnosis_desc",
@@ -68,16 +75,18 @@ def k_anonymous_visits(spark: SparkSession, data_dir: str, min_patients: int = 5
     return data.warehouse.publish("gold.k_anonymous_visits", release)
 
 
-def _with_detail(groups: DataFrame, min_patients: int) -> DataFrame:
-    """Add the first `detail` at which a group and the others still without one are enough."""
+def _details(members: DataFrame, min_patients: int) -> DataFrame:
+    """Each group with the first `detail` at which it and those still without one are enough."""
     decade = "birth_year - birth_year % 10 AS birth_decade"
-    groups = groups.selectExpr("*", decade, "string(NULL) AS detail")
-    waiting = {"waiting": F.expr("sum(if(detail IS NULL, patients, 0))")}
+    members = members.selectExpr("*", decade, "string(NULL) AS detail")
     for detail, attributes in DETAIL_LEVELS.items():
-        settled = F.expr(f"coalesce(detail, if(waiting >= {min_patients}, '{detail}', NULL))")
-        groups = with_group_totals(groups, attributes, waiting).withColumn("detail", settled)
-        groups = groups.drop("waiting")
-    return groups
+        members = materialize(members)
+        waiting = members.where("detail IS NULL").groupBy(*attributes)
+        sizes = waiting.agg(F.count_distinct("person_id").alias("people"))
+        settled = F.expr(f"coalesce(detail, if(people >= {min_patients}, '{detail}', NULL))")
+        sized = lookup(members, sizes, attributes, null_is_key=True)
+        members = sized.withColumn("detail", settled).drop("people")
+    return members.drop("person_id").distinct()
 
 
 def _if_shown(attribute: str) -> str:

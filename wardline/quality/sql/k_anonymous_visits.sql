@@ -1,20 +1,23 @@
 WITH first_try AS (
     SELECT
         *, year(dob)::INT AS born, (born // 10 * 10)::INT AS decade,
-        count(DISTINCT patient_id) OVER (PARTITION BY gender, born, patient_city) >= 5 AS in_full
-    FROM visits
+        count(DISTINCT person) OVER (PARTITION BY gender, born, patient_city) >= 5 AS in_full
+    FROM (
+        SELECT *, coalesce(person_id, patient_id) AS person
+        FROM visits LEFT JOIN persons USING (patient_id)
+    )
 ),
 second_try AS (
     SELECT
         *,
-        in_full OR 5 <= count(DISTINCT patient_id)
+        in_full OR 5 <= count(DISTINCT person)
             OVER (PARTITION BY in_full, gender, decade, patient_city) AS with_city
     FROM first_try
 ),
 third_try AS (
     SELECT
         *,
-        with_city OR 5 <= count(DISTINCT patient_id)
+        with_city OR 5 <= count(DISTINCT person)
             OVER (PARTITION BY with_city, gender, decade) AS at_all
     FROM second_try
 )

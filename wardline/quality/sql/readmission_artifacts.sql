@@ -1,9 +1,7 @@
 WITH judged AS (
     SELECT
         v.hospital_id, v.flag,
-        v.patient_id IS NOT NULL
-            AND count(*) OVER (PARTITION BY v.patient_id, year(v.admission_date)) <= 150
-            AS identified,
+        coalesce(v.patient_id IN (FROM personal_ids), false) AS identified,
         CASE
             WHEN v.flag = 0 THEN NULL
             WHEN NOT identified THEN 'unidentified'

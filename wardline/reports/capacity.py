@@ -18,11 +18,11 @@ PATIENT_SKETCH_BITS = 13
 
 def length_of_stay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe stay lengths per hospital and diagnosis: bed days, mean, median, 90th percentile."""
-    data = open_dataset(spark, data_dir)
+    visits = open_dataset(spark, data_dir).visits("diagnosis_desc")
     grain = ["hospital_id", "diagnosis_desc"]
-    stays = data.visits().withColumn("days", F.datediff("discharge_date", "admission_date"))
+    stays = visits.withColumn("days", F.datediff("discharge_date", "admission_date"))
     profile = exact_quantiles(
-        data.attach_description(stays.where("days >= 0")).groupBy(*grain, "days").count(),
+        stays.where("days >= 0").groupBy(*grain, "days").count(),
         grain,
         "days",
         {"median_days": Fraction(1, 2), "p90_days": Fraction(9, 10), "max_days": Fraction(1)},

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.core.timelines import FLAG, GAP
-from wardline.feeds import DIAGNOSIS
 from wardline.operators.lookups import lookup, with_group_totals
 from wardline.operators.ranks import top_rows
 from wardline.operators.scans import following, previous
@@ -22,13 +21,13 @@ def time_to_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
     no visit after it counts as at risk only until then.
     """
     data = open_dataset(spark, data_dir)
-    stays = data.timelines().along(back=following("admission_date"))
+    stays = data.timelines("diagnosis_desc").along(back=following("admission_date"))
     is_case = F.isnotnull("patient_id") & F.datediff("discharge_date", "admission_date").isNotNull()
     # A stay that ended before its patient came back needs no check against the end of observation,
-    # so the visits reduce to a few counts per code and day before that end is known.
+    # so the visits reduce to a few counts per diagnosis and day before that end is known.
     counts = materialize(
         stays.groupBy(
-            "diagnosis_code",
+            "diagnosis_desc",
             is_case.alias("is_case"),
             F.expr("if(back >= discharge_date, NULL, discharge_date) AS ended"),
             F.expr("if(back < discharge_date, 0, datediff(back, discharge_date)) AS days_out"),
@@ -40,7 +39,7 @@ def time_to_readmission(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("days", F.expr("coalesce(days_out, datediff(observed_until, ended))"))
     )
     durations = (
-        data.attach_category(data.attach_description(cases))
+        data.attach_category(cases)
         .groupBy("diagnosis_category", "days")
         .agg(F.expr("sum(stays) AS cases"), F.expr("sum(nvl2(days_out, stays, 0)) AS returned"))
     )
@@ -65,16 +64,16 @@ def readmission_diagnosis_pairs(spark: SparkSession, data_dir: str) -> DataFrame
 
     `share` is the pair's part of all readmissions after the earlier diagnosis. `lift` compares it
     with the later diagnosis's part of all readmissions, so values far above 1 suggest a relapse
-    or a complication.
+    or a complication. Placeholder ids are left out, as their visits are different people's.
     """
-    data = open_dataset(spark, data_dir)
-    flagged = data.timelines().identified().flagged(earlier_code=previous("diagnosis_code"))
-    codes = flagged.where(f"{FLAG} = 1").groupBy("earlier_code", "diagnosis_code").count()
-    earlier = data.dimension(DIAGNOSIS).toDF("earlier_code", "earlier_desc")
     pairs = (
-        lookup(data.attach_description(codes), earlier, ["earlier_code"])
+        open_dataset(spark, data_dir)
+        .timelines("diagnosis_desc")
+        .of_people()
+        .flagged(earlier_desc=previous("diagnosis_desc"))
+        .where(f"{FLAG} = 1")
         .groupBy("earlier_desc", "diagnosis_desc")
-        .agg(F.sum("count").alias("readmissions"))
+        .agg(F.count("*").alias("readmissions"))
     )
     totalled = pairs
     for total, by in {"leaving": ["earlier_desc"], "coming": ["diagnosis_desc"], "all": []}.items():

@@ -7,10 +7,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.core.kpi import TALLY_GRAIN, tally
+from wardline.core.kpi import KPI_GRAIN, tally
 from wardline.core.timelines import FLAG
-from wardline.feeds import HOSPITAL, MONEY
-from wardline.functions.measures import money_or_zero
+from wardline.feeds import MONEY
+from wardline.functions.measures import money_or_zero, once_known
 from wardline.operators.lookups import lookup, with_group_totals
 from wardline.operators.ranks import exact_quantiles, with_standing
 from wardline.operators.sizing import rereadable
@@ -23,8 +23,8 @@ COST_PERCENTILES = (50, 90, 99)
 
 def high_readmission_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank hospitals by what they spend on diagnoses with an above-average readmission rate."""
-    data = open_dataset(spark, data_dir)
-    tallies = data.attach_description(tally(data.timelines().flagged(), *TALLY_GRAIN, FLAG))
+    flagged = open_dataset(spark, data_dir).timelines("hospital_name", "diagnosis_desc").flagged()
+    tallies = tally(flagged, *KPI_GRAIN, FLAG)
     for scope, by in (("diagnosis", ["diagnosis_desc"]), ("all", [])):
         totals = {f"{scope}_{name}": F.sum(name) for name in ("visits", "readmissions")}
         tallies = with_group_totals(tallies, by, totals)
@@ -38,15 +38,14 @@ def high_readmission_spend(spark: SparkSession, data_dir: str) -> DataFrame:
         tallies.where(f"diagnosis_desc IS NOT NULL AND {is_high}")
         .groupBy("hospital_id")
         .agg(
+            once_known("hospital_name"),
             F.sum("visits").alias("total_visits"),
             F.sum("readmissions").alias("total_readmissions"),
             money_or_zero(F.sum("cost")).alias("total_cost"),
             money_or_zero(F.expr(f"sum(if({FLAG} = 1, cost, NULL))")).alias("readmission_cost"),
         )
     )
-    return data.attach(with_standing(spend, "total_cost"), HOSPITAL, "hospital_name").selectExpr(
-        "hospital_id", "hospital_name", *spend.columns[1:], "int(rank) AS spend_rank"
-    )
+    return with_standing(spend, "total_cost").selectExpr(*spend.columns, "int(rank) AS spend_rank")
 
 
 def cost_outlier_visits(spark: SparkSession, data_dir: str, spreads: int = 3) -> DataFrame:

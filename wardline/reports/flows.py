@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.core.timelines import FLAG, GAP
-from wardline.feeds import DIAGNOSIS, HOSPITAL, PATIENT
-from wardline.functions.measures import money_or_zero, rate
+from wardline.functions.measures import money_or_zero, once_known, rate
 from wardline.operators.graphs import page_rank
-from wardline.operators.lookups import lookup, with_group_totals
+from wardline.operators.lookups import with_group_totals
 from wardline.operators.scans import following, previous
 from wardline.operators.sizing import materialize
 from wardline.sources.datasets import Dataset, open_dataset
@@ -21,16 +20,14 @@ def readmissions_by_discharging_hospital(spark: SparkSession, data_dir: str) ->
     The KPI table charges it to the hospital that took the patient back. This view also counts
     how many came back to the same hospital or with the same diagnosis, and what they cost.
     """
-    data = open_dataset(spark, data_dir)
-    stays = data.timelines().outcomes(
+    timelines = open_dataset(spark, data_dir).timelines("diagnosis_desc")
+    stays = timelines.outcomes(
         next_hospital=following("hospital_id"),
-        next_code=following("diagnosis_code"),
+        next_desc=following("diagnosis_desc"),
         next_cost=following("cost"),
     )
-    next_descriptions = data.dimension(DIAGNOSIS).toDF("next_code", "next_desc")
     return (
-        lookup(data.attach_description(stays), next_descriptions, ["next_code"])
-        .groupBy("hospital_id", "diagnosis_desc")
+        stays.groupBy("hospital_id", "diagnosis_desc")
         .agg(
             F.count("*").alias("total_visits"),
             F.sum("readmitted").alias("followed_visits"),
@@ -94,18 +91,20 @@ def hospital_flow_rank(spark: SparkSession, data_dir: str, damping: float = 0.85
 
 def hospital_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which towns each hospital's patients come from, and its share of each town's visits."""
-    data = open_dataset(spark, data_dir)
     towns = (
-        data.attach(data.timelines().flagged(), PATIENT, "patient_city")
+        open_dataset(spark, data_dir)
+        .timelines("patient_city", "hospital_city")
+        .flagged()
         .groupBy("hospital_id", "patient_city")
         .agg(
+            once_known("hospital_city"),
             F.count("*").alias("total_visits"),
             F.sum(FLAG).alias("total_readmissions"),
             F.count_distinct("patient_id").alias("patients"),
         )
     )
     totalled = with_group_totals(towns, ["patient_city"], {"town_visits": F.sum("total_visits")})
-    return data.attach(totalled, HOSPITAL, "hospital_city").selectExpr(
+    return totalled.selectExpr(
         "hospital_id",
         "patient_city",
         "patient_city = hospital_city AS is_local",

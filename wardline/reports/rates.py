@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.core.kpi import TALLY_GRAIN, kpi_measures, tally
+from wardline.core.kpi import kpi_measures, tally
 from wardline.core.timelines import GAP, readmission_flag
-from wardline.feeds import HOSPITAL, PATIENT
+from wardline.feeds import PATIENT
 from wardline.functions.dates import age_band
-from wardline.functions.measures import rate
+from wardline.functions.measures import once_known, rate
 from wardline.operators.lookups import with_group_totals
 from wardline.operators.ranks import with_standing
 from wardline.sources.datasets import Dataset, open_dataset
@@ -19,12 +19,11 @@ from wardline.sources.datasets import Dataset, open_dataset
 
 def hospital_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank hospitals by their readmission rate over all diagnoses. Equal rates share a rank."""
-    data = open_dataset(spark, data_dir)
-    tallies = tally(data.timelines().flagged(), "hospital_id")
+    flagged = open_dataset(spark, data_dir).timelines("hospital_name").flagged()
     scores = (
-        data.attach(tallies, HOSPITAL, "hospital_name")
-        .groupBy("hospital_id", "hospital_name")
-        .agg(*kpi_measures())
+        tally(flagged, "hospital_id", "hospital_name")
+        .groupBy("hospital_id")
+        .agg(once_known("hospital_name"), *kpi_measures())
     )
     ranked = with_standing(scores, "readmission_rate")
     return ranked.selectExpr(*scores.columns, "int(rank) AS rate_rank")
@@ -38,10 +37,9 @@ def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = open_dataset(spark, data_dir)
     year = F.year("admission_date").alias("admission_year")
-    tallies = tally(data.timelines().flagged(), *TALLY_GRAIN, year)
-    labelled = data.attach_category(data.attach_description(tallies))
+    attributes = ("hospital_city", "diagnosis_desc")
     cube = (
-        data.attach(labelled, HOSPITAL, "hospital_city")
+        data.attach_category(tally(data.timelines(*attributes).flagged(), *attributes, year))
         .cube("hospital_city", "diagnosis_category", "admission_year")
         .agg(*kpi_measures(), F.grouping_id().cast("int").alias("rolled_up"))
     )
@@ -107,8 +105,8 @@ def readmission_threshold_sweep(
     )
 
 
-def _flagged_with_age_and_gender(data: Dataset) -> DataFrame:
-    flagged = data.attach(data.timelines().flagged(), PATIENT, "dob", "gender")
+def _flagged_with_age_and_gender(data: Dataset, *attributes: str) -> DataFrame:
+    flagged = data.attach(data.timelines(*attributes).flagged(), PATIENT, "dob", "gender")
     return flagged.withColumn("age_band", age_band(F.col("dob"), F.col("admission_date")))
 
 
@@ -124,10 +122,9 @@ def case_mix_adjusted_readmissions(spark: SparkSession, data_dir: str) -> DataFr
     A visit is expected to be a readmission as often as all visits with its description and age
     band are. A ratio above 1 means more readmissions than the hospital's mix explains.
     """
-    data = open_dataset(spark, data_dir)
-    tallies = tally(_flagged_with_age_and_gender(data), *TALLY_GRAIN, "age_band")
+    flagged = _flagged_with_age_and_gender(open_dataset(spark, data_dir), "diagnosis_desc")
     strata = with_group_totals(
-        data.attach_description(tallies),
+        tally(flagged, "hospital_id", "diagnosis_desc", "age_band"),
         ["diagnosis_desc", "age_band"],
         {"stratum_visits": F.sum("visits"), "stratum_readmissions": F.sum("readmissions")},
     )

@@ -4,7 +4,7 @@ WITH outcomes AS (
         date_trunc('week', discharge_date)::DATE AS week_start,
         coalesce(lead(flag) OVER (PARTITION BY patient_id ORDER BY place), 0) AS came_back,
         max(admission_date) OVER () AS observed_until
-    FROM visits WHERE patient_id IS NOT NULL
+    FROM visits WHERE patient_id IN (FROM personal_ids)
 ),
 cells AS (
     SELECT

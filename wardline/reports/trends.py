@@ -27,8 +27,9 @@ def readmission_control_chart(
     using risk-adjusted cumulative sum charts" (2000). `score` is the log-likelihood ratio that the
     odds of readmission have lately been `odds_ratio` times the usual. A stay counts for the
     hospital and week of its discharge, once the 30 days after that whole week have been observed.
+    Stays without a patient id, or with a placeholder, are left out.
     """
-    outcomes = open_dataset(spark, data_dir).timelines().identified().outcomes()
+    outcomes = open_dataset(spark, data_dir).timelines().of_people().outcomes()
     cells = materialize(
         outcomes.groupBy(*TALLY_GRAIN, week_start("discharge_date").alias("week_start")).agg(
             F.count("*").alias("stays"),

@@ -73,8 +73,8 @@ class Dataset(ABC):
         """The first record received for each key."""
 
     @abstractmethod
-    def visits(self) -> DataFrame:
-        """The current visits with their own seven columns, typed."""
+    def visits(self, *attributes: str) -> DataFrame:
+        """The current visits with their own seven columns, typed, and these others of the fact."""
 
     @abstractmethod
     def fact(self) -> DataFrame:
@@ -92,21 +92,20 @@ class Dataset(ABC):
     def _visit_keys(self) -> DataFrame:
         """Stored rows whose ids are distributed like those of the visits, to sample hot keys in."""
 
-    def timelines(self) -> Timelines:
-        """The current visits as patient timelines."""
-        return Timelines(self.visits(), spread_like=self._visit_keys())
+    def timelines(self, *attributes: str) -> Timelines:
+        """The current visits, with these other columns of the fact, as patient timelines."""
+        return Timelines(self.visits(*attributes), self._visit_keys(), ties=attributes)
 
     def attach(self, rows: DataFrame, feed: Feed, *attributes: str) -> DataFrame:
-        """Add dimension attributes, under their names in the fact, to visits or their totals."""
+        """Add attributes as the dimension has them now, under their names in the fact.
+
+        A stored visit may lack them, if it was loaded before its dimension row.
+        """
         own_names = {in_fact: own for own, in_fact in fact_names(feed).items()}
         wanted = [f"{own_names[name]} AS {name}" for name in attributes]
         table = self.dimension(feed).selectExpr(feed.key, *wanted)
         return lookup(rows, table, [feed.key], spread_like=self._visit_keys())
 
-    def attach_description(self, rows: DataFrame) -> DataFrame:
-        """Add the `diagnosis_desc` of each row's `diagnosis_code`."""
-        return self.attach(rows, DIAGNOSIS, "diagnosis_desc")
-
     def attach_category(self, rows: DataFrame) -> DataFrame:
         """Add the `diagnosis_category` of each row's `diagnosis_desc`."""
         return lookup(rows, self.categories(), ["diagnosis_desc"])
@@ -128,8 +127,8 @@ class StoredDataset(Dataset):
     def dimension(self, feed: Feed) -> DataFrame:
         return self.warehouse.dimension(feed).read().drop("load_timestamp")
 
-    def visits(self) -> DataFrame:
-        return self.fact().selectExpr(*VISIT.columns)
+    def visits(self, *attributes: str) -> DataFrame:
+        return self.fact().selectExpr(*VISIT.columns, *attributes)
 
     def fact(self) -> DataFrame:
         return self.warehouse.fact().read()
@@ -179,8 +178,12 @@ class Extract(Dataset):
     def dimension(self, feed: Feed) -> DataFrame:
         return dimension_rows(self.raw(feed), feed).selectExpr(*dimension_types(feed))
 
-    def visits(self) -> DataFrame:
-        return current_visits(self.raw(VISIT)).selectExpr(*VISIT.columns)
+    def visits(self, *attributes: str) -> DataFrame:
+        visits = current_visits(self.raw(VISIT))
+        for feed in DIMENSION_FEEDS:
+            if own := [name for name in attributes if name in fact_names(feed).values()]:
+                visits = self.attach(visits, feed, *own)
+        return visits.selectExpr(*VISIT.columns, *attributes)
 
     def fact(self) -> DataFrame:
         dimensions = {feed: self.dimension(feed) for feed in DIMENSION_FEEDS}
