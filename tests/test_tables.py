@@ -1,5 +1,6 @@
 """Stored tables: upserts, replays and stops in mid-write."""
 
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.extracts import utc
-from wardline.operators.sizing import materialize
+from wardline.operators.sizing import BUCKET_BYTES, SMALL_INPUT_BYTES, materialize
+from wardline.session import scoped_settings
 from wardline.sources.files import WRITE_OPTIONS
 from wardline.sources.keyed_table import KeyedTable
 from wardline.sources.scratch import scratch_folder, short_lived_scratch
@@ -181,3 +183,39 @@ def test_working_tables_lie_in_the_shared_folder_and_go_with_their_block(spark,
         (file,) = (Path(urlparse(uri).path) for uri in batch(("a", 1)).inputFiles())
         assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists() and lasting.exists()
+
+
+def test_a_large_table_is_read_and_matched_without_shuffling_its_rows(spark, table, capsys):
+    def numbers(step, value):
+        key = "if(id % 1000 = 0, NULL, string(id)) AS key"
+        return materialize(spark.range(0, 20_000, step).selectExpr(key, f"{value} AS value"))
+
+    def plan_of(frame):
+        frame.explain()
+        return capsys.readouterr().out
+
+    limits = {BUCKET_BYTES: "20000", SMALL_INPUT_BYTES: "-1"}
+    with scoped_settings(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.merge(numbers(step=1, value=0), 0)
+        table.merge(numbers(step=10, value=1), 1)
+        table.update(table.read_stored().where("key IS NULL"), remove_if="value = 0")
+        table.register()
+        assert table.bucket_count() > 1
+        for rows in (table.read(), spark.table(table.name)):
+            assert not re.search("Exchange|Sort", plan_of(rows))
+            assert rows_of(rows.groupBy("value").count()) == [(0, 18_000), (1, 2000)]
+        assert "hashpartitioning(slot" not in plan_of(table.match(numbers(step=7, value=2)))
+
+
+def test_a_table_gets_buckets_as_it_grows(spark, table, batch):
+    many = materialize(spark.range(20_000).selectExpr("string(id) AS key", "0 AS value"))
+    with scoped_settings(spark, {BUCKET_BYTES: "20000"}):
+        for batch_id, rows in enumerate([batch(("1", 1), ("a", 1)), many]):
+            table.merge(rows, batch_id)
+            table.register()
+        assert table.bucket_count() == 1
+        table.merge(batch(("2", 5)), 2)
+    table.register()
+    assert table.bucket_count() > 1
+    for rows in (table.read(), spark.table(table.name)):
+        assert rows_of(rows.groupBy("value").count()) == [(0, 19_999), (1, 1), (5, 1)]

@@ -14,9 +14,14 @@ DEFAULT_CUTOFF = datetime(2024, 7, 1, tzinfo=timezone.utc)
 CUTOFF_DAY = DEFAULT_CUTOFF.date()
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(types: Mapping[str, str]) -> str:
     """A schema string for a mapping from column names to SQL types."""
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in types.items())
+    return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in types.items())
 
 
 @dataclass(frozen=True, eq=False)

@@ -105,10 +105,11 @@ def scan(
     if not hot_keys:
         return rows.withColumns(plain)
 
-    rows = sizing.stored(rows)
+    rows = sizing.rescannable(rows)
     is_hot = sizing.key_hash(by).isin(hot_keys)
     ordinary = rows.where(~is_hot).withColumns(plain)
-    return ordinary.unionByName(_scan_in_slices(rows.where(is_hot), by, order, scans))
+    hot = sizing.stored(rows.where(is_hot))
+    return ordinary.unionByName(_scan_in_slices(hot, by, order, scans))
 
 
 def _over(scans: Mapping[str, Scan], window: WindowSpec) -> dict[str, Column]:

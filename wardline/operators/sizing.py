@@ -18,17 +18,21 @@ from wardline.sources.scratch import scratch_folder, short_lived_scratch
 SMALL_INPUT_BYTES = "spark.wardline.smallInputBytes"
 BROADCAST_BYTES = "spark.wardline.broadcastBytes"
 MIN_TASK_ROWS = "spark.wardline.minTaskRows"
+BUCKET_BYTES = "spark.wardline.bucketBytes"
 
 _DEFAULTS = {
     SMALL_INPUT_BYTES: 24 << 20,
     BROADCAST_BYTES: 8 << 20,
     MIN_TASK_ROWS: 200_000,
+    BUCKET_BYTES: 64 << 20,
 }
 
 # A sample holds this many rows for each task's worth of input, for at most MAX_TASK_LOADS loads.
 SAMPLES_PER_LOAD = 20
 MAX_TASK_LOADS = 20_000
 
+_ROW_BY_ROW = ("Project", "Filter", "SubqueryAlias")
+
 
 def limit(rows: DataFrame, setting: str) -> int:
     """The value of one of the size settings above in the session of `rows`."""
@@ -97,10 +101,19 @@ def rereadable(rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """`rows` as a plain read of files, materialized only if it is not one already."""
+    return rows if _reads_files_through(rows, _ROW_BY_ROW) else materialize(rows)
+
+
+def rescannable(rows: DataFrame) -> DataFrame:
+    """As `stored`, but a read may leave out rows by an anti-join, as that of a keyed table does."""
+    return rows if _reads_files_through(rows, (*_ROW_BY_ROW, "LeftAnti")) else materialize(rows)
+
+
+def _reads_files_through(rows: DataFrame, allowed: Sequence[str]) -> bool:
     step = rows._jdf.queryExecution().analyzed()
-    while step.nodeName() in ("Project", "Filter", "SubqueryAlias"):
-        step = step.child()
-    return rows if step.nodeName() == "LogicalRelation" else materialize(rows)
+    while (step.joinType().toString() if step.nodeName() == "Join" else step.nodeName()) in allowed:
+        step = step.children().head()
+    return step.nodeName() == "LogicalRelation"
 
 
 def key_hash(keys: Sequence[str]) -> Column:

@@ -5,14 +5,20 @@ of the table with every batch. A batch is matched against the stored keys and th
 folder: the rows that it inserts, and those that it updates or removes, each naming the stored row
 that it replaces. The table is all stored rows that nothing replaces. Replaced rows are dropped for
 good by `compact`, which a merge calls when enough of them have gathered.
+
+A table that is too large for one task is bucketed by a hash of its key. All versions of a row lie
+in one bucket, so neither reading the table nor matching a batch shuffles the stored rows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import ClassVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardline.feeds import ddl
 from wardline.operators import sizing
@@ -23,16 +29,24 @@ from wardline.sources.files import SUCCESS_MARKER, Location
 from wardline.sources.tables import BATCH, BatchedTable, replacing_writer
 
 ACTION = "action"
-PUBLISHED_MARKER = "_PUBLISHED"
+BUCKETS_FILE = "_BUCKETS"
+MAX_BUCKETS = 100_000
 
-# A table is compacted when replacements are this share of its bytes, or it has this many folders.
+# A table is compacted when replacements are this share of its bytes, when it has this many folders,
+# or when it could fill this many times the buckets that it has.
 MAX_REPLACED_SHARE = 0.2
 MAX_BATCH_FOLDERS = 1000
+MAX_BUCKET_GROWTH = 4
 
-# A stored row is known by its batch and its number in that batch.
-_LINK_TYPES = {"row_no": "bigint", "old_batch": "bigint", "old_row_no": "bigint"}
+# A stored row is known by its batch and its number in that batch. Its `slot` decides its bucket.
+PLACE = (BATCH, "row_no", "slot")
+_LINK_TYPES = {"slot": "bigint", "row_no": "bigint", "old_batch": "bigint", "old_row_no": "bigint"}
 _REPLACES_IT = (f"{BATCH} AS old_batch", "row_no AS old_row_no")
 _REPLACES_NOTHING = ("bigint(NULL) AS old_batch", "bigint(NULL) AS old_row_no")
+# Written as differences, so that the slot is the only join key and the buckets serve the join.
+_NEW_REPLACES_OLD = (
+    f"new.slot = old.slot AND new.old_batch - old.{BATCH} = 0 AND new.old_row_no - old.row_no = 0"
+)
 
 
 class KeyedTable(BatchedTable):
@@ -41,7 +55,7 @@ class KeyedTable(BatchedTable):
     With `keep`, the first or last row in arrival order wins, so the result does not depend on how
     rows are cut into batches. Without it, the later batch wins. Unless `null_is_key`, a row with a
     null key matches nothing and is always added. `private_types` are columns that are stored for
-    upkeep but left out of `read`.
+    upkeep but left out of `read`. Files are `sorted_by` a column that readers filter on, if any.
     """
 
     partition_types: ClassVar[Mapping[str, str]] = {BATCH: "bigint", ACTION: "string"}
@@ -56,12 +70,16 @@ class KeyedTable(BatchedTable):
         keep: Keep | None = None,
         null_is_key: bool = False,
         private_types: Mapping[str, str] | None = None,
+        sorted_by: str | None = None,
     ) -> None:
         super().__init__(name, home, types)
         self.keys = list(keys)
         self.keep = keep
         self.null_is_key = null_is_key
-        self._staging = home / "staging"
+        self._sorted_by = sorted_by
+        self._versions = f"{name}_versions"
+        self._has_key = " AND ".join(f"({null_is_key} OR isnotnull({key}))" for key in keys)
+        self._key_slot = f"xxhash64({', '.join(keys)})"
         self._row_types = {**types, **(private_types or {})}
         if keep:
             self._row_types["arrival"] = f"struct<{ddl(ARRIVAL_TYPES)}>"
@@ -76,10 +94,13 @@ class KeyedTable(BatchedTable):
 
     def read_stored(self) -> DataFrame:
         """The rows with their private and upkeep columns. A half-written batch is not seen."""
-        if self._unpublished():
-            raise RuntimeError(f"Compacting {self.name} stopped half-way. Run its job again.")
+        self._check_published()
         newest = self.newest_batch()
         finished = "false" if newest is None else f"{BATCH} <= {newest}"
+        if self.bucket_count() > 1:
+            # Spark learns of buckets only through the catalog.
+            self._register_versions()
+            return self.spark.sql(self._current_rows("*", finished))
         rows = self.read_versions().where(f"{finished} AND {ACTION} <> 'removed'")
         replacements = self._replacements()
         if replacements is None:
@@ -92,6 +113,10 @@ class KeyedTable(BatchedTable):
         action = f"if({BATCH} = {batch_id}, {ACTION}, 'kept') AS {ACTION}"
         return self.read_stored().selectExpr(*self.types, action)
 
+    def bucket_count(self) -> int:
+        file = self.data / BUCKETS_FILE
+        return int(file.read_text()) if file.exists() else 1
+
     def merge(
         self,
         rows: DataFrame,
@@ -107,90 +132,119 @@ class KeyedTable(BatchedTable):
         after the matching, so that they need not go through its shuffle.
         """
         self.recover()
-        if self.has_batch(batch_id):
-            return
+        if not self.has_batch(batch_id):
+            changes = self.match(rows)
+            self.apply(extend(changes) if extend else changes, batch_id, remove_if)
+
+    def match(self, rows: DataFrame, with_old_rows: bool = False) -> DataFrame:
+        """The first half of a merge: link each row to the stored one of its key, if it beats it.
+
+        Rows that lose are dropped. Once the table has rows, the loser can come along as `old_row`.
+        """
         if self.keep:
             rows = with_text_file_ids(rows).withColumn("arrival", arrival())
         if self.newest_batch() is None:
-            rows = rows.selectExpr("*", *_REPLACES_NOTHING)
+            return rows.selectExpr("*", *_REPLACES_NOTHING)
+        if self._needs_compacting():
+            self.compact()
+
+        of_rival = [*self.keys, *_REPLACES_IT]
+        of_rival += ["arrival AS old_arrival"] if self.keep else []
+        of_rival += [f"struct({', '.join(self.types)}) AS old_row"] if with_old_rows else []
+        stored = self.read_stored()
+        if sizing.is_small(stored) and sizing.is_small(rows):
+            matched = self._left_join(rows, stored.selectExpr(*of_rival))
         else:
-            if self._needs_compacting():
-                self.compact()
-            rows = self._match(rows)
+            # Rows without a key skip the join, which would gather them all in one task.
+            rows = sizing.materialize(rows)
+            keyed, keyless = rows.where(self._has_key), rows.where(f"NOT ({self._has_key})")
+            stored_slot = "slot" if self.bucket_count() > 1 else self._key_slot
+            wanted = keyed.selectExpr(f"{self._key_slot} AS wanted")
+            rivals = stored.join(wanted, F.expr(f"{stored_slot} = wanted"), "left_semi")
+            matched = stack([self._left_join(keyed, rivals.selectExpr(*of_rival)), keyless])
+        if not self.keep:
+            return matched
+        beats = "<" if self.keep == "first" else ">"
+        return matched.where(f"old_row_no IS NULL OR arrival {beats} old_arrival")
 
-        action = f"if(old_row_no IS NULL, 'inserted', if({remove_if}, 'removed', 'updated'))"
-        changes = rows.where(f"old_row_no IS NOT NULL OR NOT ({remove_if})")
-        self._add_batch(extend(changes) if extend else changes, action, batch_id)
+    def apply(self, changes: DataFrame, batch_id: int, remove_if: str = "false") -> None:
+        """The second half of a merge: store what `match` gave."""
+        if not self.batch_ids() and self.bucket_count() == 1:
+            self._record_buckets(_buckets_for(changes))
+        effective = changes.where(f"old_row_no IS NOT NULL OR NOT ({remove_if})")
+        self._add_batch(self._with_slots(effective), batch_id, remove_if)
 
-    def update(self, revised: DataFrame) -> None:
+    def update(self, revised: DataFrame, remove_if: str = "false") -> None:
         """Put `revised`, rows of `read_stored` with new values, in place of their old forms."""
-        rows = revised.selectExpr(*self._row_types, *_REPLACES_IT)
+        rows = revised.drop("old_batch", "old_row_no").selectExpr("*", *_REPLACES_IT)
         # Negative batch ids cannot collide with those of the stream that feeds the table.
-        self._add_batch(rows, "'updated'", min([0, *self.batch_ids()]) - 1)
+        self._add_batch(rows, min([0, *self.batch_ids()]) - 1, remove_if)
 
-    def compact(self) -> None:
-        """Rewrite the table without its replaced rows, so that reading it is a plain scan.
+    def compact(self, keeping: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the table without its replaced rows, in as many buckets as suit its size.
 
-        The rows are staged in full first. If the run stops later, `recover` finishes its work.
+        If `keeping` is given, only the rows that it lets through stay, in any file.
         """
         self.recover()
         newest = self.newest_batch()
         if newest is not None:
-            staged = self._staging.new_folder(str(newest))
-            replacing_writer(self.read_stored().selectExpr(*self._row_types)).parquet(staged.path)
-            self._publish(staged)
-            staged.remove()
-
-    def recover(self) -> None:
-        """Publish what an earlier run staged in full but may not have published."""
-        for staged in self._unpublished():
-            self._publish(staged)
-            (staged / PUBLISHED_MARKER).create_text("")
+            rows = keeping(self.read_stored()) if keeping else self.read_stored()
+            self._rewrite(str(newest), rows.selectExpr(*self._row_types))
 
     def register(self) -> None:
         """Make the table known to SQL, and all its stored rows as `<name>_versions`."""
-        versions = f"{self.name}_versions"
-        self._register_files(versions, self._stored_types)
-        self.spark.sql(
-            f"""
-            CREATE VIEW IF NOT EXISTS {self.name} AS
-            SELECT {", ".join(self.types)}
-            FROM {versions} old
-            LEFT ANTI JOIN (SELECT * FROM {versions} WHERE {ACTION} <> 'inserted') new
-                ON new.old_batch = old.{BATCH} AND new.old_row_no = old.row_no
-            WHERE {ACTION} <> 'removed'
-            """
-        )
-
-    def _match(self, rows: DataFrame) -> DataFrame:
-        """Link each row to the stored row of its key, and drop it if that one is to stay."""
-        old_arrival = ["arrival AS old_arrival"] if self.keep else []
-        stored = self.read_stored().selectExpr(*self.keys, *_REPLACES_IT, *old_arrival)
-        if sizing.is_small(stored) and sizing.is_small(rows):
-            matched = self._join(rows, stored, "left")
-        else:
-            # Rows without a key skip the join, which would gather them all in one task.
-            rows = sizing.materialize(rows)
-            has_key = " AND ".join(f"({self.null_is_key} OR isnotnull({k}))" for k in self.keys)
-            keyed, keyless = rows.where(has_key), rows.where(f"NOT ({has_key})")
-            # If the batch's keys are few enough to broadcast, the table's are never shuffled.
-            rivals = self._join(stored, keyed.select(*self.keys), "left_semi")
-            matched = stack([self._join(keyed, rivals, "left"), keyless])
-        if not self.keep:
-            return matched
-        beats = "<" if self.keep == "first" else ">"
-        return matched.where(f"old_row_no IS NULL OR arrival {beats} old_arrival")
+        self._register_versions()
+        current = self._current_rows(", ".join(self.types), "true")
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {current}")
+
+    def _register_versions(self) -> None:
+        buckets = self.bucket_count()
+        bucketing = f"CLUSTERED BY (slot) INTO {buckets} BUCKETS" if buckets > 1 else ""
+        self._register_files(self._versions, self._stored_types, bucketing)
+
+    def _current_rows(self, columns: str, visible: str) -> str:
+        versions = f"SELECT * FROM {self._versions} WHERE {visible}"
+        return f"""
+            SELECT /*+ SHUFFLE_HASH(new) */ {columns}
+            FROM ({versions} AND {ACTION} <> 'removed') old
+            ANTI JOIN ({versions} AND {ACTION} <> 'inserted') new ON {_NEW_REPLACES_OLD}
+        """
 
-    def _join(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-        return join_on(rows, other, self.keys, how, null_is_key=self.null_is_key)
+    def _left_join(self, rows: DataFrame, other: DataFrame) -> DataFrame:
+        return join_on(rows, other, self.keys, "left", null_is_key=self.null_is_key)
 
-    def _numbered(self, rows: DataFrame, action: str) -> DataFrame:
-        links = ("monotonically_increasing_id() AS row_no", "old_batch", "old_row_no")
-        return rows.selectExpr(*self._row_types, *links, f"{action} AS {ACTION}")
+    def _with_slots(self, rows: DataFrame) -> DataFrame:
+        """Rows without a key are spread by all their values, and by the task that has them."""
+        anywhere = f"xxhash64(spark_partition_id(), {', '.join(self._row_types)})"
+        return rows.withColumn("slot", F.expr(f"if({self._has_key}, {self._key_slot}, {anywhere})"))
 
-    def _add_batch(self, rows: DataFrame, action: str, batch_id: int) -> None:
-        writer = replacing_writer(self._numbered(rows, action))
-        writer.partitionBy(ACTION).parquet(self._batch_folder(batch_id).path)
+    def _add_batch(self, rows: DataFrame, batch_id: int, remove_if: str) -> None:
+        action = f"if(old_row_no IS NULL, 'inserted', if({remove_if}, 'removed', 'updated'))"
+        self._write(rows, self._batch_folder(batch_id), {ACTION: action}, self.bucket_count())
+
+    def _write(
+        self, rows: DataFrame, folder: Location, partitions: Mapping[str, str], buckets: int
+    ) -> None:
+        values = [f"{value} AS {name}" for name, value in partitions.items()]
+        rows = rows.selectExpr(*self._row_types, "slot", "old_batch", "old_row_no", *values)
+        if buckets > 1:
+            rows = rows.repartition(buckets, "slot")
+        rows = rows.withColumn("row_no", F.monotonically_increasing_id())
+        if self._sorted_by and buckets == 1:
+            rows = rows.sortWithinPartitions(*partitions, self._sorted_by)
+        writer = replacing_writer(rows).format("parquet").partitionBy(*partitions)
+        if buckets == 1:
+            writer.save(folder.path)
+            return
+        # Spark writes buckets only to a named table. Dropping the name leaves the files alone.
+        name = f"{self.name}_{uuid4().hex}"
+        writer = writer.bucketBy(buckets, "slot").sortBy(self._sorted_by or "slot")
+        writer.saveAsTable(name, path=folder.absolute)
+        self.spark.sql(f"DROP TABLE {name}")
+
+    def _record_buckets(self, buckets: int) -> None:
+        if buckets > 1:
+            (self.data / BUCKETS_FILE).create_text(str(buckets))
 
     def _replacements(self) -> DataFrame | None:
         """The links of the rows that replace others, read apart so that their size is known."""
@@ -201,26 +255,27 @@ class KeyedTable(BatchedTable):
         return reader.option("basePath", self.data.path).parquet(folders.path)
 
     def _needs_compacting(self) -> bool:
-        if len(self.batch_ids()) >= MAX_BATCH_FOLDERS:
+        versions, replacements = self.read_versions(), self._replacements()
+        outgrown = _buckets_for(versions) >= MAX_BUCKET_GROWTH * self.bucket_count()
+        if outgrown or len(self.batch_ids()) >= MAX_BATCH_FOLDERS:
             return True
-        replacements = self._replacements()
         if replacements is None or sizing.is_small(replacements):
             return False
-        all_bytes = sizing.input_bytes(self.read_versions())
-        return sizing.input_bytes(replacements) > MAX_REPLACED_SHARE * all_bytes
+        return sizing.input_bytes(replacements) > MAX_REPLACED_SHARE * sizing.input_bytes(versions)
 
     def _publish(self, staged: Location) -> None:
         """Overwrite the table with the staged rows, as the batch that their folder is named for."""
         batch_id = int(staged.name.rpartition("-")[0])
         rows = self.spark.read.schema(ddl(self._row_types)).parquet(staged.path)
-        rows = self._numbered(rows.selectExpr("*", *_REPLACES_NOTHING), "'inserted'")
-        writer = replacing_writer(rows.selectExpr("*", f"{batch_id} AS {BATCH}"))
-        writer.partitionBy(BATCH, ACTION).parquet(self.data.path)
+        buckets = _buckets_for(rows)
+        rows = self._with_slots(rows).selectExpr("*", *_REPLACES_NOTHING)
+        self._write(rows, self.data, {BATCH: str(batch_id), ACTION: "'inserted'"}, buckets)
+        self._record_buckets(buckets)
         (self._batch_folder(batch_id) / SUCCESS_MARKER).create_text("")
 
-    def _unpublished(self) -> list[Location]:
-        return [
-            staged
-            for staged in self._staging.children()
-            if staged.is_complete() and not (staged / PUBLISHED_MARKER).exists()
-        ]
+
+def _buckets_for(rows: DataFrame) -> int:
+    """The buckets that suit what `rows` reads; one if Spark does not know its size."""
+    size = sizing.input_bytes(rows)
+    wanted = math.ceil(size / sizing.limit(rows, sizing.BUCKET_BYTES)) if size < 2**62 else 1
+    return min(max(wanted, 1), MAX_BUCKETS)

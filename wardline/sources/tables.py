@@ -7,16 +7,25 @@ feeds it, so the two are moved and restored together. Each table has one writer
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
-from typing import ClassVar
+import zlib
+from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
-from wardline.feeds import ddl
+from wardline.feeds import ddl, quoted
 from wardline.operators.reshaping import no_rows
-from wardline.sources.files import WRITE_OPTIONS, Location
+from wardline.sources.files import SUCCESS_MARKER, WRITE_OPTIONS, Location
 
 BATCH = "load_batch"
+PUBLISHED_MARKER = "_PUBLISHED"
+DOOMED = "_doomed"
+
+# Rows that were written anew have this column set, and readers that had them before this file.
+REWRITTEN = "_rewritten"
+CAUGHT_UP_MARKER = "caught_up"
 
 # Spark's file streams skip files that are over a week older than the newest one. None may be lost.
 STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -52,26 +61,34 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows, listed afresh; none if nothing was written yet."""
-        return self._scan(self.types).selectExpr(*self.types)
+        return self._scan(self.types).selectExpr(*map(quoted, self.types))
 
     def has_lost_progress(self) -> bool:
         """Whether a stream would start over, although the table depends on its batch ids."""
         return False
 
+    def unseen(self, stream: DataFrame) -> DataFrame:
+        """`stream` without the rewritten rows that this table has read in their first files."""
+        if REWRITTEN in stream.columns and (self.checkpoint / CAUGHT_UP_MARKER).exists():
+            return stream.where(F.isnull(REWRITTEN))
+        return stream
+
     def register(self) -> None:
         """Create the catalog entry if it is missing, and bring it up to date."""
         self._register_files(self.name, self.types)
 
-    def _register_files(self, name: str, types: Mapping[str, str]) -> None:
+    def _register_files(self, name: str, types: Mapping[str, str], bucketing: str = "") -> None:
         self.data.make_folder()
-        if self.spark.catalog.tableExists(name):
-            self._check_registered_location(name)
-        else:
-            columns = ddl({**types, **self.partition_types})
-            partitions = ", ".join(self.partition_types)
-            layout = f"PARTITIONED BY ({partitions})" if partitions else ""
+        partitions = ", ".join(self.partition_types)
+        partitioning = f"PARTITIONED BY ({partitions})" if partitions else ""
+        columns = ddl({**types, **self.partition_types})
+        layout = f"({columns}) USING parquet {partitioning} {bucketing}"
+        digest = zlib.crc32(layout.encode())
+        if self._registered(name).get("table_properties", {}).get("layout") != str(digest):
+            # The entry has a location of its own, so dropping it leaves the files alone.
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             self.spark.sql(
-                f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION :path",
+                f"CREATE TABLE {name} {layout} LOCATION :path TBLPROPERTIES (layout = '{digest}')",
                 args={"path": self.data.absolute},
             )
         if self.partition_types:
@@ -85,14 +102,18 @@ class Table:
             return no_rows(self.spark, types)
         return self.spark.read.schema(ddl(types)).parquet(self.data.path)
 
-    def _check_registered_location(self, name: str) -> None:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0]
-        registered = Location(self.spark, json.loads(details)["location"])
+    def _registered(self, name: str) -> dict[str, Any]:
+        """What the catalog says about `name`, which must be this table if it is any."""
+        if not self.spark.catalog.tableExists(name):
+            return {}
+        details = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+        registered = Location(self.spark, details["location"])
         if registered.absolute != self.data.absolute:
             raise ValueError(
                 f"{name} already names the table at {registered.path}. "
                 "Give this warehouse a namespace prefix of its own."
             )
+        return details
 
 
 class SnapshotTable(Table):
@@ -120,7 +141,13 @@ class BatchedTable(Table):
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether this batch is stored in full."""
-        self._refuse_old_batch(batch_id)
+        # Only the newest batch is ever replayed. An older id means that progress was lost.
+        if 0 <= batch_id < self._highest_batch:
+            raise ValueError(
+                f"{self.name} already holds batch {self._highest_batch}, but was given batch "
+                f"{batch_id}. Restore the table and its checkpoint together."
+            )
+        self._highest_batch = max(self._highest_batch, batch_id)
         return self._batch_folder(batch_id).is_complete()
 
     def has_lost_progress(self) -> bool:
@@ -131,17 +158,44 @@ class BatchedTable(Table):
         ids = reversed(self.batch_ids())
         return next((number for number in ids if self._batch_folder(number).is_complete()), None)
 
+    def recover(self) -> None:
+        """Publish what an earlier run staged in full but may not have published."""
+        for staged in self._unpublished():
+            self._publish(staged)
+            (staged / PUBLISHED_MARKER).create_text("")
+
+    def leftovers(self) -> list[Location]:
+        """The staged copies of runs that were stopped. Later runs never remove them."""
+        return (self.home / "staging").children()
+
+    @cached_property
+    def _highest_batch(self) -> int:
+        """Listed once: the table has one writer, who keeps this up to date."""
+        return max(self.batch_ids(), default=0)
+
     def _batch_folder(self, batch_id: int) -> Location:
         return self.data / f"{BATCH}={batch_id}"
 
-    def _refuse_old_batch(self, batch_id: int) -> None:
-        """Only the newest batch is ever replayed. An older id means that progress was lost."""
-        newest = max(self.batch_ids(), default=batch_id)
-        if 0 <= batch_id < newest:
-            raise ValueError(
-                f"{self.name} already holds batch {newest}, but was given batch {batch_id}. "
-                "Restore the table and its checkpoint together."
-            )
+    def _rewrite(self, label: str, rows: DataFrame) -> None:
+        """Stage `rows` in full and publish them. If the run stops between, `recover` goes on."""
+        staged = (self.home / "staging").new_folder(label)
+        replacing_writer(rows).parquet(staged.path)
+        self._publish(staged)
+        staged.remove()
+
+    def _publish(self, staged: Location) -> None:
+        raise NotImplementedError
+
+    def _unpublished(self) -> list[Location]:
+        return [
+            staged
+            for staged in self.leftovers()
+            if staged.is_complete() and not (staged / PUBLISHED_MARKER).exists()
+        ]
+
+    def _check_published(self) -> None:
+        if self._unpublished():
+            raise RuntimeError(f"Rewriting {self.name} stopped half-way. Run its job again.")
 
 
 class AppendTable(BatchedTable):
@@ -154,7 +208,32 @@ class AppendTable(BatchedTable):
 
     def replace_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch in place of any earlier attempt. Not for tables read as streams."""
-        replacing_writer(rows.selectExpr(*self.types)).parquet(self._batch_folder(batch_id).path)
+        columns = rows.selectExpr(*map(quoted, self.types))
+        replacing_writer(columns).parquet(self._batch_folder(batch_id).path)
+
+    def delete(self, mark: Callable[[DataFrame], DataFrame], readers: Sequence[Table]) -> None:
+        """Take out the rows that `mark` gives a true DOOMED, by rewriting just their batches.
+
+        Streams take the new files for new rows. `readers` must be all tables that stream this one,
+        and have read all of it; they are told to pass over those files.
+        """
+        self.recover()
+        marked = mark(self._scan(self.types))
+        touched = [row[0] for row in marked.where(DOOMED).select(BATCH).distinct().collect()]
+        if not touched:
+            return
+        for reader in readers:
+            if not (reader.checkpoint / CAUGHT_UP_MARKER).exists():
+                (reader.checkpoint / CAUGHT_UP_MARKER).create_text("")
+        kept = marked.where(F.col(BATCH).isin(touched) & ~F.col(DOOMED))
+        kept = kept.selectExpr(*map(quoted, self.types), BATCH, f"true AS {REWRITTEN}")
+        # A blank row stands for each batch, so that one that loses all its rows is rewritten too.
+        blanks = self.spark.range(1).select(F.explode(F.lit(touched)).alias(BATCH))
+        self._rewrite("kept", kept.unionByName(blanks, allowMissingColumns=True))
+
+    def read(self) -> DataFrame:
+        self._check_published()
+        return super().read()
 
     def read_batch(self, batch_id: int) -> DataFrame:
         return self.spark.read.schema(ddl(self.types)).parquet(self._batch_folder(batch_id).path)
@@ -165,9 +244,22 @@ class AppendTable(BatchedTable):
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table's rows as a stream. A checkpointed reader sees each of them once."""
+        self._check_published()
         stored = self.batch_ids()
         for batch_id in {*stored[:1], *stored[-1:]}:
             if not self._batch_folder(batch_id).is_complete():
                 raise RuntimeError(f"Batch {batch_id} of {self.name} is unfinished. Load it first.")
         self.data.make_folder()
-        return stream_files(self.data, "parquet", ddl(self.types), files_per_batch)
+        schema = ddl({**self.types, REWRITTEN: "boolean"})
+        return stream_files(self.data, "parquet", schema, files_per_batch)
+
+    def _publish(self, staged: Location) -> None:
+        """Overwrite the folders of the staged batches."""
+        rows = self.spark.read.parquet(staged.path)
+        writer = replacing_writer(rows.where(REWRITTEN)).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(BATCH).parquet(self.data.path)
+        for batch_id, kept in rows.groupBy(BATCH).agg(F.count(REWRITTEN)).collect():
+            if not kept:
+                self.replace_batch(no_rows(self.spark, self.types), batch_id)
+            elif not self._batch_folder(batch_id).is_complete():
+                (self._batch_folder(batch_id) / SUCCESS_MARKER).create_text("")

@@ -12,6 +12,7 @@ from wardline.feeds import VISIT
 from wardline.operators.scans import previous
 from wardline.sources.datasets import open_dataset
 from wardline.streaming.revisions import Revision, follow_timelines
+from wardline.streaming.runner import BatchListener
 
 _DETAIL_TYPES = {
     "patient_id": "string",
@@ -25,7 +26,10 @@ ALERT_TYPES = {VISIT.key: "string", **_DETAIL_TYPES}
 
 
 def stream_readmission_alerts(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    files_per_batch: int | None = None,
+    on_batch: BatchListener | None = None,
 ) -> DataFrame:
     """Keep `gold.readmission_alerts` current, withdrawing alerts that later rows make untrue.
 
@@ -40,6 +44,7 @@ def stream_readmission_alerts(
     follow_timelines(
         data,
         files_per_batch,
+        on_batch,
         visits_table="silver.alert_visits",
         journal=changes,
         effect=lambda revision, _: alert_changes(revision),

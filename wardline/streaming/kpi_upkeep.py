@@ -9,12 +9,17 @@ from wardline.core.kpi import TALLY_GRAIN, TALLY_TYPES, kpi_from_tallies, tally
 from wardline.core.timelines import Timelines
 from wardline.feeds import DIAGNOSIS, HOSPITAL, KPI_TYPES
 from wardline.operators.reshaping import stack
+from wardline.operators.sizing import materialize
 from wardline.sources.datasets import open_dataset
 from wardline.streaming.revisions import Revision, follow_timelines
+from wardline.streaming.runner import BatchListener
 
 
 def stream_kpi_upkeep(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    files_per_batch: int | None = None,
+    on_batch: BatchListener | None = None,
 ) -> DataFrame:
     """Keep `gold.live_kpi` current, reworking only the timelines that each batch touches.
 
@@ -38,11 +43,13 @@ def stream_kpi_upkeep(
 
     def publish(current: DataFrame, _: int) -> None:
         hospitals, diagnoses = data.dimension(HOSPITAL), data.dimension(DIAGNOSIS)
-        kpi.overwrite(kpi_from_tallies(current, hospitals, diagnoses))
+        # The table stays readable while its new figures are computed, and if that fails.
+        kpi.overwrite(materialize(kpi_from_tallies(current, hospitals, diagnoses)))
 
     follow_timelines(
         data,
         files_per_batch,
+        on_batch,
         visits_table="silver.live_kpi_visits",
         journal=tallies,
         effect=running_tallies,

@@ -9,14 +9,18 @@ from wardline.feeds import PATIENT, VISIT
 from wardline.operators.lookups import lookup
 from wardline.operators.reshaping import stack
 from wardline.sources.datasets import open_dataset
-from wardline.streaming.runner import drain
+from wardline.streaming.runner import BatchListener, drain
 
 _MICROS_PER_HOUR = 3_600_000_000
 _LINE = ["is_visit", "file_id", "line_no"]
 
 
 def stream_late_patient_match(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, hours: int = 720
+    spark: SparkSession,
+    data_dir: str,
+    files_per_batch: int | None = None,
+    on_batch: BatchListener | None = None,
+    hours: int = 720,
 ) -> DataFrame:
     """Append each visit line with each record of its patient that landed up to 30 days later.
 
@@ -54,7 +58,7 @@ def stream_late_patient_match(
         found = [_pair(fresh, fresh.unionByName(near), reach), _pair(near, fresh, reach)]
         pairs.append(stack(found), batch_id)
 
-    drain(stream, pairs, match)
+    drain(stream, pairs, match, on_batch)
     return pairs.read()
 
 

@@ -16,11 +16,14 @@ from wardline.feeds import VISIT
 from wardline.functions.values import read_date, unreadable_values
 from wardline.operators.arrivals import arrival
 from wardline.sources.datasets import open_dataset
-from wardline.streaming.runner import drain_aggregate
+from wardline.streaming.runner import BatchListener, drain_aggregate
 
 
 def stream_resend_filter(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    files_per_batch: int | None = None,
+    on_batch: BatchListener | None = None,
 ) -> DataFrame:
     """Append each distinct version of a visit to `silver.visit_versions`, once.
 
@@ -40,12 +43,15 @@ def stream_resend_filter(
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         table.append(batch.where("first_seen = last_seen"), batch_id)
 
-    drain_aggregate(sightings, table, pass_on)
+    drain_aggregate(sightings, table, pass_on, on_batch)
     return table.read()
 
 
 def stream_open_stays(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    files_per_batch: int | None = None,
+    on_batch: BatchListener | None = None,
 ) -> DataFrame:
     """Keep `gold.open_stays`: the visits whose last version has an admission but no discharge.
 
@@ -70,12 +76,16 @@ def stream_open_stays(
         .select(VISIT.key, "entry.*")
     )
     table = data.warehouse.keyed_table("gold.open_stays", dict(stays.dtypes), [VISIT.key])
-    drain_aggregate(stays, table, partial(table.merge, remove_if="admission_date IS NULL"))
+    upsert = partial(table.merge, remove_if="admission_date IS NULL")
+    drain_aggregate(stays, table, upsert, on_batch)
     return table.read()
 
 
 def stream_feed_quality(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    files_per_batch: int | None = None,
+    on_batch: BatchListener | None = None,
 ) -> DataFrame:
     """Keep `gold.feed_quality`: each hospital's rows, missing ids and unreadable values.
 
@@ -96,5 +106,5 @@ def stream_feed_quality(
     table = data.warehouse.keyed_table(
         "gold.feed_quality", dict(counts.dtypes), ["window_start", "hospital_id"], null_is_key=True
     )
-    drain_aggregate(counts, table, table.merge)
+    drain_aggregate(counts, table, table.merge, on_batch)
     return table.read()

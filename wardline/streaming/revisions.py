@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 from wardline.core.conform import current_visits
 from wardline.core.timelines import TIMELINE_ORDER
 from wardline.feeds import VISIT
-from wardline.operators.arrivals import ARRIVAL_ORDER, with_text_file_ids
 from wardline.operators.lookups import lookup
 from wardline.operators.reshaping import stack
 from wardline.operators.sizing import materialize
 from wardline.sources.datasets import Dataset
 from wardline.sources.keyed_table import KeyedTable
 from wardline.sources.tables import AppendTable, Table
-from wardline.streaming.runner import BatchWriter, drain
+from wardline.streaming.runner import BatchListener, BatchWriter, drain
+
+# Up to this many touched patients are named to the scan, which then skips what has none of them.
+MAX_NAMED_PATIENTS = 1000
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,7 @@ class Revision:
 def follow_timelines(
     data: Dataset,
     files_per_batch: int | None,
+    on_batch: BatchListener | None,
     *,
     visits_table: str,
     journal: AppendTable,
@@ -51,34 +54,29 @@ def follow_timelines(
     visits is updated, and `publish` applies the journal entry to `target`. The entry comes first
     and is written once, because a replay could no longer see the visits as they were.
     """
-    visits = data.warehouse.keyed_table(visits_table, VISIT.types, [VISIT.key], keep="last")
+    visits = data.warehouse.keyed_table(
+        visits_table, VISIT.types, [VISIT.key], keep="last", sorted_by="patient_id"
+    )
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        incoming = materialize(with_text_file_ids(current_visits(batch)))
-        if not journal.has_batch(batch_id):
-            journal.append(effect(revise(visits, incoming), batch_id), batch_id)
-        visits.merge(incoming, batch_id)
+        visits.recover()
+        if not visits.has_batch(batch_id):
+            changes = materialize(visits.match(current_visits(batch), with_old_rows=True))
+            if not journal.has_batch(batch_id):
+                journal.append(effect(revise(visits, changes), batch_id), batch_id)
+            visits.apply(changes, batch_id)
         publish(journal.read_batch(batch_id), batch_id)
 
-    drain(data.stream(VISIT, files_per_batch), target, advance)
-
+    drain(data.stream(VISIT, files_per_batch), target, advance, on_batch)
 
-def revise(visits: KeyedTable, incoming: DataFrame) -> Revision:
-    """The revision that `incoming`, with one row per visit id, makes to the stored `visits`."""
-    if not visits.batch_ids():
-        everything = incoming.selectExpr(*VISIT.columns)
-        return Revision(everything.limit(0), everything)
 
-    stored = visits.read_stored()
-    keyed, keyless = incoming.where("visit_id IS NOT NULL"), incoming.where("visit_id IS NULL")
-    offers = keyed.select(VISIT.key, F.struct(*ARRIVAL_ORDER).alias("offered"))
-    rivals = materialize(
-        stored.join(offers, VISIT.key).selectExpr(*VISIT.columns, "offered > arrival AS replaced")
-    )
-    leaving = rivals.where("replaced").drop("replaced")
-    accepted = keyed.join(rivals.where("NOT replaced"), VISIT.key, "left_anti")
-    entering = accepted.unionByName(keyless).selectExpr(*VISIT.columns)
+def revise(visits: KeyedTable, changes: DataFrame) -> Revision:
+    """The revision that `changes`, as matched with their old rows, make to the stored `visits`."""
+    entering = changes.selectExpr(*VISIT.columns)
+    if visits.newest_batch() is None:
+        return Revision(entering.limit(0), entering)
 
+    leaving = changes.where("old_row IS NOT NULL").select("old_row.*")
     before = _stretches(visits, leaving.unionByName(entering))
     staying = before.where("visit_id IS NOT NULL").join(leaving, VISIT.key, "left_anti")
     return Revision(before, stack([staying, before.where("visit_id IS NULL"), entering]))
@@ -88,9 +86,9 @@ def _stretches(visits: KeyedTable, changed: DataFrame) -> DataFrame:
     """Each changed patient's visits from the first changed day on, and the one visit before."""
     # Wrapped in a struct, a missing date sorts first, as it does in a timeline.
     day = F.struct("admission_date")
-    touched = changed.groupBy("patient_id").agg(F.min(day).alias("since"))
+    touched = materialize(changed.groupBy("patient_id").agg(F.min(day).alias("since")))
     timelines = lookup(
-        visits.read(),
+        visits.read().where(_maybe_among(touched)),
         touched,
         ["patient_id"],
         "inner",
@@ -106,3 +104,12 @@ def _stretches(visits: KeyedTable, changed: DataFrame) -> DataFrame:
         .select("patient_id", "visit.*")
     )
     return timelines.where("NOT settled").drop("settled").unionByName(lead_ins)
+
+
+def _maybe_among(patients: DataFrame) -> Column:
+    """A condition that all visits of `patients` meet. If they are few, Parquet can skip by it."""
+    ids = [row.patient_id for row in patients.take(MAX_NAMED_PATIENTS + 1)]
+    if len(ids) > MAX_NAMED_PATIENTS:
+        return F.lit(True)
+    named = F.col("patient_id").isin([one for one in ids if one is not None])
+    return named | F.isnull("patient_id") if None in ids else named

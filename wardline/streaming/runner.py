@@ -51,7 +51,8 @@ def drain(
             raise
 
     query = (
-        stream.writeStream.outputMode("update")
+        target.unseen(stream)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", target.checkpoint.path)
         .trigger(availableNow=True)
         .foreachBatch(handle)
@@ -69,7 +70,9 @@ def drain(
     target.register()
 
 
-def drain_aggregate(updates: DataFrame, target: BatchedTable, write: BatchWriter) -> None:
+def drain_aggregate(
+    updates: DataFrame, target: BatchedTable, write: BatchWriter, on_batch: BatchListener | None
+) -> None:
     """`drain` for a streaming aggregation: each batch holds the groups that changed.
 
     Spark commits the state as a batch is read, so `write` must read it in full, and once.
@@ -84,4 +87,4 @@ def drain_aggregate(updates: DataFrame, target: BatchedTable, write: BatchWriter
             write(batch, batch_id)
 
     with scoped_settings(updates.sparkSession, STATE_ON_DISK):
-        drain(updates, target, write_once)
+        drain(updates, target, write_once, on_batch)
