@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.extracts import awkward_tables, write_extract
+from tests.sites import Site
 from wardline.operators import sizing
 from wardline.session import build_session, scoped_settings
 
@@ -14,6 +15,7 @@ LARGE_INPUT_PLANS = {
     sizing.SMALL_INPUT_BYTES: "-1",
     sizing.BROADCAST_BYTES: "-1",
     sizing.MIN_TASK_ROWS: "20",
+    sizing.BUCKET_BYTES: "8000",
 }
 
 
@@ -53,6 +55,8 @@ def either_plan(request):
 @pytest.fixture(scope="session")
 def sample_extract():
     """About 25,000 realistic visits."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -70,3 +74,8 @@ def empty_extract(tmp_path_factory):
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def any_extract(request):
     return request.getfixturevalue(f"{request.param}_extract")
+
+
+@pytest.fixture
+def site(spark, tmp_path):
+    return Site(spark, tmp_path)

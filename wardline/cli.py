@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.feeds import CATEGORY_TYPES, ddl
 from wardline.jobs import JOBS, Job
 from wardline.plans.refresh import refresh
+from wardline.plans.removals import erase_expired, withdraw_files
 from wardline.plans.replays import import_extract
 from wardline.plans.silver import load_categories, repair_fact
 from wardline.session import build_session
@@ -59,6 +60,7 @@ def job_list() -> str:
 def job_options(job: Job, assignments: Sequence[str]) -> dict[str, object]:
     """Turn `name=value` texts into keyword arguments, each of the type that the job expects."""
     parameters = dict(list(inspect.signature(job).parameters.items())[2:])
+    parameters.pop("on_batch", None)
     options = {}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
@@ -91,6 +93,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         prefix=args.prefix,
         files_per_batch=args.files_per_batch or None,
         by_name=args.by_name,
+        infer=args.infer,
     )
 
 
@@ -108,6 +111,15 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return repair_fact(_existing(spark, args))
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return erase_expired(_existing(spark, args), _read_option(args.before, "datetime"))
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    files = spark.createDataFrame([(name,) for name in args.files], "file_id string")
+    return withdraw_files(_existing(spark, args), files)
+
+
 def _status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _existing(spark, args).table_counts()
 
@@ -149,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("warehouse")
     command.add_argument("--files-per-batch", type=int, default=1, help="0 for all (default: 1)")
     command.add_argument("--by-name", action="store_true", help="allow moved and added columns")
+    command.add_argument("--infer", action="store_true", help="take the columns from the files")
     command.set_defaults(action=_refresh)
 
     command = commands.add_parser(
@@ -170,6 +183,18 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("warehouse")
     command.set_defaults(action=_repair)
 
+    command = commands.add_parser(
+        "erase", parents=[result], help="erase the patients not heard of since a given time"
+    )
+    command.add_argument("warehouse")
+    command.add_argument("before", help="a day or time, in UTC unless it says otherwise")
+    command.set_defaults(action=_erase)
+
+    command = commands.add_parser("withdraw", parents=[result], help="undo loaded visit files")
+    command.add_argument("warehouse")
+    command.add_argument("files", nargs="+", help="paths within the visit folder")
+    command.set_defaults(action=_withdraw)
+
     command = commands.add_parser("status", parents=[result], help="count each table's rows")
     command.add_argument("warehouse")
     command.set_defaults(action=_status)

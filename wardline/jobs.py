@@ -33,6 +33,9 @@ _ALL: tuple[Job, ...] = (
     replays.bronze_patient,
     replays.bronze_visit,
     replays.bronze_visit_by_name,
+    replays.bronze_inferred_load,
+    replays.patient_erasure,
+    replays.delivery_rollback,
     replays.visit_upsert,
     replays.fact_visit_late_dimensions,
     replays.fact_visit_repair,

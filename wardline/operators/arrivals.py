@@ -28,6 +28,11 @@ def file_id_as_text() -> Column:
     return F.expr(f"if(file_id < 0, {negative}, lpad(string(file_id), 20, '0'))")
 
 
+def file_id_as_number(text: str) -> Column:
+    """The inverse of `file_id_as_text`, for a column's name or other SQL."""
+    return F.expr(f"if({text} LIKE '-%', {-(2**63)}L - bigint({text}), bigint({text}))")
+
+
 def with_text_file_ids(rows: DataFrame) -> DataFrame:
     """Raw rows with their file ids in bronze's form, whichever form they come in."""
     if dict(rows.dtypes)["file_id"] == "string":

@@ -25,6 +25,7 @@ def refresh(
     prefix: str | None = None,
     files_per_batch: int | None = 1,
     by_name: bool = False,
+    infer: bool = False,
     on_batch: BatchListener | None = None,
 ) -> DataFrame:
     """Load what is new in the landing folders, rebuild gold, and return the KPI figures.
@@ -33,7 +34,7 @@ def refresh(
     and `diagnosis`. The feeds load side by side, and the fact waits for all dimensions. After a
     stop at any point, running it again carries on from the saved progress. `on_batch` hears of
     each batch between its write and the recording of its progress. See `load_bronze` for
-    `files_per_batch` and `by_name`.
+    `files_per_batch`, `by_name` and `infer`.
     """
     landing = Location(spark, landing_dir)
     if not landing.exists():
@@ -43,9 +44,9 @@ def refresh(
     def load_feed(feed: Feed) -> None:
         folder = landing / feed.name
         if folder.exists():
-            load_bronze(warehouse, feed, folder.path, files_per_batch, on_batch, by_name)
+            load_bronze(warehouse, feed, folder.path, files_per_batch, on_batch, by_name, infer)
         else:
-            warehouse.bronze(feed).register()
+            warehouse.bronze_as_delivered(feed).register()
         if feed is not VISIT:
             load_dimension(warehouse, feed, warehouse.bronze(feed).stream(), on_batch=on_batch)
 

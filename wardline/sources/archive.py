@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.operators.arrivals import file_id_as_text
+from wardline.operators.arrivals import file_id_as_number, file_id_as_text
 from wardline.operators.lookups import lookup
 from wardline.operators.sizing import shuffle_partitions
 from wardline.sources.files import Location
 from wardline.sources.landing import STAMP
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+LINES_PER_FILE = 500_000
+_LINE_END = "\r\n"
 
 
-def land_files(lines: DataFrame, folder: Location, lines_per_file: int = 500_000) -> None:
+def land_files(lines: DataFrame, folder: Location, lines_per_file: int = LINES_PER_FILE) -> None:
     """Write (file_id, line_no, landed_at, line_text) out as CSV files, every line unchanged.
 
     Each path is stamped with the landing time and id, so the files load in their first order. One
@@ -39,15 +41,28 @@ def land_files(lines: DataFrame, folder: Location, lines_per_file: int = 500_000
         "file_id", "stamp", f"{piece_of('line_no')} AS piece", "line_no", "line_text"
     )
 
+    # Blank lines stand in for those that the archive lacks, so that the others keep their numbers.
+    before = F.greatest(
+        F.lag("line_no").over(Window.partitionBy(STAMP).orderBy("line_no")),
+        F.col("piece") * lines_per_file + 1,
+    )
+    blanks = F.repeat(F.lit(_LINE_END), (F.col("line_no") - before - 1).cast("int"))
     piece = F.lpad(F.col("piece").cast("string"), 10, "0")
     name = F.concat_ws("_", "stamp", file_id_as_text(), piece)
     (
         headers.unionByName(bodies)
         .withColumn(STAMP, name)
         .repartition(shuffle_partitions(lines), STAMP)
+        .withColumn("line_text", F.concat(blanks, "line_text"))
         .sortWithinPartitions(STAMP, "line_no")
         .select(STAMP, "line_text")
         .write.mode("append")
         .partitionBy(STAMP)
-        .text(folder.path, lineSep="\r\n")
+        .text(folder.path, lineSep=_LINE_END)
     )
+
+
+def archived_origin(lines_per_file: int = LINES_PER_FILE) -> tuple[Column, Column]:
+    """The archive's file id and line number of a bronze row that came from a restored file."""
+    piece = F.expr("int(regexp_extract(file_id, '_([0-9]+)/'))")
+    return file_id_as_number("split(file_id, '_')[1]"), F.col("line_no") + piece * lines_per_file

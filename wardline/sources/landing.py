@@ -25,6 +25,8 @@ from wardline.sources.files import Location
 from wardline.sources.tables import stream_files
 
 STAMP = "landed"
+SCHEMA_FILE = "schema.json"
+MAX_COLUMNS = 1000
 
 LINE_TYPES = {
     "file_id": "string",
@@ -103,20 +105,56 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where("line_no > 1 AND trim(line_text) <> ''")
 
 
-def column_places(columns: list[str]) -> Column:
-    """Where each of `columns` first stands in `header`, whatever its case or padding; else -1."""
-    names = F.transform(split_fields("header"), lambda name: F.lower(F.btrim(name, F.lit(' "'))))
+def column_places(columns: list[str], names: Column) -> Column:
+    """Where each of `columns` first stands among a file's `names`; else -1."""
     return F.transform(F.lit(columns), lambda name: F.array_position(names, name).cast("int") - 1)
 
 
+def unpadded_names() -> Column:
+    """The fields of `header`, whatever their case, quotes or padding."""
+    return F.transform(split_fields("header"), lambda name: F.lower(F.btrim(name, F.lit(' "'))))
+
+
+def header_names() -> Column:
+    """The names in `header`: lower-cased, and cut at every comma."""
+    return F.split(F.lower("header"), ",")
+
+
+def has_sound_names(key: str) -> Column:
+    """Whether the names in `header` include `key`, and none is empty or repeated."""
+    names = header_names()
+    return F.array_contains(names, key) & (F.array_distinct(F.array_remove(names, "")) == names)
+
+
+def infer_columns(folder: Location, key: str) -> list[str]:
+    """All names of the folder's files that have sound ones, in the order they first landed."""
+    text = folder.spark.read.text(folder.path, lineSep="\n", recursiveFileLookup=True)
+    # Only the first block of a file is read, however long it is.
+    heads = text.where("_metadata.file_block_start = 0").selectExpr(*_LINES_AND_ORIGIN)
+    names = (
+        index_blocks(with_positions(heads), folder)
+        .where(has_sound_names(key))
+        .select("landed_at", "file_id", F.posexplode(header_names()).alias("place", "name"))
+        .groupBy("name")
+        .agg(F.min(F.struct("landed_at", "file_id", "place")).alias("first_seen"))
+        .orderBy("first_seen")
+        .select("name")
+        .take(MAX_COLUMNS + 1)
+    )
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"The files in {folder.path} name more than {MAX_COLUMNS} columns.")
+    return [row.name for row in names]
+
+
 def parse_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """One row of text values per data line, each taken from the field that `places` names.
+    """The origin and text values of each data line, each value from the field that `places` names.
 
     Missing fields are null, and surplus ones are dropped.
     """
     split = data_lines(lines).withColumn("fields", split_fields("line_text"))
-    values = {name: field_value(f"get(fields, places[{n}])") for n, name in enumerate(columns)}
-    return split.withColumns(values)
+    values = [field_value(f"get(fields, places[{n}])") for n in range(len(columns))]
+    origin = ["file_id", "line_no", "landed_at"]
+    return split.select(*origin, *values).toDF(*origin, *columns)
 
 
 def pin_schema(file: Location, first_time: Callable[[], StructType | None]) -> None:

@@ -26,9 +26,9 @@ from wardline.operators.arrivals import ARRIVAL_TYPES, Keep
 from wardline.operators.reshaping import stack
 from wardline.sources.files import Location
 from wardline.sources.keyed_table import KeyedTable
-from wardline.sources.landing import BLOCK_TYPES
+from wardline.sources.landing import BLOCK_TYPES, SCHEMA_FILE, saved_schema
 from wardline.sources.scratch import at_exit, scratch_folder
-from wardline.sources.tables import AppendTable, SnapshotTable
+from wardline.sources.tables import BATCH, REWRITTEN, AppendTable, SnapshotTable, Table
 
 SETTINGS_FILE = "warehouse.json"
 LAYERS = ("bronze", "silver", "gold")
@@ -79,6 +79,25 @@ class Warehouse:
         """Every row of a feed as delivered, with its place in the arrival order."""
         return self.append_table(f"bronze.{feed.raw_table}", {**feed.text_types, **ARRIVAL_TYPES})
 
+    def bronze_as_delivered(self, feed: Feed) -> AppendTable:
+        """The same table with the columns that its loads keep, which may be a site's own."""
+        types = dict.fromkeys(self.delivered_columns(feed).values(), "string")
+        return self.append_table(f"bronze.{feed.raw_table}", {**types, **ARRIVAL_TYPES})
+
+    def delivered_columns(self, feed: Feed) -> dict[str, str]:
+        """The names that loads take from a feed's files, each with its column in bronze.
+
+        That is the name itself, with underscores added if bronze has such a column of its own.
+        """
+        names = saved_schema(self.bronze(feed).home / SCHEMA_FILE).fieldNames() or feed.columns
+        reserved = {*ARRIVAL_TYPES, BATCH, REWRITTEN}
+        stored = {}
+        for name in names:
+            stored[name] = name
+            while stored[name] in reserved | set(names) - {name}:
+                stored[name] += "_"
+        return stored
+
     def file_log(self, feed: Feed) -> AppendTable:
         """Every block of every landed file of a feed, and whether the file was loaded."""
         return self.append_table(f"bronze.{feed.name}_files", {**BLOCK_TYPES, "loaded": "boolean"})
@@ -105,17 +124,26 @@ class Warehouse:
         types = {**KPI_TYPES, "gold_load_timestamp": "timestamp"}
         return self.snapshot_table("gold.hospital_disease_kpi", types)
 
-    def register(self) -> None:
-        """Make the tables above known to this session's SQL, as `silver.fact_visit` and so on."""
-        tables = [
-            *map(self.bronze, FEEDS),
+    def standard_tables(self) -> list[Table]:
+        """The tables above, as every warehouse has them."""
+        return [
+            *map(self.bronze_as_delivered, FEEDS),
             *map(self.file_log, FEEDS),
             *map(self.dimension, DIMENSION_FEEDS),
             self.fact(),
             self.categories(),
             self.kpi(),
         ]
-        for table in tables:
+
+    def other_tables(self) -> list[Location]:
+        """The folders of the tables that single jobs keep. Each job can build its own anew."""
+        standard = {table.home.path for table in self.standard_tables()}
+        homes = (home for layer in LAYERS for home in (self.root / layer).children())
+        return [home for home in homes if home.path not in standard]
+
+    def register(self) -> None:
+        """Make the standard tables known to this session's SQL, such as `silver.fact_visit`."""
+        for table in self.standard_tables():
             table.register()
 
     def table_counts(self) -> DataFrame:
