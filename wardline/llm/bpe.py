@@ -108,7 +108,7 @@ class _Encoder:
         def word_ids(word: bytes) -> bytes:
             if word.removeprefix(b" ").isalpha():
                 return piece_ids(word)
-            pieces = split(word.decode(errors="replace"))
+            pieces = split(word.decode())
             return b"".join([piece_ids(piece.encode()) for piece in pieces])
 
         return word_ids

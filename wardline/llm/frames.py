@@ -21,8 +21,8 @@ Kernel = Callable[[pa.Array], Iterable[pa.Array | np.ndarray]]
 
 
 def text_of(column: str = "text") -> Column:
-    """A column as text, with null read as empty."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A column as text. Null reads as empty, and broken UTF-8 as replacement characters."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def annotate(
