@@ -19,6 +19,13 @@ def test_groups_and_link_counts_equal_brute_force(spark, width, percent, cell_sh
     assert rows_of(found) == linked_by_brute_force(rows, width, percent)
 
 
+@pytest.mark.parametrize("cell_shingles", [1 << 19, 1500])
+def test_groups_are_the_same_when_connected_sets_are_not_compared(spark, cell_shingles):
+    rows = families(seed=2)
+    found = jaccard_components(documents(spark, rows), 4, 0.85, cell_shingles, count_links=False)
+    assert rows_of(found) == [row[:3] for row in linked_by_brute_force(rows, 4, 85)]
+
+
 def test_ties_twins_repeated_rows_and_missing_ids(spark, large_input_plans):
     words = list(dict.fromkeys(prose(random.Random(0), 200)))
     first, second, third = (" ".join(words[start : start + 17]) for start in (0, 50, 100))

@@ -35,7 +35,7 @@ def test_equal_texts_have_equal_fingerprints_and_every_row_stays(spark):
     corpora.assert_extras_kept(signed)
 
 
-@pytest.mark.parametrize("cell_shingles", [1 << 19, 5000])
+@pytest.mark.parametrize("cell_shingles", [1 << 19, 2000])
 def test_clusters_equal_brute_force(spark, cell_shingles):
     rows = families(seed=7)
     docs = documents(spark, [*rows, *rows[:20], (None, rows[0][1])])

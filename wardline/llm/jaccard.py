@@ -26,10 +26,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardline.llm.arrays import Ragged, distinct, find_hashes, offsets_of, ranges, run_starts
 from wardline.llm.frames import settled, text_of
-from wardline.llm.shards import Records, Shards, addresses, answer, join_addresses, split_addresses
+from wardline.llm.shards import Records, Shards, addresses, join_addresses, split_addresses
 from wardline.llm.shingles import set_digest, shingle_sets
-from wardline.llm.tiles import CELL_SHINGLES, Tile, as_fraction, least_overlap, link_sets
+from wardline.llm.tiles import (
+    CELL_SHINGLES,
+    Tile,
+    as_fraction,
+    connect_sets,
+    least_overlap,
+    link_sets,
+)
 from wardline.operators.lookups import lookup
+from wardline.operators.sizing import materialize_only
 
 _ORDERED_SETS = pa.schema(
     {
@@ -45,7 +53,11 @@ _ORDERED_SETS = pa.schema(
 
 
 def jaccard_components(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, cell_shingles: int = CELL_SHINGLES
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    cell_shingles: int = CELL_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of `width`-word shingles have a Jaccard similarity of `threshold`.
 
@@ -56,34 +68,55 @@ def jaccard_components(
     Rows without an id are left out, and other columns are ignored.
 
     Twins, which have the same size and differ only in shingles that nobody else has, are compared
-    as one set. Copies are twins, so their number costs nothing.
+    as one set. Copies are twins, so their number costs nothing. Without `count_links` there is no
+    `n_links`, and sets that are already connected are not compared; see `connect_sets`.
     """
     similarity = as_fraction(threshold)
+    matcher = partial(_skipping_join, threshold=similarity)
+
+    def join() -> DataFrame:
+        ordered = _ordered_sets(docs, width, similarity)
+        sets = _without_twins(ordered)
+        if count_links:
+            return _by_document(ordered, sets, link_sets(sets, matcher, cell_shingles))
+        connected = connect_sets(sets, matcher, cell_shingles).withColumn("n_links", F.lit(0))
+        return _by_document(ordered, sets, connected).drop("n_links")
+
+    return materialize_only(docs.sparkSession, join)
+
+
+def _ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     named = docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).dropna()
     shards = Shards.of(named)
-    ordering = _Ordering(width, similarity, shards.count)
+    ordering = _Ordering(width, threshold, shards.count)
     counts = shards.ask(ordering.count_shingles, "code int, sets int")
-    shared = answer(counts, _shared_shingles, "code int, level byte")
-    ordered = settled(shards.each(ordering.order_sets, from_arrow_schema(_ORDERED_SETS), shared))
+    shared = shards.answer(counts, _shared_shingles, "code int, level byte")
+    return settled(shards.each(ordering.order_sets, from_arrow_schema(_ORDERED_SETS), shared))
+
 
-    hopeful = ordered.where("digest IS NOT NULL")
+def _without_twins(ordered: DataFrame) -> DataFrame:
     alike = ("size", "twins_link", "shingles", "keys", "home")
-    sets = settled(
-        hopeful.groupBy("digest").agg(
+    return settled(
+        ordered.where("digest IS NOT NULL")
+        .groupBy("digest")
+        .agg(
             F.min("doc_id").alias("set_id"),
             F.count("*").alias("copies"),
             *(F.first(name, ignorenulls=True).alias(name) for name in alike),
         )
     )
-    linked = link_sets(sets, partial(_skipping_join, threshold=similarity), cell_shingles)
+
+
+def _by_document(ordered: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """Twins are in one component if they link with each other or with any other set."""
     groups = sets.join(linked, "set_id", "left").selectExpr(
         "digest",
         "coalesce(component_id, if(twins_link, set_id, NULL)) AS component_id",
         "coalesce(n_links, 0) + if(twins_link, copies - 1, 0) AS n_links",
     )
-    members = lookup(hopeful.select("doc_id", "size", "digest"), groups, ["digest"])
-    loners = ordered.where("digest IS NULL").select("doc_id", "size")
-    return members.unionByName(loners, allowMissingColumns=True).selectExpr(
+    docs = ordered.select("doc_id", "size", "digest")
+    members = lookup(docs.where("digest IS NOT NULL"), groups, ["digest"])
+    return members.unionByName(docs.where("digest IS NULL"), allowMissingColumns=True).selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(component_id, doc_id) AS component_id",

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from wardline.llm.arrays import Ragged, distinct, ranges, slices
 from wardline.llm.frames import annotate, settled, text_of
 from wardline.llm.shingles import pair_hashes, set_digest, shingle_sets
-from wardline.llm.tiles import CELL_SHINGLES, Matcher, Tile, as_fraction, least_overlap, link_sets
+from wardline.llm.tiles import (
+    CELL_SHINGLES,
+    Matcher,
+    Tile,
+    as_fraction,
+    connect_sets,
+    least_overlap,
+)
 from wardline.operators.lookups import lookup
 from wardline.operators.sizing import materialize_only
 
@@ -121,7 +128,7 @@ def _clusters(texts: DataFrame, hasher: MinHasher, verify: Matcher, cell_size: i
         .withColumnRenamed("doc_id", "set_id")
         .drop("text")
     )
-    linked = sets.join(link_sets(sets, verify, cell_size), "set_id")
+    linked = sets.join(connect_sets(sets, verify, cell_size), "set_id")
     labels = (
         members.where("copies > 1")
         .select("digest", "doc_id")

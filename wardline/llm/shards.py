@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
@@ -42,7 +42,8 @@ class Shards:
         """Deal out `docs` (doc_id, text, ...). Rows of one id stay together."""
         size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
         total = docs.agg(F.sum(size)).first()[0] or 0
-        count = max(math.ceil(total / SHARD_BYTES), sizing.shuffle_partitions(docs))
+        tasks = sizing.shuffle_partitions(docs)
+        count = tasks * max(math.ceil(total / SHARD_BYTES / tasks), 1)
         key = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
         return cls(docs.withColumn("shard", F.pmod(key, F.lit(count)).cast("int")), count)
 
@@ -53,10 +54,10 @@ class Shards:
         answers: DataFrame | None = None,
     ) -> DataFrame:
         """Run `work` on each shard's documents, ordered by id, and on its share of `answers`."""
-        grouped = self.rows.groupBy("shard")
+        grouped = self._by("shard", self.rows)
         if answers is None:
             return grouped.applyInArrow(lambda docs: work(_in_order(docs), {}), schema)
-        return grouped.cogroup(answers.groupBy("shard")).applyInArrow(
+        return grouped.cogroup(self._by("shard", answers)).applyInArrow(
             lambda docs, packed: work(_in_order(docs), _unpack(packed, "bucket")), schema
         )
 
@@ -73,14 +74,19 @@ class Shards:
 
         return self.each(send, _packed_schema(fields), answers)
 
+    def answer(
+        self, questions: DataFrame, resolve: Callable[[Records], Records], fields: str
+    ) -> DataFrame:
+        """Turn each bucket's records into answers with `fields`. Both name the asking `shard`."""
 
-def answer(questions: DataFrame, resolve: Callable[[Records], Records], fields: str) -> DataFrame:
-    """Turn each bucket's records into answers with `fields`. Both name the asking `shard`."""
+        def reply(packed: pa.Table) -> pa.Table:
+            return _pack(resolve(_unpack(packed, "shard")), "shard", "bucket", packed["bucket"][0])
 
-    def reply(packed: pa.Table) -> pa.Table:
-        return _pack(resolve(_unpack(packed, "shard")), "shard", "bucket", packed["bucket"][0])
+        return self._by("bucket", questions).applyInArrow(reply, _packed_schema(fields))
 
-    return questions.groupBy("bucket").applyInArrow(reply, _packed_schema(fields))
+    def _by(self, number: str, rows: DataFrame) -> GroupedData:
+        """Deal shards or buckets to the tasks in turn. Hashing so few would load them unevenly."""
+        return rows.repartitionById(sizing.shuffle_partitions(rows), number).groupBy(number)
 
 
 def addresses(hashes: np.ndarray, buckets: int) -> np.ndarray:

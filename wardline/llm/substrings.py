@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.llm.arrays import Ragged, distinct, find_hashes, offsets_of, ranges, run_starts
-from wardline.llm.shards import Records, Shards, addresses, answer, join_addresses, split_addresses
+from wardline.llm.shards import Records, Shards, addresses, join_addresses, split_addresses
 from wardline.llm.shingles import pair_hashes, run_hashes, word_hashes
 
 _FIELDS = (
@@ -56,9 +56,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     search = _AnchorSearch(window, shards.count)
 
     probes = shards.ask(search.blocks_and_probes, "code int, is_block boolean")
-    hits = answer(probes, _hit_blocks, "code int")
+    hits = shards.answer(probes, _hit_blocks, "code int")
     grown = shards.ask(search.extend_hits, "key long, first_id long, again boolean", hits)
-    repeated = answer(grown, _repeated_windows, "key long, first_id long")
+    repeated = shards.answer(grown, _repeated_windows, "key long, first_id long")
     result = shards.each(search.cut, StructType(shards.rows.schema.fields + added.fields), repeated)
     return result.select(*names, *added.names).toDF(*given.columns, *added.names)
 

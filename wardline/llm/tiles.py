@@ -1,9 +1,11 @@
 """Compare the sets that share a key, in tasks of bounded size and without listing their pairs.
 
 Similar sets name the same `home`. The sets of a home form a cell, or several if they are too many
-for one. Two cells that share a key form a tile, as does a cell in which two sets share one. A task
-finds the links within its tile, and returns just their number per set and a forest that connects
-the same sets. A set is thus shipped once per neighbouring cell, not once per key or partner.
+for one. Homes are neighbours if sets of theirs share a key, and a cell forms a tile with each cell
+of its neighbours. A task finds the links within its tile, and returns just their number per set and
+a forest that connects the same sets. A set is shipped once per tile, not once per key or partner.
+
+Both functions take a stored table of sets: (set_id, size, copies, shingles, keys, home).
 """
 
 from __future__ import annotations
@@ -19,12 +21,18 @@ from pyspark.sql import functions as F
 from wardline.llm.arrays import Ragged
 from wardline.llm.frames import settled
 from wardline.operators.graphs import connected_components
-from wardline.operators.lookups import lookup
+from wardline.operators.lookups import lookup, with_group_totals
 
 # A cell holds about this many shingles, and a set counts for no fewer than the second number.
 CELL_SHINGLES = 1 << 19
 MIN_SET_LOAD = 256
 
+_SHIPPED = ("set_id", "size", "copies", "shingles", "keys")
+_LOAD = f"sum(greatest(size, {MIN_SET_LOAD}))"
+# Which cells of a neighbouring home a set's cell meets.
+_ALL_CELLS = "sequence(0, other_cells - 1)"
+_ADJACENT_CELLS = "filter(array(part - 1, part, part + 1), p -> p >= 0 AND p < other_cells)"
+
 
 class Tile:
     """The sets of one or two cells, numbered in the order of their ids.
@@ -74,42 +82,75 @@ def least_overlap(threshold: Fraction, both_sizes: np.ndarray | int) -> np.ndarr
     return -(-both_sizes * threshold.numerator // (threshold.numerator + threshold.denominator))
 
 
-def link_sets(sets: DataFrame, matcher: Matcher, cell_shingles: int = CELL_SHINGLES) -> DataFrame:
-    """Link the stored table `sets` (set_id, size, copies, shingles, keys, home) with `matcher`.
+def link_sets(sets: DataFrame, matcher: Matcher, cell_shingles: int) -> DataFrame:
+    """(set_id, component_id, n_links) of the sets with a link; partners count by their `copies`.
+
+    Every two sets that share a key meet in exactly one tile. A family that fills n cells thus takes
+    n * n / 2 tasks, which is the price of counting its links exactly.
+    """
+    forest = _link_tiles(*_cells(sets, cell_shingles), _ALL_CELLS, matcher)
+    totals = forest.groupBy(F.col("a").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
+    return _components(forest).join(totals, "set_id")
+
+
+def connect_sets(sets: DataFrame, matcher: Matcher, cell_shingles: int) -> DataFrame:
+    """The same (set_id, component_id) as `link_sets`, in linear time for a family that is linked.
 
-    Returns (set_id, component_id, n_links) for the sets with a link: the smallest set id that
-    links lead to, and the `copies` of the partners added up. Every two sets that share a key meet
-    in exactly one tile.
+    At first a cell meets only those of adjacent numbers, which connects the core of a large family.
+    Then come all other tiles, except those within one core, where no link could add anything.
     """
-    placed = _in_cells(sets, cell_shingles)
-    linked = settled(
-        placed.join(_tiles_by_cell(placed), "cell")
+    placed, neighbours = _cells(sets, cell_shingles)
+    forest = _link_tiles(placed, neighbours, _ADJACENT_CELLS, matcher)
+    components = _components(forest)
+    unfinished = neighbours.where("greatest(cells, other_cells) > 2").select("home").distinct()
+    if unfinished.isEmpty():
+        return components
+
+    loads = sets.select("set_id", "size").join(components, "set_id")
+    cores = with_group_totals(loads, ["component_id"], {"load": F.expr(_LOAD)})
+    cores = cores.where(F.col("load") > cell_shingles).selectExpr("set_id", "component_id AS core")
+    rest = lookup(sets, unfinished, ["home"], "inner").join(cores, "set_id", "left")
+    rehomed = settled(rest.withColumn("home", F.expr("nvl2(core, xxhash64(core), home)")))
+    outside_core = f"if(core IS NOT NULL AND home = other, array(), {_ALL_CELLS})"
+    more = _link_tiles(*_cells(rehomed, cell_shingles), outside_core, matcher)
+    return _components(components.toDF("a", "b").union(more.select("a", "b")))
+
+
+def _components(forest: DataFrame) -> DataFrame:
+    return connected_components(forest).toDF("set_id", "component_id")
+
+
+def _cells(sets: DataFrame, cell_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """The sets with their `part` of the home, and neighbours (home, cells, other, other_cells)."""
+    homes = sets.groupBy("home").agg(F.ceil(F.expr(_LOAD) / cell_shingles).alias("cells"))
+    sized = lookup(sets, settled(homes.where("cells > 1")), ["home"]).fillna(1, ["cells"])
+    keyed = sized.select(F.explode("keys").alias("key"), "home", "cells")
+    uses = keyed.groupBy(*keyed.columns).count()
+    neighbours = (
+        uses.join(uses.toDF("key", "other", "other_cells", "other_count"), "key")
+        .where("home <> other OR least(count, other_count) > 1")
+        .select("home", "cells", "other", "other_cells")
+        .distinct()
+    )
+    placed = sized.withColumn("part", F.pmod(F.xxhash64("set_id"), "cells")).drop("cells")
+    return placed, settled(neighbours)
+
+
+def _link_tiles(placed: DataFrame, neighbours: DataFrame, met: str, matcher: Matcher) -> DataFrame:
+    """(a, b, n_links): each set of each tile that has a link there, with the root of its tree."""
+    cell, other_cell = F.xxhash64("home", "part"), F.xxhash64("other", "other_part")
+    return settled(
+        lookup(placed, neighbours, ["home"], "inner", spread_like=placed)
+        .withColumn("other_part", F.explode(F.expr(met)))
+        .select(
+            F.least(cell, other_cell).alias("low"),
+            F.greatest(cell, other_cell).alias("high"),
+            cell.alias("cell"),
+            *_SHIPPED,
+        )
         .groupBy("low", "high")
         .applyInArrow(lambda rows: _link(Tile(rows), matcher), "a long, b long, n_links long")
     )
-    totals = linked.groupBy(F.col("a").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
-    return connected_components(linked).toDF("set_id", "component_id").join(totals, "set_id")
-
-
-def _in_cells(sets: DataFrame, cell_shingles: int) -> DataFrame:
-    load = F.sum(F.greatest("size", F.lit(MIN_SET_LOAD)))
-    homes = sets.groupBy("home").agg(F.ceil(load / cell_shingles).alias("cells"))
-    part = F.pmod(F.xxhash64("set_id"), F.coalesce("cells", F.lit(1)))
-    placed = lookup(sets, settled(homes.where("cells > 1")), ["home"])
-    return placed.withColumn("cell", F.xxhash64("home", part)).drop("home", "cells")
-
-
-def _tiles_by_cell(placed: DataFrame) -> DataFrame:
-    """(cell, low, high): each tile, named by its two cells, under each of them."""
-    uses = placed.select("cell", F.explode("keys").alias("key")).groupBy("key", "cell").count()
-    tiles = (
-        uses.toDF("key", "low", "low_uses")
-        .join(uses.toDF("key", "high", "high_uses"), "key")
-        .where("low < high OR low = high AND least(low_uses, high_uses) > 1")
-        .select("low", "high")
-        .distinct()
-    )
-    return tiles.withColumn("cell", F.explode(F.array_distinct(F.array("low", "high"))))
 
 
 def _link(tile: Tile, matcher: Matcher) -> pa.Table:
