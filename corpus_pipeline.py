@@ -13,8 +13,8 @@ from wardline.llm import bpe
 from wardline.llm.decontamination import benchmark_matches
 from wardline.llm.frames import settled, text_of
 from wardline.llm.jaccard import jaccard_components
-from wardline.llm.language import UNDETERMINED, identify_languages, train_languages
-from wardline.llm.queries import held_out, read_table
+from wardline.llm.language import identify_languages, train_languages
+from wardline.llm.queries import read_table
 from wardline.llm.substrings import remove_repeats
 from wardline.operators.sizing import Relay
 
@@ -25,11 +25,10 @@ MAX_BITS_PER_BYTE = 6.0
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit none of the languages that `lang` names.
 
-    A missing `lang` is filled in. If no document has one, none can be recognised and all go.
+    A missing `lang` is filled in. If no document has one, there is nothing to fail to fit.
     """
-    model = train_languages(docs.where(~held_out()))
-    judged = identify_languages(_wrapped(docs), model)
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("bits_per_byte") <= MAX_BITS_PER_BYTE)
+    judged = identify_languages(_wrapped(docs), train_languages(docs))
+    known = F.coalesce(F.col("bits_per_byte") <= MAX_BITS_PER_BYTE, text_of().rlike(r"\p{L}"))
     rest = F.col("rest").withField("lang", F.coalesce("rest.lang", "lang_pred"))
     return _as_given(judged.where(known).withColumn("rest", rest), docs)
 
@@ -40,8 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Wordless texts link with nothing and stay. A repeated id stays once, with its greatest text, and
     rows without an id go.
     """
-    groups = jaccard_components(docs, width=5, threshold=0.8)
-    firsts = settled(groups.where("doc_id = component_id").select("doc_id"))
+    groups = jaccard_components(docs, width=5, threshold=0.8, count_links=False)
+    firsts = groups.where("doc_id = component_id").select("doc_id")
     versions = Window.partitionBy("doc_id").orderBy(F.desc("text"))
     kept = _wrapped(docs).join(firsts, "doc_id", "left_semi")
     return _as_given(kept.withColumn("rank", F.row_number().over(versions)).where("rank = 1"), docs)
