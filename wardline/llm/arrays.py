@@ -8,6 +8,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+# Text is worked on this much at a time. Working arrays take up to fifty times as much.
+SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -125,7 +129,17 @@ def find_hashes(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nd
     return possible[found], slots
 
 
-def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
+def slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows of these sizes into runs that exceed `budget` by no more than their last row."""
     starts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // budget)).tolist()
     return (slice(*bounds) for bounds in pairwise([*starts, len(sizes)]))
+
+
+def in_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    return (texts[part] for part in slices(pc.binary_length(texts).fill_null(0).to_numpy()))
+
+
+def release_memory() -> None:
+    """Give freed memory back. Workers outlive their tasks, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

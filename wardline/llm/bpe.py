@@ -57,8 +57,6 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     A null or empty text has no tokens. Every row is kept, repeated or not, with its other columns;
     an earlier `token_ids` is replaced.
     """
-    if any(byte not in ranks for byte in _BYTES):
-        raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
     return annotate(docs, text_of(), "token_ids array<int>", _Encoder(ranks))
 
 
@@ -68,20 +66,39 @@ def decode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     It is empty for a null or empty list, and null if an id is null or not in the vocabulary.
     """
     ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array())
-    known, tokens = pa.array(ranks.values(), pa.int32()), pa.array(ranks.keys(), pa.binary())
+    return annotate(docs, ids, "decoded binary", _Decoder(ranks), size=F.size(ids) * 4)
+
+
+def round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
+    """`encode` and then `decode`, in one Python worker instead of two."""
+    encoder, decoder = _Encoder(ranks), _Decoder(ranks)
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        (ids,) = encoder(texts)
+        return [ids, *decoder(ids)]
+
+    return annotate(docs, text_of(), "token_ids array<int>, decoded binary", both)
 
-    def join_tokens(lists: pa.ListArray) -> list[pa.Array]:
-        spelled = tokens.take(pc.index_in(lists.flatten(), known))
-        offsets = offsets_of(lists.value_lengths().to_numpy())
-        return [pc.binary_join(pa.LargeListArray.from_arrays(offsets, spelled), b"")]
 
-    return annotate(docs, ids, "decoded binary", join_tokens, size=F.size(ids) * 4)
+class _Decoder:
+    """Decodes arrays of id lists."""
+
+    def __init__(self, ranks: Ranks) -> None:
+        self._ids = pa.array(ranks.values(), pa.int32())
+        self._tokens = pa.array(ranks.keys(), pa.binary())
+
+    def __call__(self, lists: pa.ListArray) -> list[pa.Array]:
+        tokens = self._tokens.take(pc.index_in(lists.flatten(), self._ids))
+        offsets = offsets_of(lists.value_lengths().to_numpy())
+        return [pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens), b"")]
 
 
 class _Encoder:
     """Encodes arrays of texts. Tokens are held as Latin-1 strings, with one character per byte."""
 
     def __init__(self, ranks: Ranks) -> None:
+        if any(byte not in ranks for byte in _BYTES):
+            raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:

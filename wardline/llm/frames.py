@@ -11,12 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardline.llm.arrays import slices
+from wardline.llm.arrays import release_memory, slices
 from wardline.operators import sizing
 from wardline.session import scoped_settings
 
-SLICE_BYTES = 2 << 20
-
 Kernel = Callable[[pa.Array], Iterable[pa.Array | np.ndarray]]
 
 
@@ -31,7 +29,7 @@ def annotate(
     """Add the columns `fields` (as DDL), which `kernel` computes from an array of `source` values.
 
     Columns of the same names are replaced and all others pass through. Nothing is shuffled. The
-    kernel gets about SLICE_BYTES at a time, by each row's `size` or else the bytes of its text, so
+    kernel gets a slice of them at a time, by each row's `size` or else the bytes of its text, so
     its working arrays stay small however Spark batches the rows.
     """
     added = StructType.fromDDL(fields)
@@ -42,9 +40,10 @@ def annotate(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.columns[-1].to_numpy(), SLICE_BYTES):
+            for part in slices(batch.columns[-1].to_numpy()):
                 *kept, values, _ = batch[part].columns
                 yield pa.record_batch([*kept, *kernel(values)], names=schema.names)
+            release_memory()
 
     return numbered.mapInArrow(run, schema).toDF(*inputs.columns[:-2], *added.names)
 

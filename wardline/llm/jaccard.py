@@ -177,7 +177,7 @@ class _Ordering:
 
 def _shared_shingles(records: Records) -> Records:
     """The shingles in more than one set, with the binary logarithm of that number as `level`."""
-    shingle = pa.array(records["code"]).dictionary_encode().indices.to_numpy()
+    _, shingle = np.unique(records["code"], return_inverse=True)
     levels = np.log2(np.bincount(shingle, records["sets"])).astype(np.int8)[shingle]
     told = levels > 0
     return {"shard": records["shard"][told], "code": records["code"][told], "level": levels[told]}

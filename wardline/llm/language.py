@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.llm.arrays import Ragged, find, offsets_of, ranges, slices
-from wardline.llm.frames import SLICE_BYTES, annotate, lottery, text_of
+from wardline.llm.arrays import Ragged, find, in_slices, offsets_of, ranges
+from wardline.llm.frames import annotate, lottery, text_of
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -164,8 +164,8 @@ def _count_grams(batches, order: int):
     for batch in batches:
         for language in batch["language"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["language"], language))
-            for part in slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
-                grams, counts = np.unique(_grams(texts[part], order).values, return_counts=True)
+            for some in in_slices(texts):
+                grams, counts = np.unique(_grams(some, order).values, return_counts=True)
                 languages = np.full(len(grams), language, np.int32)
                 yield pa.record_batch({"language": languages, "gram": grams, "count": counts})
 

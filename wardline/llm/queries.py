@@ -69,7 +69,7 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     ranks = bpe.read_ranks()
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(bpe.encode(docs, ranks).drop("text"), ranks).select(
+    return bpe.round_trip(docs, ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),

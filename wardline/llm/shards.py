@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from wardline.llm.arrays import Ragged, run_starts
+from wardline.llm.arrays import Ragged, release_memory, run_starts
 from wardline.operators import sizing
 
 SHARD_BYTES = 8 << 20
@@ -54,11 +54,16 @@ class Shards:
         answers: DataFrame | None = None,
     ) -> DataFrame:
         """Run `work` on each shard's documents, ordered by id, and on its share of `answers`."""
+
+        def run(docs: pa.Table, known: Records) -> pa.Table:
+            release_memory()
+            return work(_in_order(docs), known)
+
         grouped = self._by("shard", self.rows)
         if answers is None:
-            return grouped.applyInArrow(lambda docs: work(_in_order(docs), {}), schema)
+            return grouped.applyInArrow(lambda docs: run(docs, {}), schema)
         return grouped.cogroup(self._by("shard", answers)).applyInArrow(
-            lambda docs, packed: work(_in_order(docs), _unpack(packed, "bucket")), schema
+            lambda docs, packed: run(docs, _unpack(packed, "bucket")), schema
         )
 
     def ask(

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from wardline.llm.arrays import Ragged, distinct, offsets_of, ranges
+from wardline.llm.arrays import Ragged, distinct, in_slices, offsets_of, ranges
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -31,8 +31,11 @@ def text_hashes(texts: pa.Array) -> np.ndarray:
 
 def word_hashes(texts: pa.Array) -> Ragged:
     """The hash of every word of every text."""
-    spellings, uses = split_words(texts)
-    return Ragged(text_hashes(spellings)[uses.values], uses.offsets)
+    hashes, lengths = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for spellings, uses in map(split_words, in_slices(texts)):
+        hashes.append(text_hashes(spellings)[uses.values])
+        lengths.append(uses.lengths)
+    return Ragged(np.concatenate(hashes), offsets_of(np.concatenate(lengths)))
 
 
 def run_hashes(words: Ragged, width: int) -> Ragged:
