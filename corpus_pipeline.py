@@ -72,7 +72,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ranks = bpe.read_ranks()
     given = docs.drop("token_ids", "n_tokens", "round_trip")
     return _as_given(
-        bpe.decode(bpe.encode(_wrapped(given), ranks), ranks),
+        bpe.round_trip(_wrapped(given), ranks),
         given,
         token_ids=F.col("token_ids"),
         n_tokens=F.size("token_ids").cast("long"),
