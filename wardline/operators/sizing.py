@@ -8,8 +8,9 @@ ways give the same rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.sources.files import WRITE_OPTIONS, OwnFolder
@@ -32,6 +33,7 @@ SAMPLES_PER_LOAD = 20
 MAX_TASK_LOADS = 20_000
 
 _ROW_BY_ROW = ("Project", "Filter", "SubqueryAlias")
+_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple, list[int]]] = WeakKeyDictionary()
 
 
 def limit(rows: DataFrame, setting: str) -> int:
@@ -125,10 +127,18 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The `key_hash` of each key with over a task's worth of rows; MAX_TASK_LOADS at most.
 
     A task's worth is a quarter of an average shuffle partition, so that keys of that size still
-    spread evenly when they are hashed.
+    spread evenly when they are hashed. A frame is sampled once for the same keys.
     """
     if is_small(rows):
         return []
+    known = _hot_keys.setdefault(rows, {})
+    question = (*keys, shuffle_partitions(rows), limit(rows, MIN_TASK_ROWS))
+    if question not in known:
+        known[question] = _sample_hot_keys(rows, keys)
+    return known[question]
+
+
+def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     total = rows.count()
     loads = min(4 * shuffle_partitions(rows), MAX_TASK_LOADS)
     load = max(limit(rows, MIN_TASK_ROWS), total // loads)

@@ -1,7 +1,7 @@
 WITH judged AS (
     SELECT
         v.hospital_id, v.flag,
-        coalesce(v.patient_id IN (FROM personal_ids), false) AS identified,
+        person.patient_id IS NOT NULL AS identified,
         CASE
             WHEN v.flag = 0 THEN NULL
             WHEN NOT identified THEN 'unidentified'
@@ -16,6 +16,7 @@ WITH judged AS (
         END AS cause
     FROM visits AS v LEFT JOIN visits AS p
         ON p.patient_id IS NOT DISTINCT FROM v.patient_id AND p.place = v.place - 1
+    LEFT JOIN personal_ids AS person ON person.patient_id = v.patient_id
 )
 SELECT
     hospital_id,
