@@ -18,8 +18,8 @@ from wardline.llm.queries import read_table
 from wardline.llm.substrings import remove_repeats
 from wardline.operators.sizing import Relay
 
-# Text in a known language codes at two to four bits a byte, and text in none at eight or more.
-MAX_BITS_PER_BYTE = 6.0
+# Text in a known language codes at two to four bits a byte. At eight, no model shortens it at all.
+MAX_BITS_PER_BYTE = 8.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

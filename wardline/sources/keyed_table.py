@@ -38,13 +38,16 @@ MAX_REPLACED_SHARE = 0.2
 MAX_BATCH_FOLDERS = 1000
 MAX_BUCKET_GROWTH = 4
 
-# A stored row is known by its batch and its number in that batch. Its `slot` decides its bucket.
+# A stored row is known by its batch and its number in that batch. In a bucketed table it also has a
+# slot, which decides its bucket.
 PLACE = (BATCH, "row_no", "slot")
 _LINK_TYPES = {"slot": "bigint", "row_no": "bigint", "old_batch": "bigint", "old_row_no": "bigint"}
+_ROW_NUMBER = "monotonically_increasing_id() AS row_no"
 _REPLACES_IT = (f"{BATCH} AS old_batch", "row_no AS old_row_no")
 _REPLACES_NOTHING = ("bigint(NULL) AS old_batch", "bigint(NULL) AS old_row_no")
+_SAME_ROW = f"new.old_batch = old.{BATCH} AND new.old_row_no = old.row_no"
 # Written as differences, so that the slot is the only join key and the buckets serve the join.
-_NEW_REPLACES_OLD = (
+_SAME_ROW_OF_SLOT = (
     f"new.slot = old.slot AND new.old_batch - old.{BATCH} = 0 AND new.old_row_no - old.row_no = 0"
 )
 
@@ -172,7 +175,7 @@ class KeyedTable(BatchedTable):
         if not self.batch_ids() and self.bucket_count() == 1:
             self._record_buckets(_buckets_for(changes))
         effective = changes.where(f"old_row_no IS NOT NULL OR NOT ({remove_if})")
-        self._add_batch(self._with_slots(effective), batch_id, remove_if)
+        self._add_batch(effective, batch_id, remove_if)
 
     def update(self, revised: DataFrame, remove_if: str = "false") -> None:
         """Put `revised`, rows of `read_stored` with new values, in place of their old forms."""
@@ -195,7 +198,7 @@ class KeyedTable(BatchedTable):
         """Make the table known to SQL, and all its stored rows as `<name>_versions`."""
         self._register_versions()
         current = self._current_rows(", ".join(self.types), "true")
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {current}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {current}")
 
     def _register_versions(self) -> None:
         buckets = self.bucket_count()
@@ -204,19 +207,23 @@ class KeyedTable(BatchedTable):
 
     def _current_rows(self, columns: str, visible: str) -> str:
         versions = f"SELECT * FROM {self._versions} WHERE {visible}"
+        bucketed = self.bucket_count() > 1
         return f"""
-            SELECT /*+ SHUFFLE_HASH(new) */ {columns}
+            SELECT {"/*+ SHUFFLE_HASH(new) */" if bucketed else ""} {columns}
             FROM ({versions} AND {ACTION} <> 'removed') old
-            ANTI JOIN ({versions} AND {ACTION} <> 'inserted') new ON {_NEW_REPLACES_OLD}
+            ANTI JOIN ({versions} AND {ACTION} <> 'inserted') new
+                ON {_SAME_ROW_OF_SLOT if bucketed else _SAME_ROW}
         """
 
     def _left_join(self, rows: DataFrame, other: DataFrame) -> DataFrame:
         return join_on(rows, other, self.keys, "left", null_is_key=self.null_is_key)
 
-    def _with_slots(self, rows: DataFrame) -> DataFrame:
-        """Rows without a key are spread by all their values, and by the task that has them."""
+    def _slot_of(self, rows: DataFrame) -> str:
+        """New rows without a key are spread by all their values, and by the task that has them."""
+        if "slot" in rows.columns:
+            return "slot"
         anywhere = f"xxhash64(spark_partition_id(), {', '.join(self._row_types)})"
-        return rows.withColumn("slot", F.expr(f"if({self._has_key}, {self._key_slot}, {anywhere})"))
+        return f"if({self._has_key}, {self._key_slot}, {anywhere})"
 
     def _add_batch(self, rows: DataFrame, batch_id: int, remove_if: str) -> None:
         action = f"if(old_row_no IS NULL, 'inserted', if({remove_if}, 'removed', 'updated'))"
@@ -225,21 +232,20 @@ class KeyedTable(BatchedTable):
     def _write(
         self, rows: DataFrame, folder: Location, partitions: Mapping[str, str], buckets: int
     ) -> None:
-        values = [f"{value} AS {name}" for name, value in partitions.items()]
-        rows = rows.selectExpr(*self._row_types, "slot", "old_batch", "old_row_no", *values)
-        if buckets > 1:
-            rows = rows.repartition(buckets, "slot")
-        rows = rows.withColumn("row_no", F.monotonically_increasing_id())
-        if self._sorted_by and buckets == 1:
-            rows = rows.sortWithinPartitions(*partitions, self._sorted_by)
-        writer = replacing_writer(rows).format("parquet").partitionBy(*partitions)
+        columns = [*self._row_types, "old_batch", "old_row_no", _ROW_NUMBER]
+        columns += [f"{value} AS {name}" for name, value in partitions.items()]
         if buckets == 1:
-            writer.save(folder.path)
+            rows = rows.selectExpr(*columns)
+            if self._sorted_by:
+                rows = rows.sortWithinPartitions(*partitions, self._sorted_by)
+            replacing_writer(rows).partitionBy(*partitions).parquet(folder.path)
             return
+        dealt = rows.withColumn("slot", F.expr(self._slot_of(rows))).repartition(buckets, "slot")
+        writer = replacing_writer(dealt.selectExpr(*columns, "slot")).partitionBy(*partitions)
+        writer = writer.bucketBy(buckets, "slot").sortBy(self._sorted_by or "slot")
         # Spark writes buckets only to a named table. Dropping the name leaves the files alone.
         name = f"{self.name}_{uuid4().hex}"
-        writer = writer.bucketBy(buckets, "slot").sortBy(self._sorted_by or "slot")
-        writer.saveAsTable(name, path=folder.absolute)
+        writer.saveAsTable(name, format="parquet", path=folder.absolute)
         self.spark.sql(f"DROP TABLE {name}")
 
     def _record_buckets(self, buckets: int) -> None:
@@ -268,7 +274,7 @@ class KeyedTable(BatchedTable):
         batch_id = int(staged.name.rpartition("-")[0])
         rows = self.spark.read.schema(ddl(self._row_types)).parquet(staged.path)
         buckets = _buckets_for(rows)
-        rows = self._with_slots(rows).selectExpr("*", *_REPLACES_NOTHING)
+        rows = rows.selectExpr("*", *_REPLACES_NOTHING)
         self._write(rows, self.data, {BATCH: str(batch_id), ACTION: "'inserted'"}, buckets)
         self._record_buckets(buckets)
         (self._batch_folder(batch_id) / SUCCESS_MARKER).create_text("")
