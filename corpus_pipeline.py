@@ -6,6 +6,8 @@ folder. All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from wardline.llm.language import identify_languages, train_languages
 from wardline.llm.queries import read_table
 from wardline.llm.substrings import remove_repeats
 from wardline.operators.sizing import Relay
+from wardline.session import build_session
 
 # Text in a known language codes at two to four bits a byte. At eight, no model shortens it at all.
 MAX_BITS_PER_BYTE = 8.0
@@ -107,3 +110,11 @@ def _as_given(wrapped: DataFrame, docs: DataFrame, **added: Column) -> DataFrame
     """The columns of `docs` out of `_wrapped` rows, followed by `added`."""
     given = {name: F.col("rest")[name] for name in docs.columns} | {"text": F.col("text")}
     return wrapped.select(*(value.alias(name) for name, value in (given | added).items()))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder to write the result to, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
