@@ -7,7 +7,7 @@ frequency, so a rare surname counts for much and the name of a large town for li
 outcomes it is measured on random pairs. The m rates and the number of true pairs are learned by
 expectation-maximization on counts of outcome patterns.
 
-Candidates agree in three of the names, birth date and town, a name or date perhaps but for a slip.
+Candidates agree in three fields, a name or birth date among them perhaps but for a slip.
 Placeholder values count as missing. See `BLOCKING_RULES` and `wardline.operators.blocking`.
 """
 
@@ -28,11 +28,12 @@ from wardline.sources.datasets import open_dataset
 FIELDS = ("first_name", "last_name", "dob", "city", "gender")
 BLOCKING_RULES = (
     Rule(("last_name", "dob"), spelled="first_name"),
+    Rule(("last_name", "city"), spelled="first_name"),
+    Rule(("dob", "city"), spelled="first_name"),
     Rule(("first_name", "dob"), spelled="last_name"),
     Rule(("first_name", "last_name"), spelled="dob"),
-    Rule(("dob", "city"), spelled="first_name"),
-    Rule(("last_name", "dob", "city"), lacking="first_name"),
-    Rule(("first_name", "last_name", "city")),
+    Rule(("first_name", "dob", "gender")),
+    Rule(("last_name", "dob", "gender"), lacking="first_name"),
 )
 # What registration desks enter when they do not know.
 PLACEHOLDERS = ("unknown", "unidentified", "anonymous", "none", "n/a", "-", "?", "1900-01-01")
