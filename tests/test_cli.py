@@ -61,3 +61,8 @@ def test_from_landed_files_to_a_report(spark, tmp_path, capsys):
     capsys.readouterr()
     main(["sql", warehouse, f"SELECT max(visit_id) FROM {prefix}silver.fact_visit"])
     assert "V2" in capsys.readouterr().out
+
+    main(["erase", warehouse, "2000-01-01", "--output", f"{report}-erased"])
+    assert spark.read.parquet(f"{report}-erased").where("rows_before <> rows_after").isEmpty()
+    main(["withdraw", warehouse, "1.csv"])
+    assert capsys.readouterr().out.count("removed") == 2

@@ -27,9 +27,10 @@ def warehouse(spark):
     return Warehouse.temporary(spark)
 
 
-@pytest.fixture
-def table(warehouse):
-    return warehouse.keyed_table("silver.things", TYPES, ["key"])
+@pytest.fixture(params=[{}, {BUCKET_BYTES: "300"}], ids=["plain", "bucketed"])
+def table(request, spark, warehouse):
+    with scoped_settings(spark, request.param):
+        yield warehouse.keyed_table("silver.things", TYPES, ["key"])
 
 
 @pytest.fixture
@@ -54,7 +55,8 @@ def test_merge_replaces_matches_whole_and_adds_the_rest(table, batch, either_pla
         ]
 
 
-def test_merge_rewrites_no_stored_file(table, batch):
+def test_merge_rewrites_no_stored_file(warehouse, batch):
+    table = warehouse.keyed_table("silver.things", TYPES, ["key"])
     table.merge(batch(("a", 1), ("b", 2)), 0)
     stored_files = set(table.read().inputFiles())
     table.merge(batch(("b", 3)), 1)
@@ -185,7 +187,9 @@ def test_working_tables_lie_in_the_shared_folder_and_go_with_their_block(spark,
     assert not file.exists() and lasting.exists()
 
 
-def test_a_large_table_is_read_and_matched_without_shuffling_its_rows(spark, table, capsys):
+def test_a_large_table_is_read_and_matched_without_shuffling_its_rows(spark, warehouse, capsys):
+    table = warehouse.keyed_table("silver.things", TYPES, ["key"])
+
     def numbers(step, value):
         key = "if(id % 1000 = 0, NULL, string(id)) AS key"
         return materialize(spark.range(0, 20_000, step).selectExpr(key, f"{value} AS value"))
@@ -207,7 +211,8 @@ def test_a_large_table_is_read_and_matched_without_shuffling_its_rows(spark, tab
         assert "hashpartitioning(slot" not in plan_of(table.match(numbers(step=7, value=2)))
 
 
-def test_a_table_gets_buckets_as_it_grows(spark, table, batch):
+def test_a_table_gets_buckets_as_it_grows(spark, warehouse, batch):
+    table = warehouse.keyed_table("silver.things", TYPES, ["key"])
     many = materialize(spark.range(20_000).selectExpr("string(id) AS key", "0 AS value"))
     with scoped_settings(spark, {BUCKET_BYTES: "20000"}):
         for batch_id, rows in enumerate([batch(("1", 1), ("a", 1)), many]):
