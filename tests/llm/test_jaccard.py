@@ -26,6 +26,14 @@ def test_groups_are_the_same_when_connected_sets_are_not_compared(spark, cell_sh
     assert rows_of(found) == [row[:3] for row in linked_by_brute_force(rows, 4, 85)]
 
 
+def test_links_count_once_when_some_cells_of_a_home_stay_empty(spark):
+    draw = random.Random(0)
+    texts = [prose(draw, 60) for _ in range(20)]
+    rows = list(enumerate(" ".join(words[cut:]) for words in texts for cut in range(4)))
+    found = jaccard_components(documents(spark, rows), cell_shingles=200)
+    assert rows_of(found) == linked_by_brute_force(rows, 5, 80)
+
+
 def test_ties_twins_repeated_rows_and_missing_ids(spark, large_input_plans):
     words = list(dict.fromkeys(prose(random.Random(0), 200)))
     first, second, third = (" ".join(words[start : start + 17]) for start in (0, 50, 100))

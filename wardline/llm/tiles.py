@@ -38,7 +38,7 @@ class Tile:
     """The sets of one or two cells, numbered in the order of their ids.
 
     `probes` are to be looked up among `indexed`; in a tile of one cell they are the same sets.
-    `shingles` holds each set's shingles, renumbered from 0 up to `vocabulary`.
+    Either may be empty. `shingles` holds each set's shingles, numbered from 0 up to `vocabulary`.
     """
 
     def __init__(self, sets: pa.Table) -> None:
@@ -52,8 +52,8 @@ class Tile:
         self.shingles = Ragged(coded.indices.to_numpy(), packed.offsets // 8)
         self.vocabulary = len(coded.dictionary)
         cells = sets["cell"].to_numpy()
-        self.probes = np.flatnonzero(cells == cells.min())
-        self.indexed = np.flatnonzero(cells == cells.max())
+        self.probes = np.flatnonzero(cells == sets["low"].to_numpy())
+        self.indexed = np.flatnonzero(cells == sets["high"].to_numpy())
         # For each set, the first one that the links found so far connect it with.
         self.roots = np.arange(len(cells))
 
@@ -155,7 +155,7 @@ def _link_tiles(placed: DataFrame, neighbours: DataFrame, met: str, matcher: Mat
 
 def _link(tile: Tile, matcher: Matcher) -> pa.Table:
     links = np.zeros(len(tile.ids), np.int64)
-    two_cells = tile.probes[0] != tile.indexed[0]
+    two_cells = not np.array_equal(tile.probes, tile.indexed)
     for probe, partners in matcher(tile):
         partners = partners[partners != probe]
         links[probe] += tile.copies[partners].sum()
