@@ -28,7 +28,7 @@ MAX_BITS_PER_BYTE = 8.0
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit none of the languages that `lang` names.
 
-    A missing `lang` is filled in. If no document has one, there is nothing to fail to fit.
+    A missing `lang` is filled in. If no document has one, every text with a letter stays as `und`.
     """
     judged = identify_languages(_wrapped(docs), train_languages(docs))
     known = F.coalesce(F.col("bits_per_byte") <= MAX_BITS_PER_BYTE, text_of().rlike(r"\p{L}"))
