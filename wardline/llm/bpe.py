@@ -12,6 +12,7 @@ import base64
 import math
 import os
 import string
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -114,7 +115,8 @@ class _Encoder:
         return [Ragged(ids.values, ids.offsets[np.searchsorted(cuts, raw.offsets)]).to_lists()]
 
     @cached_property
-    def _word_ids(self):
+    def _word_ids(self) -> Callable[[bytes], bytes]:
+        """From a word to its ids, packed as little-endian integers."""
         split = regex.compile(SPLIT_PATTERN).findall
         packed = {token: rank.to_bytes(4, "little") for token, rank in self._ranks.items()}
 
@@ -150,13 +152,15 @@ class _Encoder:
         return shorter
 
     @cached_property
-    def _compatible(self):
+    def _compatible(self) -> Callable[[str, str], bool]:
         return lru_cache(MEMO_ENTRIES)(self._merges_back)
 
     def _tokens(self, piece: str) -> list[str]:
         if piece in self._ranks:
             return [piece]
-        longest = {end - reach: token for end, (reach, token) in self._automaton.iter(piece)}
+        longest: list[str | None] = [None] * (len(piece) + 1)
+        for end, (reach, token) in self._automaton.iter(piece):
+            longest[end - reach] = token
         compatible, shorter = self._compatible, self._shorter
         # A prefix has only one encoding, so a place that was backed out of is never reached again.
         chosen, place, token = [""], 0, longest[0]
@@ -167,7 +171,7 @@ class _Encoder:
             elif compatible(chosen[-1], token):
                 chosen.append(token)
                 place += len(token)
-                token = longest.get(place)
+                token = longest[place]
             else:
                 token = shorter[token]
         return chosen[1:]

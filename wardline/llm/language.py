@@ -8,6 +8,7 @@ The counts are frozen after training, and the language with the shortest code wi
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -160,7 +161,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return annotate(docs, text_of(), fields, model.predict)
 
 
-def _count_grams(batches, order: int):
+def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["language"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["language"], language))
