@@ -75,6 +75,16 @@ def test_odd_rows_and_items_of_numbers_alone(spark, large_input_plans):
     ]
 
 
+def test_monotonous_items_match_only_as_they_stand_and_in_linear_time(spark):
+    def listing(numbers):
+        return " ".join(f"row {number}" for number in numbers)
+
+    items = benchmark(spark, [(1, "0 " * 2000), (2, listing(range(2000)))])
+    texts = ["0 " * 200_000, listing(range(100_000)), listing(range(5000, 100_000))]
+    found = benchmark_matches(documents(spark, enumerate(texts)), items)
+    assert rows_of(found) == [(0, 1, 1.0, False), (1, 2, 1.0, False)]
+
+
 def test_empty_tables(spark):
     rows = [(1, "one short line of five words")]
     assert flag_contaminated(documents(spark, []), benchmark(spark, rows)).isEmpty()

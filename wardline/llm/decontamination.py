@@ -47,15 +47,15 @@ def benchmark_matches(
     index = settled(_item_windows(benchmark, window, shortest_item))
     count, widths = index.agg(F.count_distinct("key"), F.collect_set("width")).first()
     texts = _templates(docs.select("doc_id", text_of().alias("text")))
+    # An unchanged window counts wherever it stands, so one hit does for all its repeats.
+    place = F.when(F.col("level") > 0, F.col("start"))
     probes = _windows(texts.withColumn("width", F.explode(F.lit(widths or [window])))).select(
-        "doc_id", "key", F.col("start").alias("doc_start"), _in_window("words").alias("found")
+        "doc_id", "key", place.alias("doc_start"), _in_window("words").alias("found")
     )
     blocks = max(math.ceil(count / block_windows), 1)
     keys = index.select("key").distinct()
-    hits = stack(
-        settled(probes.join(F.broadcast(keys.where(f"pmod(key, {blocks}) = {block}")), "key"))
-        for block in range(blocks)
-    )
+    key_blocks = (keys.where(f"pmod(key, {blocks}) = {block}") for block in range(blocks))
+    hits = stack(settled(probes.join(F.broadcast(some), "key").distinct()) for some in key_blocks)
     evidence = _consistent_tokens(lookup(hits, index, ["key"], "inner"))
     return (
         evidence.groupBy("doc_id", "item_id", "wording", "length")
@@ -123,7 +123,7 @@ def _windows(templates: DataFrame) -> DataFrame:
     """One row for each window of `width` symbols, with its `start` and hash `key`."""
     last = F.greatest(F.size("template") - F.col("width"), F.lit(0))
     return templates.withColumn("start", F.explode(F.sequence(F.lit(0), last))).withColumn(
-        "key", F.xxhash64(_in_window("template"))
+        "key", F.xxhash64("level", _in_window("template"))
     )
 
 
@@ -132,7 +132,10 @@ def _in_window(tokens: str) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> DataFrame:
-    """The windows of the items in which at least half the tokens are not placeholders."""
+    """Every window of the items as it stands, and with its slots open if enough is left.
+
+    Half its tokens must then be different words, or any table of numbers would fit it everywhere.
+    """
     items = benchmark.select("item_id", text_of().alias("text")).distinct()
     templates = (
         _templates(items.withColumn("wording", F.xxhash64("text")))
@@ -140,10 +143,12 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> Data
         .where(F.col("length") >= max(shortest_item, 1))
         .withColumn("width", F.least("length", F.lit(window)))
     )
+    fixed_words = F.filter("expected", lambda _, at: ~_is_open(F.get("kind", at)))
+    telling = 2 * F.size(F.array_distinct(fixed_words)) >= F.col("width")
     return (
         _windows(templates)
         .withColumns({"expected": _in_window("words"), "kind": _in_window("kinds")})
-        .where(2 * F.size(F.filter("kind", _is_open)) <= F.col("width"))
+        .where((F.col("level") == 0) | F.exists("kind", _is_open) & telling)
         .select("key", "item_id", "wording", "length", "start", "width", "expected", "kind")
         .distinct()
     )
