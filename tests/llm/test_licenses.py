@@ -27,6 +27,13 @@ def test_every_template_is_found_at_every_offset_and_no_other(spark):
     ]
 
 
+def test_a_catalogue_of_several_blocks_gives_the_same_licenses(spark):
+    docs = documents(spark, enumerate(one.text for one in TEMPLATES))
+    assert rows_of(scan_licenses(docs, block_chars=1200), "doc_id", "licenses") == [
+        (number, [one.license]) for number, one in enumerate(TEMPLATES)
+    ]
+
+
 def test_containment_is_exact_and_needs_one_passage(spark):
     words = MIT_GRANT.split()
     filler = prose(random.Random(1), 200)

@@ -13,19 +13,21 @@ the least that makes such a pair collide with the wanted probability.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.frames import text_of
+from wardline.llm.frames import settled, text_of
 from wardline.llm.license_templates import TEMPLATES, TERMS, Template
+from wardline.operators.reshaping import stack
 
 WINDOW, STRIDE, BAND_ROWS = 4, 2, 2
 WINDOW_SIMILARITY = 0.5
 
-# The templates' bands are broadcast, at about 3 kB a word. This keeps them below 100 MB.
-MAX_TEMPLATE_CHARS = 64_000
+# The corpus is scanned once for each block of templates with this many characters. Their bands are
+# broadcast, at about 3 kB a word, so this keeps a broadcast below 100 MB.
+BLOCK_CHARS = 64_000
 
 _WORD = r"\p{L}+|\p{N}+(?:\.\p{N}++)*+"
 
@@ -40,6 +42,7 @@ def scan_licenses(
     templates: Sequence[Template] = TEMPLATES,
     min_containment: float = 0.8,
     miss_probability: float = 1e-4,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """The licenses of which a passage of each document has `min_containment` of the shingles.
 
@@ -47,13 +50,35 @@ def scan_licenses(
     names of all. Case and punctuation are ignored. Within a family only the best fits count, all of
     them if they tie. A document without a notice, such as a null or empty one, has nulls and an
     empty list. Rows of one id, also the null id, are reported together; other columns are ignored.
+
+    There may be any number of templates, each of three words up to `block_chars` characters.
     """
     if not templates or any(len(template.text.split()) < 3 for template in templates):
         raise ValueError("There must be templates, and each needs three words or more.")
-    if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
-        raise ValueError(f"Templates may have {MAX_TEMPLATE_CHARS} characters together at most.")
-    catalogue = _shingled(_as_table(docs, templates)).withColumnRenamed("shingles", "wording")
+    if any(len(template.text) > block_chars for template in templates):
+        raise ValueError(f"A template may have {block_chars} characters at most.")
     bands = band_count(miss_probability)
+    *earlier, last = (
+        _matches(docs, block, min_containment, bands) for block in _blocks(templates, block_chars)
+    )
+    return _by_document(docs, stack([*map(settled, earlier), last]))
+
+
+def _blocks(templates: Sequence[Template], block_chars: int) -> Iterator[list[Template]]:
+    block, room = [], block_chars
+    for template in templates:
+        if len(template.text) > room:
+            yield block
+            block, room = [], block_chars
+        block.append(template)
+        room -= len(template.text)
+    yield block
+
+
+def _matches(
+    docs: DataFrame, templates: Sequence[Template], min_containment: float, bands: int
+) -> DataFrame:
+    catalogue = _shingled(_as_table(docs, templates)).withColumnRenamed("shingles", "wording")
     index = _banded_windows(catalogue, "wording", 1, bands).select(
         "band_hash",
         "template",
@@ -79,12 +104,12 @@ def scan_licenses(
         .distinct()
     )
     contained = "size(array_intersect(wording, passage)) / size(array_distinct(wording))"
-    matches = (
+    return (
         passages.join(F.broadcast(catalogue), "template")
         .withColumn("containment", F.expr(contained))
         .where(F.col("containment") >= min_containment)
+        .select("doc_id", "license", "family", "terms", "containment")
     )
-    return _by_document(docs, matches)
 
 
 def _as_table(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
