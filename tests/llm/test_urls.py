@@ -59,6 +59,16 @@ def test_distrust_flows_back_along_links_unless_trust_outweighs_it(spark, large_
     assert rows_of(blocked, "host") == [("big-casino.test",), ("farm.test",), ("www.farm.test",)]
 
 
+def test_listed_hosts_are_seeds_even_if_they_were_never_crawled(spark):
+    html = {"fan.test": '<a href="//scam.test">', "poker-history.test": "", "both.test": "", "": ""}
+    rows = [(0, f"http://{host}/", links) for host, links in html.items()]
+    lists = [("SCAM.test", False), ("poker-history.test", True), ("fan.test", None), ("", False)]
+    lists += [("both.test", True), ("both.test", False), (None, False)]
+    listed = table(spark, lists, host=pa.string(), trusted=pa.bool_())
+    judged = filter_urls(pages(spark, rows), [], steps=1, listed_hosts=listed)
+    assert rows_of(judged.where("verdict = 'block'"), "host") == [("both.test",), ("fan.test",)]
+
+
 def test_scores_equal_matrix_iteration(spark):
     draw = random.Random(0)
     edges = {(draw.randrange(30), draw.choice([0, draw.randrange(30)])) for _ in range(120)}

@@ -42,13 +42,15 @@ def filter_urls(
     min_distrust: float = 0.01,
     damping: float = 0.85,
     steps: int = 20,
+    listed_hosts: DataFrame | None = None,
 ) -> DataFrame:
     """Judge `pages` (page_id, url, html): (page_id, host, path, rule, verdict, trust, distrust).
 
     The longest rule that fits decides, a blocking one if they tie. Without one, a page is blocked
     if its host's distrust reaches `min_distrust` and exceeds its trust. Blocked seeds are the hosts
     with one of `blocked_words` in their name, or with most of their pages blocked by rules. Trusted
-    seeds are the others with most of their pages allowed.
+    seeds are the others with most of their pages allowed. `listed_hosts` (host, trusted) adds seeds
+    from curated lists of any size, which overrule those. A host on both lists is blocked.
 
     A URL that is null or lacks `://` has an empty host and path, is no part of the graph and is
     allowed. Null html has no links. Every row is returned, also repeated ones and those without an
@@ -65,7 +67,10 @@ def filter_urls(
         ).withColumn("ruling", _ruling(rules))
     )
     named = located.where("host <> ''")
-    scores = host_scores(host_links(named), _seeds(named, blocked_words), damping, steps)
+    seeds = _seeds(named, blocked_words)
+    if listed_hosts is not None:
+        seeds = _overruled(seeds, listed_hosts)
+    scores = host_scores(host_links(named), seeds, damping, steps)
     scored = lookup(located.drop("links"), scores, ["host"]).fillna(0.0, ["trust", "distrust"])
     distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("ruling.verdict", F.when(distrusted, "block").otherwise("allow"))
@@ -140,3 +145,12 @@ def _seeds(pages: DataFrame, blocked_words: Sequence[str]) -> DataFrame:
         (mostly("block") | ill_named).alias("blocked"), mostly("allow").alias("allowed")
     )
     return hosts.where("blocked OR allowed").select("host", F.expr("NOT blocked AS trusted"))
+
+
+def _overruled(seeds: DataFrame, listed_hosts: DataFrame) -> DataFrame:
+    listed = (
+        listed_hosts.where("host <> '' AND trusted IS NOT NULL")
+        .groupBy(_ascii_lower(F.col("host")).alias("host"))
+        .agg(F.bool_and("trusted").alias("trusted"))
+    )
+    return listed.unionByName(seeds.join(listed, "host", "left_anti"))
