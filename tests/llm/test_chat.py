@@ -5,10 +5,11 @@ from collections import defaultdict
 from hashlib import sha256
 
 import pyarrow as pa
+import pytest
 
 from tests.comparing import rows_of
 from tests.llm.corpora import table
-from wardline.llm.chat import CONTROL_STRINGS, chat_digests, format_chats
+from wardline.llm.chat import CONTROL_STRINGS, TURN_BYTES, chat_digests, format_chats, read_turns
 
 FRAGMENTS = [*CONTROL_STRINGS, "\\", "\\\\", "<", "[", "/s>", "INST]", "\n", "é字", "<\\/s>", "ok "]
 
@@ -63,5 +64,22 @@ def test_an_endless_conversation_is_cut_into_bounded_parts(spark):
     ]
 
 
+@pytest.mark.parametrize("conv_id, turn", [(1, 7), (None, None)])
+def test_parts_stay_bounded_when_all_turns_tie(spark, large_input_plans, conv_id, turn):
+    texts = ["same"] * 150 + [f"text {number:03}" for number in range(100)]
+    rows = [(conv_id, turn, "user", text) for text in reversed(texts)]
+    parts = rows_of(format_chats(turns(spark, rows), turns_per_part=100), "part", "formatted")
+    read = [[text for _, text in read_turns(formatted)] for _, formatted in parts]
+    assert read == [texts[:100], texts[100:200], texts[200:]]
+
+
+def test_size_cuts_a_conversation_and_sparse_turn_numbers_do_not(spark):
+    rows = [(1, turn, "assistant", "x") for turn in (None, -5, 1000, 1_700_000_000)]
+    rows += [(2, turn, "assistant", "x" * 4 * TURN_BYTES) for turn in range(3)]
+    parts = format_chats(turns(spark, rows), turns_per_part=10)
+    sizes = parts.selectExpr("conv_id", "part", "size(loss_spans)")
+    assert rows_of(sizes) == [(1, 0, 4), (2, 0, 2), (2, 1, 1)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert chat_digests(turns(spark, [])).isEmpty()

@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardline.llm.arrays import Ragged, offsets_of, ranges
-from wardline.llm.frames import annotate, text_of
+from wardline.llm.frames import annotate, settled, text_of
+from wardline.operators.lookups import lookup
+from wardline.operators.scans import scan, sum_before
 
 BEGIN = "<s>"
 # What stands before and after the text of each role. Any other role is named after NAMED_ROLE.
@@ -35,10 +37,13 @@ MARKS = {
 }
 NAMED_ROLE, NAMED_MARKS = "[ROLE]", ("[TEXT]", "[/ROLE]")
 TRAINED_ROLE = "assistant"
+# Towards the size of a part, a turn counts once more for every so many bytes that it has.
+TURN_BYTES = 16 << 10
 
 _HEADERS, _FOOTERS = zip(*MARKS.values(), NAMED_MARKS)
 CONTROL_STRINGS = (BEGIN, NAMED_ROLE, *_HEADERS, *_FOOTERS)
 
+_TURN = ("turn", "role", "text")
 _CONTROL = re.compile(f"({'|'.join(map(re.escape, CONTROL_STRINGS))})")
 _ESCAPED = re.compile(r"\\(.)")
 _DIGESTS = pa.schema(
@@ -56,35 +61,31 @@ _DIGESTS = pa.schema(
 def format_chats(turns: DataFrame, turns_per_part: int = 1000) -> DataFrame:
     """Format `turns` (conv_id, turn, role, text) as rows of (conv_id, part, formatted, loss_spans).
 
-    A conversation has a part for each range of `turns_per_part` turn numbers, so an endless one is
-    spread over many rows and tasks. The loss spans are the assistant's escaped texts, in code
-    points of `formatted` from `start` up to `end`.
+    A conversation is one row, of part 0, unless it has more than `turns_per_part` turns. Then it is
+    cut into consecutive parts of that many, which different tasks format, however its turns are
+    numbered. The loss spans are the assistant's escaped texts, in code points of `formatted` from
+    `start` up to `end`.
 
     A null text or role is empty. A null turn comes first, turns that tie go by role and text, and
-    repeated rows stay. Rows without a conv_id are one conversation. Other columns are ignored.
+    repeated rows stay. Rows without a conv_id are one conversation. Other columns are ignored, and
+    an empty table gives no rows.
     """
-    number = F.col("turn").cast("long")
-    part = F.coalesce(F.floor(number / turns_per_part), F.lit(np.iinfo(np.int64).min))
-    turn = F.struct(number.alias("turn"), text_of("role").alias("role"), text_of().alias("text"))
-    parts = turns.groupBy("conv_id", part.alias("part")).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns"),
-        F.sum(F.octet_length(text_of())).alias("size"),
-    )
-    fields = "formatted string, loss_spans array<struct<start: long, end: long>>"
-    return annotate(parts, F.col("turns"), fields, _assemble, F.col("size")).drop("turns", "size")
+    whole, cut = _whole_and_cut(turns, turns_per_part)
+    return whole.unionByName(cut)
 
 
 def chat_digests(turns: DataFrame, turns_per_part: int = 1000) -> DataFrame:
     """Format `turns` and read each conversation back, as digests that an audit can compare.
 
     Returns conv_id, n_turns, turns_sha256 (of role, newline, text, newline for each turn),
-    loss_chars and loss_sha256 (of the unescaped text under the mask), and formatted_chars. A digest
-    is sequential, so the turns are dealt by conversation, which also serves the formatting. The
-    parts of a long one stream through its task one at a time.
+    loss_chars and loss_sha256 (of the unescaped text under the mask), and formatted_chars. Each
+    part is read back where it was formatted. Only SHA-256 itself is sequential, so the parts of a
+    long conversation then stream through one task, one at a time.
     """
-    dealt = turns.withColumn("conv_id", F.col("conv_id").cast("long")).repartition("conv_id")
-    parts = format_chats(dealt, turns_per_part).sortWithinPartitions("conv_id", "part")
-    return parts.mapInArrow(_digest_conversations, from_arrow_schema(_DIGESTS))
+    numbered = turns.withColumn("conv_id", F.col("conv_id").cast("long"))
+    whole, cut = map(_read_back, _whole_and_cut(numbered, turns_per_part))
+    in_order = cut.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.union(in_order).mapInArrow(_digest_conversations, from_arrow_schema(_DIGESTS))
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
@@ -105,6 +106,31 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
+def _whole_and_cut(turns: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """The formatted conversations that fit one part, and the parts of the others."""
+    texts = (text_of(name).alias(name) for name in ("role", "text"))
+    rows = turns.select("conv_id", F.col("turn").cast("long"), *texts)
+    rows = rows.withColumn("size", F.expr("octet_length(role) + octet_length(text)"))
+    rows = rows.withColumn("load", F.expr(f"1 + size div {TURN_BYTES}"))
+    totals = rows.groupBy("conv_id").agg(F.sum("load").alias("total"))
+    too_long = settled(totals.where(F.col("total") > turns_per_part))
+    marked = lookup(rows, too_long, ["conv_id"], null_is_key=True)
+    short, long = marked.where("total IS NULL"), marked.where("total IS NOT NULL")
+    placed = scan(long, ["conv_id"], _TURN, {"before": sum_before("load")})
+    return (
+        _formatted(short.withColumn("part", F.lit(0).cast("long"))),
+        _formatted(placed.withColumn("part", F.expr(f"before div {turns_per_part}"))),
+    )
+
+
+def _formatted(turns: DataFrame) -> DataFrame:
+    parts = turns.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list(F.struct(*_TURN))).alias("turns"), F.sum("size").alias("size")
+    )
+    fields = "formatted string, loss_spans array<struct<start: long, end: long>>"
+    return annotate(parts, F.col("turns"), fields, _assemble, F.col("size")).drop("turns", "size")
+
+
 def _escaped(texts: pa.Array) -> Ragged:
     texts = pc.replace_substring(texts, "\\", "\\\\")
     for control in CONTROL_STRINGS:
@@ -153,6 +179,23 @@ def _assemble(conversations: pa.ListArray) -> list[pa.Array]:
     return [formatted, pa.ListArray.from_arrays(span_offsets.astype(np.int32), spans)]
 
 
+def _read_back(parts: DataFrame) -> DataFrame:
+    """Replace the formatted text by its length and by what can be read from it."""
+    output, size = F.struct("formatted", "loss_spans"), F.octet_length("formatted")
+    read = annotate(parts, output, "n_turns long, transcript string, trained string", _parse, size)
+    return read.withColumn("formatted_chars", F.length("formatted")).drop("formatted", "loss_spans")
+
+
+def _parse(parts: pa.StructArray) -> list[pa.Array]:
+    counts, transcripts, trained = [], [], []
+    for formatted, spans in zip(*(column.to_pylist() for column in parts.flatten())):
+        turns = read_turns(formatted)
+        counts.append(len(turns))
+        transcripts.append("".join(f"{role}\n{text}\n" for role, text in turns))
+        trained.append("".join(unescape(formatted[span["start"] : span["end"]]) for span in spans))
+    return [pa.array(counts), pa.array(transcripts), pa.array(trained)]
+
+
 def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = (part for batch in batches for part in batch.to_pylist())
     rows = (
@@ -167,12 +210,9 @@ def _digests(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:
     turns_digest, loss_digest = sha256(), sha256()
     turns = loss_chars = formatted_chars = 0
     for part in parts:
-        formatted_chars += len(part["formatted"])
-        for role, text in read_turns(part["formatted"]):
-            turns += 1
-            turns_digest.update(f"{role}\n{text}\n".encode())
-        for span in part["loss_spans"]:
-            trained = unescape(part["formatted"][span["start"] : span["end"]])
-            loss_chars += len(trained)
-            loss_digest.update(trained.encode())
+        turns += part["n_turns"]
+        turns_digest.update(part["transcript"].encode())
+        loss_chars += len(part["trained"])
+        loss_digest.update(part["trained"].encode())
+        formatted_chars += part["formatted_chars"]
     return turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
