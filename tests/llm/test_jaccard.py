@@ -1,13 +1,17 @@
 """The Jaccard join finds exactly the links that comparing all pairs does."""
 
 import random
+from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from tests.comparing import assert_as_defined, rows_of
-from tests.llm.corpora import documents, families, linked_by_brute_force, prose
+from tests.llm.corpora import documents, edited, families, linked_by_brute_force, prose
 from wardline.llm.jaccard import jaccard_components
 from wardline.llm.queries import similar_documents
+from wardline.llm.tiles import link_sets
+from wardline.operators.sizing import materialize
 
 
 @pytest.mark.parametrize(
@@ -34,6 +38,31 @@ def test_links_count_once_when_some_cells_of_a_home_stay_empty(spark):
     assert rows_of(found) == linked_by_brute_force(rows, 5, 80)
 
 
+def test_a_family_with_a_core_and_a_fringe_equals_brute_force(spark):
+    draw = random.Random(0)
+    bases = [prose(draw, 150)]
+    bases.append(bases[0][:135] + prose(draw, 15))
+    texts = [edited(draw, draw.choice(bases), draw.randrange(6), vocabulary=9) for _ in range(300)]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = jaccard_components(documents(spark, rows), 4, 0.85, cell_shingles=8000)
+    assert rows_of(found) == linked_by_brute_force(rows, 4, 85)
+
+
+def test_a_core_of_several_homes_is_counted_without_any_tile(spark):
+    def refuse(tile):
+        raise AssertionError("Sets of one core were compared.")
+
+    members = (np.delete(np.arange(1000), number) for number in range(300))
+    rows = [
+        (number, len(own), 2, own.tobytes(), own[:150].tolist(), number % 3)
+        for number, own in enumerate(members)
+    ]
+    schema = "set_id long, size long, copies long, shingles binary, keys array<long>, home long"
+    sets = materialize(spark.createDataFrame(rows, schema))
+    found = link_sets(sets, refuse, Fraction(85, 100), cell_shingles=20_000)
+    assert rows_of(found) == [(number, 0, 598) for number in range(300)]
+
+
 def test_ties_twins_repeated_rows_and_missing_ids(spark, large_input_plans):
     words = list(dict.fromkeys(prose(random.Random(0), 200)))
     first, second, third = (" ".join(words[start : start + 17]) for start in (0, 50, 100))

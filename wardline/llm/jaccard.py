@@ -68,8 +68,9 @@ def jaccard_components(
     Rows without an id are left out, and other columns are ignored.
 
     Twins, which have the same size and differ only in shingles that nobody else has, are compared
-    as one set. Copies are twins, so their number costs nothing. Without `count_links` there is no
-    `n_links`, and sets that are already connected are not compared; see `connect_sets`.
+    as one set. Copies are twins, so their number costs nothing, and the close members of a large
+    family are counted without comparing them; see `link_sets`. Without `count_links` there is no
+    `n_links`, and no sets that are already connected are compared; see `connect_sets`.
     """
     similarity = as_fraction(threshold)
     matcher = partial(_skipping_join, threshold=similarity)
@@ -78,7 +79,7 @@ def jaccard_components(
         ordered = _ordered_sets(docs, width, similarity)
         sets = _without_twins(ordered)
         if count_links:
-            return _by_document(ordered, sets, link_sets(sets, matcher, cell_shingles))
+            return _by_document(ordered, sets, link_sets(sets, matcher, similarity, cell_shingles))
         connected = connect_sets(sets, matcher, cell_shingles).withColumn("n_links", F.lit(0))
         return _by_document(ordered, sets, connected).drop("n_links")
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ _LOAD = f"sum(greatest(size, {MIN_SET_LOAD}))"
 # Which cells of a neighbouring home a set's cell meets.
 _ALL_CELLS = "sequence(0, other_cells - 1)"
 _ADJACENT_CELLS = "filter(array(part - 1, part, part + 1), p -> p >= 0 AND p < other_cells)"
+_CELLS_OUTSIDE_CORE = f"if(core IS NOT NULL AND home = other, array(), {_ALL_CELLS})"
 
 
 class Tile:
@@ -47,9 +49,9 @@ class Tile:
             sets[name].to_numpy() for name in ("set_id", "size", "copies")
         )
         self.keys = Ragged.of_lists(sets["keys"].combine_chunks())
-        packed = Ragged.of_bytes(sets["shingles"].combine_chunks())
-        coded = pa.array(packed.values.view(np.uint64)).dictionary_encode()
-        self.shingles = Ragged(coded.indices.to_numpy(), packed.offsets // 8)
+        hashes = _unpacked(sets["shingles"])
+        coded = pa.array(hashes.values).dictionary_encode()
+        self.shingles = Ragged(coded.indices.to_numpy(), hashes.offsets)
         self.vocabulary = len(coded.dictionary)
         cells = sets["cell"].to_numpy()
         self.probes = np.flatnonzero(cells == sets["low"].to_numpy())
@@ -82,13 +84,24 @@ def least_overlap(threshold: Fraction, both_sizes: np.ndarray | int) -> np.ndarr
     return -(-both_sizes * threshold.numerator // (threshold.numerator + threshold.denominator))
 
 
-def link_sets(sets: DataFrame, matcher: Matcher, cell_shingles: int) -> DataFrame:
+def link_sets(
+    sets: DataFrame, matcher: Matcher, threshold: Fraction, cell_shingles: int
+) -> DataFrame:
     """(set_id, component_id, n_links) of the sets with a link; partners count by their `copies`.
 
-    Every two sets that share a key meet in exactly one tile. A family that fills n cells thus takes
-    n * n / 2 tasks, which is the price of counting its links exactly.
+    The sets close to the centre of a large family are sure to reach `threshold` with each other.
+    They form a core whose links are counted by a sum, in linear time. Any other two sets that share
+    a key meet in exactly one tile.
     """
-    forest = _link_tiles(*_cells(sets, cell_shingles), _ALL_CELLS, matcher)
+    placed = _placed(sets, cell_shingles)
+    crowded, others = placed.where("cells > 1"), placed.where("cells = 1").select(*sets.columns)
+    if crowded.select("home").isEmpty():
+        forest = _link_tiles(placed, _neighbours(placed), _ALL_CELLS, matcher)
+    else:
+        marked = settled(_rehomed(_with_cores(crowded, threshold)))
+        placed = _placed(marked.unionByName(others, allowMissingColumns=True), cell_shingles)
+        forest = _link_tiles(placed, _neighbours(placed), _CELLS_OUTSIDE_CORE, matcher)
+        forest = forest.unionByName(_links_within_cores(marked))
     totals = forest.groupBy(F.col("a").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
     return _components(forest).join(totals, "set_id")
 
@@ -99,7 +112,8 @@ def connect_sets(sets: DataFrame, matcher: Matcher, cell_shingles: int) -> DataF
     At first a cell meets only those of adjacent numbers, which connects the core of a large family.
     Then come all other tiles, except those within one core, where no link could add anything.
     """
-    placed, neighbours = _cells(sets, cell_shingles)
+    placed = _placed(sets, cell_shingles)
+    neighbours = _neighbours(placed)
     forest = _link_tiles(placed, neighbours, _ADJACENT_CELLS, matcher)
     components = _components(forest)
     unfinished = neighbours.where("greatest(cells, other_cells) > 2").select("home").distinct()
@@ -110,9 +124,8 @@ def connect_sets(sets: DataFrame, matcher: Matcher, cell_shingles: int) -> DataF
     cores = with_group_totals(loads, ["component_id"], {"load": F.expr(_LOAD)})
     cores = cores.where(F.col("load") > cell_shingles).selectExpr("set_id", "component_id AS core")
     rest = lookup(sets, unfinished, ["home"], "inner").join(cores, "set_id", "left")
-    rehomed = settled(rest.withColumn("home", F.expr("nvl2(core, xxhash64(core), home)")))
-    outside_core = f"if(core IS NOT NULL AND home = other, array(), {_ALL_CELLS})"
-    more = _link_tiles(*_cells(rehomed, cell_shingles), outside_core, matcher)
+    placed = _placed(settled(_rehomed(rest)), cell_shingles)
+    more = _link_tiles(placed, _neighbours(placed), _CELLS_OUTSIDE_CORE, matcher)
     return _components(components.toDF("a", "b").union(more.select("a", "b")))
 
 
@@ -120,27 +133,87 @@ def _components(forest: DataFrame) -> DataFrame:
     return connected_components(forest).toDF("set_id", "component_id")
 
 
-def _cells(sets: DataFrame, cell_shingles: int) -> tuple[DataFrame, DataFrame]:
-    """The sets with their `part` of the home, and neighbours (home, cells, other, other_cells)."""
+def _placed(sets: DataFrame, cell_shingles: int) -> DataFrame:
+    """The sets with the number of `cells` that their home takes, and their own `part` of it."""
     homes = sets.groupBy("home").agg(F.ceil(F.expr(_LOAD) / cell_shingles).alias("cells"))
     sized = lookup(sets, settled(homes.where("cells > 1")), ["home"]).fillna(1, ["cells"])
-    keyed = sized.select(F.explode("keys").alias("key"), "home", "cells")
+    return sized.withColumn("part", F.pmod(F.xxhash64("set_id"), "cells"))
+
+
+def _neighbours(placed: DataFrame) -> DataFrame:
+    """(home, cells, other, other_cells) for each two homes in which two sets share a key."""
+    keyed = placed.select(F.explode("keys").alias("key"), "home", "cells")
     uses = keyed.groupBy(*keyed.columns).count()
-    neighbours = (
+    return settled(
         uses.join(uses.toDF("key", "other", "other_cells", "other_count"), "key")
         .where("home <> other OR least(count, other_count) > 1")
         .select("home", "cells", "other", "other_cells")
         .distinct()
     )
-    placed = sized.withColumn("part", F.pmod(F.xxhash64("set_id"), "cells")).drop("cells")
-    return placed, settled(neighbours)
+
+
+def _rehomed(sets: DataFrame) -> DataFrame:
+    """Give each `core` a home of its own."""
+    return sets.withColumn("home", F.expr("nvl2(core, xxhash64(core), home)"))
+
+
+def _with_cores(crowded: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets with their `core`: the largest neighbouring home whose centre they are close to."""
+    sample = crowded.where("part = 0").selectExpr("home AS other", "shingles")
+    centres = sample.groupBy("other").applyInArrow(_centre, "other long, centre binary")
+    offers = settled(
+        lookup(_neighbours(crowded), centres, ["other"], "inner").selectExpr(
+            "home", "explode(sequence(0, cells - 1)) AS part", "other", "other_cells", "centre"
+        )
+    )
+    cells = crowded.groupBy("home", "part").cogroup(offers.groupBy("home", "part"))
+    schema = crowded.withColumn("core", F.lit(None).cast("long")).schema
+    return cells.applyInArrow(partial(_mark_cores, threshold), schema).drop("cells", "part")
+
+
+def _centre(cell: pa.Table) -> pa.Table:
+    """The shingles that most sets of a cell have. A poor centre costs time, but never a link."""
+    shingles, holders = np.unique(_unpacked(cell["shingles"]).values, return_counts=True)
+    centre = shingles[2 * holders > len(cell)].tobytes()
+    return pa.table({"other": cell["other"][:1], "centre": [centre]})
+
+
+def _mark_cores(threshold: Fraction, cell: pa.Table, offers: pa.Table) -> pa.Table:
+    """Two sets that have x and y of a centre's c shingles share at least x + y - c.
+
+    So each is close if that bound, taken with itself, reaches what two sets of its size need.
+    """
+    core, is_close = np.zeros(len(cell), np.int64), np.zeros(len(cell), bool)
+    sets = _unpacked(cell["shingles"])
+    needed = least_overlap(threshold, 2 * cell["size"].to_numpy())
+    offers = offers.sort_by([("other_cells", "ascending"), ("other", "ascending")])
+    for home, centre in zip(offers["other"].to_pylist(), _unpacked(offers["centre"])):
+        close = 2 * sets.sums(np.isin(sets.values, centre)) - len(centre) >= needed
+        core[close], is_close[close] = home, True
+    return cell.append_column("core", pa.array(core, mask=~is_close))
+
+
+def _links_within_cores(sets: DataFrame) -> DataFrame:
+    """(a, b, n_links) as from a tile: each set of a core links with all the others."""
+    members = sets.where("core IS NOT NULL").select("set_id", "copies", "core")
+    totals = {"first": F.min("set_id"), "all_copies": F.sum("copies")}
+    return (
+        with_group_totals(members, ["core"], totals)
+        .where("all_copies > copies")
+        .selectExpr("set_id AS a", "first AS b", "all_copies - copies AS n_links")
+    )
+
+
+def _unpacked(sets: pa.ChunkedArray) -> Ragged:
+    packed = Ragged.of_bytes(sets.combine_chunks())
+    return Ragged(packed.values.view(np.uint64), packed.offsets // 8)
 
 
 def _link_tiles(placed: DataFrame, neighbours: DataFrame, met: str, matcher: Matcher) -> DataFrame:
     """(a, b, n_links): each set of each tile that has a link there, with the root of its tree."""
     cell, other_cell = F.xxhash64("home", "part"), F.xxhash64("other", "other_part")
     return settled(
-        lookup(placed, neighbours, ["home"], "inner", spread_like=placed)
+        lookup(placed, neighbours.drop("cells"), ["home"], "inner", spread_like=placed)
         .withColumn("other_part", F.explode(F.expr(met)))
         .select(
             F.least(cell, other_cell).alias("low"),
