@@ -88,7 +88,7 @@ def jaccard_components(
 
 def _ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     named = docs.select(F.col("doc_id").cast("long"), text_of().alias("text")).dropna()
-    shards = Shards.of(named)
+    shards = Shards.of(named, lambda rows: rows.groupBy("doc_id").agg(F.max("text").alias("text")))
     ordering = _Ordering(width, threshold, shards.count)
     counts = shards.ask(ordering.count_shingles, "code int, sets int")
     shared = shards.answer(counts, _shared_shingles, "code int, level byte")

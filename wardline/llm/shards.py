@@ -15,12 +15,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from wardline.llm.arrays import Ragged, release_memory, run_starts
+from wardline.llm.frames import settled
 from wardline.operators import sizing
+from wardline.operators.lookups import lookup
 
 SHARD_BYTES = 8 << 20
 # What a row counts for besides its text.
@@ -38,14 +40,29 @@ class Shards:
     count: int
 
     @classmethod
-    def of(cls, docs: DataFrame) -> Shards:
-        """Deal out `docs` (doc_id, text, ...). Rows of one id stay together."""
+    def of(cls, docs: DataFrame, thin: Callable[[DataFrame], DataFrame] | None = None) -> Shards:
+        """Deal out `docs` (doc_id, text, ...).
+
+        Rows of one id stay together, unless they would overfill a shard. Such rows are first
+        reduced by `thin`, if it is given, and then dealt out one by one.
+        """
         size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
-        total = docs.agg(F.sum(size)).first()[0] or 0
+        is_heavy = (F.count("*") > 1) & (F.sum(size) > SHARD_BYTES)
+        loads = docs.groupBy("doc_id").agg(F.sum(size).alias("size"), is_heavy.alias("heavy"))
+        total, any_heavy = loads.agg(F.sum("size"), F.bool_or("heavy")).first()
         tasks = sizing.shuffle_partitions(docs)
-        count = tasks * max(math.ceil(total / SHARD_BYTES / tasks), 1)
-        key = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
-        return cls(docs.withColumn("shard", F.pmod(key, F.lit(count)).cast("int")), count)
+        count = tasks * max(math.ceil((total or 0) / SHARD_BYTES / tasks), 1)
+
+        def dealt(rows: DataFrame, key: Column | str) -> DataFrame:
+            return rows.withColumn("shard", F.pmod(F.xxhash64(key), F.lit(count)).cast("int"))
+
+        if not any_heavy:
+            return cls(dealt(docs, "doc_id"), count)
+        marked = lookup(docs, loads.where("heavy").drop("size"), ["doc_id"], null_is_key=True)
+        light, heavy = (marked.where(kind).drop("heavy") for kind in ("heavy IS NULL", "heavy"))
+        # Stored, because every pass must find a row in the same shard.
+        spread = settled(dealt(thin(heavy) if thin else heavy, F.monotonically_increasing_id()))
+        return cls(dealt(light, "doc_id").unionByName(spread), count)
 
     def each(
         self,
