@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm import bpe
@@ -18,6 +18,7 @@ from wardline.llm.jaccard import jaccard_components
 from wardline.llm.language import identify_languages, train_languages
 from wardline.llm.queries import read_table
 from wardline.llm.substrings import remove_repeats
+from wardline.operators.ranks import top_rows
 from wardline.operators.sizing import Relay
 from wardline.session import build_session
 
@@ -44,9 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     groups = jaccard_components(docs, width=5, threshold=0.8, count_links=False)
     firsts = groups.where("doc_id = component_id").select("doc_id")
-    versions = Window.partitionBy("doc_id").orderBy(F.desc("text"))
-    kept = _wrapped(docs).join(firsts, "doc_id", "left_semi")
-    return _as_given(kept.withColumn("rank", F.row_number().over(versions)).where("rank = 1"), docs)
+    versions = top_rows(_wrapped(docs), ["doc_id"], [F.desc("text")], 1, "rank")
+    return _as_given(versions.join(firsts, "doc_id"), docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
