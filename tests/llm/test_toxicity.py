@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, assert_extras_kept, documents, prose, table
 from wardline.llm.queries import read_table, toxicity_scores
-from wardline.llm.toxicity import score_toxicity, train_toxicity
+from wardline.llm.toxicity import Ftrl, score_toxicity, train_toxicity
 
 # Made-up insults: two words that are harmless apart, and offend when close and in this order.
 FIRST, SECOND = "grumble", "turnip"
@@ -59,6 +59,21 @@ def test_without_a_toxic_example_nothing_is_toxic(spark, known):
     assert all(0 <= score < 0.5 for (score,) in rows_of(scored, "score"))
 
 
+def test_the_sample_stays_bounded_when_one_id_or_row_dominates(spark):
+    class Counting(Ftrl):
+        """Reports the number of examples as the intercept."""
+
+        def fit(self, batches):
+            yield pa.record_batch({"feature": [-1], "weight": [float(sum(map(len, batches)))]})
+
+    def examples(rows):
+        known = labels(spark, [(1, 1)])
+        return train_toxicity(documents(spark, rows), known, Counting(), sample_rows=100).intercept
+
+    assert 60 <= examples([(1, f"text {number}") for number in range(3000)]) <= 140
+    assert examples([(1, "the same text")] * 3000) == 1
+
+
 def test_held_out_documents_are_classified_well(spark, sample_extract):
     truth = read_table(spark, sample_extract, "labels")
     unseen = toxicity_scores(spark, sample_extract).where("held_out").join(truth, "doc_id")

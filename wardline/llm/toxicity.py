@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.arrays import Ragged, distinct, find, find_hashes, offsets_of, ranges
-from wardline.llm.frames import annotate, lottery, text_of
+from wardline.llm.frames import annotate, lottery, settled, text_of
 from wardline.llm.shingles import pair_hashes, split_words, text_hashes
+from wardline.operators.lookups import lookup
 
 # Pairs are formed of words this far apart: bigrams, and skip-grams over one and two words.
 PAIR_DISTANCES = (1, 2, 3)
@@ -132,19 +133,22 @@ def train_toxicity(
     """Fit a model to the `docs` that have `labels` (doc_id, toxic), where 1 is toxic and 0 clean.
 
     The fit is sequential, so it takes a repeatable sample of whole documents that has at most
-    `sample_rows` rows and `sample_bytes` of text on average. All tasks hash the features, and one
-    runs through them. Rows with a null id or another label teach nothing, a null text is empty,
-    and repeated texts count once. Without any example, every text scores 0.
+    `sample_rows` rows and `sample_bytes` of text on average, however often one id or row recurs.
+    All tasks hash the features, and one runs through them. Rows with a null id or another label
+    teach nothing, a null text is empty, and repeated texts count once. Without any example, every
+    text scores 0.
     """
     texts = docs.select("doc_id", text_of().alias("text"))
+    texts = texts.withColumn("ticket", lottery("text", "doc_id"))
     known = labels.selectExpr("doc_id", "int(toxic) AS label").where("label IN (0, 1)").distinct()
-    sizes = texts.select("doc_id", F.octet_length("text").alias("size")).join(known, "doc_id")
-    rows, size = sizes.agg(F.count("*"), F.sum("size")).first()
+    entries = texts.select("doc_id", "ticket", F.octet_length("text").alias("size")).distinct()
+    entries = settled(lookup(entries, known, ["doc_id"], "inner", spread_like=texts))
+    rows, size = entries.agg(F.count("*"), F.sum("size")).first()
     if not rows:
         return ToxicityModel(np.empty(0, np.uint32), np.empty(0), -math.inf)
     share = min(sample_rows / rows, sample_bytes / max(size, 1))
-    drawn = sizes.where(lottery("doc_id") < share).select("doc_id", "label").distinct()
-    sample = texts.join(F.broadcast(drawn), "doc_id")
+    drawn = entries.where(F.col("ticket") < share).drop("size")
+    sample = texts.join(F.broadcast(drawn), ["doc_id", "ticket"]).distinct()
     fitted = (
         annotate(sample, text_of(), "features binary", _distinct_features)
         .select(lottery("doc_id", "text").alias("turn"), "label", "features")
