@@ -22,6 +22,8 @@ from wardline.llm.frames import annotate, lottery, text_of
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
+# A language's grams are dealt by hash into lanes, each ranked apart and keeping about this many.
+LANE_GRAMS = 4096
 
 
 @dataclass(frozen=True)
@@ -112,9 +114,9 @@ def train_languages(
     """Count the byte contexts of each `lang` in its `text`s.
 
     Each language learns from a repeatable sample of whole documents, of `sample_bytes` on average
-    at most. The model keeps at most `max_grams` grams, the most frequent of each language in equal
-    shares, which bounds it at about 100 bytes a gram. Rows without a language or without a letter
-    teach nothing, and repeated rows count each time.
+    at most. The model keeps at most `max_grams` grams, at about 100 bytes a gram: an equal share
+    for each language, filled with the most frequent of each of its lanes. Rows without a language
+    or without a letter teach nothing, and repeated rows count each time.
     """
     if not 0 <= order <= 6:
         raise ValueError("The order must be from 0 to 6, so that a gram fits a signed long.")
@@ -130,7 +132,10 @@ def train_languages(
     number = (F.array_position(F.lit(list(names)), F.col("lang")) - 1).cast("int")
     share = F.get(F.lit([sample_bytes / total for total in totals]), number)
     sample = rows.where(lottery("doc_id") < share).select(number.alias("language"), "text")
-    by_frequency = Window.partitionBy("language").orderBy(F.desc("count"), "gram")
+    allowance = max(max_grams // len(names), 1)
+    lanes = max(allowance // LANE_GRAMS, 1)
+    lane = F.pmod(F.xxhash64("gram"), F.lit(lanes))
+    by_frequency = Window.partitionBy("language", lane).orderBy(F.desc("count"), "gram")
     counts = (
         sample.mapInArrow(
             lambda batches: _count_grams(batches, order), "language int, gram long, count long"
@@ -138,7 +143,7 @@ def train_languages(
         .groupBy("language", "gram")
         .agg(F.sum("count").alias("count"))
         .withColumn("rank", F.row_number().over(by_frequency))
-        .where(F.col("rank") <= max(max_grams // len(names), 1))
+        .where(F.col("rank") <= allowance // lanes)
         .toArrow()
         .sort_by("gram")
     )
