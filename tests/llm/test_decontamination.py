@@ -42,6 +42,36 @@ def test_other_parameters_match_only_if_they_are_consistent(spark):
     ]
 
 
+def test_questions_dense_in_slots_match_with_other_parameters(spark, either_plan):
+    apples = "{} has {} apples, {} has {} apples, {} has {} apples. Who has the most?"
+    mean = "Find the mean of these values: " + "{}, " * 12
+    cases = [
+        (apples, "Tom 5 Ann 7 Bob 9", "Mei 2 Olu 8 Ravi 4"),
+        ("What is {}% of {} {}?", "15 240 dollars", "20 90 euros"),
+        ("Simplify {}/{} + {}/{}", "3 4 5 6", "1 2 7 9"),
+        ("Add {} {}, {} {} and {} {} {} {}", "1 km 2 m 3 cm 4 mm", "5 kg 6 g 7 lb 8 oz"),
+        ("{} owns {} hats. " * 5, "Al 1 Bo 2 Cy 3 Di 4 Ed 5", "Fay 6 Gus 7 Hal 8 Ida 9 Jo 2"),
+        (mean, "1 2 3 4 5 6 7 8 9 10 11 1", "9 8 7 6 5 4 3 2 1 20 30 9"),
+    ]
+    items = [outline.format(*values.split()) for outline, values, _ in cases]
+    texts = [f"before. {outline.format(*values.split())} after" for outline, _, values in cases]
+    texts += [
+        # Thirteen tokens from the start and from the end of an item, and twelve.
+        "Mei has 2 apples, Olu has 8 apples, Ravi has 4 apples. Who knew?",
+        "apples, Olu has 8 apples, Ravi has 4 apples. Who has the most?",
+        "Olu has 8 apples, Ravi has 4 apples. Who has the most?",
+        # Inconsistent only in slots that no selective window reaches.
+        apples.format(*"Mei 2 Mei 8 Ravi 4".split()),
+        mean.format(*range(20, 32)),
+    ]
+    docs, listed = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    assert rows_of(benchmark_matches(docs, listed)) == [
+        *[(number, number, 1.0, True) for number in range(len(cases))],
+        (6, 0, 13 / 16, True),
+        (7, 0, 13 / 16, True),
+    ]
+
+
 @pytest.mark.parametrize("block_windows", [4_000_000, 100])
 def test_plain_passages_count_from_thirteen_words_or_when_whole(spark, block_windows):
     draw = random.Random(0)

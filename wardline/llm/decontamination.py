@@ -1,10 +1,10 @@
 """Find benchmark items in documents, also with other numbers, names or units. Built-ins only.
 
 Texts become templates: numbers, units and names give way to typed placeholders. Every window of a
-document's template is hash-joined with the benchmark's windows. Hits that put an item at the same
-place in a document form an alignment, whose slots are then checked. A re-parameterised question
-replaces a value by the same value wherever it recurs, and keeps different people apart. Text that
-merely has the same outline does not.
+document's template is hash-joined with the benchmark's selective windows. A hit puts an item at a
+place in a document. That alignment is extended over the whole item, and its slots are then checked.
+A re-parameterised question replaces a value by the same value wherever it recurs, and keeps
+different people apart. Text that merely has the same outline does not.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.frames import settled, text_of
@@ -24,6 +24,8 @@ from wardline.operators.reshaping import stack
 BLOCK_WINDOWS = 4_000_000
 
 _TOKEN = r"[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}++)*+|[$€£¥%]"
+_LEVELS = [0, 1, 2]
+_ALIGNMENT = ["doc_id", "version", "item_id", "wording", "length", "shift"]
 
 
 def benchmark_matches(
@@ -39,24 +41,34 @@ def benchmark_matches(
     Returns (doc_id, item_id, coverage, reparameterised). A document contains an item if matching
     windows cover `min_tokens` of its tokens, or all of a shorter one. A window counts if it is
     unchanged or its alignment's slots are consistent. Case and punctuation are ignored.
+    A passage of slots alone, or of one word over and over between them, is the outline of any table
+    or list. It counts with other values only if another part of the item is in its place too.
 
     Null and empty texts match nothing, nor do items under `shortest_item` tokens, which are too
     common to prove a leak. Repeated rows change nothing. Rows of one id, also the null id, are
     reported together, and other columns are ignored.
     """
-    index = settled(_item_windows(benchmark, window, shortest_item))
-    count, widths = index.agg(F.count_distinct("key"), F.collect_set("width")).first()
-    texts = _templates(docs.select("doc_id", text_of().alias("text")))
+    items = settled(_items(benchmark, shortest_item))
+    index = settled(_item_windows(items, window, max(min_tokens, window)))
+    shape = F.array("level", "width")
+    count, shapes = index.agg(F.count_distinct("key"), F.collect_set(shape)).first()
+    widths = [[width for used, width in shapes if used == level] for level in _LEVELS]
+    texts = docs.select("doc_id", text_of().alias("text"))
+    texts = texts.withColumn("version", F.xxhash64("doc_id", "text"))
+    width = F.explode(F.get(F.lit(widths).cast("array<array<int>>"), F.col("level")))
     # An unchanged window counts wherever it stands, so one hit does for all its repeats.
     place = F.when(F.col("level") > 0, F.col("start"))
-    probes = _windows(texts.withColumn("width", F.explode(F.lit(widths or [window])))).select(
-        "doc_id", "key", place.alias("doc_start"), _in_window("words").alias("found")
+    probes = _windows(_templates(_tokenized(texts)).withColumn("width", width)).select(
+        "doc_id", "version", "key", place.alias("doc_start")
     )
     blocks = max(math.ceil(count / block_windows), 1)
     keys = index.select("key").distinct()
     key_blocks = (keys.where(f"pmod(key, {blocks}) = {block}") for block in range(blocks))
     hits = stack(settled(probes.join(F.broadcast(some), "key").distinct()) for some in key_blocks)
-    evidence = _consistent_tokens(lookup(hits, index, ["key"], "inner"))
+    hits = lookup(hits, index, ["key"], "inner").withColumn("shift", F.expr("doc_start - start"))
+    extended = _extended(hits.where("level > 0"), texts, items, window)
+    unchanged = hits.where("level = 0").withColumn("found", F.col("expected"))
+    evidence = _consistent_tokens(extended.unionByName(unchanged.select(extended.columns)))
     return (
         evidence.groupBy("doc_id", "item_id", "wording", "length")
         .agg(F.count_distinct("position").alias("covered"), F.bool_or("changed").alias("changed"))
@@ -82,13 +94,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     )
 
 
-def _templates(rows: DataFrame) -> DataFrame:
-    """Replace `text` by its `words`, their slot `kinds`, and a row for each of three templates.
-
-    Names are known only by their capitals, which a copy may have lost or gained, and a run of
-    placeholders alone would match too much. So besides the template with all slots (`level` 2)
-    there is one with numbers and units only (1), and one with none (0).
-    """
+def _tokenized(rows: DataFrame) -> DataFrame:
+    """Replace `text` by its `words` and their slot `kinds`."""
 
     def kind(token: Column, word: Column) -> Column:
         return (
@@ -97,19 +104,29 @@ def _templates(rows: DataFrame) -> DataFrame:
             .when(token.rlike(r"^\p{Lu}\p{Ll}") & ~_among(word, OPENERS), "<name>")
         )
 
-    def symbol(word: Column, slot: Column) -> Column:
-        return F.xxhash64(F.when(_is_open(slot), slot).otherwise(word))
-
     return (
         rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
         .withColumn("words", F.transform("tokens", lambda token: F.upper(token)))
         .withColumn("kinds", F.zip_with("tokens", "words", kind))
         .drop("text", "tokens")
-        .withColumn("level", F.explode(F.lit([0, 1, 2])))
-        .withColumn("template", F.zip_with("words", "kinds", symbol))
     )
 
 
+def _templates(rows: DataFrame) -> DataFrame:
+    """A row for each of three templates of `words` and `kinds`.
+
+    Names are known only by their capitals, which a copy may have lost or gained, and a run of
+    placeholders alone would match too much. So besides the template with all slots (`level` 2)
+    there is one with numbers and units only (1), and one with none (0).
+    """
+    levels = rows.withColumn("level", F.explode(F.lit(_LEVELS)))
+    return levels.withColumn("template", F.zip_with("words", "kinds", _symbol))
+
+
+def _symbol(word: Column, kind: Column) -> Column:
+    return F.xxhash64(F.when(_is_open(kind), kind).otherwise(word))
+
+
 def _among(word: Column, words: Sequence[str]) -> Column:
     return word.isin([one.upper() for one in words])
 
@@ -131,41 +148,89 @@ def _in_window(tokens: str) -> Column:
     return F.slice(tokens, F.col("start") + 1, F.col("width"))
 
 
-def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> DataFrame:
-    """Every window of the items as it stands, and with its slots open if enough is left.
-
-    Half its tokens must then be different words, or any table of numbers would fit it everywhere.
-    """
+def _items(benchmark: DataFrame, shortest_item: int) -> DataFrame:
+    """(item_id, wording, words, kinds, length) of the different items that are long enough."""
     items = benchmark.select("item_id", text_of().alias("text")).distinct()
-    templates = (
-        _templates(items.withColumn("wording", F.xxhash64("text")))
+    return (
+        _tokenized(items.withColumn("wording", F.xxhash64("item_id", "text")))
         .withColumn("length", F.size("words"))
         .where(F.col("length") >= max(shortest_item, 1))
-        .withColumn("width", F.least("length", F.lit(window)))
     )
+
+
+def _item_windows(items: DataFrame, window: int, span: int) -> DataFrame:
+    """Every window of the items as it stands, and with open slots those that seed alignments.
+
+    A window seeds if half its tokens are different words. Where `span` tokens, or all of a shorter
+    item, hold no such window, they are a seed together. That takes two different words, or one
+    with numbers in a pattern that the item does not repeat, or any table would fit it everywhere.
+    """
+    short, long = (F.least("length", F.lit(size)) for size in (window, span))
+    has_slots = F.exists("kinds", _is_open)
+    templates = _templates(items).where((F.col("level") == 0) | has_slots)
+    widths = F.when(F.col("level") > 0, F.array(short, long)).otherwise(F.array(short))
     fixed_words = F.filter("expected", lambda _, at: ~_is_open(F.get("kind", at)))
-    telling = 2 * F.size(F.array_distinct(fixed_words)) >= F.col("width")
+    fixed, width, once = F.col("fixed"), F.col("width"), F.col("once")
+    telling = (width == short) & (2 * fixed >= width) & (once | F.exists("kind", _is_open))
+    inside = Window.partitionBy("wording", "level").orderBy("start").rangeBetween(0, span - window)
+    worded = (fixed > 1) | (fixed == 1) & once & F.array_contains("kind", "<number>")
     return (
-        _windows(templates)
+        _windows(templates.withColumn("width", F.explode(F.array_distinct(widths))))
         .withColumns({"expected": _in_window("words"), "kind": _in_window("kinds")})
-        .where((F.col("level") == 0) | F.exists("kind", _is_open) & telling)
-        .select("key", "item_id", "wording", "length", "start", "width", "expected", "kind")
-        .distinct()
+        .withColumn("fixed", F.size(F.array_distinct(fixed_words)))
+        .withColumn("once", F.count("*").over(Window.partitionBy("wording", "key")) == 1)
+        .withColumn("telling", telling)
+        .withColumn("seeded", F.max("telling").over(inside))
+        .where(F.expr("level = 0 OR telling") | (width == long) & ~F.col("seeded") & worded)
+        .drop("words", "kinds", "template", "fixed", "once", "telling", "seeded")
+    )
+
+
+def _extended(seeds: DataFrame, texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Every window, selective or not, in which a text fits an item where `seeds` align the two."""
+    places = seeds.groupBy("version").agg(
+        F.collect_set(F.struct("wording", "length", "shift")).alias("places")
+    )
+    # A text may begin or end in the middle of an item.
+    passages = (
+        _tokenized(lookup(texts, settled(places), ["version"], "inner", spread_like=texts))
+        .select("doc_id", "version", "words", "kinds", F.inline("places"))
+        .withColumn("skipped", F.expr("greatest(-shift, 0)"))
+        .withColumn("doc_words", F.expr("slice(words, shift + skipped + 1, length - skipped)"))
+        .withColumn("doc_kinds", F.expr("slice(kinds, shift + skipped + 1, length - skipped)"))
+        .drop("words", "kinds", "length")
+    )
+    aligned = (
+        lookup(passages, items, ["wording"], "inner", spread_like=seeds)
+        .withColumn("words", F.expr("slice(words, skipped + 1, size(doc_words))"))
+        .withColumn("kinds", F.expr("slice(kinds, skipped + 1, size(doc_words))"))
+        .withColumn("width", F.least("length", F.lit(window)))
+    )
+    doc_template = F.zip_with("doc_words", "doc_kinds", _symbol)
+    return (
+        _windows(_templates(aligned).where("level > 0").withColumn("doc_template", doc_template))
+        .where(_in_window("template") == _in_window("doc_template"))
+        .select(
+            *_ALIGNMENT,
+            F.expr("skipped + start AS start"),
+            "width",
+            _in_window("words").alias("expected"),
+            _in_window("kinds").alias("kind"),
+            _in_window("doc_words").alias("found"),
+        )
     )
 
 
 def _consistent_tokens(hits: DataFrame) -> DataFrame:
     """The item `position`s that count as matched, and whether their value has `changed`."""
-    alignment = ["doc_id", "item_id", "wording", "length", "shift"]
     tokens = (
-        hits.withColumn("shift", F.expr("doc_start - start"))
-        .withColumn("position", F.expr("sequence(start, start + width - 1)"))
+        hits.withColumn("position", F.expr("sequence(start, start + width - 1)"))
         .select(
-            *alignment,
+            *_ALIGNMENT,
             F.expr("expected = found AS verbatim"),
             F.inline(F.arrays_zip("position", "kind", "expected", "found")),
         )
-        .groupBy(*alignment, "position", "kind", "expected", "found")
+        .groupBy(*_ALIGNMENT, "position", "kind", "expected", "found")
         .agg(F.bool_or("verbatim").alias("verbatim"))
     )
 
@@ -179,10 +244,10 @@ def _consistent_tokens(hits: DataFrame) -> DataFrame:
     )
     token = F.struct("position", "kind", "expected", "found", "verbatim")
     return (
-        tokens.groupBy(*alignment)
+        tokens.groupBy(*_ALIGNMENT)
         .agg(F.collect_list(token).alias("tokens"))
         .withColumn("consistent", F.expr(consistent))
-        .select(*alignment, "consistent", F.inline("tokens"))
+        .select(*_ALIGNMENT, "consistent", F.inline("tokens"))
         .where("consistent OR verbatim")
         .withColumn("changed", F.expr("expected <> found"))
     )
