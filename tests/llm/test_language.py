@@ -55,6 +55,16 @@ def test_code_lengths_equal_a_plain_implementation(spark, order):
     assert found == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("max_grams, complete_order", [(1, 0), (4 + 16 + 64, 2)])
+def test_a_full_model_backs_off_to_complete_shorter_contexts(spark, max_grams, complete_order):
+    draw = random.Random(0)
+    training, text = ("".join(draw.choices("aabcd", k=length)) for length in (5000, 300))
+    # The spaces before a text's first bytes add three grams to the contexts of one and two bytes.
+    model = train_languages(labelled(spark, [(1, "x", training)]), max_grams=max_grams + 3)
+    bits, _ = model.code_lengths(pa.array([text]))
+    assert bits[0, 0] == pytest.approx(plain_ppm_bits([training], text, complete_order))
+
+
 def test_odd_rows_and_ties(spark):
     rows = [(1, "b", "ha ha"), (None, "a", "ha ha"), (3, "c", "zo zo"), (3, "c", "zo zo")]
     rows += [(4, None, "ha"), (5, "d", None), (6, "e", "1")]

@@ -18,12 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.llm.arrays import Ragged, find, in_slices, offsets_of, ranges
-from wardline.llm.frames import annotate, lottery, text_of
+from wardline.llm.frames import annotate, lottery, settled, text_of
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
-# A language's grams are dealt by hash into lanes, each ranked apart and keeping about this many.
-LANE_GRAMS = 4096
 
 
 @dataclass(frozen=True)
@@ -42,28 +40,33 @@ class _Level:
 class ContextTree:
     """One language's frozen counts, from the longest contexts down to the empty one."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int) -> None:
-        """`grams` are the different runs of `order` + 1 bytes, ascending."""
+    def __init__(self, counted: pa.Table, order: int) -> None:
+        """`counted` has (length, gram, count) by ascending gram, with the `length` of its context.
+
+        A context comes with all its grams, and with those of the shorter contexts that it ends in.
+        """
         self._levels: dict[int, _Level] = {}
-        for length in range(order, -1, -1):
+        for length in range(order + 1):
+            own = counted.filter(pc.field("length") == length)
+            grams, counts = own["gram"].to_numpy(), own["count"].to_numpy()
             contexts, context_of = np.unique(grams >> 8, return_inverse=True)
-            shorter, shorter_of = np.unique(_last_bytes(grams, length), return_inverse=True)
-            shorter_counts = np.bincount(shorter_of, counts)
+            below = np.zeros(len(grams))
+            if shorter := self._levels.get(length - 1):
+                below = shorter.counts[np.searchsorted(shorter.grams, _last_bytes(grams, length))]
             self._levels[length] = _Level(
                 grams,
                 counts,
                 contexts,
                 totals=np.bincount(context_of, counts),
                 escapes=np.bincount(context_of),
-                excluded=np.bincount(context_of, shorter_counts[shorter_of]),
+                excluded=np.bincount(context_of, below),
             )
-            grams, counts = shorter, shorter_counts
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that the last byte of each gram takes after the bytes before it."""
         chance, excluded = np.ones(len(grams)), np.zeros(len(grams))
         uncoded = np.arange(len(grams))
-        for length, level in self._levels.items():
+        for length, level in reversed(self._levels.items()):
             tails = _last_bytes(grams[uncoded], length + 1)
             known, context = find(level.contexts, tails >> 8)
             seen, gram = find(level.grams, tails[known])
@@ -114,9 +117,11 @@ def train_languages(
     """Count the byte contexts of each `lang` in its `text`s.
 
     Each language learns from a repeatable sample of whole documents, of `sample_bytes` on average
-    at most. The model keeps at most `max_grams` grams, at about 100 bytes a gram: an equal share
-    for each language, filled with the most frequent of each of its lanes. Rows without a language
-    or without a letter teach nothing, and repeated rows count each time.
+    at most. Contexts of every length are counted in the whole sample. Each language has an equal
+    share of `max_grams`, at about 100 bytes a gram. One with more leaves out whole contexts, the
+    longest first and of those the rarest, but never the empty one. Their bytes are coded in shorter
+    contexts, whose counts stay complete. Rows without a language or without a letter teach nothing,
+    and repeated rows count each time.
     """
     if not 0 <= order <= 6:
         raise ValueError("The order must be from 0 to 6, so that a gram fits a signed long.")
@@ -132,25 +137,24 @@ def train_languages(
     number = (F.array_position(F.lit(list(names)), F.col("lang")) - 1).cast("int")
     share = F.get(F.lit([sample_bytes / total for total in totals]), number)
     sample = rows.where(lottery("doc_id") < share).select(number.alias("language"), "text")
-    allowance = max(max_grams // len(names), 1)
-    lanes = max(allowance // LANE_GRAMS, 1)
-    lane = F.pmod(F.xxhash64("gram"), F.lit(lanes))
-    by_frequency = Window.partitionBy("language", lane).orderBy(F.desc("count"), "gram")
-    counts = (
+    longest = (
         sample.mapInArrow(
             lambda batches: _count_grams(batches, order), "language int, gram long, count long"
         )
         .groupBy("language", "gram")
         .agg(F.sum("count").alias("count"))
-        .withColumn("rank", F.row_number().over(by_frequency))
-        .where(F.col("rank") <= allowance // lanes)
-        .toArrow()
-        .sort_by("gram")
     )
+    every_length = settled(
+        longest.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(order))))
+        .withColumn("gram", F.expr("gram & (shiftleft(1L, 8 * length + 8) - 1)"))
+        .groupBy("language", "length", "gram")
+        .agg(F.sum("count").alias("count"))
+    )
+    counts = _whole_contexts(every_length, max_grams // len(names)).toArrow().sort_by("gram")
     trees = {}
     for language, name in enumerate(names):
         if own := counts.filter(pc.field("language") == language):
-            trees[name] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
+            trees[name] = ContextTree(own, order)
     return LanguageModel(trees, order)
 
 
@@ -166,6 +170,29 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return annotate(docs, text_of(), fields, model.predict)
 
 
+def _whole_contexts(counts: DataFrame, allowance: int) -> DataFrame:
+    """The `counts` of each language's shortest, then most frequent contexts, up to `allowance`.
+
+    Contexts of equal length and frequency stay or go together, so only their tallies are ranked.
+    """
+    contexts = counts.groupBy("language", "length", F.shiftright("gram", 8)).agg(
+        F.sum("count").alias("total"), F.collect_list(F.struct("gram", "count")).alias("grams")
+    )
+    tier = ["language", "length", "total"]
+    in_turn = Window.partitionBy("language").orderBy("length", F.desc("total"))
+    place = F.struct("length", (-F.col("total")).alias("rarity"))
+    lasts = (
+        contexts.groupBy(*tier)
+        .agg(F.sum(F.size("grams")).alias("size"))
+        .withColumn("filled", F.sum("size").over(in_turn))
+        .where((F.col("filled") <= allowance) | (F.col("length") == 0))
+        .groupBy("language")
+        .agg(F.max(place).alias("last"))
+    )
+    kept = contexts.join(F.broadcast(lasts), "language").where(place <= F.col("last"))
+    return kept.select("language", "length", F.inline("grams"))
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["language"].unique().to_pylist():
