@@ -15,7 +15,7 @@ from wardline.llm import bpe
 from wardline.llm.decontamination import benchmark_matches
 from wardline.llm.frames import settled, text_of
 from wardline.llm.jaccard import jaccard_components
-from wardline.llm.language import identify_languages, train_languages
+from wardline.llm.language import cross_identify
 from wardline.llm.queries import read_table
 from wardline.llm.substrings import remove_repeats
 from wardline.operators.ranks import top_rows
@@ -29,9 +29,10 @@ MAX_BITS_PER_BYTE = 8.0
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit none of the languages that `lang` names.
 
+    Texts are judged by what other texts teach, so a wrong label does not keep a foreign one.
     A missing `lang` is filled in. If no document has one, every text with a letter stays as `und`.
     """
-    judged = identify_languages(_wrapped(docs), train_languages(docs))
+    judged = cross_identify(_wrapped(docs), docs)
     known = F.coalesce(F.col("bits_per_byte") <= MAX_BITS_PER_BYTE, text_of().rlike(r"\p{L}"))
     rest = F.col("rest").withField("lang", F.coalesce("rest.lang", "lang_pred"))
     return _as_given(judged.where(known).withColumn("rest", rest), docs)

@@ -1,6 +1,7 @@
 """Each stage of the pipeline removes what it is for and nothing else. All texts are made up."""
 
 import random
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -8,6 +9,8 @@ import pytest
 import corpus_pipeline
 from tests.comparing import rows_of
 from tests.llm.corpora import assert_extras_kept, prose, table
+from wardline.llm import language
+from wardline.llm.frames import lottery
 from wardline.operators.sizing import materialize
 
 DRAW = random.Random(0)
@@ -62,6 +65,19 @@ def test_each_stage_removes_only_its_own_cases(spark, folder):
     assert rows_of(docs, "doc_id", "text", "lang", "n_chars") == expected
 
 
+@pytest.mark.parametrize("sample_bytes", [16 << 20, 2000])
+def test_a_mislabelled_foreign_text_goes_at_any_corpus_size(spark, monkeypatch, sample_bytes):
+    train = partial(language.train_languages, sample_bytes=sample_bytes)
+    monkeypatch.setattr(language, "train_languages", train)
+    # The foreign copies get the ids that a sample draws first and last.
+    first, rare, *others, last = (row.id for row in spark.range(33).sort(lottery("id")).collect())
+    rows = [(key, text, "xx") for key, text in zip(others, CLEAN.values())]
+    rows += [(first, PLANTED[103], "xx"), (last, PLANTED[103], "xx"), (rare, "да нет " * 9, "yy")]
+    docs = table(spark, rows, doc_id=pa.int64(), text=pa.string(), lang=pa.string())
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert rows_of(kept, "doc_id") == sorted(zip([rare, *others]))
+
+
 def test_the_whole_run_ends_in_tokens_that_decode(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     assert rows_of(result.where("round_trip AND n_tokens > 0"), "doc_id") == list(

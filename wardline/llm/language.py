@@ -170,6 +170,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return annotate(docs, text_of(), fields, model.predict)
 
 
+def cross_identify(docs: DataFrame, labelled: DataFrame, **options: int) -> DataFrame:
+    """As `identify_languages`, for `docs` that may be among the `labelled` rows to learn from.
+
+    A text would fit any label under which it was learned. So texts are dealt by hash into two
+    folds, exact copies together, and each fold is judged by `train_languages` of the other. Only a
+    language that the other fold lacks, such as one of a single text, comes from the fold itself.
+    """
+    folds = [F.pmod(F.xxhash64("text"), F.lit(2)) == number for number in range(2)]
+    models = [train_languages(labelled.where(fold), **options) for fold in folds]
+    judged = []
+    for fold, own, other in zip(folds, models, reversed(models)):
+        trees = dict(sorted((own.trees | other.trees).items()))
+        judged.append(identify_languages(docs.where(fold), LanguageModel(trees, own.order)))
+    return judged[0].union(judged[1])
+
+
 def _whole_contexts(counts: DataFrame, allowance: int) -> DataFrame:
     """The `counts` of each language's shortest, then most frequent contexts, up to `allowance`.
 
