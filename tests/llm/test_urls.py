@@ -59,6 +59,18 @@ def test_distrust_flows_back_along_links_unless_trust_outweighs_it(spark, large_
     assert rows_of(blocked, "host") == [("big-casino.test",), ("farm.test",), ("www.farm.test",)]
 
 
+def test_a_link_farm_is_blocked_however_large_it_is(spark):
+    farm = {f"farm{number}.test": ["casino.test"] for number in range(400)}
+    farm |= {"casino.test": [], "feeder.test": ["farm0.test"]}
+    portal = {"portal.test": ["casino.test", *(f"shop{number}.test" for number in range(50))]}
+    rows = [
+        (0, f"http://{host}/", "".join(f'<a href="//{to}">' for to in targets))
+        for host, targets in (farm | portal).items()
+    ]
+    blocked = filter_urls(pages(spark, rows), [], steps=2).where("verdict = 'block'")
+    assert rows_of(blocked, "host") == sorted(zip(farm))
+
+
 def test_listed_hosts_are_seeds_even_if_they_were_never_crawled(spark):
     html = {"fan.test": '<a href="//scam.test">', "poker-history.test": "", "both.test": "", "": ""}
     rows = [(0, f"http://{host}/", links) for host, links in html.items()]

@@ -4,6 +4,9 @@ Trust is a personalised PageRank that flows from trusted hosts along links (Gyon
 "Combating Web Spam with TrustRank", 2004). Distrust flows from blocked hosts against the links, as
 linking to spam is a host's own doing and being linked from it is not (Krishnan and Raj, "Web Spam
 Detection with Anti-Trust Rank", 2006).
+
+Distrust is split among the hosts that link to a seed, so it thins out in a large link farm.
+Exposure does not: a host takes on the mean of those it links to, however many others link to them.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.frames import settled, text_of
 from wardline.operators.graphs import adjacency, propagate
-from wardline.operators.lookups import lookup
+from wardline.operators.lookups import lookup, with_group_totals
 
 # Words of a host name that mark gambling, adult, pill, spam and tracking sites.
 BLOCKED_WORDS = ("adult", "ads", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
@@ -25,6 +28,7 @@ BLOCKED_WORDS = ("adult", "ads", "bets", "casino", "pills", "poker", "porn", "sp
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 _MIRROR_PREFIX = r"^(?:www\d*|m|mobile|amp)\.(?=.+\.)"
+_WALKS = ("trust", "distrust", "exposure")
 
 
 class Rule(NamedTuple):
@@ -44,13 +48,14 @@ def filter_urls(
     steps: int = 20,
     listed_hosts: DataFrame | None = None,
 ) -> DataFrame:
-    """Judge `pages` (page_id, url, html): (page_id, host, path, rule, verdict, trust, distrust).
+    """Judge `pages` (page_id, url, html): (page_id, host, path, rule, verdict) and host scores.
 
     The longest rule that fits decides, a blocking one if they tie. Without one, a page is blocked
-    if its host's distrust reaches `min_distrust` and exceeds its trust. Blocked seeds are the hosts
-    with one of `blocked_words` in their name, or with most of their pages blocked by rules. Trusted
-    seeds are the others with most of their pages allowed. `listed_hosts` (host, trusted) adds seeds
-    from curated lists of any size, which overrule those. A host on both lists is blocked.
+    if its host's `distrust` exceeds its `trust`, and that or its `exposure` reaches `min_distrust`.
+    Blocked seeds are the hosts with one of `blocked_words` in their name, or with most of their
+    pages blocked by rules. Trusted seeds are the others with most of their pages allowed.
+    `listed_hosts` (host, trusted) adds seeds from curated lists of any size, which overrule those.
+    A host on both lists is blocked.
 
     A URL that is null or lacks `://` has an empty host and path, is no part of the graph and is
     allowed. Null html has no links. Every row is returned, also repeated ones and those without an
@@ -70,12 +75,13 @@ def filter_urls(
     seeds = _seeds(named, blocked_words)
     if listed_hosts is not None:
         seeds = _overruled(seeds, listed_hosts)
-    scores = host_scores(host_links(named), seeds, damping, steps)
-    scored = lookup(located.drop("links"), scores, ["host"]).fillna(0.0, ["trust", "distrust"])
-    distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
+    scores = host_scores(host_links(named), seeds, damping, steps, _WALKS)
+    scored = lookup(located.drop("links"), scores, ["host"]).fillna(0.0, _WALKS)
+    suspect = F.greatest("distrust", "exposure") >= min_distrust
+    distrusted = suspect & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("ruling.verdict", F.when(distrusted, "block").otherwise("allow"))
     return scored.select(
-        "page_id", "host", "path", "ruling.rule", verdict.alias("verdict"), "trust", "distrust"
+        "page_id", "host", "path", "ruling.rule", verdict.alias("verdict"), *_WALKS
     )
 
 
@@ -94,26 +100,38 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def host_scores(links: DataFrame, seeds: DataFrame, damping: float, steps: int) -> DataFrame:
-    """(host, trust, distrust) of the hosts within `steps` links of `seeds` (host, trusted).
+def host_scores(
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float,
+    steps: int,
+    walks: Sequence[str] = ("trust", "distrust"),
+) -> DataFrame:
+    """(host, *walks) of the hosts within `steps` links of `seeds` (host, trusted).
 
-    Each seed has a unit of its own to hand on, so scores do not shrink as the crawl grows. Both
-    walks run at once, on two copies of the graph of which one is reversed.
+    The walks are any of trust, distrust and exposure. Each seed has a unit of its own to hand on,
+    so scores do not shrink as the crawl grows. All walks run at once, each on a copy of the graph,
+    which is reversed for all but trust.
     """
-    both_ways = links.selectExpr(
-        "stack(2, true, source, target, false, target, source) AS (trusted, source, target)"
-    )
-    edges = both_ways.select(
-        *(F.struct("trusted", F.col(end).alias("host")).alias(end) for end in ("source", "target")),
-        F.lit(1).alias("weight"),
+    walk, forward = F.explode(F.lit(list(walks))), F.col("walk") == "trust"
+
+    def node(along: str, against: str) -> Column:
+        host = F.when(forward, F.col(along)).otherwise(F.col(against))
+        return F.struct("walk", host.alias("host")).alias(along)
+
+    counted = with_group_totals(settled(links), ["source"], {"linked": F.count("*")})
+    edges = counted.withColumn("walk", walk).select(
+        node("source", "target"), node("target", "source"), "linked", F.lit(1).alias("weight")
     )
-    restarts = seeds.select(
-        F.struct("trusted", "host").alias("node"), F.lit(1 - damping).alias("score")
+    restarts = (
+        seeds.withColumn("walk", walk)
+        .where(F.col("trusted") == forward)
+        .select(F.struct("walk", "host").alias("node"), F.lit(1 - damping).alias("score"))
     )
-    scores = propagate(adjacency(edges), restarts, damping, steps)
+    share = "weight / if(source.walk = 'exposure', linked, outflow)"
+    scores = propagate(adjacency(edges, share), restarts, damping, steps)
     return scores.groupBy("node.host").agg(
-        F.expr("sum(if(node.trusted, score, 0))").alias("trust"),
-        F.expr("sum(if(node.trusted, 0, score))").alias("distrust"),
+        *(F.expr(f"sum(if(node.walk = '{name}', score, 0))").alias(name) for name in walks)
     )
 
 

@@ -57,11 +57,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     return around.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low").distinct()
 
 
-def adjacency(edges: DataFrame) -> DataFrame:
+def adjacency(edges: DataFrame, share: str = "weight / outflow") -> DataFrame:
     """Store `edges` (source, target, weight) as (node, part, parts, targets), for `propagate`.
 
-    Each target comes with its share of the node's weight. The targets of a hub are dealt into
-    several parts, so that different tasks serve them.
+    Each target comes with its `share`: SQL over the edge and the node's total weight, `outflow`.
+    The targets of a hub are dealt into several parts, so that different tasks serve them.
     """
     totals = {"outflow": F.sum("weight"), "degree": F.count("*")}
     parts = F.ceil(F.col("degree") / TARGETS_PER_PART)
@@ -72,7 +72,7 @@ def adjacency(edges: DataFrame) -> DataFrame:
             F.pmod(F.xxhash64("target"), parts).alias("part"),
             parts.alias("parts"),
         )
-        .agg(F.expr("collect_list(struct(target AS node, weight / outflow AS share)) AS targets"))
+        .agg(F.expr(f"collect_list(struct(target AS node, {share} AS share)) AS targets"))
     )
 
 
