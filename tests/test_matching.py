@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import query, rows_of
 from tests.extracts import delivered, write_extract
+from tests.shuffles import record_writes, shuffles_of
 from wardline.models.matching import probabilistic_patient_matching, probable_patient_clusters
 from wardline.operators.blocking import Rule, candidate_pairs
 from wardline.operators.sizing import materialize
@@ -127,3 +128,12 @@ def test_every_patient_is_in_one_cluster(spark, request, extract):
     extract = request.getfixturevalue(extract)
     patients = query("SELECT patient_id FROM patients WHERE patient_id IS NOT NULL", extract)
     assert rows_of(probable_patient_clusters(spark, extract), "patient_id") == patients
+
+
+def test_spellings_that_nobody_shares_are_neither_stored_nor_shuffled(spark, monkeypatch):
+    records = [(1, "marianne", "li"), (2, "mariane", "li"), (3, "konstantin", "li")]
+    records = materialize(spark.createDataFrame(records, "id int, first string, last string"))
+    written = record_writes(monkeypatch, spark)
+    assert rows_of(candidate_pairs(records, "id", [Rule(("last",), spelled="first")])) == [(1, 2)]
+    assert max(frame.count() for frame in written) == 4
+    assert not any("block" in step.columns for frame in written for step in shuffles_of(frame))

@@ -6,17 +6,20 @@ records meet depends on their values alone, and no block is too large to be comp
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.operators.lookups import with_group_totals
-from wardline.operators.sizing import materialize
+from wardline.operators.sizing import hot_key_hashes, key_hash, materialize
 
 # A block is dealt into parts of about this many records, and each two parts meet in their own task.
 PART_RECORDS = 256
+# A task spells out and sorts the texts of about this many members of groups.
+TASK_MEMBERS = 300_000
 
 
 class Rule(NamedTuple):
@@ -44,16 +47,14 @@ def candidate_pairs(
     them against all others. A record that lacks a field of every rule meets nobody.
     """
     values = [name for name in records.columns if name != key]
-    blocks = F.array_distinct(F.concat(*(_blocks(rule, n) for n, rule in enumerate(rules))))
-    entries = materialize(
-        with_group_totals(records, values, {"first_key": F.min(key)})
-        .select(F.col(key).alias("key"), "first_key", F.posexplode(blocks).alias("place", "block"))
-        .where("key = first_key OR place = 0")
-        .select("key", "first_key", "block.*")
-    )
-    copies = entries.where("key <> first_key").selectExpr("first_key AS a", "key AS b")
-    firsts = entries.where("key = first_key").drop("first_key")
-    return _pairs_within(firsts, part_records).distinct().unionByName(copies)
+    records = materialize(with_group_totals(records, values, {"first_key": F.min(key)}))
+    can_meet = " OR ".join(f"({_applies(rule)})" for rule in rules)
+    copies = records.where(f"{key} <> first_key AND ({can_meet})").select("first_key", key)
+    groups = F.inline(F.array(*(_group(rule, n) for n, rule in enumerate(rules))))
+    members = records.where(f"{key} = first_key").select(F.col(key).alias("key"), groups)
+    tasks = math.ceil(max(records.count(), 1) * len(rules) / TASK_MEMBERS)
+    shared = materialize(_shared_blocks(members.where("group IS NOT NULL"), tasks))
+    return _pairs_within(shared, part_records).distinct().unionByName(copies.toDF("a", "b"))
 
 
 def random_pairs(records: DataFrame, key: str, count: int) -> DataFrame:
@@ -63,26 +64,58 @@ def random_pairs(records: DataFrame, key: str, count: int) -> DataFrame:
     return pairs.where("a < b").select("a", "b")
 
 
-def _blocks(rule: Rule, number: int) -> Column:
-    """A record's blocks under a rule, and whether it `seeks` partners there or only waits.
+def _applies(rule: Rule) -> str:
+    return " AND ".join(f"{name} IS NOT NULL" for name in (*rule.exact, rule.spelled) if name)
+
+
+def _group(rule: Rule, number: int) -> Column:
+    """A record's `group` by the exact fields of a rule, if it has one, and its `text` to spell.
+
+    `seeks` tells whether it looks for partners there or only waits.
+    """
+    return F.struct(
+        F.expr(f"if({_applies(rule)}, xxhash64({number}, {', '.join(rule.exact)}), NULL) AS group"),
+        F.expr(f"string({rule.spelled or 'NULL'}) AS text"),
+        (F.isnull(rule.lacking) if rule.lacking else F.lit(True)).alias("seeks"),
+    )
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """The members of groups, once for each of their blocks.
 
     A text is spelled as itself, without any one letter, and as its set of letters.
     """
-    block = f"xxhash64({number}, {', '.join(rule.exact)})"
-    known = " AND ".join(f"{name} IS NOT NULL" for name in (*rule.exact, rule.spelled) if name)
-    if text := rule.spelled:
-        spelling = f"concat(left({text}, n), substr({text}, n + 2))"
-        slips = f"transform(sequence(0, length({text})), n -> xxhash64({block}, {spelling}))"
-        blocks = f"array_append({slips}, xxhash64({block}, {letters(text)}))"
-    else:
-        blocks = f"array({block})"
-    seeks = f"{rule.lacking} IS NULL" if rule.lacking else "true"
-    return F.expr(f"if({known}, transform({blocks}, b -> (b AS block, {seeks} AS seeks)), array())")
-
-
-def _pairs_within(entries: DataFrame, part_records: int) -> DataFrame:
+    spelling = "concat(left(text, n), substr(text, n + 2))"
+    slips = f"transform(sequence(0, length(text)), n -> xxhash64(group, {spelling}))"
+    spelled = f"array_distinct(array_append({slips}, xxhash64(group, {letters('text')})))"
+    blocks = f"explode(if(text IS NULL, array(group), {spelled})) AS block"
+    return members.selectExpr("key", "group", "seeks", blocks)
+
+
+def _shared_blocks(members: DataFrame, tasks: int) -> DataFrame:
+    """The members of the blocks in which somebody meets another, with the `size` of the block.
+
+    A block lies within one group. So the members are shuffled by group, and their many spellings
+    never leave the task. Only a group that is too large for a task is spelled out first.
+    """
     totals = {"size": F.count("*"), "sought": F.bool_or("seeks")}
-    shared = materialize(with_group_totals(entries, ["block"], totals).where("size > 1 AND sought"))
+    is_shared = "size > 1 AND sought"
+
+    def sharing(rows: DataFrame, *by: str) -> DataFrame:
+        counted = {name: total.over(Window.partitionBy(*by)) for name, total in totals.items()}
+        return rows.withColumns(counted).where(is_shared)
+
+    hot_groups = hot_key_hashes(members, ["group"])
+    is_hot = key_hash(["group"]).isin(hot_groups)
+    ordinary = sharing(members.where(~is_hot).repartition(tasks, "group"), "group")
+    shared = sharing(_in_blocks(ordinary), "group", "block").drop("group")
+    if not hot_groups:
+        return shared
+    crowded = _in_blocks(members.where(is_hot)).drop("group")
+    return shared.unionByName(with_group_totals(crowded, ["block"], totals).where(is_shared))
+
+
+def _pairs_within(shared: DataFrame, part_records: int) -> DataFrame:
     parts = f"ceil(size / {part_records})"
     own_part, each_part = f"pmod(xxhash64(key), {parts})", f"explode(sequence(0, {parts} - 1))"
     meeting = ["key", "block", own_part, each_part]
