@@ -74,6 +74,15 @@ def tasks_for(rows: DataFrame) -> int:
     return max(math.ceil(size / limit(rows, TASK_BYTES)), 1)
 
 
+def dealt(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Large `rows` shuffled by `keys`, none of which may be hot, into tasks of a fixed size.
+
+    This is for aggregations with nearly a group per row. Left to Spark, their hash tables hold a
+    whole input split or shuffle partition.
+    """
+    return rows if is_small(rows) else rows.repartition(tasks_for(rows), *keys)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table in the shared working folder, and read that instead.
 

@@ -12,7 +12,7 @@ from wardline.functions.measures import money_or_zero, money_sum
 from wardline.operators.lookups import lookup
 from wardline.operators.ranks import with_standing
 from wardline.operators.scans import max_before
-from wardline.operators.sizing import materialize, rereadable
+from wardline.operators.sizing import dealt, materialize, rereadable
 from wardline.sources.datasets import open_dataset
 
 
@@ -55,7 +55,8 @@ def care_episodes(
     in_care_until = F.max("ends").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.datediff("admission_date", in_care_until) <= days_out, 0).otherwise(1)
     return (
-        days.withColumn("opens", opens)
+        dealt(days, ["patient_id"])
+        .withColumn("opens", opens)
         .withColumn("episode_no", F.sum("opens").over(timeline).cast("int"))
         .groupBy("patient_id", "episode_no")
         .agg(
