@@ -7,6 +7,7 @@ of the visit directly before it. Same-day returns and overlapping stays count.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,11 @@ TIMELINE_ORDER = (
 )
 
 
+def days_out() -> Column:
+    """The days from a visit's `previous_discharge` to its admission."""
+    return F.datediff("admission_date", "previous_discharge")
+
+
 def readmission_flag(gap: Column, days: int = READMISSION_DAYS) -> Column:
     """1 if a gap is at most `days`, and 0 if it is longer or unknown."""
     return F.when(gap <= days, 1).otherwise(0)
@@ -68,23 +74,25 @@ class Timelines:
         marked = lookup(visits, shared, ["patient_id"], spread_like=self.spread_like)
         return replace(self, visits=marked.where("_shared IS NULL").drop("_shared"))
 
-    def along(self, **scans: Scan) -> DataFrame:
+    def along(self, then: Mapping[str, Scan] | None = None, **scans: Scan) -> DataFrame:
         """The visits, with columns that look backwards or forwards along their timelines."""
         order = (*TIMELINE_ORDER, *self.ties)
-        return scan(self.visits, ["patient_id"], order, scans, self.spread_like)
+        return scan(self.visits, ["patient_id"], order, scans, self.spread_like, then)
 
-    def flagged(self, days: int = READMISSION_DAYS, **also: Scan) -> DataFrame:
+    def flagged(
+        self, days: int = READMISSION_DAYS, then: Mapping[str, Scan] | None = None, **also: Scan
+    ) -> DataFrame:
         """The visits with `previous_discharge`, the gap since then and the readmission flag.
 
-        `also` names further scans to compute in the same pass.
+        `also` names further scans to compute in the same pass. Those of `then` may use `days_out`.
         """
-        gap = F.datediff("admission_date", "previous_discharge")
-        return self.along(previous_discharge=previous("discharge_date"), **also).withColumns(
-            {GAP: gap, FLAG: readmission_flag(gap, days)}
+        return self.along(then, previous_discharge=previous("discharge_date"), **also).withColumns(
+            {GAP: days_out(), FLAG: readmission_flag(days_out(), days)}
         )
 
-    def outcomes(self, **also: Scan) -> DataFrame:
+    def outcomes(self, then: Mapping[str, Scan] | None = None, **also: Scan) -> DataFrame:
         """As `flagged`, plus `readmitted`: the flag of the next visit, 0 if there is none."""
-        return self.flagged(next_admission=following("admission_date"), **also).withColumn(
+        flagged = self.flagged(then=then, next_admission=following("admission_date"), **also)
+        return flagged.withColumn(
             "readmitted", readmission_flag(F.datediff("next_admission", "discharge_date"))
         )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.ml import Estimator
@@ -12,7 +12,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.core.timelines import FLAG, GAP, READMISSION_DAYS, Timelines
+from wardline.core.timelines import (
+    FLAG,
+    GAP,
+    READMISSION_DAYS,
+    Timelines,
+    days_out,
+    readmission_flag,
+)
 from wardline.operators.lookups import lookup, with_group_totals
 from wardline.operators.scans import count_before, sum_before
 from wardline.operators.sizing import materialize
@@ -64,8 +71,8 @@ def feature_columns(features: dict[str, str]) -> list[str]:
 
 def stays_with_history(timelines: Timelines) -> DataFrame:
     """The visits of `timelines`, with their outcome and what was known by their discharge."""
-    flagged = timelines.outcomes(earlier_visits=count_before())
-    return replace(timelines, visits=flagged).along(earlier_readmissions=sum_before(FLAG))
+    from_flags = {"earlier_readmissions": sum_before(readmission_flag(days_out()))}
+    return timelines.outcomes(earlier_visits=count_before(), then=from_flags)
 
 
 def followed_up(stays: DataFrame) -> DataFrame:

@@ -88,12 +88,14 @@ def scan(
     order: Sequence[str],
     scans: Mapping[str, Scan],
     spread_like: DataFrame | None = None,
+    then: Mapping[str, Scan] | None = None,
 ) -> DataFrame:
     """Add one column per entry of `scans`, computed along `order` within each group of `by`.
 
     The order is ascending with nulls first, and null is a group like any other. Rows that tie in
     the order follow each other in no fixed sequence, so they must agree in the values that
-    `previous` and `following` read.
+    `previous` and `following` read. The scans of `then` may read the columns that `scans` add, and
+    share their shuffle.
 
     Hot groups are found in a sample of `rows`, which are stored first if they are large and
     derived, or of `spread_like`: a cheaper frame whose keys are distributed the same way.
@@ -101,15 +103,22 @@ def scan(
     if spread_like is None:
         rows = spread_like = sizing.rereadable(rows)
     hot_keys = sizing.hot_key_hashes(spread_like, by)
-    plain = _over(scans, Window.partitionBy(*by).orderBy(*order))
+    passes = [scans, then] if then else [scans]
+
+    def plainly(part: DataFrame) -> DataFrame:
+        for columns in passes:
+            part = part.withColumns(_over(columns, Window.partitionBy(*by).orderBy(*order)))
+        return part
+
     if not hot_keys:
-        return rows.withColumns(plain)
+        return plainly(rows)
 
     rows = sizing.rescannable(rows)
     is_hot = sizing.key_hash(by).isin(hot_keys)
-    ordinary = rows.where(~is_hot).withColumns(plain)
-    hot = sizing.stored(rows.where(is_hot))
-    return ordinary.unionByName(_scan_in_slices(hot, by, order, scans))
+    hot = rows.where(is_hot)
+    for columns in passes:
+        hot = _scan_in_slices(sizing.stored(hot), by, order, columns)
+    return plainly(rows.where(~is_hot)).unionByName(hot)
 
 
 def _over(scans: Mapping[str, Scan], window: WindowSpec) -> dict[str, Column]:
