@@ -45,7 +45,8 @@ def with_digest(rows: DataFrame, feed: Feed, where: str = "true") -> DataFrame:
 
 def current_visits(raw: DataFrame) -> DataFrame:
     """The last version of every visit, and every row without a visit id, typed."""
-    return one_per_key(raw, VISIT.key, "last", null_is_key=False).withColumns(typed_values(VISIT))
+    # Typed values are narrower in the shuffle than their text.
+    return one_per_key(typed(raw, VISIT), VISIT.key, "last", null_is_key=False)
 
 
 def fact_names(feed: Feed) -> dict[str, str]:

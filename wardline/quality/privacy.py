@@ -54,7 +54,13 @@ def k_anonymous_visits(spark: SparkSession, data_dir: str, min_patients: int = 5
     """
     data = open_dataset(spark, data_dir)
     flagged = data.timelines("gender", "dob", "patient_city", "diagnosis_desc").flagged()
-    visits = materialize(flagged.withColumn("birth_year", F.year("dob")))
+    derived = {
+        "birth_year": F.year("dob"),
+        "admission_month": F.trunc("admission_date", "month"),
+        "stay_days": F.datediff("discharge_date", "admission_date"),
+    }
+    of_stay = ["hospital_id", "diagnosis_desc", "admission_month", "stay_days", "cost", FLAG]
+    visits = materialize(flagged.withColumns(derived).select("patient_id", *IDENTIFYING, *of_stay))
     members = (
         visits.select("patient_id", *IDENTIFYING)
         .distinct()
@@ -63,12 +69,7 @@ def k_anonymous_visits(spark: SparkSession, data_dir: str, min_patients: int = 5
     )
     shown = lookup(visits, _details(members, min_patients), IDENTIFYING, null_is_key=True)
     release = shown.selectExpr(
-        "hospital_id",
-        "diagnosis_desc",
-        "trunc(admission_date, 'month') AS admission_month",
-        "datediff(discharge_date, admission_date) AS stay_days",
-        "cost",
-        FLAG,
+        *of_stay,
         "coalesce(detail, 'none') AS detail",
         *[_if_shown(name) for name in ("gender", "birth_decade", "birth_year", "patient_city")],
     )
