@@ -15,6 +15,7 @@ from wardline.sources.datasets import open_dataset
     "name",
     [
         "care_episodes",
+        "raw_column_profile",
     ],
 )
 def test_tasks_follow_the_input_size(spark, awkward_extract, large_input_plans, monkeypatch, name):

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.feeds import FEEDS, VISIT, Feed
 from wardline.functions.values import is_unreadable
+from wardline.operators import sizing
 from wardline.operators.reshaping import stack
 from wardline.sources.datasets import open_dataset
 
@@ -20,9 +23,9 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     data = open_dataset(spark, data_dir)
     columns = [(feed, name) for feed in FEEDS for name in feed.columns]
 
-    def cells(feed: Feed) -> DataFrame:
-        numbered = ", ".join(f"{columns.index((feed, name))}, {name}" for name in feed.columns)
-        return data.raw(feed).selectExpr(f"stack({len(feed.columns)}, {numbered}) AS (id, value)")
+    def counted(feed: Feed) -> DataFrame:
+        ids = {name: columns.index((feed, name)) for name in feed.columns}
+        return _value_counts(data.raw(feed), ids)
 
     value = F.col("value")
     unreadable = F.coalesce(
@@ -33,7 +36,7 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     # Each distinct value is examined once, however often it occurs.
-    values = stack(map(cells, FEEDS)).groupBy("id", "value").count()
+    values = stack(map(counted, FEEDS))
     counts = {
         "row_count": F.sum("count"),
         "null_values": F.expr("sum(if(value IS NULL, count, 0))"),
@@ -52,6 +55,30 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.join(profiles, "id", "left").drop("id").fillna(0, subset=list(counts))
 
 
+def _value_counts(rows: DataFrame, ids: Mapping[str, int]) -> DataFrame:
+    """The exact (id, value, count) of each value in the columns that `ids` numbers.
+
+    Counting before the shuffle suits values that repeat, but would hold every id of an input split
+    in memory. Columns with many values are therefore shuffled first, except for their hot values.
+    """
+
+    def cells(part: DataFrame, *names: str) -> DataFrame:
+        numbered = ", ".join(f"{ids[name]}, {name}" for name in names)
+        return part.selectExpr(f"stack({len(names)}, {numbered}) AS (id, value)")
+
+    varied = []
+    if not sizing.is_small(rows):
+        estimates = zip(ids, rows.agg(*map(F.approx_count_distinct, ids)).first())
+        varied = [name for name, n in estimates if n > sizing.limit(rows, sizing.MIN_TASK_ROWS)]
+    repetitive = [name for name in ids if name not in varied]
+    parts = [cells(rows, *repetitive)] if repetitive else []
+    for name in varied:
+        is_hot = sizing.key_hash([name]).isin(sizing.hot_key_hashes(rows, [name]))
+        parts.append(cells(rows.where(is_hot), name))
+        parts.append(sizing.dealt(cells(rows.where(~is_hot), name), ["value"]))
+    return stack(part.groupBy("id", "value").count() for part in parts)
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
     """Spot placeholder and dominant ids: values held by at least `share` of the raw visit rows.
 
