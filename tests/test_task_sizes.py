@@ -16,6 +16,7 @@ from wardline.sources.datasets import open_dataset
     [
         "care_episodes",
         "raw_column_profile",
+        "visit_quarantine",
     ],
 )
 def test_tasks_follow_the_input_size(spark, awkward_extract, large_input_plans, monkeypatch, name):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardline.feeds import DIMENSION_FEEDS, VISIT
 from wardline.functions.values import read_date, typed_values, unreadable_values
 from wardline.operators.reshaping import stack
+from wardline.operators.sizing import dealt, hot_key_hashes, key_hash
 from wardline.session import side_by_side
 from wardline.sources.datasets import Dataset, open_dataset
 
@@ -49,8 +50,15 @@ def visit_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -
     if strict:
         require_readable(lines)
     checked = with_failed_checks(lines)
-    failing = checked.where("reasons <> ''").distinct()
-    passing = checked.where("reasons = ''").drop("reasons").distinct()
+    origin = ["file_id", "line_no"]
+    much_copied = key_hash(origin).isin(hot_key_hashes(lines, origin))
+
+    def once(rows: DataFrame) -> DataFrame:
+        ordinary = dealt(rows.where(~much_copied), origin)
+        return ordinary.distinct().unionByName(rows.where(much_copied).distinct())
+
+    failing = once(checked.where("reasons <> ''"))
+    passing = once(checked.where("reasons = ''").drop("reasons"))
     publish = data.warehouse.publish
     quarantined, _ = side_by_side(
         spark,
