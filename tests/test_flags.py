@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 
 from tests.comparing import rows_of
 from tests.shuffles import record_writes, shuffles_of
+from wardline.feeds import NAME_DIGEST
 from wardline.operators.lookups import flag_in_place
 from wardline.operators.sizing import materialize
 
@@ -22,6 +23,6 @@ def test_flagging_shuffles_only_keys_and_places(spark, monkeypatch):
 
 
 def test_a_stored_hex_digest_takes_little_more_than_its_32_bytes(spark):
-    digests = materialize(spark.range(0, 5000, 1, 1).selectExpr("sha2(string(id), 256) AS digest"))
-    (file,) = digests.inputFiles()
+    digests = spark.range(0, 5000, 1, 1).selectExpr(f"sha2(string(id), 256) AS {NAME_DIGEST}")
+    (file,) = materialize(digests).inputFiles()
     assert Path(urlparse(file).path).stat().st_size < 5000 * 40
