@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.core.timelines import FLAG, Timelines
+from wardline.core.timelines import FLAG, TIMELINE_ORDER, Timelines, days_out, readmission_flag
 from wardline.feeds import MONEY_TOTAL, VISIT
 from wardline.functions.measures import money_sum, rate
-from wardline.operators.lookups import lookup
+from wardline.operators import sizing
+from wardline.operators.lookups import join_on, lookup
+from wardline.operators.scans import previous, scan
 
 KPI_GRAIN = ("hospital_id", "hospital_name", "diagnosis_desc")
+NAMES = ("hospital_name", "diagnosis_desc")
 TALLY_GRAIN = ("hospital_id", "diagnosis_code")
 TALLY_TYPES = {
     "visits": "bigint",
@@ -60,8 +63,32 @@ def kpi_from_fact(fact: DataFrame, spread_like: DataFrame | None = None) -> Data
     """The KPI table, with the names that each visit was given when it was loaded.
 
     Of two identical visits the one loaded first comes first. They can differ only in a name that
-    was still missing at the earlier load, and nulls sort first. See `scan` for `spread_like`.
+    was still missing at the earlier load, and nulls sort first. `fact` has no visit id twice. See
+    `scan` for `spread_like`.
     """
-    names = ("hospital_name", "diagnosis_desc")
-    flagged = Timelines(fact.selectExpr(*VISIT.columns, *names), spread_like, ties=names).flagged()
-    return tally(flagged, *KPI_GRAIN).groupBy(*KPI_GRAIN).agg(*kpi_measures())
+    tallies = _kpi_tallies(fact.selectExpr(*VISIT.columns, *NAMES), spread_like)
+    return tallies.groupBy(*KPI_GRAIN).agg(*kpi_measures())
+
+
+def _kpi_tallies(visits: DataFrame, spread_like: DataFrame | None) -> DataFrame:
+    """Only readmissions need timelines. The other tallies of many visits are taken in the scan."""
+    if not sizing.is_small(visits):
+        totals = tally(visits.withColumn(FLAG, F.lit(0)), *KPI_GRAIN).drop("readmissions")
+        groups = sizing.materialize(totals.withColumn("group_no", F.monotonically_increasing_id()))
+        if sizing.input_bytes(groups) <= sizing.limit(groups, sizing.BROADCAST_BYTES):
+            numbers = F.broadcast(groups.select(*KPI_GRAIN, "group_no"))
+            numbered = join_on(visits, numbers, KPI_GRAIN, "inner", null_is_key=True)
+            return groups.join(_readmissions_by_group(numbered, spread_like), "group_no")
+    return tally(Timelines(visits, spread_like, ties=NAMES).flagged(), *KPI_GRAIN)
+
+
+def _readmissions_by_group(visits: DataFrame, spread_like: DataFrame | None) -> DataFrame:
+    """The readmissions of each `group_no`. Only visits without an id can tie, and carry more."""
+    stay = ["admission_date", VISIT.key, "discharge_date"]
+    rest = [name for name in (*TIMELINE_ORDER, *NAMES) if name not in stay]
+    ties = F.when(F.isnull(VISIT.key), F.struct(*rest)).alias("ties")
+    narrow = visits.select("patient_id", *stay, ties, "group_no")
+    before = {"previous_discharge": previous("discharge_date")}
+    ordered = scan(narrow, ["patient_id"], [*stay, "ties"], before, spread_like)
+    readmissions = F.sum(readmission_flag(days_out()))
+    return ordered.groupBy("group_no").agg(readmissions.alias("readmissions"))

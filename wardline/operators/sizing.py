@@ -130,15 +130,28 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def rescannable(rows: DataFrame) -> DataFrame:
-    """As `stored`, but a read may leave out rows by an anti-join, as that of a keyed table does."""
-    return rows if _reads_files_through(rows, (*_ROW_BY_ROW, "LeftAnti")) else materialize(rows)
+    """As `stored`, but a read may have broadcast joins, or an anti-join as a keyed table's does."""
+    allowed = (*_ROW_BY_ROW, "LeftAnti", "BroadcastJoin")
+    return rows if _reads_files_through(rows, allowed) else materialize(rows)
 
 
 def _reads_files_through(rows: DataFrame, allowed: Sequence[str]) -> bool:
-    step = rows._jdf.queryExecution().analyzed()
-    while (step.joinType().toString() if step.nodeName() == "Join" else step.nodeName()) in allowed:
+    return _below(rows._jdf.queryExecution().analyzed(), allowed).nodeName() == "LogicalRelation"
+
+
+def _below(step, kinds: Sequence[str]):
+    while _kind_of(step) in kinds:
         step = step.children().head()
-    return step.nodeName() == "LogicalRelation"
+    return step
+
+
+def _kind_of(step) -> str:
+    if step.nodeName() != "Join":
+        return step.nodeName()
+    other = _below(step.right(), _ROW_BY_ROW)
+    if other.nodeName() == "ResolvedHint" and "broadcast" in other.hints().toString():
+        return "BroadcastJoin"
+    return step.joinType().toString()
 
 
 def key_hash(keys: Sequence[str]) -> Column:
