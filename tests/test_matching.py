@@ -137,3 +137,10 @@ def test_spellings_that_nobody_shares_are_neither_stored_nor_shuffled(spark, mon
     assert rows_of(candidate_pairs(records, "id", [Rule(("last",), spelled="first")])) == [(1, 2)]
     assert max(frame.count() for frame in written) == 4
     assert not any("block" in step.columns for frame in written for step in shuffles_of(frame))
+
+
+def test_random_pairs_and_rarities_are_not_carried_through_the_joins(spark, register, monkeypatch):
+    written = record_writes(monkeypatch, spark)
+    probabilistic_patient_matching(spark, register[0])
+    assert not any("is_random" in step.columns for frame in written for step in shuffles_of(frame))
+    assert not any("city_rarity" in frame.columns for frame in written)

@@ -81,12 +81,12 @@ def match_patients(patients: DataFrame) -> DataFrame:
         {field: F.when(~text.isin(*PLACEHOLDERS), text) for field, text in texts.items()}
     )
     population = patients.count()
-    candidates = candidate_pairs(patients, "patient_id", BLOCKING_RULES)
+    candidates = _with_records(candidate_pairs(patients, "patient_id", BLOCKING_RULES), patients)
     strangers = random_pairs(patients, "patient_id", population)
     both_kinds = candidates.selectExpr("*", "false AS is_random").unionByName(
         strangers.selectExpr("*", "true AS is_random")
     )
-    pairs = materialize(_compare(both_kinds, materialize(_with_rarities(patients))))
+    pairs = materialize(_with_rarity(_compare(both_kinds), patients))
     # There are 4**5 patterns, and rarity is bounded by the logarithm of the population.
     patterns = pairs.groupBy("is_random", *FIELDS, F.round("rarity", 1)).count().collect()
     model = _learn(np.array(sorted(patterns), dtype=float), population)
@@ -103,33 +103,41 @@ def match_patients(patients: DataFrame) -> DataFrame:
     )
 
 
-def _with_rarities(patients: DataFrame) -> DataFrame:
-    """Add, per field, minus the logarithm of the chance that another record has the same value."""
-    records = patients
-    filled = patients.agg(*map(F.count, FIELDS)).first()
-    for field, total in zip(FIELDS, filled):
-        rarity = F.expr(f"float(ln({total} / greatest(count(*) - 1, 1))) AS {field}_rarity")
-        rarities = patients.groupBy(field).agg(rarity)
-        records = lookup(records, rarities, [field], spread_like=patients)
-    return records
+def _with_records(id_pairs: DataFrame, patients: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ids as pairs of whole records. One shuffle of `patients` serves both."""
+    pairs = ids = materialize(id_pairs.toDF("id_a", "id_b"))
+    for side in "ab":
+        whole = patients.selectExpr(f"patient_id AS id_{side}", f"struct(*) AS {side}")
+        pairs = lookup(pairs, whole, [f"id_{side}"], "inner", spread_like=ids)
+    return pairs.select("a", "b")
 
 
-def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    """Each pair of ids with its outcome per field, and the summed rarity of its equal values."""
-    pairs = pairs.withColumnsRenamed({"a": "patient_id_a", "b": "patient_id_b"})
-    for side in "ab":
-        whole = records.selectExpr(f"patient_id AS patient_id_{side}", f"struct(*) AS {side}")
-        pairs = lookup(pairs, whole, [f"patient_id_{side}"], "inner")
-    rarity = " + ".join(f"if(a.{name} = b.{name}, double(a.{name}_rarity), 0)" for name in FIELDS)
+def _compare(pairs: DataFrame) -> DataFrame:
+    """Each pair of records as its ids, its outcome per field, and the values that both have."""
     return pairs.select(
         "is_random",
-        "patient_id_a",
-        "patient_id_b",
+        *[F.col(f"{side}.patient_id").alias(f"patient_id_{side}") for side in "ab"],
         *[_outcome(field).alias(field) for field in FIELDS],
-        F.expr(rarity).alias("rarity"),
+        *[F.expr(f"if(a.{name} = b.{name}, a.{name}, NULL) AS same_{name}") for name in FIELDS],
     )
 
 
+def _with_rarity(pairs: DataFrame, patients: DataFrame) -> DataFrame:
+    """Replace the values that a pair shares by their summed rarity.
+
+    A value's rarity is minus the logarithm of the chance that another record has it too.
+    """
+    filled = patients.agg(*map(F.count, FIELDS)).first()
+    for field, total in zip(FIELDS, filled):
+        value = f"same_{field}"
+        rarity = F.expr(f"float(ln({total} / greatest(count(*) - 1, 1))) AS {field}_rarity")
+        rarities = patients.groupBy(F.col(field).alias(value)).agg(rarity)
+        pairs = lookup(pairs, rarities, [value]).drop(value)
+    summed = " + ".join(f"zeroifnull(double({field}_rarity))" for field in FIELDS)
+    ids = ["patient_id_a", "patient_id_b"]
+    return pairs.selectExpr("is_random", *ids, *FIELDS, f"{summed} AS rarity")
+
+
 def _outcome(field: str) -> Column:
     a, b = f"a.{field}", f"b.{field}"
     if field == "dob":

@@ -58,10 +58,13 @@ def candidate_pairs(
 
 
 def random_pairs(records: DataFrame, key: str, count: int) -> DataFrame:
-    """Pairs (a, b) of keys, drawn blindly: about one for every two of the `count` records."""
-    entries = records.select(key, F.pmod(F.xxhash64(key), F.lit(max(count, 1))))
-    pairs = entries.toDF("a", "block").join(entries.toDF("b", "block"), "block")
-    return pairs.where("a < b").select("a", "b")
+    """Pairs (a, b) of whole records, drawn blindly: about one for every two of `count` records.
+
+    Both sides read the same shuffle, so each record travels once.
+    """
+    entries = records.select(F.struct("*"), F.pmod(F.xxhash64(key), F.lit(max(count, 1))))
+    pairs = entries.toDF("a", "block").join(entries.toDF("b", "block").hint("merge"), "block")
+    return pairs.where(f"a.{key} < b.{key}").select("a", "b")
 
 
 def _applies(rule: Rule) -> str:
