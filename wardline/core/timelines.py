@@ -57,11 +57,13 @@ class Timelines:
 
     `visits` must hold whole timelines: filter by hospital or diagnosis only afterwards. Columns
     in `ties` order visits that are otherwise identical. See `scan` for `spread_like`.
+    `patients` has one row per id, with columns that the visits get once they are in order.
     """
 
     visits: DataFrame
     spread_like: DataFrame | None = None
     ties: tuple[str, ...] = ()
+    patients: DataFrame | None = None
 
     def identified(self) -> Timelines:
         """All timelines but the one of the visits without a patient id."""
@@ -77,7 +79,8 @@ class Timelines:
     def along(self, then: Mapping[str, Scan] | None = None, **scans: Scan) -> DataFrame:
         """The visits, with columns that look backwards or forwards along their timelines."""
         order = (*TIMELINE_ORDER, *self.ties)
-        return scan(self.visits, ["patient_id"], order, scans, self.spread_like, then)
+        by = ["patient_id"]
+        return scan(self.visits, by, order, scans, self.spread_like, then, self.patients)
 
     def flagged(
         self, days: int = READMISSION_DAYS, then: Mapping[str, Scan] | None = None, **also: Scan

@@ -89,13 +89,15 @@ def scan(
     scans: Mapping[str, Scan],
     spread_like: DataFrame | None = None,
     then: Mapping[str, Scan] | None = None,
+    per_group: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per entry of `scans`, computed along `order` within each group of `by`.
 
     The order is ascending with nulls first, and null is a group like any other. Rows that tie in
     the order follow each other in no fixed sequence, so they must agree in the values that
     `previous` and `following` read. The scans of `then` may read the columns that `scans` add, and
-    share their shuffle.
+    share their shuffle. So does `per_group`, a table with at most one row for each group, whose
+    columns are added last. Its null keys match nothing.
 
     Hot groups are found in a sample of `rows`, which are stored first if they are large and
     derived, or of `spread_like`: a cheaper frame whose keys are distributed the same way.
@@ -108,16 +110,22 @@ def scan(
     def plainly(part: DataFrame) -> DataFrame:
         for columns in passes:
             part = part.withColumns(_over(columns, Window.partitionBy(*by).orderBy(*order)))
-        return part
+        return part if per_group is None else join_on(part, per_group.hint("merge"), by, "left")
 
     if not hot_keys:
         return plainly(rows)
 
     rows = sizing.rescannable(rows)
     is_hot = sizing.key_hash(by).isin(hot_keys)
-    hot = rows.where(is_hot)
-    for columns in passes:
-        hot = _scan_in_slices(sizing.stored(hot), by, order, columns)
+    hot = sizing.stored(rows.where(is_hot))
+    if then:
+        # Rows that tie must follow each other in the same sequence in both passes.
+        hot = _scan_in_slices(hot, by, order, {**scans, "_position": count_before()})
+        hot = _scan_in_slices(sizing.stored(hot), by, ["_position"], then).drop("_position")
+    else:
+        hot = _scan_in_slices(hot, by, order, scans)
+    if per_group is not None:
+        hot = join_on(hot, F.broadcast(per_group.where(is_hot)), by, "left")
     return plainly(rows.where(~is_hot)).unionByName(hot)
 
 

@@ -7,6 +7,7 @@ warehouse in production and a read-only extract in analysis.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from wardline.feeds import (
     FACT_TYPES,
     FEEDS,
     HOSPITAL,
+    PATIENT,
     VISIT,
     Feed,
     ddl,
@@ -101,15 +103,18 @@ class Dataset(ABC):
 
         A stored visit may lack them, if it was loaded before its dimension row.
         """
-        own_names = {in_fact: own for own, in_fact in fact_names(feed).items()}
-        wanted = [f"{own_names[name]} AS {name}" for name in attributes]
-        table = self.dimension(feed).selectExpr(feed.key, *wanted)
+        table = self._attributes(feed, *attributes)
         return lookup(rows, table, [feed.key], spread_like=self._visit_keys())
 
     def attach_category(self, rows: DataFrame) -> DataFrame:
         """Add the `diagnosis_category` of each row's `diagnosis_desc`."""
         return lookup(rows, self.categories(), ["diagnosis_desc"])
 
+    def _attributes(self, feed: Feed, *attributes: str) -> DataFrame:
+        own_names = {in_fact: own for own, in_fact in fact_names(feed).items()}
+        wanted = [f"{own_names[name]} AS {name}" for name in attributes]
+        return self.dimension(feed).selectExpr(feed.key, *wanted)
+
 
 class StoredDataset(Dataset):
     """A warehouse. Jobs read its silver tables and write their own tables into it."""
@@ -185,6 +190,14 @@ class Extract(Dataset):
                 visits = self.attach(visits, feed, *own)
         return visits.selectExpr(*VISIT.columns, *attributes)
 
+    def timelines(self, *attributes: str) -> Timelines:
+        # A patient's attributes are the same all along a timeline, so they can share its shuffle.
+        personal = [name for name in attributes if name in fact_names(PATIENT).values()]
+        timelines = super().timelines(*(name for name in attributes if name not in personal))
+        if not personal:
+            return timelines
+        return replace(timelines, patients=self._attributes(PATIENT, *personal))
+
     def fact(self) -> DataFrame:
         dimensions = {feed: self.dimension(feed) for feed in DIMENSION_FEEDS}
         return enrich(self.visits(), dimensions, self.raw(VISIT)).selectExpr(*FACT_TYPES)
