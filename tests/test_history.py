@@ -5,7 +5,7 @@ from tests.conftest import LARGE_INPUT_PLANS
 from tests.shuffles import record_writes
 from wardline.core.timelines import Timelines
 from wardline.models.training import stays_with_history
-from wardline.operators.sizing import materialize
+from wardline.operators.sizing import BROADCAST_BYTES, materialize
 from wardline.session import scoped_settings
 
 
@@ -26,3 +26,23 @@ def test_only_the_visits_of_a_hot_id_are_stored_between_the_scans(spark, monkeyp
     with scoped_settings(spark, LARGE_INPUT_PLANS):
         assert rows_of(stays_with_history(Timelines(visits, visits))) == expected
     assert {frame.count() for frame in written} == {100}
+
+
+def test_a_placeholder_that_is_left_out_has_no_visits_stored(spark, monkeypatch):
+    visits = materialize(
+        spark.range(0, 400, 1, 1).selectExpr(
+            "string(id) AS visit_id",
+            "string(CASE WHEN id < 200 THEN -1 WHEN id < 300 THEN id % 40 END) AS patient_id",
+            "DATE '2023-01-01' + int(id * id % 97) AS admission_date",
+            "admission_date + 2 AS discharge_date",
+            "'H1' AS hospital_id",
+            "'D1' AS diagnosis_code",
+            "1 AS cost",
+        )
+    )
+    expected = rows_of(stays_with_history(Timelines(visits.where("patient_id <> '-1'"))))
+    written = record_writes(monkeypatch, spark)
+    with scoped_settings(spark, {**LARGE_INPUT_PLANS, BROADCAST_BYTES: "100000"}):
+        people = Timelines(visits.distinct(), visits).of_people()
+        assert rows_of(stays_with_history(people)) == expected
+    assert not any("visit_id" in frame.columns for frame in written)

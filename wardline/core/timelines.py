@@ -7,7 +7,7 @@ of the visit directly before it. Same-day returns and overlapping stays count.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -67,14 +67,23 @@ class Timelines:
 
     def identified(self) -> Timelines:
         """All timelines but the one of the visits without a patient id."""
-        return replace(self, visits=self.visits.where("patient_id IS NOT NULL"))
+        return self._keeping(lambda rows: rows.where("patient_id IS NOT NULL"))
 
     def of_people(self) -> Timelines:
         """The timelines that are one person's: those with an id that is no placeholder."""
-        visits = self.identified().visits
-        shared = materialize(placeholder_ids(visits).withColumn("_shared", F.lit(True)))
-        marked = lookup(visits, shared, ["patient_id"], spread_like=self.spread_like)
-        return replace(self, visits=marked.where("_shared IS NULL").drop("_shared"))
+        known = self.identified()
+        shared = materialize(placeholder_ids(known.visits).withColumn("_shared", F.lit(True)))
+
+        def unshared(rows: DataFrame) -> DataFrame:
+            marked = lookup(rows, shared, ["patient_id"], spread_like=known.spread_like)
+            return marked.where("_shared IS NULL").drop("_shared")
+
+        return known._keeping(unshared)
+
+    def _keeping(self, keep: Callable[[DataFrame], DataFrame]) -> Timelines:
+        """Leave ids out of the visits, and of the search for hot ones, which they would mislead."""
+        spread_like = None if self.spread_like is None else keep(self.spread_like)
+        return replace(self, visits=keep(self.visits), spread_like=spread_like)
 
     def along(self, then: Mapping[str, Scan] | None = None, **scans: Scan) -> DataFrame:
         """The visits, with columns that look backwards or forwards along their timelines."""
